@@ -105,3 +105,26 @@ def run_nearest_cheaper_station(spark, tables, as_of=None):
 
 def run_station_zones_kmeans(spark, tables):
     return station_zones_kmeans(station_positions(read_table(spark, tables, "price_lake")))
+
+
+# Reference SQL (DuckDB) for the results above ------------------------------------
+
+NEAREST_CHEAPER_STATION_SQL = """
+WITH l AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY s_id, p_carburant ORDER BY p_maj DESC, p_prix DESC) AS rn
+    FROM price_lake
+    WHERE make_date(CAST(year AS INT), CAST(month AS INT), 1)
+            >= date_trunc('month', DATE '2025-01-15' - INTERVAL 3 DAY) AND year <= 2025) t
+  WHERE rn = 1 AND p_prix BETWEEN 0.3 AND 4.0),
+c AS (SELECT s_id, p_prix, s_latitude AS lat, s_longitude AS lon FROM l
+      WHERE p_carburant = 'Gazole' AND s_latitude IS NOT NULL AND s_longitude IS NOT NULL),
+p AS (SELECT a.s_id, b.s_id AS cid, b.p_prix AS cp,
+             2 * 6371.0 * asin(least(1.0, sqrt(pow(sin((radians(b.lat) - radians(a.lat)) / 2), 2)
+               + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin((radians(b.lon) - radians(a.lon)) / 2), 2)))) AS d
+      FROM c a JOIN c b ON b.s_id <> a.s_id AND b.p_prix < a.p_prix),
+best AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY s_id ORDER BY d, cid) AS rn FROM p WHERE d <= 5.0) t
+         WHERE rn = 1)
+SELECT c.s_id, c.p_prix, best.cid AS cheaper_id, best.cp AS cheaper_prix, best.d AS distance_km
+FROM c LEFT JOIN best ON best.s_id = c.s_id
+"""
