@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pumpline.operators.feed_rows import feed_to_lake_rows
 from pumpline.operators.series import with_previous
@@ -136,6 +137,9 @@ def sessions_view(spark: SparkSession, out: str) -> DataFrame:
                         F.size("fuel_set").cast("bigint").alias("fuels"))
 
 
+HISTORY_SCHEMA = T.StructType(LAKE_SCHEMA.fields + [T.StructField("batch", T.LongType())])
+
+
 def alerts_from_history(history: DataFrame, threshold: float = 0.05) -> DataFrame:
     """Price moves above ``threshold`` over distinct rows in update-time order."""
     distinct_rows = history.select(*LAKE_COLUMNS).distinct()
@@ -160,7 +164,7 @@ def stream_price_alerts(spark: SparkSession, lake_source: str, base: str, checkp
         batch.write.mode("overwrite").parquet(f"{base}/history/batch={batch_id}")
         touched = batch.select("s_id", "p_carburant").distinct()
         touched.write.mode("overwrite").parquet(f"{base}/touched/batch={batch_id}")
-        history = (spark.read.schema(LAKE_SCHEMA.add("batch", "long")).parquet(f"{base}/history")
+        history = (spark.read.schema(HISTORY_SCHEMA).parquet(f"{base}/history")
                    .where(F.col("batch") <= batch_id)
                    .join(spark.read.parquet(f"{base}/touched/batch={batch_id}"), ["s_id", "p_carburant"],
                          "left_semi"))
@@ -245,10 +249,10 @@ FROM price_lake GROUP BY 1, 2, 3
 """
 
 STREAM_STATION_SESSIONS_SQL = """
-WITH o AS (SELECT s_id, p_maj, p_carburant,
-                  CASE WHEN lag(p_maj) OVER (PARTITION BY s_id ORDER BY p_maj) > p_maj - INTERVAL 30 MINUTE
-                       THEN 0 ELSE 1 END AS new_session FROM price_lake),
-s AS (SELECT *, sum(new_session) OVER (PARTITION BY s_id ORDER BY p_maj ROWS UNBOUNDED PRECEDING) AS sid FROM o)
+WITH r AS (SELECT s_id, p_maj, p_carburant, row_number() OVER (PARTITION BY s_id ORDER BY p_maj) AS rn FROM price_lake),
+o AS (SELECT *, CASE WHEN lag(p_maj) OVER (PARTITION BY s_id ORDER BY rn) > p_maj - INTERVAL 30 MINUTE
+                     THEN 0 ELSE 1 END AS new_session FROM r),
+s AS (SELECT *, sum(new_session) OVER (PARTITION BY s_id ORDER BY rn ROWS UNBOUNDED PRECEDING) AS sid FROM o)
 SELECT s_id, min(p_maj) AS session_start, max(p_maj) + INTERVAL 30 MINUTE AS session_end,
        count(*) AS updates, count(DISTINCT p_carburant) AS fuels
 FROM s GROUP BY s_id, sid
