@@ -78,13 +78,14 @@ def _padded(df: DataFrame, parts: list[str]) -> DataFrame:
 def write_day_partitions(rows: DataFrame, root: str) -> None:
     """Replace exactly the days present in ``rows``; every other day stays.
 
-    The ``rebalance`` hint shuffles rows by day and lets AQE coalesce small
-    days into one task and split a day that holds a large share of the
-    batch across several tasks and files.  Rows are sorted by update date
-    within each file.
+    The ``rebalance`` hint shuffles rows by day into as many tasks as the
+    session's shuffle partitions, so days are written in parallel, and AQE
+    splits a day that holds a large share of the batch across several
+    tasks and files.  Rows are sorted by update date within each file.
     """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     out = (_padded(rows.select(*LAKE_COLUMNS), ["year", "month", "day"])
-           .hint("rebalance", "year", "month", "day")
+           .hint("rebalance", tasks, "year", "month", "day")
            .sortWithinPartitions("year", "month", "day", "p_maj_date"))
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year", "month", "day").parquet(root))
