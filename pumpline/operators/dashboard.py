@@ -266,3 +266,16 @@ SELECT c.p_maj_date, c.p_carburant,
   s.prix IS NULL AS is_filled
 FROM cal c LEFT JOIN s ON s.p_carburant = c.p_carburant AND s.p_maj_date = c.p_maj_date
 """
+
+PRICE_DETAIL_SQL = f"""
+SELECT p.p_maj_date AS date, s.nom, s.marque, s.ville, s.cp AS "Code Postal", p.p_carburant AS carburant,
+       p.p_prix AS prix
+FROM ({LATEST_PRICE_SQL}) p LEFT JOIN ({STATION_DIRECTORY_SQL}) s ON p.s_id = s.id
+"""
+
+PRICE_PIVOT_SQL = f"""
+WITH r AS (SELECT nom AS Nom, marque AS Marque, ville AS Ville, "Code Postal", carburant, prix
+           FROM ({PRICE_DETAIL_SQL}) d)
+PIVOT r ON carburant IN ('E10', 'E85', 'GPLc', 'Gazole', 'SP95', 'SP98') USING min(prix)
+GROUP BY Nom, Marque, Ville, "Code Postal"
+"""
