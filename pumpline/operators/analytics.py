@@ -278,7 +278,7 @@ def run_partition_path(spark, tables):
     return lake_days(_lake(spark, tables))
 
 
-# Reference SQL (DuckDB) for the results above ------------------------------------
+# Expected results as DuckDB SQL, used by the tests ------------------------------------
 
 PLAUSIBLE_LAKE_SQL = "SELECT * FROM price_lake WHERE p_prix BETWEEN 0.3 AND 4.0"
 

@@ -218,7 +218,7 @@ def run_price_pivot(spark, tables: str, as_of=None) -> DataFrame:
     return price_pivot(run_price_detail(spark, tables, as_of))
 
 
-# Reference SQL (DuckDB) for the results above ------------------------------------
+# Expected results as DuckDB SQL, used by the tests ------------------------------------
 
 DAILY_AVG_PRICE_SQL = """
 SELECT p_maj_date, p_carburant, avg(p_prix) AS prix FROM price_lake GROUP BY 1, 2

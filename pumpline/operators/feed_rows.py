@@ -210,7 +210,7 @@ def run_late_update_report(spark, tables: str) -> DataFrame:
     return late_update_report(read_table(spark, tables, "price_feed"))
 
 
-# Reference SQL (DuckDB) for the results above ------------------------------------
+# Expected results as DuckDB SQL, used by the tests ------------------------------------
 
 FLATTEN_PRICES_SQL = """
 SELECT feed_date, _id, _latitude, _longitude, _cp, _pop,

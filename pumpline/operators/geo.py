@@ -107,7 +107,7 @@ def run_station_zones_kmeans(spark, tables):
     return station_zones_kmeans(station_positions(read_table(spark, tables, "price_lake")))
 
 
-# Reference SQL (DuckDB) for the results above ------------------------------------
+# Expected results as DuckDB SQL, used by the tests ------------------------------------
 
 NEAREST_CHEAPER_STATION_SQL = """
 WITH l AS (

@@ -196,7 +196,7 @@ def run_match_station_towns(spark, tables):
     return match_station_towns(_lake(spark, tables), _communes(spark, tables))
 
 
-# Reference SQL (DuckDB) for the results above ------------------------------------
+# Expected results as DuckDB SQL, used by the tests ------------------------------------
 
 DISTINCT_STATION_IDS_SQL = "SELECT DISTINCT s_id FROM price_lake"
 

@@ -166,7 +166,7 @@ def run_scan_station_xml(spark, tables):
     return scan_station_xml(unzipped, work_dir(spark, "scan_station_xml"))
 
 
-# Reference SQL (DuckDB) for the results above ------------------------------------
+# Expected results as DuckDB SQL, used by the tests ------------------------------------
 
 LATEST_PARTITION_DATE_SQL = """
 SELECT max(make_date(CAST(year AS INT), CAST(month AS INT), CAST(day AS INT))) AS latest_date

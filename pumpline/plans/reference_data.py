@@ -50,7 +50,7 @@ def run_unpivot_quotes(spark, tables):
     return unpivot_quotes(read_table(spark, tables, "quote_wide"))
 
 
-# Reference SQL (DuckDB) for the results above ------------------------------------
+# Expected results as DuckDB SQL, used by the tests ------------------------------------
 
 UNPIVOT_QUOTES_SQL = """
 SELECT * FROM (

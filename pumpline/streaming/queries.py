@@ -219,7 +219,7 @@ def run_stream_price_alerts(spark, tables, files_per_batch=None):
     return alerts_view(spark, f"{base}/out")
 
 
-# Reference SQL (DuckDB) for the results above ------------------------------------
+# Expected results as DuckDB SQL, used by the tests ------------------------------------
 
 STREAM_FEED_INGEST_SQL = """
 SELECT CAST(_id AS BIGINT) AS s_id, CAST(_latitude AS DOUBLE) / 100000 AS s_latitude,
