@@ -64,7 +64,7 @@ def feeds_from_server(spark: SparkSession, transport, concurrency: int = 4) -> F
         answers = arch.store_once(arch.fetch(manifest, transport, concurrency), f"{base}/answers")
         ok = arch.successful(answers).withColumn("archive_id", F.monotonically_increasing_id())
         ok = arch.store_once(ok, f"{base}/archives")
-        elements = scan_station_xml(arch.unzip_first_member(ok), f"{base}/xml")
+        elements = scan_station_xml(arch.unzip_in_chunks(ok), f"{base}/xml")
         return feed_rows(elements, ok)
     return load
 

@@ -11,6 +11,7 @@ downloads twice.
 from __future__ import annotations
 
 import io
+import re
 import urllib.error
 import urllib.request
 import zipfile
@@ -110,3 +111,80 @@ def unzip_first_member(archives: DataFrame) -> DataFrame:
             yield pd.DataFrame(rows, columns=["archive_id", "feed_date", "member_name", "xml"])
 
     return ok.select("archive_id", "feed_date", "body").mapInPandas(run, UNZIPPED_SCHEMA)
+
+
+CHUNK_SCHEMA = T.StructType([
+    T.StructField("archive_id", T.LongType()),
+    T.StructField("feed_date", T.DateType()),
+    T.StructField("chunk", T.IntegerType()),
+    T.StructField("xml", T.StringType()),
+])
+
+_ELEMENT_START = re.compile(r"<pdv[\s/>]")
+_ELEMENT_END = "</pdv>"
+_ROOT_END = re.compile(r"</(?!pdv>)[^>]*>\s*$")
+
+
+def _chunks(body: bytes, chunk_chars: int):
+    """Station-element fragments of the first member, each a well-formed
+    document of whole ``<pdv>`` elements, cut after the first ``</pdv>``
+    once ``chunk_chars`` characters have accumulated.  The member is
+    decompressed as a stream, so a year-long archive is never held as one
+    string."""
+    head, tail = "<stations>", "</stations>"
+    try:
+        with zipfile.ZipFile(io.BytesIO(body)) as zf:
+            infos = zf.infolist()
+            if not infos:
+                return
+            with zf.open(infos[0]) as member:
+                buf, started = "", False
+                while True:
+                    block = member.read(1 << 20)
+                    if block:
+                        buf += block.decode("latin-1")
+                    if not started:
+                        first = _ELEMENT_START.search(buf)
+                        at = first.start() if first else -1
+                        if at < 0:
+                            buf = buf[-5:]
+                            if not block:
+                                return
+                            continue
+                        buf, started = buf[at:], True
+                    while len(buf) >= chunk_chars:
+                        cut = buf.find(_ELEMENT_END, max(0, chunk_chars - len(_ELEMENT_END)))
+                        if cut < 0:
+                            break
+                        cut += len(_ELEMENT_END)
+                        yield head + buf[:cut] + tail
+                        buf = buf[cut:]
+                    if not block:
+                        root_end = _ROOT_END.search(buf)
+                        rest = buf[:root_end.start()] if root_end else buf
+                        if rest.strip():
+                            yield head + rest + tail
+                        return
+    except (zipfile.BadZipFile, zipfile.LargeZipFile, EOFError, OSError, ValueError,
+            NotImplementedError, RuntimeError):
+        return
+
+
+def unzip_in_chunks(archives: DataFrame, chunk_chars: int = 16 << 20) -> DataFrame:
+    """Like ``unzip_first_member`` but yields bounded fragments of whole
+    station elements, so rows stay small however large an archive is.
+    A corrupt archive yields no rows; a truncated one is dropped whole."""
+    ship_package(archives.sparkSession)
+    ok = archives.where((F.col("status") == 200) & F.col("body").isNotNull())
+
+    def run(batches):
+        for pdf in batches:
+            for aid, fdate, body in zip(pdf["archive_id"], pdf["feed_date"], pdf["body"]):
+                raw = bytes(body)
+                if _first_member(raw) is None:
+                    continue
+                rows = [(aid, fdate, i, x) for i, x in enumerate(_chunks(raw, chunk_chars))]
+                if rows:
+                    yield pd.DataFrame(rows, columns=["archive_id", "feed_date", "chunk", "xml"])
+
+    return ok.select("archive_id", "feed_date", "body").mapInPandas(run, CHUNK_SCHEMA)

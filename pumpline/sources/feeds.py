@@ -21,11 +21,14 @@ SCAN_SCHEMA = T.StructType(STATION_ELEMENT_SCHEMA.fields + [
 
 
 def stage_xml(unzipped: DataFrame, path: str) -> None:
-    """Write each document as UTF-8 text; its declaration is rewritten to
-    match, since the reader honours the declared encoding."""
-    utf8 = F.regexp_replace("xml", r"^\s*<\?xml[^>]*\?>", '<?xml version="1.0" encoding="UTF-8"?>')
-    (unzipped.select("archive_id", "feed_date", utf8.alias("value"))
-     .write.mode("overwrite").partitionBy("archive_id", "feed_date").text(path))
+    """Write each document as UTF-8 text in a folder of its own
+    (per archive, and per chunk when the input is chunked): the XML reader
+    reads one document per file.  Declarations are dropped, since the
+    reader would honour a declared single-byte encoding."""
+    utf8 = F.regexp_replace("xml", r"^\s*<\?xml[^>]*\?>", "")
+    parts = ["archive_id", "feed_date"] + (["chunk"] if "chunk" in unzipped.columns else [])
+    (unzipped.select(*parts, utf8.alias("value"))
+     .write.mode("overwrite").partitionBy(*parts).text(path))
 
 
 def read_station_elements(spark: SparkSession, path: str) -> DataFrame:

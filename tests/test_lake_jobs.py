@@ -199,3 +199,17 @@ def test_archives_round_trip_through_xml_scan(spark, scratch):
     assert scanned[0].adresse == [" 1 rue de l'Été & fils "] and scanned[0]._cp == "01000"
     assert scanned[1].adresse == ["Route ⛽"]
     assert [p._nom for p in scanned[1].prix] == ["E10", "SP98"] and scanned[1].prix[1]._valeur == ""
+
+
+def test_chunked_unzip_scans_like_whole_documents(spark, scratch):
+    from pumpline.sources.archives import unzip_in_chunks
+    stations = [(i, "01000", f"{i} rue", [("Gazole", "2025-01-09T08:00:00", "1.6")]) for i in range(50)]
+    body = _zip([("feed.xml", _render_xml(stations))])
+    archives = spark.createDataFrame([(1, dt.date(2025, 1, 9), "u1", 200, body),
+                                      (2, dt.date(2025, 1, 9), "u2", 200, body[:40])],
+                                     "archive_id long, feed_date date, url string, status int, body binary")
+    chunks = unzip_in_chunks(archives, chunk_chars=300)
+    assert chunks.where("archive_id = 1").count() > 5 and chunks.where("archive_id = 2").count() == 0
+    whole = scan_station_xml(unzip_first_member(archives), f"{scratch}/a")
+    parts = scan_station_xml(chunks, f"{scratch}/b")
+    assert sorted(map(str, whole.collect())) == sorted(map(str, parts.collect()))
