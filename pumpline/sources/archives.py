@@ -39,7 +39,8 @@ UNZIPPED_SCHEMA = T.StructType([
 
 
 class HttpTransport:
-    """GET with a timeout; any network error is status 0 and no body."""
+    """GET with a timeout; any network error is status 0 and no body.
+    A successful read without a status code (a ``file:`` URL) counts as 200."""
 
     def __init__(self, timeout: float = 10.0, headers: dict | None = None):
         self.timeout = timeout
@@ -49,7 +50,7 @@ class HttpTransport:
         req = urllib.request.Request(url, headers=self.headers)
         try:
             with urllib.request.urlopen(req, timeout=self.timeout) as resp:
-                return resp.status, resp.read()
+                return (getattr(resp, "status", None) or 200), resp.read()
         except urllib.error.HTTPError as err:
             return err.code, None
         except (urllib.error.URLError, OSError, ValueError):

@@ -213,3 +213,21 @@ def test_chunked_unzip_scans_like_whole_documents(spark, scratch):
     whole = scan_station_xml(unzip_first_member(archives), f"{scratch}/a")
     parts = scan_station_xml(chunks, f"{scratch}/b")
     assert sorted(map(str, whole.collect())) == sorted(map(str, parts.collect()))
+
+
+def test_daily_refresh_through_a_transport(spark, scratch):
+    from pumpline.plans.ingest import feeds_from_server
+    from pumpline.sources.archives import HttpTransport
+    os.makedirs(f"{scratch}/feeds/jour")
+    day9 = [(1, "01000", "a", [("Gazole", "2025-01-09T08:00:00", "1.6"), ("E10", "2025-01-07T08:00:00", "1.7")])]
+    now = [(1, "01000", "a", [("SP98", "2025-01-10T08:00:00", "1.9")]), (2, "20090", "b", [])]
+    with open(f"{scratch}/feeds/jour/20250109", "wb") as fh:
+        fh.write(_zip([("a.xml", _render_xml(day9))]))
+    with open(f"{scratch}/feeds/instantane", "wb") as fh:
+        fh.write(_zip([("b.xml", _render_xml(now))]))
+    root = f"{scratch}/lake"
+    write_day_partitions(spark.createDataFrame([lake_row(7, dt.datetime(2025, 1, 9, 6))], LAKE_SCHEMA), root)
+    refresh_daily(spark, root, feeds_from_server(spark, HttpTransport(timeout=5), concurrency=2), AS_OF,
+                  base_url=f"file://{scratch}/feeds")
+    got = [(r.s_id, r.p_carburant, r.p_maj_date.day, r.s_cp) for r in read_lake(spark, root).orderBy("p_maj").collect()]
+    assert got == [(1, "Gazole", 9, "01000"), (1, "SP98", 10, "01000")]
