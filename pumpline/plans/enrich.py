@@ -31,6 +31,41 @@ def pages_from_answers(answers: DataFrame) -> PageFetcher:
     return fetch
 
 
+PAGE_SCHEMA = "s_id long, status int, html string, fetched_at timestamp_ntz"
+
+
+def pages_from_server(spark: SparkSession, transport, url_template: str, concurrency: int = 4) -> PageFetcher:
+    """Fetcher that requests ``url_template.format(id=...)`` for each id.
+
+    Requests run in ``concurrency`` tasks (bounding parallel requests), the
+    transport applies its own timeout, and answers are stored once before
+    use, so a retried task downstream never fetches again.  Errors, 404,
+    429, 503 and no response are kept as answers and skipped by selection.
+    """
+    import datetime as dt
+
+    import pandas as pd
+
+    from pumpline.session import ship_package, work_dir
+    ship_package(spark)
+
+    def run(batches):
+        for pdf in batches:
+            out = []
+            for sid in pdf["s_id"]:
+                status, body = transport(url_template.format(id=int(sid)))
+                html = body.decode("utf-8", "replace") if body is not None else None
+                out.append((int(sid), int(status), html, dt.datetime.now()))
+            yield pd.DataFrame(out, columns=["s_id", "status", "html", "fetched_at"])
+
+    def fetch(ids: DataFrame) -> DataFrame:
+        answers = ids.select("s_id").repartition(concurrency).mapInPandas(run, PAGE_SCHEMA)
+        path = work_dir(spark, "station_pages")
+        answers.write.mode("overwrite").parquet(path)
+        return newest_page(spark.read.parquet(path))
+    return fetch
+
+
 def read_station_info(spark: SparkSession, path: str) -> DataFrame:
     return read_or_empty(spark, path, STATION_INFO_SCHEMA)
 

@@ -231,3 +231,26 @@ def test_daily_refresh_through_a_transport(spark, scratch):
                   base_url=f"file://{scratch}/feeds")
     got = [(r.s_id, r.p_carburant, r.p_maj_date.day, r.s_cp) for r in read_lake(spark, root).orderBy("p_maj").collect()]
     assert got == [(1, "Gazole", 9, "01000"), (1, "SP98", 10, "01000")]
+
+
+def test_station_info_refresh_through_a_transport(spark, scratch):
+    from pumpline.plans.enrich import pages_from_server, read_station_info, refresh_station_info
+    from pumpline.sources.archives import HttpTransport
+    os.makedirs(f"{scratch}/station")
+    with open(f"{scratch}/station/2", "w") as fh:
+        fh.write('<p class="fr-h2">Relais B</p><p><strong>Marque</strong> : Beta</p>')
+    lake = spark.createDataFrame([lake_row(1, dt.datetime(2025, 1, 9, 6)), lake_row(2, dt.datetime(2025, 1, 9, 6)),
+                                  lake_row(3, dt.datetime(2025, 1, 9, 6))], LAKE_SCHEMA)
+    info_path = f"{scratch}/info"
+    spark.createDataFrame([(1, "A", "Alpha", dt.datetime(2025, 1, 8, 3))],
+                          "Id_Pdv long, Nom_Station string, Marque string, Date_Scraping timestamp_ntz") \
+        .write.parquet(info_path)
+    fetch = pages_from_server(spark, HttpTransport(timeout=10), f"file://{scratch}/station/{{id}}", 2)
+    assert refresh_station_info(spark, lake, info_path, fetch, dt.datetime(2025, 1, 15, 6)) == 2
+    rows = sorted(tuple(r) for r in read_station_info(spark, info_path).collect())
+    assert rows == [(1, "A", "Alpha", dt.datetime(2025, 1, 8, 3)), (2, "Relais B", "Beta", dt.datetime(2025, 1, 15, 6))]
+    # Station 3 had no page; it is retried only once priced on or after the last scrape date.
+    assert refresh_station_info(spark, lake, info_path, fetch, dt.datetime(2025, 1, 16, 6)) == 0
+    later = lake.union(spark.createDataFrame([lake_row(3, dt.datetime(2025, 1, 15, 9))], LAKE_SCHEMA))
+    assert refresh_station_info(spark, later, info_path, fetch, dt.datetime(2025, 1, 16, 6)) == 1
+    assert read_station_info(spark, info_path).count() == 2
