@@ -130,6 +130,7 @@ def test_months_to_compact_and_compaction_preserves_rows(spark, scratch):
 def test_unreadable_table_is_not_empty(spark, scratch):
     path = f"{scratch}/info"
     os.makedirs(path)
+    # A deliberately corrupted table file, made up for the test.
     with open(f"{path}/part-0.parquet", "wb") as fh:
         fh.write(b"not parquet at all")
     with pytest.raises(Exception):
@@ -184,6 +185,7 @@ def test_archives_round_trip_through_xml_scan(spark, scratch):
     stations = [(1, "01000", " 1 rue de l'Été & fils ", [("Gazole", "2025-01-09T08:00:00", "1.6")]),
                 (2, "20090", "Route ⛽", [("E10", "2025-01-09 09:00:00", "1.7"), ("SP98", "", "")])]
     good = _zip([("feed.xml", _render_xml(stations)), ("other.xml", "<x/>")])
+    # Made up for the test: one good two-member archive, a truncated copy, a 404 and a 503.
     archives = spark.createDataFrame([
         (1, dt.date(2025, 1, 9), "u1", 200, good),
         (2, dt.date(2025, 1, 9), "u2", 200, good[: len(good) // 2]),
@@ -205,6 +207,7 @@ def test_chunked_unzip_scans_like_whole_documents(spark, scratch):
     from pumpline.sources.archives import unzip_in_chunks
     stations = [(i, "01000", f"{i} rue", [("Gazole", "2025-01-09T08:00:00", "1.6")]) for i in range(50)]
     body = _zip([("feed.xml", _render_xml(stations))])
+    # Made up for the test: a good archive and a truncated one.
     archives = spark.createDataFrame([(1, dt.date(2025, 1, 9), "u1", 200, body),
                                       (2, dt.date(2025, 1, 9), "u2", 200, body[:40])],
                                      "archive_id long, feed_date date, url string, status int, body binary")
@@ -218,6 +221,7 @@ def test_chunked_unzip_scans_like_whole_documents(spark, scratch):
 def test_daily_refresh_through_a_transport(spark, scratch):
     from pumpline.plans.ingest import feeds_from_server
     from pumpline.sources.archives import HttpTransport
+    # Feed files made up for the test, served through file: URLs.
     os.makedirs(f"{scratch}/feeds/jour")
     day9 = [(1, "01000", "a", [("Gazole", "2025-01-09T08:00:00", "1.6"), ("E10", "2025-01-07T08:00:00", "1.7")])]
     now = [(1, "01000", "a", [("SP98", "2025-01-10T08:00:00", "1.9")]), (2, "20090", "b", [])]
@@ -236,6 +240,7 @@ def test_daily_refresh_through_a_transport(spark, scratch):
 def test_station_info_refresh_through_a_transport(spark, scratch):
     from pumpline.plans.enrich import pages_from_server, read_station_info, refresh_station_info
     from pumpline.sources.archives import HttpTransport
+    # A station page made up for the test, served through a file: URL.
     os.makedirs(f"{scratch}/station")
     with open(f"{scratch}/station/2", "w") as fh:
         fh.write('<p class="fr-h2">Relais B</p><p><strong>Marque</strong> : Beta</p>')

@@ -3,6 +3,7 @@
 from pumpline.functions.station_page import extract
 from pumpline.operators.stations import extract_station_info
 
+# Page snippets made up for the test.
 PAGES = [
     ('<p class="fr-h2"> Relais A </p><p><strong>Marque</strong> : Alpha</p>', ("Relais A", "Alpha", True)),
     ('<p class="x fr-h2">A &amp; <b>B</b></p>', ("A &B", "Indépendant", True)),
