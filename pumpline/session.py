@@ -70,13 +70,14 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in executor Python workers.
 
     Python UDFs and ``mapInPandas`` functions are pickled by reference, so
-    workers must import ``pumpline``.  When it is not installed on the
-    executors, a zip of the package is added once per application, as
-    ``--py-files`` would.
+    workers must import ``pumpline``.  On a cluster the package is installed
+    on the executors or passed with ``--py-files``; in local mode, where
+    workers may start in another folder, a zip of the package is added once
+    per application.
     """
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not sc.master.startswith("local"):
         return
     import zipfile
 
