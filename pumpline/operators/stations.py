@@ -18,8 +18,9 @@ from pumpline.tables import read_table
 
 
 def _descending(ts) -> Column:
-    """A number that sorts a timestamp in reverse."""
-    return -F.unix_micros(F.col(ts).cast("timestamp"))
+    """A number that sorts a zone-free timestamp in reverse, whatever the
+    session time zone."""
+    return -F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{ts}`)")
 
 
 def distinct_station_ids(lake: DataFrame) -> DataFrame:
