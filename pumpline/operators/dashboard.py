@@ -279,3 +279,9 @@ WITH r AS (SELECT nom AS Nom, marque AS Marque, ville AS Ville, "Code Postal", c
 PIVOT r ON carburant IN ('E10', 'E85', 'GPLc', 'Gazole', 'SP95', 'SP98') USING min(prix)
 GROUP BY Nom, Marque, Ville, "Code Postal"
 """
+
+FORMAT_PRICE_SQL = f"""
+SELECT s_id, p_carburant, p_prix,
+       format('{{:,.2f}}', round(CAST(CAST(p_prix AS VARCHAR) AS DECIMAL(38, 10)), 2)) || '€' AS prix_text
+FROM ({LATEST_PRICE_SQL}) l
+"""

@@ -44,3 +44,18 @@ def run_materialize_views(spark, tables, as_of=None):
         spark, read_table(spark, tables, "price_lake"), read_table(spark, tables, "station_info"),
         read_table(spark, tables, "commune_csv"), read_table(spark, tables, "quote_wide"),
         work_dir(spark, "views"), as_of)
+
+
+# Expected results as DuckDB SQL, used by the tests ------------------------------
+
+def _materialize_views_sql() -> str:
+    from pumpline.operators.dashboard import DAILY_AVG_PRICE_SQL, LATEST_PRICE_SQL, STATION_DIRECTORY_SQL
+    from pumpline.operators.stations import COMMUNES_SQL
+    from pumpline.plans.reference_data import REFRESH_QUOTES_SQL
+    parts = [("avg_prix", DAILY_AVG_PRICE_SQL), ("prix_jour", LATEST_PRICE_SQL), ("stations", STATION_DIRECTORY_SQL),
+             ("communes", COMMUNES_SQL), ("stocks", REFRESH_QUOTES_SQL)]
+    return "\nUNION ALL\n".join(f"SELECT '{name}' AS view_name, count(*) AS rows FROM ({sql}) t"
+                                 for name, sql in parts)
+
+
+MATERIALIZE_VIEWS_SQL = _materialize_views_sql()
