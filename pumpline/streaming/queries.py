@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pumpline.operators.feed_rows import feed_to_lake_rows
-from pumpline.operators.series import with_previous
+from pumpline.operators.series import distinct_by_series, with_previous
 from pumpline.schemas import FEED_SCHEMA, LAKE_COLUMNS, LAKE_SCHEMA
 from pumpline.sources.lake import _padded, read_lake
 from pumpline.session import work_dir
@@ -142,9 +142,9 @@ HISTORY_SCHEMA = T.StructType(LAKE_SCHEMA.fields + [T.StructField("batch", T.Lon
 
 def alerts_from_history(history: DataFrame, threshold: float = 0.05) -> DataFrame:
     """Price moves above ``threshold`` over distinct rows in update-time order."""
-    distinct_rows = history.select(*LAKE_COLUMNS).distinct()
+    distinct_rows = distinct_by_series(history.select(*LAKE_COLUMNS), ["s_id", "p_carburant"], "p_maj_date")
     series = with_previous(distinct_rows, ["s_id", "p_carburant"], ["p_maj", "p_prix"], ["p_prix"],
-                           bucket="p_maj_date")
+                           bucket="p_maj_date", summary_source=history)
     prev = F.col("prev_p_prix")
     moved = series.where(prev.isNotNull() & (prev != 0) & (F.col("p_prix") != prev)
                          & (F.abs(F.col("p_prix") - prev) / prev > threshold))
