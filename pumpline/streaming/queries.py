@@ -137,14 +137,21 @@ def sessions_view(spark: SparkSession, out: str) -> DataFrame:
                         F.size("fuel_set").cast("bigint").alias("fuels"))
 
 
-HISTORY_SCHEMA = T.StructType(LAKE_SCHEMA.fields + [T.StructField("batch", T.LongType())])
+HISTORY_SCHEMA = T.StructType(LAKE_SCHEMA.fields + [T.StructField("batch", T.LongType()),
+                                                    T.StructField("ym", T.StringType())])
 
 
-def alerts_from_history(history: DataFrame, threshold: float = 0.05) -> DataFrame:
-    """Price moves above ``threshold`` over distinct rows in update-time order."""
+def alerts_from_history(history: DataFrame, threshold: float = 0.05,
+                        summary: DataFrame | None = None) -> DataFrame:
+    """Price moves above ``threshold`` over distinct rows in update-time order.
+
+    ``summary`` may add, per series, the last update of days not in
+    ``history`` (``s_id, p_carburant, p_maj_date, p_maj, p_prix``), which
+    then serve as predecessors of the first row of the next day present."""
     distinct_rows = distinct_by_series(history.select(*LAKE_COLUMNS), ["s_id", "p_carburant"], "p_maj_date")
+    source = history if summary is None else summary
     series = with_previous(distinct_rows, ["s_id", "p_carburant"], ["p_maj", "p_prix"], ["p_prix"],
-                           bucket="p_maj_date", summary_source=history)
+                           bucket="p_maj_date", summary_source=source)
     prev = F.col("prev_p_prix")
     moved = series.where(prev.isNotNull() & (prev != 0) & (F.col("p_prix") != prev)
                          & (F.abs(F.col("p_prix") - prev) / prev > threshold))
@@ -152,33 +159,72 @@ def alerts_from_history(history: DataFrame, threshold: float = 0.05) -> DataFram
                         ((F.col("p_prix") - prev) / prev * 100).alias("pct"))
 
 
+KEYS = ["s_id", "p_carburant"]
+
+
+def _day_index(spark: SparkSession, base: str, upto: int) -> DataFrame:
+    """Per (station, fuel, day) the last (p_maj, p_prix) over batches <= ``upto``."""
+    idx = spark.read.parquet(f"{base}/day_index").where(F.col("batch") <= upto)
+    return idx.groupBy(*KEYS, "p_maj_date").agg(F.max("last").alias("last"))
+
+
 def stream_price_alerts(spark: SparkSession, lake_source: str, base: str, checkpoint: str,
                         files_per_batch: int | None = None, threshold: float = 0.05) -> None:
     """Alerts for price moves, right whatever the arrival order.
 
-    Each batch stores its rows, then re-derives the alerts of every series
-    it touched from that series' stored history (batches up to this one),
-    and stores them under the batch id with the touched keys.  A replayed
-    batch rewrites the same folders, so each alert is delivered once."""
+    Each batch stores its rows by month and a small per-(station, fuel, day)
+    index of each day's last update.  A new row can change alerts only on
+    its own day and on the first row of the next day that series has, so a
+    batch recomputes exactly those (station, fuel, day) groups: it reads
+    their stored rows (months pruned by folder, days by a pushed-down
+    filter), takes the previous existing
+    day's last update from the index as predecessor, and stores the alerts
+    with the groups they cover under the batch id.  The final view keeps,
+    per group, the alerts of the newest batch that covered it.  A replayed
+    batch rewrites the same folders, so each alert is delivered once.
+    """
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{base}/history/batch={batch_id}")
-        touched = batch.select("s_id", "p_carburant").distinct()
-        touched.write.mode("overwrite").parquet(f"{base}/touched/batch={batch_id}")
+        rows = batch.select(*LAKE_COLUMNS)
+        (rows.withColumn("ym", F.date_format("p_maj_date", "yyyy-MM"))
+         .write.mode("overwrite").partitionBy("ym").parquet(f"{base}/history/batch={batch_id}"))
+        (rows.groupBy(*KEYS, "p_maj_date").agg(F.max(F.struct("p_maj", "p_prix")).alias("last"))
+         .write.mode("overwrite").parquet(f"{base}/day_index/batch={batch_id}"))
+        index = _day_index(spark, base, batch_id)
+        touched = rows.select(*KEYS, "p_maj_date").distinct()
+        # The next existing day of each touched group, and the previous one of every recomputed day.
+        after = (touched.alias("t").join(index.alias("i"), KEYS)
+                 .where(F.col("i.p_maj_date") > F.col("t.p_maj_date"))
+                 .groupBy(*KEYS, F.col("t.p_maj_date").alias("d")).agg(F.min("i.p_maj_date").alias("p_maj_date"))
+                 .select(*KEYS, "p_maj_date"))
+        redo = touched.unionByName(after).distinct()
+        redo_path = f"{base}/covered/batch={batch_id}"
+        redo.write.mode("overwrite").parquet(redo_path)
+        redo = spark.read.parquet(redo_path)
+        days = [r[0] for r in redo.select("p_maj_date").distinct().collect()]
+        months = sorted({d.strftime("%Y-%m") for d in days})
         history = (spark.read.schema(HISTORY_SCHEMA).parquet(f"{base}/history")
-                   .where(F.col("batch") <= batch_id)
-                   .join(spark.read.parquet(f"{base}/touched/batch={batch_id}"), ["s_id", "p_carburant"],
-                         "left_semi"))
-        alerts_from_history(history, threshold).write.mode("overwrite").parquet(f"{base}/alerts/batch={batch_id}")
+                   .where((F.col("batch") <= batch_id) & F.col("ym").isin(months) & F.col("p_maj_date").isin(days))
+                   .join(redo, [*KEYS, "p_maj_date"], "left_semi").select(*LAKE_COLUMNS))
+        before = (redo.alias("r").join(index.alias("i"), KEYS)
+                  .where(F.col("i.p_maj_date") < F.col("r.p_maj_date"))
+                  .groupBy(*KEYS, F.col("r.p_maj_date").alias("d")).agg(F.max("i.p_maj_date").alias("p_maj_date"))
+                  .join(index, [*KEYS, "p_maj_date"])
+                  .select(*KEYS, "p_maj_date", F.col("last.p_maj").alias("p_maj"), F.col("last.p_prix").alias("p_prix"))
+                  .distinct())
+        summary = history.select(*KEYS, "p_maj_date", "p_maj", "p_prix").unionByName(before)
+        alerts_from_history(history, threshold, summary).write.mode("overwrite").parquet(
+            f"{base}/alerts/batch={batch_id}")
 
     lake = read_stream(spark, lake_source, LAKE_SCHEMA, files_per_batch)
     _run(lake.writeStream.foreachBatch(process), checkpoint)
 
 
 def alerts_view(spark: SparkSession, base: str) -> DataFrame:
-    touched = spark.read.parquet(f"{base}/touched")
-    newest = touched.groupBy("s_id", "p_carburant").agg(F.max("batch").alias("batch"))
-    alerts = spark.read.parquet(f"{base}/alerts")
-    return alerts.join(newest, ["s_id", "p_carburant", "batch"]).select(
+    """Per (station, fuel, day), the alerts of the newest batch covering it."""
+    covered = spark.read.parquet(f"{base}/covered")
+    newest = covered.groupBy(*KEYS, "p_maj_date").agg(F.max("batch").alias("batch"))
+    alerts = spark.read.parquet(f"{base}/alerts").withColumn("p_maj_date", F.to_date("p_maj"))
+    return alerts.join(newest, [*KEYS, "p_maj_date", "batch"]).select(
         "s_id", "p_carburant", "p_maj", "prev_prix", "p_prix", "pct")
 
 
