@@ -26,14 +26,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
     for _ in range(max_rounds):
         offers = (both.join(labels.withColumnRenamed("node", "src"), "src")
-                  .select(F.col("dst").alias("node"), "label"))
-        best = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
-        jumped = (best.join(best.select(F.col("node").alias("label"), F.col("label").alias("ll")), "label", "left")
-                  .select("node", F.least("label", F.coalesce("ll", "label")).alias("label")))
-        new = jumped.checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
-        labels = new
-        if changed.isEmpty():
+                  .select(F.col("dst").alias("node"), "label", F.lit(None).cast("long").alias("old")))
+        best = (labels.select("node", "label", F.col("label").alias("old")).unionByName(offers)
+                .groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old")))
+        parents = best.select(F.col("node").alias("label"), F.col("label").alias("ll"))
+        jumped = best.join(parents, "label", "left").select(
+            "node", F.least("label", F.coalesce("ll", "label")).alias("label"), "old")
+        # The old label rides along, so convergence is a scan of the checkpoint.
+        flagged = jumped.select("node", "label", (F.col("label") != F.col("old")).alias("changed")).checkpoint()
+        labels = flagged.select("node", "label")
+        if flagged.where(F.col("changed")).isEmpty():
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")

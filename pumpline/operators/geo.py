@@ -6,6 +6,10 @@ station joins the stations of the few cells that can lie within the radius
 of it, and the exact great-circle distance filters the candidates.  No
 cross join is ever formed.  Stations at identical coordinates are merged
 into one point first, so a crowded spot adds no pairs.
+
+Station-level inputs (one row per station) are derived from the whole lake
+and used several times, so they are checkpointed once into the cluster's
+checkpoint folder instead of being recomputed from the lake each time.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ from pumpline.config import resolve_as_of
 from pumpline.functions.places import grid_cell, grid_neighbours, haversine_km
 from pumpline.operators.analytics import current_prices
 from pumpline.operators.components import connected_components
+from pumpline.session import checkpoint_root
 from pumpline.tables import read_table
 
 
@@ -44,10 +49,17 @@ def pairs_within(left: DataFrame, right: DataFrame, radius_km: float) -> DataFra
     return j.withColumn("distance_km", d).where(F.col("distance_km") <= radius_km)
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Write a small, reused intermediate once and cut its lineage."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def station_clusters(positions: DataFrame, radius_km: float = 1.0) -> DataFrame:
     """Connected components of stations linked within ``radius_km``;
     ``cluster_id`` is the least station id of the component."""
-    points = positions.groupBy("lat", "lon").agg(F.min("s_id").alias("node"))
+    positions = _materialize(positions.select("s_id", "lat", "lon"))
+    points = _materialize(positions.groupBy("lat", "lon").agg(F.min("s_id").alias("node")))
     links = pairs_within(points, points, radius_km).where(F.col("node") < F.col("r_node"))
     comp = connected_components(points.select("node"),
                                 links.select(F.col("node").alias("src"), F.col("r_node").alias("dst")))
@@ -60,9 +72,10 @@ def nearest_cheaper_station(lake: DataFrame, as_of: dt.date, fuel: str = "Gazole
                             radius_km: float = 5.0) -> DataFrame:
     """For each station's current ``fuel`` price, the nearest other station
     within ``radius_km`` selling it strictly cheaper (ties: smaller id)."""
-    cur = (current_prices(lake, as_of, ["s_latitude", "s_longitude"])
-           .where((F.col("p_carburant") == fuel) & F.col("s_latitude").isNotNull() & F.col("s_longitude").isNotNull())
-           .select("s_id", "p_prix", F.col("s_latitude").alias("lat"), F.col("s_longitude").alias("lon")))
+    cur = _materialize(
+        current_prices(lake, as_of, ["s_latitude", "s_longitude"])
+        .where((F.col("p_carburant") == fuel) & F.col("s_latitude").isNotNull() & F.col("s_longitude").isNotNull())
+        .select("s_id", "p_prix", F.col("s_latitude").alias("lat"), F.col("s_longitude").alias("lon")))
     pairs = pairs_within(cur, cur, radius_km).where(
         (F.col("r_s_id") != F.col("s_id")) & (F.col("r_p_prix") < F.col("p_prix")))
     best = pairs.groupBy("s_id").agg(F.min(F.struct("distance_km", "r_s_id", "r_p_prix")).alias("b"))
@@ -83,11 +96,18 @@ def station_zones_kmeans(positions: DataFrame, k: int = 100, seed: int = 7, max_
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    feats = positions.select("s_id", "lat", "lon",
-                             (F.col("lon") * F.cos(F.radians("lat"))).alias("x"), F.col("lat").alias("y"))
-    vec = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(feats)
+    from pyspark import StorageLevel
+
+    feats = _materialize(positions.select("s_id", "lat", "lon",
+                                          (F.col("lon") * F.cos(F.radians("lat"))).alias("x"),
+                                          F.col("lat").alias("y")))
+    # k-means passes over its input once per iteration: keep the small
+    # station table cached rather than rescanning it each time.
+    vec = (VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(feats)
+           .persist(StorageLevel.MEMORY_AND_DISK))
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="zone").fit(vec)
-    assigned = model.transform(vec).select("s_id", "lat", "lon", F.col("zone").cast("int").alias("zone"))
+    assigned = _materialize(model.transform(vec).select("s_id", "lat", "lon", F.col("zone").cast("int").alias("zone")))
+    vec.unpersist()
     centres = assigned.groupBy("zone").agg(F.avg("lat").alias("zone_lat"), F.avg("lon").alias("zone_lon"),
                                            F.count(F.lit(1)).alias("zone_size"))
     out = assigned.join(centres, "zone")
