@@ -54,10 +54,14 @@ def _month_no(year="year", month="month"):
 
 def month_over_month_change(lake: DataFrame) -> DataFrame:
     """Monthly mean per fuel and its change from the calendar month before."""
-    monthly = plausible(lake).groupBy("year", "month", "p_carburant").agg(F.avg("p_prix").alias("avg_prix"))
-    cur = monthly.withColumn("_m", _month_no())
-    prev = monthly.select((_month_no() + 1).alias("_m"), "p_carburant", F.col("avg_prix").alias("prev_avg"))
-    j = cur.join(prev, ["_m", "p_carburant"], "left")
+    monthly = (plausible(lake).groupBy("year", "month", "p_carburant").agg(F.avg("p_prix").alias("avg_prix"))
+               .withColumn("_m", _month_no()))
+    # One row per month and fuel: the previous row counts only when it is
+    # the calendar month just before.
+    w = Window.partitionBy("p_carburant").orderBy("_m")
+    prev_row = F.lag(F.struct("_m", "avg_prix")).over(w)
+    j = monthly.withColumn("_p", prev_row).withColumn(
+        "prev_avg", F.when(F.col("_p._m") == F.col("_m") - 1, F.col("_p.avg_prix")))
     return j.select("year", "month", "p_carburant", "avg_prix", "prev_avg",
                     ((F.col("avg_prix") - F.col("prev_avg")) / F.col("prev_avg") * 100).alias("pct_change"))
 
@@ -188,8 +192,8 @@ def station_attribute_history(lake: DataFrame) -> DataFrame:
     attrs = ["s_id", "s_latitude", "s_longitude", "s_cp", "s_pop", "s_adresse", "s_ville"]
     groups = lake.groupBy(*attrs).agg(F.min("p_maj").alias("first_seen"), F.max("p_maj").alias("last_seen"),
                                       F.count(F.lit(1)).alias("updates"))
-    versions = groups.groupBy("s_id").agg(F.count(F.lit(1)).alias("versions"))
-    return groups.join(versions, "s_id")
+    # A station has few attribute sets, so the count runs over a small window.
+    return groups.withColumn("versions", F.count(F.lit(1)).over(Window.partitionBy("s_id")))
 
 
 def lake_days(lake: DataFrame) -> DataFrame:

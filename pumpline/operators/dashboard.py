@@ -118,9 +118,12 @@ def price_pivot(detail: DataFrame, fuels: list[str] | None = DISPLAYED_FUELS) ->
 
 
 def price_color_scale(latest: DataFrame) -> DataFrame:
-    """Each price placed in its fuel's [min, max] range; null when the range is empty."""
-    w = latest.groupBy("p_carburant").agg(F.min("p_prix").alias("lo"), F.max("p_prix").alias("hi"))
-    j = latest.join(w, "p_carburant")
+    """Each price placed in its fuel's [min, max] range; null when the range is empty.
+
+    The range comes from a window over the fuel (one row per station), so
+    the latest prices are computed once rather than once per join side."""
+    w = Window.partitionBy("p_carburant")
+    j = latest.withColumn("lo", F.min("p_prix").over(w)).withColumn("hi", F.max("p_prix").over(w))
     score = F.when(F.col("hi") != F.col("lo"),
                    (F.col("p_prix") - F.col("lo")) / (F.col("hi") - F.col("lo")))
     return j.select("s_id", "p_carburant", "p_prix", score.alias("score"))
@@ -137,8 +140,12 @@ def fill_series_gaps(series: DataFrame, date_col: str = "p_maj_date", key: str =
 
     Missing days get a straight-line value between the nearest present days
     before and after, weighted by day distance, and ``is_filled`` true.
-    Nothing is added outside a key's own range.
+    Nothing is added outside a key's own range.  The series (one row per
+    day and key) is read twice, so it is checkpointed once first.
     """
+    from pumpline.session import checkpoint_root
+    checkpoint_root(series.sparkSession)
+    series = series.checkpoint()
     bounds = series.groupBy(key).agg(F.min(date_col).alias("_lo"), F.max(date_col).alias("_hi"))
     calendar = bounds.select(key, F.explode(F.sequence("_lo", "_hi")).alias(date_col))
     present = series.select(key, date_col, F.col(value).alias("_v"), F.lit(True).alias("_present"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pumpline.config import resolve_as_of
+from pumpline.session import checkpoint_root
 from pumpline.operators.analytics import plausible
 from pumpline.tables import read_table
 
@@ -31,7 +32,9 @@ def price_forecast(lake: DataFrame, start: dt.date, end: dt.date, window_days: i
     at most ``window_days`` rows per fuel.  One row per fuel and day in the
     horizon on which the fuel has an actual daily mean.
     """
-    means = daily_means(lake)
+    checkpoint_root(lake.sparkSession)
+    # One row per day and fuel, used for both fitting and scoring.
+    means = daily_means(lake).checkpoint()
     train = means.where(F.col("p_maj_date") < F.lit(start))
     recent = train.withColumn("_r", F.row_number().over(
         Window.partitionBy("p_carburant").orderBy(F.col("p_maj_date").desc()))).where(F.col("_r") <= window_days)
@@ -65,33 +68,33 @@ def price_anomaly_model(lake: DataFrame, as_of: dt.date, score_days: int = 30,
                         min_history: int = 5, threshold: float = 3.5) -> DataFrame:
     """Score recent updates against each station's usual price for the fuel.
 
-    Training: plausible updates dated before ``as_of - score_days``; per
-    (station, fuel) the median and the median absolute deviation, both by
-    ``percentile_approx`` (mergeable, so a hot station is reduced map-side).
-    Stations with fewer than ``min_history`` training rows use the fuel's
-    baseline.  Scored: every update from ``as_of - score_days`` on, robust
-    z = |price - median| / (1.4826 * MAD), anomalous above ``threshold``.
+    Training: plausible updates dated before ``as_of - score_days``.  One
+    ``rollup`` pass gives, per (fuel, station) and per fuel, the median
+    and the quartiles by ``percentile_approx`` (mergeable, so a hot station
+    is reduced map-side); the robust spread is IQR / 1.349.  Stations with
+    fewer than ``min_history`` training rows use their fuel's baseline.
+    Scored: every update from ``as_of - score_days`` on, with
+    z = |price - median| / spread; anomalous above ``threshold``.
     """
     cut = as_of - dt.timedelta(days=score_days)
     train = plausible(lake).where(F.col("p_maj_date") < F.lit(cut))
-    med = F.percentile_approx("p_prix", 0.5, 1000)
-
-    def baseline(keys):
-        m = train.groupBy(*keys).agg(med.alias("median"), F.count(F.lit(1)).alias("n"))
-        dev = train.join(m.select(*keys, "median"), keys).groupBy(*keys).agg(
-            F.percentile_approx(F.abs(F.col("p_prix") - F.col("median")), 0.5, 1000).alias("mad"))
-        return m.join(dev, keys)
-
-    station = baseline(["s_id", "p_carburant"]).where(F.col("n") >= min_history)
-    fuel = baseline(["p_carburant"]).select("p_carburant", F.col("median").alias("f_median"),
-                                            F.col("mad").alias("f_mad"))
+    q = F.percentile_approx("p_prix", [0.25, 0.5, 0.75], 1000)
+    stats = (train.rollup("p_carburant", "s_id")
+             .agg(q.alias("q"), F.count(F.lit(1)).alias("n"), F.grouping_id().alias("g"))
+             .where(F.col("p_carburant").isNotNull())
+             .select("p_carburant", "s_id", "g", "n", F.col("q")[1].alias("median"),
+                     ((F.col("q")[2] - F.col("q")[0]) / 1.349).alias("spread")))
+    station = stats.where((F.col("g") == 0) & (F.col("n") >= min_history)).select(
+        "p_carburant", "s_id", "median", "spread")
+    fuel = stats.where(F.col("g") == 1).select("p_carburant", F.col("median").alias("f_median"),
+                                               F.col("spread").alias("f_spread"))
     scored = (lake.where(F.col("p_maj_date") >= F.lit(cut))
               .select("s_id", "p_carburant", "p_maj", "p_prix")
-              .join(station.select("s_id", "p_carburant", "median", "mad"), ["s_id", "p_carburant"], "left")
+              .join(station, ["s_id", "p_carburant"], "left")
               .join(fuel, "p_carburant", "left"))
     use_station = F.col("median").isNotNull()
     base = F.when(use_station, F.col("median")).otherwise(F.col("f_median"))
-    spread = F.greatest(F.when(use_station, F.col("mad")).otherwise(F.col("f_mad")) * 1.4826, F.lit(0.005))
+    spread = F.greatest(F.when(use_station, F.col("spread")).otherwise(F.col("f_spread")), F.lit(0.005))
     z = F.abs(F.col("p_prix") - base) / spread
     return scored.select("s_id", "p_carburant", "p_maj", "p_prix", base.alias("baseline"),
                          F.when(use_station, F.lit("station")).otherwise(F.lit("fuel")).alias("baseline_from"),
