@@ -94,7 +94,6 @@ def station_zones_kmeans(positions: DataFrame, k: int = 100, seed: int = 7, max_
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.functions import vector_to_array
 
     from pyspark import StorageLevel
 
