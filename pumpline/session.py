@@ -91,3 +91,28 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(out)
     _SHIPPED.add(app)
+
+
+def cluster_settings(input_bytes: int, total_cores: int, partition_mb: int = 256,
+                     broadcast_mb: int = 64) -> dict[str, str]:
+    """Spark settings sized for a scan of ``input_bytes`` on ``total_cores``.
+
+    Scan splits and AQE's target shuffle partitions are ``partition_mb``,
+    small enough to sort and aggregate in an executor core's memory share.
+    The initial shuffle partition count is at least three per core and
+    enough for the input at that size; AQE then coalesces the small ones
+    and splits skewed ones.  Sides below ``broadcast_mb`` at runtime are
+    broadcast by AQE; nothing is broadcast on a static guess.
+    """
+    size = partition_mb * 1024 * 1024
+    partitions = max(3 * total_cores, -(-input_bytes // size))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(size),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(size),
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(broadcast_mb * 1024 * 1024),
+        "spark.sql.autoBroadcastJoinThreshold": str(broadcast_mb * 1024 * 1024),
+    }
