@@ -5,10 +5,11 @@
 * ``stream_latest_price``: a keyed max aggregate in the state store.
 * ``stream_hourly_update_counts``: tumbling one-hour windows; no watermark,
   so no row is dropped as late (state is one row per hour and fuel).
-* ``stream_station_sessions``: session windows with a 30-minute gap.
+* ``stream_station_sessions``: sessions split by 30 minutes of silence;
+  each batch recomputes only the chains of days its rows touch.
 * ``stream_price_alerts``: price moves above 5%, judged in update-time
-  order whatever the arrival order; each batch re-derives the alerts of
-  the (station, fuel) series it touched.
+  order whatever the arrival order; each batch recomputes only the
+  (station, fuel, day) groups its rows can change.
 
 The ``run_*`` helpers drive a query to the end of its input
 (``availableNow``), optionally a few files per batch, and read the result.
@@ -16,7 +17,7 @@ The ``run_*`` helpers drive a query to the end of its input
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -111,30 +112,87 @@ def hourly_counts_view(spark: SparkSession, out: str) -> DataFrame:
                        F.col("b.updates").alias("updates"), (F.col("b.total") / F.col("b.updates")).alias("avg_prix"))
 
 
-def stream_station_sessions(spark: SparkSession, lake_source: str, out: str, checkpoint: str,
+def _gap_starts(later, earlier, gap_minutes: int):
+    """True when ``later`` opens a new session after ``earlier`` (null: no predecessor)."""
+    return earlier.isNull() | (later >= earlier + F.expr(f"INTERVAL {gap_minutes} MINUTES"))
+
+
+def sessions_of(rows: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Sessions of each station over complete days of rows.
+
+    A session starts at a distinct update time whose previous distinct time
+    is at least ``gap_minutes`` earlier (or absent); tied rows share their
+    session.  Predecessors cross days through the per-day summary of
+    ``with_previous``, and a session's start reaches later days through a
+    small per-(station, day) carry, so no window spans a whole station."""
+    times = rows.select("s_id", "p_maj", "p_maj_date").distinct()
+    prev = with_previous(times, ["s_id"], ["p_maj"], ["p_maj"], bucket="p_maj_date")
+    marked = prev.withColumn("_start", F.when(_gap_starts(F.col("p_maj"), F.col("prev_p_maj"), gap_minutes),
+                                              F.col("p_maj")))
+    in_day = Window.partitionBy("s_id", "p_maj_date").orderBy("p_maj").rowsBetween(Window.unboundedPreceding, 0)
+    marked = marked.withColumn("_open", F.last("_start", ignorenulls=True).over(in_day))
+    per_day = marked.groupBy("s_id", "p_maj_date").agg(F.max("_start").alias("_day_last_start"))
+    days = Window.partitionBy("s_id").orderBy("p_maj_date").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_day.select("s_id", "p_maj_date",
+                           F.last("_day_last_start", ignorenulls=True).over(days).alias("_carry"))
+    starts = (marked.join(carry, ["s_id", "p_maj_date"], "left")
+              .select("s_id", "p_maj", F.coalesce("_open", "_carry").alias("session_start")))
+    tagged = rows.join(starts, ["s_id", "p_maj"])
+    return tagged.groupBy("s_id", "session_start").agg(
+        (F.max("p_maj") + F.expr(f"INTERVAL {gap_minutes} MINUTES")).alias("session_end"),
+        F.count(F.lit(1)).alias("updates"), F.countDistinct("p_carburant").alias("fuels"))
+
+
+def stream_station_sessions(spark: SparkSession, lake_source: str, base: str, checkpoint: str,
                             files_per_batch: int | None = None, gap_minutes: int = 30) -> None:
-    """Sessions of each station's updates, split by ``gap_minutes`` of silence.
-
-    Spark merges two session windows that touch, so the window is one
-    microsecond (the timestamp resolution) shorter than the gap: updates
-    exactly ``gap_minutes`` apart then start a new session.  An out-of-order
-    update can join two sessions; complete mode re-emits the merged
-    sessions and the final view reads the last batch."""
-    window = f"{gap_minutes * 60 * 1_000_000 - 1} microseconds"
+    """Activity sessions per station, right whatever the arrival order.
+
+    Each batch stores its rows by month and a per-(station, day) index of
+    the day's first and last update.  Consecutive stored days of a station
+    chain when the later one starts less than ``gap_minutes`` after the
+    earlier one ends; sessions never cross a chain boundary, and new rows
+    only merge chains.  A batch recomputes the chains it touched from their
+    stored rows and stores their sessions with the days they cover under
+    the batch id; the final view keeps, per (station, day), the sessions
+    of the newest batch covering it.
+    """
+    def process(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(*LAKE_COLUMNS)
+        (rows.withColumn("ym", F.date_format("p_maj_date", "yyyy-MM"))
+         .write.mode("overwrite").partitionBy("ym").parquet(f"{base}/history/batch={batch_id}"))
+        (rows.groupBy("s_id", "p_maj_date").agg(F.min("p_maj").alias("first"), F.max("p_maj").alias("last"))
+         .write.mode("overwrite").parquet(f"{base}/day_index/batch={batch_id}"))
+        index = (spark.read.parquet(f"{base}/day_index").where(F.col("batch") <= batch_id)
+                 .groupBy("s_id", "p_maj_date").agg(F.min("first").alias("first"), F.max("last").alias("last")))
+        w = Window.partitionBy("s_id").orderBy("p_maj_date")
+        chained = (index.withColumn("_new", _gap_starts(F.col("first"), F.lag("last").over(w), gap_minutes))
+                   .withColumn("chain", F.last(F.when(F.col("_new"), F.col("p_maj_date")), ignorenulls=True)
+                               .over(w.rowsBetween(Window.unboundedPreceding, 0))))
+        touched = chained.join(rows.select("s_id", "p_maj_date").distinct(), ["s_id", "p_maj_date"], "left_semi")
+        redo = (chained.join(touched.select("s_id", "chain").distinct(), ["s_id", "chain"], "left_semi")
+                .select("s_id", "p_maj_date"))
+        redo_path = f"{base}/covered/batch={batch_id}"
+        redo.write.mode("overwrite").parquet(redo_path)
+        redo = spark.read.parquet(redo_path)
+        days = [r[0] for r in redo.select("p_maj_date").distinct().collect()]
+        months = sorted({d.strftime("%Y-%m") for d in days})
+        history = (spark.read.schema(HISTORY_SCHEMA).parquet(f"{base}/history")
+                   .where((F.col("batch") <= batch_id) & F.col("ym").isin(months) & F.col("p_maj_date").isin(days))
+                   .join(redo, ["s_id", "p_maj_date"], "left_semi").select(*LAKE_COLUMNS))
+        (sessions_of(history, gap_minutes).withColumn("start_day", F.to_date("session_start"))
+         .write.mode("overwrite").parquet(f"{base}/sessions/batch={batch_id}"))
+
     lake = read_stream(spark, lake_source, LAKE_SCHEMA, files_per_batch)
-    agg = (lake.groupBy("s_id", F.session_window(F.col("p_maj"), window).alias("w"))
-           .agg(F.count(F.lit(1)).alias("updates"), F.collect_set("p_carburant").alias("fuel_set")))
-    _run(agg.writeStream.outputMode("complete").foreachBatch(_batch_folder_sink(out)), checkpoint)
-
-
-def sessions_view(spark: SparkSession, out: str) -> DataFrame:
-    snaps = spark.read.parquet(out)
-    last = snaps.agg(F.max("batch")).first()[0]
-    final = snaps.where(F.col("batch") == last)
-    return final.select("s_id", F.col("w.start").cast("timestamp_ntz").alias("session_start"),
-                        (F.col("w.end").cast("timestamp_ntz") + F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"),
-                        "updates",
-                        F.size("fuel_set").cast("bigint").alias("fuels"))
+    _run(lake.writeStream.foreachBatch(process), checkpoint)
+
+
+def sessions_view(spark: SparkSession, base: str) -> DataFrame:
+    """Per (station, day), the sessions starting that day from the newest batch covering it."""
+    covered = spark.read.parquet(f"{base}/covered")
+    newest = covered.groupBy("s_id", F.col("p_maj_date").alias("start_day")).agg(F.max("batch").alias("batch"))
+    sessions = spark.read.parquet(f"{base}/sessions")
+    return sessions.join(newest, ["s_id", "start_day", "batch"]).select(
+        "s_id", "session_start", "session_end", "updates", "fuels")
 
 
 HISTORY_SCHEMA = T.StructType(LAKE_SCHEMA.fields + [T.StructField("batch", T.LongType()),

@@ -15,7 +15,9 @@ def ms(rows):
 
 
 def _split(spark, path, out_dir, parts):
-    df = spark.read.parquet(path).withColumn("_part", F.pmod(F.xxhash64(*spark.read.parquet(path).columns[:3]), F.lit(parts)))
+    # Rows of every station land in every part, so each series arrives out of order across batches.
+    raw = spark.read.parquet(path)
+    df = raw.withColumn("_part", F.pmod(F.xxhash64(*raw.columns), F.lit(parts)))
     for p in range(parts):
         df.where(F.col("_part") == p).drop("_part").coalesce(1).write.parquet(f"{out_dir}/landing_{p}")
     return [f"{out_dir}/landing_{p}" for p in range(parts)]
@@ -50,13 +52,16 @@ def test_latest_price_and_alerts_any_arrival_order(spark, data_root, scratch):
     _land(parts[2:], landing)
     sq.stream_latest_price(spark, landing, f"{scratch}/lp", f"{scratch}/c1", files_per_batch=1)
     sq.stream_price_alerts(spark, landing, f"{scratch}/al", f"{scratch}/c2", files_per_batch=1)
+    sq.stream_station_sessions(spark, landing, f"{scratch}/ss", f"{scratch}/c3", files_per_batch=1)
     _land(parts[:2], f"{scratch}/landing2")
     for name in os.listdir(f"{scratch}/landing2"):
         os.link(f"{scratch}/landing2/{name}", f"{landing}/{name}")
     sq.stream_latest_price(spark, landing, f"{scratch}/lp", f"{scratch}/c1", files_per_batch=1)
     sq.stream_price_alerts(spark, landing, f"{scratch}/al", f"{scratch}/c2", files_per_batch=1)
+    sq.stream_station_sessions(spark, landing, f"{scratch}/ss", f"{scratch}/c3", files_per_batch=1)
     lake = spark.read.parquet(lake_path)
     want = (lake.groupBy("s_id", "p_carburant").agg(F.max(F.struct("p_maj", "p_prix")).alias("b"))
             .select("s_id", "p_carburant", "b.p_maj", "b.p_prix"))
     assert ms(sq.latest_price_view(spark, f"{scratch}/lp").collect()) == ms(want.collect())
     assert ms(sq.alerts_view(spark, f"{scratch}/al").collect()) == ms(sq.alerts_from_history(lake).collect())
+    assert ms(sq.sessions_view(spark, f"{scratch}/ss").collect()) == ms(sq.sessions_of(lake).collect())
