@@ -196,6 +196,43 @@ def station_attribute_history(lake: DataFrame) -> DataFrame:
     return groups.withColumn("versions", F.count(F.lit(1)).over(Window.partitionBy("s_id")))
 
 
+def price_volatility(lake: DataFrame, as_of: dt.date, days: int = 30, min_updates: int = 3) -> DataFrame:
+    """How erratic each station's price is per fuel over the last ``days`` days.
+
+    Plausible updates dated from ``as_of - days`` to ``as_of``; per (station,
+    fuel) with at least ``min_updates`` of them: count, mean, population
+    standard deviation, coefficient of variation (std / mean) and the
+    number of distinct prices.  Moments merge map-side, so a flooding
+    station costs no more than any other.
+    """
+    recent = plausible(lake).where(F.col("p_maj_date").between(F.lit(as_of - dt.timedelta(days=days)), F.lit(as_of)))
+    agg = recent.groupBy("s_id", "p_carburant").agg(
+        F.count(F.lit(1)).alias("updates"), F.avg("p_prix").alias("avg_prix"),
+        F.stddev_pop("p_prix").alias("std_prix"), F.countDistinct("p_prix").alias("distinct_prices"))
+    return (agg.where(F.col("updates") >= min_updates)
+            .withColumn("cv", F.col("std_prix") / F.col("avg_prix"))
+            .select("s_id", "p_carburant", "updates", "avg_prix", "std_prix", "cv", "distinct_prices"))
+
+
+def weekday_price_pattern(lake: DataFrame) -> DataFrame:
+    """Mean plausible price per fuel and weekday (1 = Monday), and its gap to
+    the fuel's overall mean, to see which days are cheaper to fill up.
+
+    Sums and counts are kept per (fuel, weekday) and rolled up to the fuel
+    in the same aggregation pass."""
+    dow = ((F.dayofweek("p_maj_date") + 5) % 7 + 1).alias("weekday")
+    agg = (plausible(lake).select("p_carburant", dow, "p_prix")
+           .rollup("p_carburant", "weekday")
+           .agg(F.sum("p_prix").alias("_s"), F.count(F.lit(1)).alias("updates"), F.grouping_id().alias("_g"))
+           .where(F.col("p_carburant").isNotNull()))
+    by_day = agg.where(F.col("_g") == 0).select("p_carburant", "weekday", "updates",
+                                               (F.col("_s") / F.col("updates")).alias("avg_prix"))
+    overall = agg.where(F.col("_g") == 1).select("p_carburant", (F.col("_s") / F.col("updates")).alias("_all"))
+    return (by_day.join(overall, "p_carburant")
+            .select("p_carburant", F.col("weekday").cast("int").alias("weekday"), "updates", "avg_prix",
+                    (F.col("avg_prix") - F.col("_all")).alias("vs_fuel_avg")))
+
+
 def lake_days(lake: DataFrame) -> DataFrame:
     """Each stored day with its partition path and row count."""
     days = lake.groupBy("year", "month", "day").agg(F.count(F.lit(1)).alias("rows"))
@@ -278,6 +315,14 @@ def run_station_attribute_history(spark, tables):
     return station_attribute_history(_lake(spark, tables))
 
 
+def run_price_volatility_30d(spark, tables, as_of=None):
+    return price_volatility(_lake(spark, tables), resolve_as_of(spark, as_of))
+
+
+def run_weekday_price_pattern(spark, tables):
+    return weekday_price_pattern(_lake(spark, tables))
+
+
 def run_partition_path(spark, tables):
     return lake_days(_lake(spark, tables))
 
@@ -416,3 +461,21 @@ SELECT 'year=' || CAST(year AS VARCHAR) || '/month=' || lpad(CAST(month AS VARCH
        make_date(CAST(year AS INT), CAST(month AS INT), CAST(day AS INT)) AS day_date, count(*) AS rows
 FROM price_lake GROUP BY year, month, day
 """
+
+PRICE_VOLATILITY_30D_SQL = """
+SELECT * FROM (
+  SELECT s_id, p_carburant, count(*) AS updates, avg(p_prix) AS avg_prix, stddev_pop(p_prix) AS std_prix,
+         stddev_pop(p_prix) / avg(p_prix) AS cv, count(DISTINCT p_prix) AS distinct_prices
+  FROM price_lake WHERE p_prix BETWEEN 0.3 AND 4.0
+    AND p_maj_date BETWEEN DATE '2025-01-15' - INTERVAL 30 DAY AND DATE '2025-01-15'
+  GROUP BY 1, 2) t
+WHERE updates >= 3
+"""
+
+WEEKDAY_PRICE_PATTERN_SQL = f"""
+WITH p AS ({PLAUSIBLE_LAKE_SQL}),
+d AS (SELECT p_carburant, CAST(isodow(p_maj_date) AS INTEGER) AS weekday, count(*) AS updates,
+             avg(p_prix) AS avg_prix FROM p GROUP BY 1, 2),
+a AS (SELECT p_carburant, avg(p_prix) AS m FROM p GROUP BY 1)
+SELECT d.p_carburant, weekday, updates, avg_prix, avg_prix - m AS vs_fuel_avg FROM d JOIN a USING (p_carburant)
+"""
