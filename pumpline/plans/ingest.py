@@ -105,8 +105,8 @@ def backfill_years(spark: SparkSession, lake_root: str, load: FeedLoader, from_y
 
 
 def stage_lake(lake_rows: DataFrame, root: str) -> None:
-    """Store lake rows (for example an exported lake table) in the day layout."""
-    write_day_partitions(lake_rows, root)
+    """Store lake rows (for example an exported lake table) as a new day-partitioned lake."""
+    write_day_partitions(lake_rows, root, new_table=True)
 
 
 # Runnable over a tables folder -------------------------------------------------

@@ -75,9 +75,13 @@ def _padded(df: DataFrame, parts: list[str]) -> DataFrame:
     return df.select(*cols)
 
 
-def write_day_partitions(rows: DataFrame, root: str) -> None:
+def write_day_partitions(rows: DataFrame, root: str, new_table: bool = False) -> None:
     """Replace exactly the days present in ``rows``; every other day stays.
 
+    With ``new_table`` the root must not exist yet: the rows are written in
+    one plain job, which skips the per-partition commit of a dynamic
+    overwrite and fails rather than touch an existing lake.
+
     The ``rebalance`` hint shuffles rows by day into as many tasks as the
     session's shuffle partitions, so days are written in parallel, and AQE
     splits a day that holds a large share of the batch across several
@@ -87,6 +91,9 @@ def write_day_partitions(rows: DataFrame, root: str) -> None:
     out = (_padded(rows.select(*LAKE_COLUMNS), ["year", "month", "day"])
            .hint("rebalance", tasks, "year", "month", "day")
            .sortWithinPartitions("year", "month", "day", "p_maj_date"))
+    if new_table:
+        out.write.mode("errorifexists").partitionBy("year", "month", "day").parquet(root)
+        return
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year", "month", "day").parquet(root))
 
