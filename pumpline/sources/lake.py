@@ -22,7 +22,8 @@ from pumpline.schemas import LAKE_COLUMNS, LAKE_SCHEMA
 DATA_COLUMNS = [c for c in LAKE_COLUMNS if c not in ("year", "month", "day")]
 
 
-def _missing(err: AnalysisException) -> bool:
+def is_missing_path(err: AnalysisException) -> bool:
+    """True when a read failed only because the path does not exist."""
     cond = getattr(err, "getCondition", None) or getattr(err, "getErrorClass", lambda: None)
     return (cond() or "") == "PATH_NOT_FOUND" or "Path does not exist" in str(err)
 
@@ -38,7 +39,7 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, reader=N
         df.schema  # resolves the path now
         return df
     except AnalysisException as err:
-        if _missing(err):
+        if is_missing_path(err):
             return spark.createDataFrame([], schema)
         raise
 
@@ -48,7 +49,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         spark.read.parquet(path).schema
         return True
     except AnalysisException as err:
-        if _missing(err):
+        if is_missing_path(err):
             return False
         raise
 

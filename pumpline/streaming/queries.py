@@ -17,6 +17,7 @@ The ``run_*`` helpers drive a query to the end of its input
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +25,7 @@ from pyspark.sql import types as T
 from pumpline.operators.feed_rows import feed_to_lake_rows
 from pumpline.operators.series import distinct_by_series, with_previous
 from pumpline.schemas import FEED_SCHEMA, LAKE_COLUMNS, LAKE_SCHEMA
-from pumpline.sources.lake import _padded, read_lake
+from pumpline.sources.lake import _padded, is_missing_path, read_lake
 from pumpline.session import work_dir
 
 
@@ -162,8 +163,8 @@ def stream_station_sessions(spark: SparkSession, lake_source: str, base: str, ch
          .write.mode("overwrite").partitionBy("ym").parquet(f"{base}/history/batch={batch_id}"))
         (rows.groupBy("s_id", "p_maj_date").agg(F.min("p_maj").alias("first"), F.max("p_maj").alias("last"))
          .write.mode("overwrite").parquet(f"{base}/day_index/batch={batch_id}"))
-        index = (spark.read.parquet(f"{base}/day_index").where(F.col("batch") <= batch_id)
-                 .groupBy("s_id", "p_maj_date").agg(F.min("first").alias("first"), F.max("last").alias("last")))
+        index = read_index(spark, base, batch_id, lambda idx: idx.groupBy("s_id", "p_maj_date").agg(
+            F.min("first").alias("first"), F.max("last").alias("last")))
         w = Window.partitionBy("s_id").orderBy("p_maj_date")
         chained = (index.withColumn("_new", _gap_starts(F.col("first"), F.lag("last").over(w), gap_minutes))
                    .withColumn("chain", F.last(F.when(F.col("_new"), F.col("p_maj_date")), ignorenulls=True)
@@ -195,6 +196,34 @@ def sessions_view(spark: SparkSession, base: str) -> DataFrame:
         "s_id", "session_start", "session_end", "updates", "fuels")
 
 
+INDEX_COMPACT_EVERY = 20
+
+
+def read_index(spark: SparkSession, base: str, upto: int, merge) -> DataFrame:
+    """The per-(key, day) index as of batch ``upto``.
+
+    Each batch writes its own index rows; every ``INDEX_COMPACT_EVERY``
+    batches a batch also writes a merged snapshot of the index up to itself
+    (``merge`` folds rows of one key and day), so reads touch the newest
+    snapshot plus at most that many batch folders.  A replayed batch writes
+    the same snapshot again."""
+    parts = spark.read.parquet(f"{base}/day_index").where(F.col("batch") <= upto)
+    snap_at = (upto // INDEX_COMPACT_EVERY) * INDEX_COMPACT_EVERY - 1
+    if snap_at >= 0:
+        try:
+            snap = spark.read.parquet(f"{base}/day_index_snapshot/upto={snap_at}")
+            parts = snap.withColumn("batch", F.lit(snap_at).cast("long")).unionByName(
+                parts.where(F.col("batch") > snap_at))
+        except AnalysisException as err:
+            if not is_missing_path(err):
+                raise
+    merged = merge(parts)
+    if (upto + 1) % INDEX_COMPACT_EVERY == 0:
+        merged.write.mode("overwrite").parquet(f"{base}/day_index_snapshot/upto={upto}")
+        merged = spark.read.parquet(f"{base}/day_index_snapshot/upto={upto}")
+    return merged
+
+
 HISTORY_SCHEMA = T.StructType(LAKE_SCHEMA.fields + [T.StructField("batch", T.LongType()),
                                                     T.StructField("ym", T.StringType())])
 
@@ -222,8 +251,8 @@ KEYS = ["s_id", "p_carburant"]
 
 def _day_index(spark: SparkSession, base: str, upto: int) -> DataFrame:
     """Per (station, fuel, day) the last (p_maj, p_prix) over batches <= ``upto``."""
-    idx = spark.read.parquet(f"{base}/day_index").where(F.col("batch") <= upto)
-    return idx.groupBy(*KEYS, "p_maj_date").agg(F.max("last").alias("last"))
+    return read_index(spark, base, upto,
+                      lambda idx: idx.groupBy(*KEYS, "p_maj_date").agg(F.max("last").alias("last")))
 
 
 def stream_price_alerts(spark: SparkSession, lake_source: str, base: str, checkpoint: str,
