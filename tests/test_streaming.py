@@ -65,3 +65,17 @@ def test_latest_price_and_alerts_any_arrival_order(spark, data_root, scratch):
     assert ms(sq.latest_price_view(spark, f"{scratch}/lp").collect()) == ms(want.collect())
     assert ms(sq.alerts_view(spark, f"{scratch}/al").collect()) == ms(sq.alerts_from_history(lake).collect())
     assert ms(sq.sessions_view(spark, f"{scratch}/ss").collect()) == ms(sq.sessions_of(lake).collect())
+
+
+def test_index_snapshots_keep_results_exact(spark, data_root, scratch, monkeypatch):
+    monkeypatch.setattr(sq, "INDEX_COMPACT_EVERY", 2)
+    lake_path = os.path.join(data_root, "sf0.001", "price_lake.parquet")
+    parts = _split(spark, lake_path, scratch, 5)
+    landing = f"{scratch}/landing"
+    _land(parts, landing)
+    sq.stream_price_alerts(spark, landing, f"{scratch}/al", f"{scratch}/c1", files_per_batch=1)
+    sq.stream_station_sessions(spark, landing, f"{scratch}/ss", f"{scratch}/c2", files_per_batch=1)
+    lake = spark.read.parquet(lake_path)
+    assert sorted(os.listdir(f"{scratch}/al/day_index_snapshot")) == ["upto=1", "upto=3"]
+    assert ms(sq.alerts_view(spark, f"{scratch}/al").collect()) == ms(sq.alerts_from_history(lake).collect())
+    assert ms(sq.sessions_view(spark, f"{scratch}/ss").collect()) == ms(sq.sessions_of(lake).collect())
