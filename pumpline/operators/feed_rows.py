@@ -199,7 +199,12 @@ def run_cast_price_columns(spark, tables: str) -> DataFrame:
 
 
 def run_quarantine_bad_prices(spark, tables: str) -> DataFrame:
-    return quarantine_bad_prices(run_drop_incomplete_prices(spark, tables))
+    """Load all feeds into a fresh lake with quarantine, and read the quarantine table back."""
+    from pumpline.plans.ingest import load_with_quarantine
+    from pumpline.session import work_dir
+    base = work_dir(spark, "quarantine")
+    load_with_quarantine(spark, read_table(spark, tables, "price_feed"), f"{base}/daily_prices", f"{base}/quarantine")
+    return spark.read.parquet(f"{base}/quarantine")
 
 
 def run_feed_quality_report(spark, tables: str) -> DataFrame:

@@ -104,6 +104,16 @@ def backfill_years(spark: SparkSession, lake_root: str, load: FeedLoader, from_y
     return True
 
 
+def load_with_quarantine(spark: SparkSession, feeds: DataFrame, lake_root: str, quarantine_path: str) -> None:
+    """Load feeds without failing on bad values: rows whose values do not
+    convert are appended to a quarantine table with the reason, and only
+    good admitted rows replace their days in the lake."""
+    from pumpline.operators.feed_rows import split_good_and_bad
+    good, bad = split_good_and_bad(feeds)
+    bad.write.mode("append").parquet(quarantine_path)
+    write_day_partitions(good, lake_root)
+
+
 def stage_lake(lake_rows: DataFrame, root: str) -> None:
     """Store lake rows (for example an exported lake table) as a new day-partitioned lake."""
     write_day_partitions(lake_rows, root, new_table=True)

@@ -103,3 +103,16 @@ def test_format_price_rounding(spark):
 def test_dep_code_corsica(spark):
     df = spark.createDataFrame([("20090",), ("20200",), ("01000",), ("97400",)], "cp string")
     assert [r[0] for r in df.select(dep_code("cp")).collect()] == ["2A", "2B", "01", "97"]
+
+
+def test_load_with_quarantine_splits_good_and_bad(spark, tmp_path):
+    from pumpline.plans.ingest import load_with_quarantine
+    from pumpline.sources.lake import read_lake
+    f = feed(spark, [(D, "u", "7", "1", "1", "01000", "R", ["a"], ["b"], [
+        P("Gazole", "1", "2024-01-02T07:00:00", "1.5"),
+        P("E10", "1", "2024-01-02T08:00:00", "1,5"),      # bad price, admitted date
+        P("SP98", "1", "2024-01-01T08:00:00", "1.9"),     # good but late
+    ])])
+    load_with_quarantine(spark, f, f"{tmp_path}/lake", f"{tmp_path}/q")
+    assert [r.p_carburant for r in read_lake(spark, f"{tmp_path}/lake").collect()] == ["Gazole"]
+    assert [(r.p_nom, r.reason) for r in spark.read.parquet(f"{tmp_path}/q").collect()] == [("E10", "bad_price")]
