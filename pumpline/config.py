@@ -15,8 +15,13 @@ import datetime as dt
 SNAPSHOT_AS_OF = dt.date(2025, 1, 15)
 SNAPSHOT_RUN_TIME = dt.datetime(2025, 1, 15, 6, 0, 0)
 
-# Public feed server layout: daily files, the live snapshot, yearly archives.
+# Feed server: base address, then the paths of the daily files (followed by
+# the date as YYYYMMDD), of the live snapshot, and of the yearly archives
+# (followed by the year).
 FEED_BASE_URL = "https://feeds.example.org/opendata"
+DAILY_FEED_PATH = "/jour/"
+LIVE_FEED_PATH = "/instantane"
+YEARLY_FEED_PATH = "/annee/"
 
 # Fuels shown as columns of the price table, in display order.
 DISPLAYED_FUELS = ["E10", "E85", "GPLc", "Gazole", "SP95", "SP98"]

@@ -25,6 +25,9 @@ import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Page markers and the values stored when a page has no name or no brand.
+NAME_CLASS = "fr-h2"
+BRAND_LABEL = "Marque"
 NO_NAME = "N/A"
 NO_BRAND = "Indépendant"
 VOID_ELEMENTS = frozenset(
@@ -123,11 +126,11 @@ def extract(html: str | None):
     builder.close()
     name, strong = None, None
     for node in _walk(builder.root):
-        if name is None and node.tag == "p" and "fr-h2" in _classes(node):
+        if name is None and node.tag == "p" and NAME_CLASS in _classes(node):
             name = "".join(piece.strip() for piece in _texts(node))
         if strong is None and node.tag == "strong":
             text = _sole_string(node)
-            if text and "Marque" in text:
+            if text and BRAND_LABEL in text:
                 strong = node
         if name is not None and strong is not None:
             break

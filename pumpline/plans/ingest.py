@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pumpline.config import FEED_BASE_URL, resolve_as_of
+from pumpline.config import DAILY_FEED_PATH, FEED_BASE_URL, LIVE_FEED_PATH, YEARLY_FEED_PATH, resolve_as_of
 from pumpline.operators.feed_rows import feed_to_lake_rows
 from pumpline.session import work_dir
 from pumpline.sources import archives as arch
@@ -40,8 +40,8 @@ def daily_manifest(spark: SparkSession, latest: dt.date | None, as_of: dt.date,
         return spark.createDataFrame([], "feed_date date, url string")
     start = latest - dt.timedelta(days=1)
     days = spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(as_of))).alias("feed_date"))
-    url = (F.when(F.col("feed_date") == F.lit(as_of), F.lit(f"{base_url}/instantane"))
-           .otherwise(F.concat(F.lit(f"{base_url}/jour/"), F.date_format("feed_date", "yyyyMMdd"))))
+    url = (F.when(F.col("feed_date") == F.lit(as_of), F.lit(base_url + LIVE_FEED_PATH))
+           .otherwise(F.concat(F.lit(base_url + DAILY_FEED_PATH), F.date_format("feed_date", "yyyyMMdd"))))
     return days.select("feed_date", url.alias("url"))
 
 
@@ -54,7 +54,7 @@ def yearly_manifest(spark: SparkSession, from_year: int, as_of: dt.date,
         return spark.createDataFrame([], "feed_date date, url string")
     years = spark.range(from_year, as_of.year + 1)
     return years.select(F.make_date(F.col("id").cast("int"), F.lit(1), F.lit(1)).alias("feed_date"),
-                        F.concat(F.lit(f"{base_url}/annee/"), F.col("id").cast("string")).alias("url"))
+                        F.concat(F.lit(base_url + YEARLY_FEED_PATH), F.col("id").cast("string")).alias("url"))
 
 
 def feeds_from_server(spark: SparkSession, transport, concurrency: int = 4) -> FeedLoader:
