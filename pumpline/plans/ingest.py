@@ -27,8 +27,21 @@ from pumpline.tables import read_table
 FeedLoader = Callable[[DataFrame], DataFrame]
 
 
-def resume_date(lake: DataFrame, as_of: dt.date) -> dt.date | None:
-    """Newest stored day not after ``as_of``; future-dated days are ignored."""
+def resume_date(lake: DataFrame, as_of: dt.date, windows=(8, 64, 512)) -> dt.date | None:
+    """Newest stored day not after ``as_of``; future-dated days are ignored.
+
+    The newest such day lies in any window ending at ``as_of`` that holds a
+    stored day, so recent windows are tried first: each is a partition
+    filter, and a lake updated daily answers from its last week's folders
+    instead of reading every file footer.  The whole lake is the last resort.
+    """
+    day = F.make_date(F.col("year").cast("int"), F.col("month").cast("int"), F.col("day").cast("int"))
+    for days in windows:
+        start = as_of - dt.timedelta(days=days)
+        recent = lake.where((F.col("year") >= start.year) & (day >= F.lit(start)))
+        found = latest_partition_date(recent, as_of).first()["latest_date"]
+        if found is not None:
+            return found
     return latest_partition_date(lake, as_of).first()["latest_date"]
 
 

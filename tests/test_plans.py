@@ -73,3 +73,11 @@ def test_price_changes_shuffle_rows_once(spark, scratch):
     # One exchange of the rows, two small ones for the per-day summary, and
     # at most one for the join when AQE does not broadcast the summary.
     assert len(big) <= 4
+
+
+def test_resume_search_prunes_to_recent_days(spark, scratch):
+    from pumpline.plans.ingest import resume_date
+    lake = _lake(spark, scratch)
+    assert resume_date(lake, dt.date(2025, 1, 15)) == dt.date(2025, 1, 5)
+    assert resume_date(lake, dt.date(2026, 6, 1)) == dt.date(2025, 2, 5)
+    assert resume_date(lake, dt.date(2020, 1, 1)) is None
