@@ -1,9 +1,11 @@
 """Station elements from feed XML, read by Spark's XML source.
 
-Each archive's XML is staged as a text file under
-``archive_id=/feed_date=`` folders, then scanned with ``rowTag=pdv`` and an
-all-string schema: the reader splits large files across tasks, decodes
-entities, keeps postal codes as written and leaves text untrimmed.
+Each archive's XML (or each bounded chunk of it, see
+``archives.unzip_in_chunks``) is staged as a text file under
+``archive_id=/feed_date=[/chunk=]`` folders, then scanned with
+``rowTag=pdv`` and an all-string schema: the reader decodes entities, keeps
+postal codes as written and leaves text untrimmed.  Chunking keeps files
+small, so a large archive is read by many tasks.
 """
 
 from __future__ import annotations
