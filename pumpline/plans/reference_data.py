@@ -8,7 +8,7 @@ from pumpline.config import QUOTE_HISTORY_MONTHS, QUOTE_TICKERS, resolve_as_of
 from pumpline.schemas import QUOTES_SCHEMA
 from pumpline.session import work_dir
 from pumpline.sources.communes import parse_csv_lines
-from pumpline.sources.lake import read_or_empty, table_exists
+from pumpline.sources.lake import read_or_empty, table_exists, write_snapshot
 from pumpline.sources.quotes import scan_quotes, unpivot_quotes
 from pumpline.tables import read_table
 
@@ -30,7 +30,7 @@ def refresh_quotes(spark: SparkSession, wide: DataFrame, target: str, as_of=None
     as_of = resolve_as_of(spark, as_of)
     fresh = scan_quotes(unpivot_quotes(wide), tickers, as_of, months)
     if not fresh.isEmpty():
-        fresh.write.mode("overwrite").parquet(target)
+        write_snapshot(fresh, target)
     return read_or_empty(spark, target, QUOTES_SCHEMA)
 
 

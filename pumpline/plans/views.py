@@ -15,6 +15,7 @@ from pumpline.config import resolve_as_of
 from pumpline.operators.dashboard import daily_avg_price, latest_price, station_directory
 from pumpline.plans.reference_data import load_communes, refresh_quotes
 from pumpline.session import work_dir
+from pumpline.sources.lake import write_snapshot
 from pumpline.tables import read_table
 
 VIEW_NAMES = ["avg_prix", "prix_jour", "stations", "communes", "stocks"]
@@ -28,7 +29,7 @@ def materialize_views(spark: SparkSession, lake: DataFrame, info: DataFrame, com
     root = root.rstrip("/")
     for name, df in [("avg_prix", daily_avg_price(lake)), ("prix_jour", latest_price(lake, as_of)),
                      ("stations", station_directory(lake, info))]:
-        df.write.mode("overwrite").parquet(f"{root}/{name}")
+        write_snapshot(df, f"{root}/{name}")
     load_communes(spark, commune_lines, f"{root}/communes")
     refresh_quotes(spark, quote_wide, f"{root}/stocks", as_of)
     counts = []

@@ -111,6 +111,12 @@ def write_month_partitions(rows: DataFrame, root: str) -> None:
      .option("compression", "zstd").partitionBy("year", "month").parquet(root))
 
 
+def write_snapshot(df: DataFrame, path: str) -> None:
+    """Replace a whole table.  ``df`` must not read from ``path``: Spark
+    would delete the input before reading it."""
+    df.write.mode("overwrite").parquet(path)
+
+
 def lake_day(df: DataFrame):
     return F.make_date(F.col("year").cast("int"), F.col("month").cast("int"), F.col("day").cast("int"))
 

@@ -259,3 +259,20 @@ def test_station_info_refresh_through_a_transport(spark, scratch):
     later = lake.union(spark.createDataFrame([lake_row(3, dt.datetime(2025, 1, 15, 9))], LAKE_SCHEMA))
     assert refresh_station_info(spark, later, info_path, fetch, dt.datetime(2025, 1, 16, 6)) == 1
     assert read_station_info(spark, info_path).count() == 2
+
+
+def test_nightly_run_stops_at_the_first_failure(spark, scratch):
+    from pumpline.plans.enrich import pages_from_answers
+    from pumpline.plans.nightly import LakeLayout, nightly_run
+    layout = LakeLayout(f"{scratch}/night")
+    write_day_partitions(spark.createDataFrame([lake_row(5, dt.datetime(2025, 1, 9, 6))], LAKE_SCHEMA),
+                         layout.daily_prices)
+    wide = spark.createDataFrame([(dt.datetime(2025, 1, 6), 80.0, 81.0, 79.0, 80.5, 100.0)],
+                                 "date timestamp_ntz, close_bz_f double, high_bz_f double, low_bz_f double, "
+                                 "open_bz_f double, volume_bz_f double")
+    lines = spark.createDataFrame([(1, "code_insee,nom_standard"), (2, "01001,A")], "line_no long, line string")
+    pages = spark.createDataFrame([], "s_id long, status int, html string, fetched_at timestamp_ntz")
+    with pytest.raises(PySparkException):
+        nightly_run(spark, layout, feeds_from_table(_feeds(spark, bad_value=True)), wide, lines,
+                    pages_from_answers(pages), AS_OF)
+    assert not os.path.exists(layout.quotes) and not os.path.exists(layout.monthly_prices)
