@@ -122,6 +122,8 @@ def test_months_to_compact_and_compaction_preserves_rows(spark, scratch):
     month_tier = day.where(F.col("month") != 2)
     picked = sorted(tuple(r) for r in months_to_compact(day, month_tier).collect())
     assert picked == [(2024, 2), (2024, 4), (2024, 5)]
+    forced = sorted(tuple(r) for r in months_to_compact(day, month_tier, force=[(2024, 1), (2023, 12)]).collect())
+    assert forced == [(2024, 1), (2024, 2), (2024, 4), (2024, 5)]
     assert compact_lake(spark, day_root, month_root) == [(2024, m) for m in range(1, 6)]
     assert multiset(read_lake(spark, month_root)) == multiset(day)
     assert os.path.isdir(f"{month_root}/year=2024/month=01")
