@@ -86,3 +86,49 @@ def grid_neighbours(lat, lon, cell_km: float) -> Column:
         return F.transform(F.array_distinct(cols), lambda k: F.struct(r.alias("row"), k.alias("col")))
 
     return F.array_distinct(F.concat(band(-1), band(0), band(1)))
+
+
+def _fine_band_cells(row: Column, side_km: float) -> Column:
+    """Longitude cells of a band so that no cell is wider than ``side_km``,
+    measured at the band's equatorward (widest) edge."""
+    h = side_km / KM_PER_DEGREE
+    lo = row.cast("double") * F.lit(h) - F.lit(90.0)
+    hi = lo + F.lit(h)
+    edge = F.when((lo <= 0) & (hi >= 0), F.lit(0.0)).otherwise(F.least(F.abs(lo), F.abs(hi)))
+    width_km = F.lit(360.0 * KM_PER_DEGREE) * F.cos(F.radians(edge))
+    return F.greatest(F.lit(1), F.ceil(width_km / F.lit(side_km))).cast("bigint")
+
+
+def fine_cell(lat, lon, side_km: float) -> Column:
+    """Cell of a grid whose cells are at most ``side_km`` on each side, so
+    two points in one cell are at most ``side_km * sqrt(2)`` apart."""
+    row = grid_row(lat, side_km)
+    n = _fine_band_cells(row, side_km)
+    col = F.pmod(F.floor((_col(lon) + F.lit(180.0)) / F.lit(360.0) * n).cast("bigint"), n)
+    return F.struct(row.alias("row"), col.alias("col"))
+
+
+def fine_cell_neighbours(lat, lon, side_km: float, reach_km: float) -> Column:
+    """Cells of the ``fine_cell`` grid other than the point's own that may
+    hold a point within ``reach_km`` of it."""
+    lat, lon = _col(lat), _col(lon)
+    h = side_km / KM_PER_DEGREE
+    k = int(math.ceil(reach_km / side_km))
+    home = grid_row(lat, side_km)
+    own = fine_cell(lat, lon, side_km)
+    reach = F.least(F.abs(lat) + F.lit(reach_km / KM_PER_DEGREE), F.lit(90.0))
+    cosr = F.cos(F.radians(reach))
+    half = F.when(cosr < F.lit(1e-9), F.lit(180.0)).otherwise(
+        F.least(F.lit(180.0), F.degrees(F.lit(reach_km / EARTH_RADIUS_KM) / cosr)))
+
+    def band(offset: int) -> Column:
+        r = home + F.lit(offset)
+        n = _fine_band_cells(r, side_km)
+        first = F.floor((lon - half + F.lit(180.0)) / F.lit(360.0) * n).cast("bigint")
+        last = F.floor((lon + half + F.lit(180.0)) / F.lit(360.0) * n).cast("bigint")
+        last = F.least(last, first + n - F.lit(1))
+        cols = F.array_distinct(F.transform(F.sequence(first, last), lambda c: F.pmod(c, n)))
+        return F.transform(cols, lambda c: F.struct(r.alias("row"), c.alias("col")))
+
+    cells = F.array_distinct(F.concat(*[band(o) for o in range(-k, k + 1)]))
+    return F.filter(cells, lambda c: ~((c["row"] == own["row"]) & (c["col"] == own["col"])))

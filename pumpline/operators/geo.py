@@ -5,7 +5,8 @@ Pairs of nearby stations come from an equi-join on grid cells: each
 station joins the stations of the few cells that can lie within the radius
 of it, and the exact great-circle distance filters the candidates.  No
 cross join is ever formed.  Stations at identical coordinates are merged
-into one point first, so a crowded spot adds no pairs.
+into one point first, and clustering merges every fine-grid cell into one
+node, so a crowded spot adds no pairs.
 
 Station-level inputs (one row per station) are derived from the whole lake
 and used several times, so they are checkpointed once into the cluster's
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pumpline.config import resolve_as_of
-from pumpline.functions.places import grid_cell, grid_neighbours, haversine_km
+from pumpline.functions.places import fine_cell, fine_cell_neighbours, grid_cell, grid_neighbours, haversine_km
 from pumpline.operators.analytics import current_prices
 from pumpline.operators.components import connected_components
 from pumpline.session import checkpoint_root
@@ -57,15 +58,33 @@ def _materialize(df: DataFrame) -> DataFrame:
 
 def station_clusters(positions: DataFrame, radius_km: float = 1.0) -> DataFrame:
     """Connected components of stations linked within ``radius_km``;
-    ``cluster_id`` is the least station id of the component."""
+    ``cluster_id`` is the least station id of the component.
+
+    Stations sit on a fine grid with cells at most ``radius_km / 2`` on a
+    side, so any two stations of one cell are linked: a cell is one node
+    and no pair inside it is ever formed.  Links between cells come from
+    point pairs of different cells within the radius, found by an
+    equi-join on cell keys; components are computed over cell nodes.
+    """
+    side = radius_km / 2
     positions = _materialize(positions.select("s_id", "lat", "lon"))
-    points = _materialize(positions.groupBy("lat", "lon").agg(F.min("s_id").alias("node")))
-    links = pairs_within(points, points, radius_km).where(F.col("node") < F.col("r_node"))
-    comp = connected_components(points.select("node"),
-                                links.select(F.col("node").alias("src"), F.col("r_node").alias("dst")))
-    at_point = positions.join(points, ["lat", "lon"]).join(comp, "node")
-    sizes = at_point.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return at_point.join(sizes, "component").select("s_id", F.col("component").alias("cluster_id"), "cluster_size")
+    points = _materialize(positions.groupBy("lat", "lon").agg(F.min("s_id").alias("point"))
+                          .withColumn("cell", fine_cell("lat", "lon", side)))
+    cells = points.groupBy("cell").agg(F.min("point").alias("node"))
+    probe = points.select("lat", "lon", "cell",
+                          F.explode(fine_cell_neighbours("lat", "lon", side, radius_km)).alias("_to"))
+    build = points.select(F.col("lat").alias("r_lat"), F.col("lon").alias("r_lon"), F.col("cell").alias("_to"))
+    near = (probe.join(build, "_to")
+            .where(haversine_km("lat", "lon", "r_lat", "r_lon") <= radius_km)
+            .select(F.col("cell").alias("a"), F.col("_to").alias("b")).distinct())
+    edges = (near.join(cells.select(F.col("cell").alias("a"), F.col("node").alias("src")), "a")
+             .join(cells.select(F.col("cell").alias("b"), F.col("node").alias("dst")), "b")
+             .select("src", "dst"))
+    comp = connected_components(cells.select("node"), edges)
+    at_cell = (positions.join(points.select("lat", "lon", "cell"), ["lat", "lon"])
+               .join(cells, "cell").join(comp, "node"))
+    sizes = at_cell.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return at_cell.join(sizes, "component").select("s_id", F.col("component").alias("cluster_id"), "cluster_size")
 
 
 def nearest_cheaper_station(lake: DataFrame, as_of: dt.date, fuel: str = "Gazole",

@@ -55,6 +55,10 @@ def test_clusters_match_brute_force(spark):
         pos[300 + i] = (rnd.uniform(-60, 60), rnd.choice([rnd.uniform(179.9, 180), rnd.uniform(-180, -179.9)]))
     for i in range(60):
         pos[400 + i] = (45 + rnd.uniform(0, 0.05), 4 + rnd.uniform(0, 0.05))
+    for i in range(150):
+        pos[500 + i] = (43.6 + rnd.uniform(0, 0.003), 1.44 + rnd.uniform(0, 0.003))
+    for i in range(30):
+        pos[700 + i] = (89.995 + rnd.uniform(0, 0.004), rnd.uniform(-180, 180))
     df = spark.createDataFrame([(k, v[0], v[1]) for k, v in pos.items()], "s_id long, lat double, lon double")
     got = {r.s_id: (r.cluster_id, r.cluster_size) for r in geo.station_clusters(df, 1.0).collect()}
     assert got == brute_clusters(pos, 1.0)
