@@ -23,7 +23,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     both = (edges.select("src", "dst")
             .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
             .where(F.col("src") != F.col("dst")).distinct().checkpoint())
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
+    # Only linked nodes take part; each starts from its least neighbour.
+    labels = (both.groupBy(F.col("src").alias("node"))
+              .agg(F.least(F.col("node"), F.min("dst")).alias("label")).checkpoint())
     for _ in range(max_rounds):
         offers = (both.join(labels.withColumnRenamed("node", "src"), "src")
                   .select(F.col("dst").alias("node"), "label", F.lit(None).cast("long").alias("old")))
@@ -39,4 +41,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select("node", F.col("label").alias("component"))
+    linked = labels.select("node", F.col("label").alias("component"))
+    return (nodes.select("node").distinct().join(linked, "node", "left")
+            .select("node", F.coalesce("component", "node").alias("component")))
