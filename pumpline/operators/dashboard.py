@@ -125,7 +125,7 @@ def price_color_scale(latest: DataFrame) -> DataFrame:
     w = Window.partitionBy("p_carburant")
     j = latest.withColumn("lo", F.min("p_prix").over(w)).withColumn("hi", F.max("p_prix").over(w))
     score = F.when(F.col("hi") != F.col("lo"),
-                   (F.col("p_prix") - F.col("lo")) / (F.col("hi") - F.col("lo")))
+                   F.try_divide(F.col("p_prix") - F.col("lo"), F.col("hi") - F.col("lo")))
     return j.select("s_id", "p_carburant", "p_prix", score.alias("score"))
 
 
@@ -156,7 +156,7 @@ def fill_series_gaps(series: DataFrame, date_col: str = "p_maj_date", key: str =
     dense = dense.select("*", F.last(pt, ignorenulls=True).over(w_before).alias("_b"),
                          F.first(pt, ignorenulls=True).over(w_after).alias("_a"))
     span = F.datediff(F.col("_a.d"), F.col("_b.d"))
-    frac = F.datediff(F.col(date_col), F.col("_b.d")) / span
+    frac = F.try_divide(F.datediff(F.col(date_col), F.col("_b.d")), span)
     interp = F.col("_b.v") + (F.col("_a.v") - F.col("_b.v")) * frac
     return dense.select(date_col, key,
                         F.when(F.col("_present"), F.col("_v")).otherwise(interp).alias(value),

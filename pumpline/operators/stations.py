@@ -126,7 +126,7 @@ def station_density(lake: DataFrame, communes: DataFrame) -> DataFrame:
     st = F.coalesce(F.col("stations"), F.lit(0)).cast("bigint")
     pop = F.coalesce(F.col("population"), F.lit(0.0))
     return j.select("dep_code", st.alias("stations"), pop.alias("population"),
-                    F.when(pop != 0, st * 10000 / pop).alias("per_10k"))
+                    F.when(pop != 0, F.try_divide(st * 10000, pop)).alias("per_10k"))
 
 
 def match_station_towns(lake: DataFrame, communes: DataFrame) -> DataFrame:

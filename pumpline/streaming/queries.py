@@ -241,9 +241,9 @@ def alerts_from_history(history: DataFrame, threshold: float = 0.05,
                            bucket="p_maj_date", summary_source=source)
     prev = F.col("prev_p_prix")
     moved = series.where(prev.isNotNull() & (prev != 0) & (F.col("p_prix") != prev)
-                         & (F.abs(F.col("p_prix") - prev) / prev > threshold))
+                         & (F.try_divide(F.abs(F.col("p_prix") - prev), prev) > threshold))
     return moved.select("s_id", "p_carburant", "p_maj", prev.alias("prev_prix"), "p_prix",
-                        ((F.col("p_prix") - prev) / prev * 100).alias("pct"))
+                        (F.try_divide(F.col("p_prix") - prev, prev) * 100).alias("pct"))
 
 
 KEYS = ["s_id", "p_carburant"]
