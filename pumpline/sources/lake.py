@@ -19,9 +19,6 @@ from pyspark.sql import types as T
 
 from pumpline.schemas import LAKE_COLUMNS, LAKE_SCHEMA
 
-DATA_COLUMNS = [c for c in LAKE_COLUMNS if c not in ("year", "month", "day")]
-
-
 def is_missing_path(err: AnalysisException) -> bool:
     """True when a read failed only because the path does not exist."""
     cond = getattr(err, "getCondition", None) or getattr(err, "getErrorClass", lambda: None)
@@ -64,7 +61,8 @@ def read_month_tier(spark: SparkSession, root: str) -> DataFrame:
     return read_lake(spark, root)
 
 
-def _padded(df: DataFrame, parts: list[str]) -> DataFrame:
+def padded_partition_values(df: DataFrame, parts: list[str]) -> DataFrame:
+    """Partition columns as folder text: the year as is, month and day on two digits."""
     cols = []
     for c in df.columns:
         if c in parts and c != "year":
@@ -89,7 +87,7 @@ def write_day_partitions(rows: DataFrame, root: str, new_table: bool = False) ->
     tasks and files.  Rows are sorted by update date within each file.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    out = (_padded(rows.select(*LAKE_COLUMNS), ["year", "month", "day"])
+    out = (padded_partition_values(rows.select(*LAKE_COLUMNS), ["year", "month", "day"])
            .hint("rebalance", tasks, "year", "month", "day")
            .sortWithinPartitions("year", "month", "day", "p_maj_date"))
     if new_table:
@@ -105,7 +103,7 @@ def write_month_partitions(rows: DataFrame, root: str) -> None:
     Range partitioning on (year, month, day, s_id) gives balanced files that
     never mix months, sorted so later scans skip row groups by station.
     """
-    out = _padded(rows.select(*LAKE_COLUMNS), ["year", "month"]).repartitionByRange(
+    out = padded_partition_values(rows.select(*LAKE_COLUMNS), ["year", "month"]).repartitionByRange(
         "year", "month", "day", "s_id").sortWithinPartitions("day", "s_id", "p_maj")
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("compression", "zstd").partitionBy("year", "month").parquet(root))

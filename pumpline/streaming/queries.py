@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from pumpline.operators.feed_rows import feed_to_lake_rows
 from pumpline.operators.series import distinct_by_series, with_previous
 from pumpline.schemas import FEED_SCHEMA, LAKE_COLUMNS, LAKE_SCHEMA
-from pumpline.sources.lake import _padded, is_missing_path, read_lake
+from pumpline.sources.lake import padded_partition_values, is_missing_path, read_lake
 from pumpline.session import work_dir
 
 
@@ -63,7 +63,7 @@ def stream_feed_ingest(spark: SparkSession, feed_source: str, target: str, check
     across a restart from the same checkpoint.
     """
     rows = feed_to_lake_rows(read_stream(spark, feed_source, FEED_SCHEMA, files_per_batch), strict=strict)
-    out = _padded(rows, ["year", "month", "day"])
+    out = padded_partition_values(rows, ["year", "month", "day"])
     _run(out.writeStream.format("parquet").outputMode("append").partitionBy("year", "month", "day")
          .option("path", target), checkpoint)
 
