@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from pumpline.operators.feed_rows import feed_to_lake_rows
 from pumpline.operators.series import distinct_by_series, with_previous
 from pumpline.schemas import FEED_SCHEMA, LAKE_COLUMNS, LAKE_SCHEMA
-from pumpline.sources.lake import padded_partition_values, is_missing_path, read_lake
+from pumpline.sources.lake import is_missing_path, padded_partition_values, read_lake
 from pumpline.session import work_dir
 
 
