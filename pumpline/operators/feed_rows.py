@@ -8,7 +8,7 @@ projection, so a strict conversion never sees a row that admission drops.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pumpline.functions.parsing import (
@@ -165,19 +165,19 @@ def late_update_report(feed: DataFrame) -> DataFrame:
     An element is late when its update date precedes its feed's date.  It
     was seen before when an element with the same station id, fuel name and
     update-time text was admitted by a feed with an earlier date.  The
-    earliest admitting feed per (station, fuel, time) is found by a grouped
-    ``min`` and joined back, so no pair of feeds is ever enumerated.
+    earliest admitting feed comes from a window over (station, fuel, time),
+    which holds at most one row per feed and occurrence, so one pass over
+    the elements suffices and no pair of feeds is enumerated.
     """
     complete = drop_incomplete_prices(flatten_prices(feed)).withColumn("p_maj_date", update_date())
-    late = complete.where(F.col("p_maj_date") < F.col("feed_date"))
-    first_admit = (complete.where(F.col("p_maj_date") >= F.col("feed_date"))
-                   .groupBy("_id", "p_nom", "p_maj")
-                   .agg(F.min("feed_date").alias("first_admitted")))
-    joined = late.join(first_admit, ["_id", "p_nom", "p_maj"], "left")
-    return (joined.groupBy("feed_date", F.datediff("feed_date", "p_maj_date").alias("lag_days"))
+    admitted = F.col("p_maj_date") >= F.col("feed_date")
+    same_update = Window.partitionBy("_id", "p_nom", "p_maj")
+    dated = complete.withColumn("first_admitted", F.min(F.when(admitted, F.col("feed_date"))).over(same_update))
+    late = dated.where(F.col("p_maj_date") < F.col("feed_date"))
+    seen = F.col("_id").isNotNull() & (F.col("first_admitted") < F.col("feed_date"))
+    return (late.groupBy("feed_date", F.datediff("feed_date", "p_maj_date").alias("lag_days"))
             .agg(F.count(F.lit(1)).alias("late"),
-                 F.sum(F.when(F.col("first_admitted") < F.col("feed_date"), 1).otherwise(0))
-                 .cast("bigint").alias("seen_before")))
+                 F.sum(F.when(seen, 1).otherwise(0)).cast("bigint").alias("seen_before")))
 
 
 # Runnable over a tables folder -------------------------------------------------
