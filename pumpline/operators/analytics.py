@@ -218,19 +218,16 @@ def weekday_price_pattern(lake: DataFrame) -> DataFrame:
     """Mean plausible price per fuel and weekday (1 = Monday), and its gap to
     the fuel's overall mean, to see which days are cheaper to fill up.
 
-    Sums and counts are kept per (fuel, weekday) and rolled up to the fuel
-    in the same aggregation pass."""
-    dow = ((F.dayofweek("p_maj_date") + 5) % 7 + 1).alias("weekday")
-    agg = (plausible(lake).select("p_carburant", dow, "p_prix")
-           .rollup("p_carburant", "weekday")
-           .agg(F.sum("p_prix").alias("_s"), F.count(F.lit(1)).alias("updates"), F.grouping_id().alias("_g"))
-           .where(F.col("p_carburant").isNotNull()))
-    by_day = agg.where(F.col("_g") == 0).select("p_carburant", "weekday", "updates",
-                                               (F.col("_s") / F.col("updates")).alias("avg_prix"))
-    overall = agg.where(F.col("_g") == 1).select("p_carburant", (F.col("_s") / F.col("updates")).alias("_all"))
-    return (by_day.join(overall, "p_carburant")
-            .select("p_carburant", F.col("weekday").cast("int").alias("weekday"), "updates", "avg_prix",
-                    (F.col("avg_prix") - F.col("_all")).alias("vs_fuel_avg")))
+    One aggregate keeps sums and counts per (fuel, weekday); the fuel's
+    overall mean comes from a window over its seven rows."""
+    dow = ((F.dayofweek("p_maj_date") + 5) % 7 + 1).cast("int").alias("weekday")
+    by_day = (plausible(lake).groupBy("p_carburant", dow)
+              .agg(F.sum("p_prix").alias("_s"), F.count(F.lit(1)).alias("updates")))
+    fuel = Window.partitionBy("p_carburant")
+    overall = F.sum("_s").over(fuel) / F.sum("updates").over(fuel)
+    avg = F.col("_s") / F.col("updates")
+    return by_day.select("p_carburant", "weekday", "updates", avg.alias("avg_prix"),
+                         (avg - overall).alias("vs_fuel_avg"))
 
 
 def lake_days(lake: DataFrame) -> DataFrame:
