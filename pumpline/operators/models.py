@@ -79,11 +79,15 @@ def price_anomaly_model(lake: DataFrame, as_of: dt.date, score_days: int = 30,
     cut = as_of - dt.timedelta(days=score_days)
     train = plausible(lake).where(F.col("p_maj_date") < F.lit(cut))
     q = F.percentile_approx("p_prix", [0.25, 0.5, 0.75], 1000)
+    checkpoint_root(lake.sparkSession)
+    # One row per (fuel, station) and per fuel, read by both baselines below:
+    # checkpointed so the training rows are scanned once.
     stats = (train.rollup("p_carburant", "s_id")
              .agg(q.alias("q"), F.count(F.lit(1)).alias("n"), F.grouping_id().alias("g"))
              .where(F.col("p_carburant").isNotNull())
              .select("p_carburant", "s_id", "g", "n", F.col("q")[1].alias("median"),
-                     ((F.col("q")[2] - F.col("q")[0]) / 1.349).alias("spread")))
+                     ((F.col("q")[2] - F.col("q")[0]) / 1.349).alias("spread"))
+             .checkpoint())
     station = stats.where((F.col("g") == 0) & (F.col("n") >= min_history)).select(
         "p_carburant", "s_id", "median", "spread")
     fuel = stats.where(F.col("g") == 1).select("p_carburant", F.col("median").alias("f_median"),
