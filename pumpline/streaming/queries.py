@@ -17,6 +17,7 @@ The ``run_*`` helpers drive a query to the end of its input
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -166,14 +167,17 @@ def stream_station_sessions(spark: SparkSession, lake_source: str, base: str, ch
         index = read_index(spark, base, batch_id, lambda idx: idx.groupBy("s_id", "p_maj_date").agg(
             F.min("first").alias("first"), F.max("last").alias("last")))
         w = Window.partitionBy("s_id").orderBy("p_maj_date")
+        # Read twice below (touched chains and their days): kept for this batch only.
         chained = (index.withColumn("_new", _gap_starts(F.col("first"), F.lag("last").over(w), gap_minutes))
                    .withColumn("chain", F.last(F.when(F.col("_new"), F.col("p_maj_date")), ignorenulls=True)
-                               .over(w.rowsBetween(Window.unboundedPreceding, 0))))
+                               .over(w.rowsBetween(Window.unboundedPreceding, 0)))
+                   .persist(StorageLevel.MEMORY_AND_DISK))
         touched = chained.join(rows.select("s_id", "p_maj_date").distinct(), ["s_id", "p_maj_date"], "left_semi")
         redo = (chained.join(touched.select("s_id", "chain").distinct(), ["s_id", "chain"], "left_semi")
                 .select("s_id", "p_maj_date"))
         redo_path = f"{base}/covered/batch={batch_id}"
         redo.write.mode("overwrite").parquet(redo_path)
+        chained.unpersist()
         redo = spark.read.parquet(redo_path)
         days = [r[0] for r in redo.select("p_maj_date").distinct().collect()]
         months = sorted({d.strftime("%Y-%m") for d in days})
@@ -276,7 +280,8 @@ def stream_price_alerts(spark: SparkSession, lake_source: str, base: str, checkp
          .write.mode("overwrite").partitionBy("ym").parquet(f"{base}/history/batch={batch_id}"))
         (rows.groupBy(*KEYS, "p_maj_date").agg(F.max(F.struct("p_maj", "p_prix")).alias("last"))
          .write.mode("overwrite").parquet(f"{base}/day_index/batch={batch_id}"))
-        index = _day_index(spark, base, batch_id)
+        # Read twice below (next days and predecessors): kept for this batch only.
+        index = _day_index(spark, base, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
         touched = rows.select(*KEYS, "p_maj_date").distinct()
         # The next existing day of each touched group, and the previous one of every recomputed day.
         after = (touched.alias("t").join(index.alias("i"), KEYS)
@@ -301,6 +306,7 @@ def stream_price_alerts(spark: SparkSession, lake_source: str, base: str, checkp
         summary = history.select(*KEYS, "p_maj_date", "p_maj", "p_prix").unionByName(before)
         alerts_from_history(history, threshold, summary).write.mode("overwrite").parquet(
             f"{base}/alerts/batch={batch_id}")
+        index.unpersist()
 
     lake = read_stream(spark, lake_source, LAKE_SCHEMA, files_per_batch)
     _run(lake.writeStream.foreachBatch(process), checkpoint)
