@@ -278,3 +278,20 @@ def test_nightly_run_stops_at_the_first_failure(spark, scratch):
         nightly_run(spark, layout, feeds_from_table(_feeds(spark, bad_value=True)), wide, lines,
                     pages_from_answers(pages), AS_OF)
     assert not os.path.exists(layout.quotes) and not os.path.exists(layout.monthly_prices)
+
+
+def test_commune_csv_file_reads_like_the_line_table(spark, scratch):
+    from pumpline.sources.communes import parse_csv_lines, read_csv_file
+    # A small made-up commune file: a quoted comma, a doubled quote, an empty number, leading zeros.
+    header = ("code_insee,nom_standard,code_postal,dep_code,dep_nom,reg_nom,population,superficie_hectare,"
+              "superficie_km2,densite,altitude_moyenne,altitude_minimale,altitude_maximale,latitude_mairie,"
+              "longitude_mairie,latitude_centre,longitude_centre")
+    body = ['01001,"Ville, ""Haute""",01400,01,Ain,ARA,,1.0,2,3,4,5,6,7,8,9,10',
+            '2A004,Ajaccio,20000,2A,Corse-du-Sud,Corse,70000,1,2,3,4,5,6,7,8,9,10']
+    with open(f"{scratch}/communes.csv", "w", encoding="utf-8") as fh:
+        fh.write("\n".join([header] + body) + "\n")
+    from_file = sorted(map(tuple, read_csv_file(spark, f"{scratch}/communes.csv").collect()), key=str)
+    lines = spark.createDataFrame(list(enumerate([header] + body, start=1)), "line_no long, line string")
+    from_lines = sorted(map(tuple, parse_csv_lines(lines).collect()), key=str)
+    assert from_file == from_lines
+    assert from_file[0][:3] == ("01001", 'Ville, "Haute"', "01400") and from_file[0][6] is None
