@@ -1,4 +1,6 @@
-"""Dashboard semantics on small built lakes."""
+"""Dashboard semantics on small built lakes.
+
+Rows, pages and files built here are made up for the tests."""
 
 import datetime as dt
 

@@ -1,4 +1,6 @@
-"""Search, paging, gap filling and the January month window."""
+"""Search, paging, gap filling and the January month window.
+
+Rows, pages and files built here are made up for the tests."""
 
 import datetime as dt
 

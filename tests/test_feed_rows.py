@@ -1,4 +1,6 @@
-"""Feed rows to lake rows on small hand-built feeds, including odd elements."""
+"""Feed rows to lake rows on small hand-built feeds, including odd elements.
+
+Rows, pages and files built here are made up for the tests."""
 
 import datetime as dt
 

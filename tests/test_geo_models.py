@@ -1,5 +1,7 @@
 """Geography, sketches, sampling, models and the ordered-series helper,
-checked against brute force or stated error bounds."""
+checked against brute force or stated error bounds.
+
+Rows, pages and files built here are made up for the tests."""
 
 import datetime as dt
 import math

@@ -1,5 +1,7 @@
 """Lake jobs on small built inputs: sinks, resume rules, restarts, compaction,
-reference loads and the archive/XML path."""
+reference loads and the archive/XML path.
+
+Rows, pages and files built here are made up for the tests."""
 
 import datetime as dt
 import io

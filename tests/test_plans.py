@@ -1,4 +1,6 @@
-"""Physical plans have the shape the design relies on."""
+"""Physical plans have the shape the design relies on.
+
+Rows, pages and files built here are made up for the tests."""
 
 import contextlib
 import datetime as dt

@@ -1,4 +1,6 @@
-"""Properties over generated rows: order independence and date comparisons."""
+"""Properties over generated rows: order independence and date comparisons.
+
+Rows, pages and files built here are made up for the tests."""
 
 import datetime as dt
 import random

@@ -1,4 +1,6 @@
-"""Station name and brand extraction."""
+"""Station name and brand extraction.
+
+Rows, pages and files built here are made up for the tests."""
 
 from pumpline.functions.station_page import extract
 from pumpline.operators.stations import extract_station_info
