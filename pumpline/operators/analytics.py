@@ -16,7 +16,7 @@ from pumpline.config import PLAUSIBLE_MAX, PLAUSIBLE_MIN, resolve_as_of
 from pumpline.functions.dates import partition_path
 from pumpline.functions.places import dep_code
 from pumpline.operators.dashboard import latest_rows
-from pumpline.operators.series import distinct_by_series, with_previous
+from pumpline.operators.series import distinct_by_series, hour_bucket, with_previous
 from pumpline.schemas import LAKE_COLUMNS
 from pumpline.tables import read_table
 
@@ -167,9 +167,10 @@ def write_station_price_history(history: DataFrame, path: str) -> None:
 def price_changes(lake: DataFrame) -> DataFrame:
     """Every change of price per station and fuel, over distinct rows ordered
     by time then price; unchanged prices and first rows give nothing."""
-    distinct_rows = distinct_by_series(lake.select(*LAKE_COLUMNS), ["s_id", "p_carburant"], "p_maj_date")
+    rows = lake.select(*LAKE_COLUMNS).withColumn("_bucket", hour_bucket())
+    distinct_rows = distinct_by_series(rows, ["s_id", "p_carburant"], "_bucket")
     series = with_previous(distinct_rows, ["s_id", "p_carburant"], ["p_maj", "p_prix"], ["p_prix"],
-                           bucket="p_maj_date", summary_source=lake)
+                           bucket="_bucket", summary_source=rows)
     changed = series.where(F.col("prev_p_prix").isNotNull() & (F.col("p_prix") != F.col("prev_p_prix")))
     return changed.select("s_id", "p_carburant", "p_maj", F.col("prev_p_prix").alias("prev_prix"), "p_prix",
                           (F.col("p_prix") - F.col("prev_p_prix")).alias("delta"))

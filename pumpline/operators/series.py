@@ -3,7 +3,7 @@
 A window over (station, fuel) ordered by time would send every row of a
 station into one task; a station that floods the feed would then hold a
 large share of the data in a single sort.  Instead each key's series is cut
-into buckets (days): the window runs per (key, bucket), and the first row of
+into buckets (hours or days): the window runs per (key, bucket), and the first row of
 each bucket takes its predecessor from a small per-(key, bucket) summary,
 a partial aggregate that shuffles one row per (key, bucket) per task.  The
 window and the join share the (key, bucket) partitioning, so the big side
@@ -50,3 +50,9 @@ def distinct_by_series(df: DataFrame, keys: list[str], bucket: str) -> DataFrame
     (key, bucket) serves both the de-duplication and a later window or
     join on (key, bucket)."""
     return df.repartition(*keys, bucket).distinct()
+
+
+def hour_bucket(ts: str = "p_maj"):
+    """Bucket of an update time: its hour.  A station flooding the feed on
+    one day is still spread over many (key, bucket) groups."""
+    return F.date_trunc("hour", F.col(ts))

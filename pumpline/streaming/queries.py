@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pumpline.operators.feed_rows import feed_to_lake_rows
-from pumpline.operators.series import distinct_by_series, with_previous
+from pumpline.operators.series import distinct_by_series, hour_bucket, with_previous
 from pumpline.schemas import FEED_SCHEMA, LAKE_COLUMNS, LAKE_SCHEMA
 from pumpline.sources.lake import is_missing_path, padded_partition_values, read_lake
 from pumpline.session import work_dir
@@ -239,10 +239,11 @@ def alerts_from_history(history: DataFrame, threshold: float = 0.05,
     ``summary`` may add, per series, the last update of days not in
     ``history`` (``s_id, p_carburant, p_maj_date, p_maj, p_prix``), which
     then serve as predecessors of the first row of the next day present."""
-    distinct_rows = distinct_by_series(history.select(*LAKE_COLUMNS), ["s_id", "p_carburant"], "p_maj_date")
-    source = history if summary is None else summary
+    rows = history.select(*LAKE_COLUMNS).withColumn("_bucket", hour_bucket())
+    distinct_rows = distinct_by_series(rows, ["s_id", "p_carburant"], "_bucket")
+    source = rows if summary is None else summary.withColumn("_bucket", hour_bucket())
     series = with_previous(distinct_rows, ["s_id", "p_carburant"], ["p_maj", "p_prix"], ["p_prix"],
-                           bucket="p_maj_date", summary_source=source)
+                           bucket="_bucket", summary_source=source)
     prev = F.col("prev_p_prix")
     moved = series.where(prev.isNotNull() & (prev != 0) & (F.col("p_prix") != prev)
                          & (F.try_divide(F.abs(F.col("p_prix") - prev), prev) > threshold))
