@@ -297,3 +297,16 @@ def test_commune_csv_file_reads_like_the_line_table(spark, scratch):
     from_lines = sorted(map(tuple, parse_csv_lines(lines).collect()), key=str)
     assert from_file == from_lines
     assert from_file[0][:3] == ("01001", 'Ville, "Haute"', "01400") and from_file[0][6] is None
+
+
+def test_partition_paths_parse_back_to_their_day(spark, scratch, data_root):
+    from pumpline.functions.dates import parse_partition_path
+    from pumpline.operators.analytics import lake_days
+    lake = spark.read.parquet(os.path.join(data_root, "sf0.001", "price_lake.parquet"))
+    days = lake_days(lake)
+    assert days.where(parse_partition_path("path") != F.col("day_date")).count() == 0
+    assert days.agg(F.sum("rows")).first()[0] == lake.count()
+    root = f"{scratch}/lake"
+    write_day_partitions(spark.createDataFrame([lake_row(1, dt.datetime(2025, 3, 7, 8))], LAKE_SCHEMA), root)
+    stored = spark.read.parquet(root).select(parse_partition_path(F.input_file_name()).alias("d")).first().d
+    assert stored == dt.date(2025, 3, 7)
