@@ -18,7 +18,7 @@ from pumpline.plans.enrich import PageFetcher, pages_from_answers, refresh_stati
 from pumpline.plans.ingest import FeedLoader, feeds_from_table, refresh_daily, stage_lake
 from pumpline.plans.reference_data import load_communes, refresh_quotes
 from pumpline.session import work_dir
-from pumpline.sources.lake import read_lake
+from pumpline.sources.lake import read_lake, table_exists
 from pumpline.tables import read_table
 
 
@@ -62,8 +62,12 @@ def nightly_run(spark: SparkSession, layout: LakeLayout, feeds: FeedLoader, quot
     for name, path in [("daily_prices", layout.daily_prices), ("monthly_prices", layout.monthly_prices),
                        ("quotes", layout.quotes), ("communes", layout.communes),
                        ("station_info", layout.station_info)]:
-        sizes.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
-                     .select(F.lit(name).alias("table_name"), "rows"))
+        if table_exists(spark, path):
+            size = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
+        else:
+            # A job with nothing to write (an empty lake, no new station) leaves no table.
+            size = spark.createDataFrame([(0,)], "rows bigint")
+        sizes.append(size.select(F.lit(name).alias("table_name"), "rows"))
     return reduce(DataFrame.unionByName, sizes)
 
 

@@ -310,3 +310,17 @@ def test_partition_paths_parse_back_to_their_day(spark, scratch, data_root):
     write_day_partitions(spark.createDataFrame([lake_row(1, dt.datetime(2025, 3, 7, 8))], LAKE_SCHEMA), root)
     stored = spark.read.parquet(root).select(parse_partition_path(F.input_file_name()).alias("d")).first().d
     assert stored == dt.date(2025, 3, 7)
+
+
+def test_nightly_run_on_an_empty_lake_reports_zero_rows(spark, scratch):
+    from pumpline.plans.enrich import pages_from_answers
+    from pumpline.plans.nightly import LakeLayout, nightly_run
+    layout = LakeLayout(f"{scratch}/night")
+    wide = spark.createDataFrame([(dt.datetime(2025, 1, 6), 80.0, 81.0, 79.0, 80.5, 100.0)],
+                                 "date timestamp_ntz, close_bz_f double, high_bz_f double, low_bz_f double, "
+                                 "open_bz_f double, volume_bz_f double")
+    lines = spark.createDataFrame([(1, "code_insee,nom_standard"), (2, "01001,A")], "line_no long, line string")
+    pages = spark.createDataFrame([], "s_id long, status int, html string, fetched_at timestamp_ntz")
+    sizes = {r.table_name: r.rows for r in nightly_run(
+        spark, layout, feeds_from_table(_feeds(spark)), wide, lines, pages_from_answers(pages), AS_OF).collect()}
+    assert sizes == {"daily_prices": 0, "monthly_prices": 0, "quotes": 1, "communes": 1, "station_info": 0}
