@@ -27,16 +27,19 @@ def materialize_views(spark: SparkSession, lake: DataFrame, info: DataFrame, com
     of that name, and return ``(view_name, rows)`` read from storage."""
     as_of = resolve_as_of(spark, as_of)
     root = root.rstrip("/")
+    stored = {}
     for name, df in [("avg_prix", daily_avg_price(lake)), ("prix_jour", latest_price(lake, as_of)),
                      ("stations", station_directory(lake, info))]:
         write_snapshot(df, f"{root}/{name}")
-    load_communes(spark, commune_lines, f"{root}/communes")
-    refresh_quotes(spark, quote_wide, f"{root}/stocks", as_of)
+        stored[name] = spark.read.parquet(f"{root}/{name}")
+    # Both jobs return their stored table (empty when there were no quotes to keep).
+    stored["communes"] = load_communes(spark, commune_lines, f"{root}/communes")
+    stored["stocks"] = refresh_quotes(spark, quote_wide, f"{root}/stocks", as_of)
     counts = []
     for name in VIEW_NAMES:
-        stored = spark.read.parquet(f"{root}/{name}")
-        stored.createOrReplaceTempView(name)
-        counts.append(stored.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("view_name"), "rows"))
+        stored[name].createOrReplaceTempView(name)
+        counts.append(stored[name].agg(F.count(F.lit(1)).alias("rows"))
+                      .select(F.lit(name).alias("view_name"), "rows"))
     return reduce(DataFrame.unionByName, counts)
 
 
