@@ -62,3 +62,14 @@ def test_chart_range_keeps_day_90_and_drops_day_91(spark):
     lake = spark.createDataFrame([row(1, "E10", d90, 1.7), row(1, "E10", d91, 1.6)], LAKE_SCHEMA)
     got = [r.p_maj_date for r in dashboard.price_trend_90d(lake, as_of).collect()]
     assert got == [d90.date()]
+
+
+def test_pivot_discovers_fuels_when_not_given(spark):
+    d = dt.datetime(2024, 1, 20, 8)
+    lake = spark.createDataFrame([row(1, "Gazole", d, 1.7), row(2, "SP98", d, 1.9)], LAKE_SCHEMA)
+    detail = dashboard.price_detail(dashboard.latest_price(lake, AS_OF),
+                                    dashboard.station_directory(lake, info(spark, [])))
+    pivot = dashboard.price_pivot(detail, fuels=None)
+    assert pivot.columns == ["Nom", "Marque", "Ville", "Code Postal", "Gazole", "SP98"]
+    hits = dashboard.search_rows(pivot, "VILLE-a", ["Ville", "Code Postal"])
+    assert hits.count() == 1
