@@ -26,3 +26,8 @@ def parse_partition_path(path) -> Column:
         F.regexp_extract(p, pattern, 2).cast("int"),
         F.regexp_extract(p, pattern, 3).cast("int"),
     )
+
+
+def partition_day() -> Column:
+    """The day a row's ``year``, ``month`` and ``day`` partition values name."""
+    return F.make_date(F.col("year").cast("int"), F.col("month").cast("int"), F.col("day").cast("int"))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pumpline.config import resolve_as_of
+from pumpline.functions.dates import partition_day
 from pumpline.functions.places import dep_code
 from pumpline.functions.station_page import extract_station_fields
 from pumpline.functions.text import match_key
@@ -32,16 +33,11 @@ def last_scrape_date(info: DataFrame) -> DataFrame:
     return info.agg(F.to_date(F.max("Date_Scraping")).alias("last_date"))
 
 
-def lake_day(prefix: str = "") -> Column:
-    return F.make_date(F.col(prefix + "year").cast("int"), F.col(prefix + "month").cast("int"),
-                       F.col(prefix + "day").cast("int"))
-
-
 def unseen_station_ids(lake: DataFrame, info: DataFrame, since: dt.date | None) -> DataFrame:
     """Stations priced on or after ``since`` (all when ``since`` is None)
     with no station-info row.  The filter is on partition columns, so a
     partitioned lake only reads days since the last scrape."""
-    recent = lake if since is None else lake.where(lake_day() >= F.lit(since))
+    recent = lake if since is None else lake.where(partition_day() >= F.lit(since))
     ids = recent.select("s_id").distinct()
     return ids.join(info.select(F.col("Id_Pdv").alias("s_id")), "s_id", "left_anti")
 

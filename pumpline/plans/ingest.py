@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pumpline.config import DAILY_FEED_PATH, FEED_BASE_URL, LIVE_FEED_PATH, YEARLY_FEED_PATH, resolve_as_of
+from pumpline.functions.dates import partition_day
 from pumpline.operators.feed_rows import feed_to_lake_rows
 from pumpline.session import work_dir
 from pumpline.sources import archives as arch
@@ -35,7 +36,7 @@ def resume_date(lake: DataFrame, as_of: dt.date, windows=(8, 64, 512)) -> dt.dat
     filter, and a lake updated daily answers from its last week's folders
     instead of reading every file footer.  The whole lake is the last resort.
     """
-    day = F.make_date(F.col("year").cast("int"), F.col("month").cast("int"), F.col("day").cast("int"))
+    day = partition_day()
     for days in windows:
         start = as_of - dt.timedelta(days=days)
         recent = lake.where((F.col("year") >= start.year) & (day >= F.lit(start)))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pumpline.functions.dates import partition_day
 from pumpline.schemas import LAKE_COLUMNS, LAKE_SCHEMA
 
 def is_missing_path(err: AnalysisException) -> bool:
@@ -115,16 +116,12 @@ def write_snapshot(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def lake_day(df: DataFrame):
-    return F.make_date(F.col("year").cast("int"), F.col("month").cast("int"), F.col("day").cast("int"))
-
-
 def latest_partition_date(lake: DataFrame, as_of: dt.date) -> DataFrame:
     """One row: the newest stored day on or before ``as_of`` (null when none).
 
     Only partition columns are read, so a partitioned lake answers from
     its folder listing and file footers."""
-    day = lake_day(lake)
+    day = partition_day()
     return lake.where(day <= F.lit(as_of)).agg(F.max(day).alias("latest_date"))
 
 
