@@ -82,11 +82,18 @@ class _TreeBuilder(HTMLParser):
         self.cur.children.append(_Comment(data))
 
 
-def _walk(node):
-    for child in node.children:
+def _descendants(node):
+    """Everything below a node in page order; a stack, since pages may nest without end."""
+    stack = list(reversed(node.children))
+    while stack:
+        child = stack.pop()
+        yield child
         if isinstance(child, _Node):
-            yield child
-            yield from _walk(child)
+            stack.extend(reversed(child.children))
+
+
+def _walk(node):
+    return (child for child in _descendants(node) if isinstance(child, _Node))
 
 
 def _classes(node):
@@ -98,11 +105,7 @@ def _classes(node):
 
 
 def _texts(node):
-    for child in node.children:
-        if isinstance(child, _Node):
-            yield from _texts(child)
-        elif type(child) is _Text:
-            yield child
+    return (child for child in _descendants(node) if type(child) is _Text)
 
 
 def _sole_string(node):
@@ -158,3 +161,7 @@ def extract_station_fields(pages: pd.Series) -> pd.DataFrame:
     """Struct of name, brand and whether the page could be read."""
     rows = [extract(p) for p in pages]
     return pd.DataFrame(rows, columns=["name", "brand", "readable"])
+
+
+# A filter on the result would otherwise run the function a second time.
+extract_station_fields = extract_station_fields.asNondeterministic()
