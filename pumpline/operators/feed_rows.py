@@ -60,9 +60,13 @@ def update_date():
 
 
 def admit_by_feed_date(complete: DataFrame) -> DataFrame:
-    """Keep updates dated on or after their feed's date; late ones drop quietly."""
+    """Keep updates dated on or after their feed's date; late ones drop quietly.
+
+    An update whose time cannot be read is not late: it stays, with a null
+    date, for the conversion to reject.
+    """
     return (complete.withColumn("p_maj_date", update_date())
-            .where(F.col("p_maj_date") >= F.col("feed_date")))
+            .where(F.coalesce(F.col("p_maj_date") >= F.col("feed_date"), F.lit(True))))
 
 
 def cast_price_columns(admitted: DataFrame, strict: bool = True) -> DataFrame:
@@ -105,7 +109,7 @@ def quarantine_bad_prices(complete: DataFrame) -> DataFrame:
     checks = [
         ("bad_time", bad_value("p_maj", try_update_time("p_maj"))),
         ("bad_price", bad_value("p_valeur", try_double("p_valeur"))),
-        ("bad_station_id", bad_value("_id", try_long("_id"))),
+        ("bad_station_id", try_long("_id").isNull()),
         ("bad_fuel_id", bad_value("p_id", try_long("p_id"))),
         ("bad_coordinates", bad_value("_latitude", try_double("_latitude"))
          | bad_value("_longitude", try_double("_longitude"))),
@@ -124,7 +128,7 @@ def split_good_and_bad(feed: DataFrame):
     good = admit_by_feed_date(complete.where(
         try_update_time("p_maj").isNotNull()
         & ~bad_value("p_valeur", try_double("p_valeur"))
-        & ~bad_value("_id", try_long("_id"))
+        & try_long("_id").isNotNull()
         & ~bad_value("p_id", try_long("p_id"))
         & ~bad_value("_latitude", try_double("_latitude"))
         & ~bad_value("_longitude", try_double("_longitude"))))
@@ -144,7 +148,7 @@ def feed_quality_report(feed: DataFrame) -> DataFrame:
                         & (F.coalesce(p["_maj"], F.lit("")) != ""))
     dated = F.transform(complete, lambda p: F.to_date(try_update_time(p["_maj"])))
     late = F.size(F.filter(dated, lambda d: d < F.col("feed_date")))
-    admitted = F.size(F.filter(dated, lambda d: d >= F.col("feed_date")))
+    admitted = F.size(dated) - late  # unreadable times count as admitted; the load rejects them
     per_row = feed.select(
         "feed_date", "feed_url", "_id",
         F.size(el).alias("n_el"), F.size(complete).alias("n_complete"),
@@ -256,7 +260,7 @@ SELECT * FROM (
       WHEN NOT regexp_full_match(p_maj, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
            OR try_cast(replace(p_maj, 'T', ' ') AS TIMESTAMP) IS NULL THEN 'bad_time'
       WHEN NOT regexp_full_match(p_valeur, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') THEN 'bad_price'
-      WHEN _id IS NOT NULL AND (NOT regexp_full_match(_id, '[+-]?[0-9]+') OR try_cast(_id AS BIGINT) IS NULL) THEN 'bad_station_id'
+      WHEN _id IS NULL OR NOT regexp_full_match(_id, '[+-]?[0-9]+') OR try_cast(_id AS BIGINT) IS NULL THEN 'bad_station_id'
       WHEN p_id IS NOT NULL AND (NOT regexp_full_match(p_id, '[+-]?[0-9]+') OR try_cast(p_id AS BIGINT) IS NULL) THEN 'bad_fuel_id'
       WHEN (_latitude IS NOT NULL AND NOT regexp_full_match(_latitude, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?'))
         OR (_longitude IS NOT NULL AND NOT regexp_full_match(_longitude, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?'))
