@@ -19,7 +19,7 @@ def load_communes(spark: SparkSession, lines: DataFrame | None, target: str) ->
     if not table_exists(spark, target):
         if lines is None:
             raise ValueError("the commune table is missing and no source was given")
-        parse_csv_lines(lines).write.mode("errorifexists").parquet(target)
+        write_snapshot(parse_csv_lines(lines), target)
     return spark.read.parquet(target)
 
 

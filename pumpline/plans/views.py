@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from pumpline.config import resolve_as_of
 from pumpline.operators.dashboard import daily_avg_price, latest_price, station_directory
-from pumpline.plans.reference_data import load_communes, refresh_quotes
+from pumpline.plans.reference_data import refresh_quotes
 from pumpline.session import work_dir
+from pumpline.sources.communes import parse_csv_lines
 from pumpline.sources.lake import write_snapshot
 from pumpline.tables import read_table
 
@@ -29,11 +30,10 @@ def materialize_views(spark: SparkSession, lake: DataFrame, info: DataFrame, com
     root = root.rstrip("/")
     stored = {}
     for name, df in [("avg_prix", daily_avg_price(lake)), ("prix_jour", latest_price(lake, as_of)),
-                     ("stations", station_directory(lake, info))]:
+                     ("stations", station_directory(lake, info)), ("communes", parse_csv_lines(commune_lines))]:
         write_snapshot(df, f"{root}/{name}")
         stored[name] = spark.read.parquet(f"{root}/{name}")
-    # Both jobs return their stored table (empty when there were no quotes to keep).
-    stored["communes"] = load_communes(spark, commune_lines, f"{root}/communes")
+    # The quote job returns its stored table, empty when there were no quotes to keep.
     stored["stocks"] = refresh_quotes(spark, quote_wide, f"{root}/stocks", as_of)
     counts = []
     for name in VIEW_NAMES:

@@ -43,11 +43,12 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, reader=N
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a table; a folder without data files, as a failed first write leaves it, does not."""
     try:
         spark.read.parquet(path).schema
         return True
     except AnalysisException as err:
-        if is_missing_path(err):
+        if is_missing_path(err) or err.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             return False
         raise
 
@@ -105,7 +106,7 @@ def write_month_partitions(rows: DataFrame, root: str) -> None:
     never mix months, sorted so later scans skip row groups by station.
     """
     out = padded_partition_values(rows.select(*LAKE_COLUMNS), ["year", "month"]).repartitionByRange(
-        "year", "month", "day", "s_id").sortWithinPartitions("day", "s_id", "p_maj")
+        "year", "month", "day", "s_id").sortWithinPartitions("year", "month", "day", "s_id", "p_maj")
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("compression", "zstd").partitionBy("year", "month").parquet(root))
 
