@@ -11,9 +11,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-# Snapshot date of the example tables, and the time the nightly run starts.
+# Snapshot date of the example tables, and the time of day the nightly run starts.
 SNAPSHOT_AS_OF = dt.date(2025, 1, 15)
-SNAPSHOT_RUN_TIME = dt.datetime(2025, 1, 15, 6, 0, 0)
+NIGHTLY_START = dt.time(6, 0)
 
 # Feed server: base address, then the paths of the daily files (followed by
 # the date as YYYYMMDD), of the live snapshot, and of the yearly archives
@@ -54,7 +54,8 @@ def resolve_as_of(spark=None, as_of=None) -> dt.date:
     return SNAPSHOT_AS_OF
 
 
-def resolve_run_time(spark=None, run_time=None) -> dt.datetime:
+def resolve_run_time(spark=None, run_time=None, as_of=None) -> dt.datetime:
+    """Explicit value first, then the ``pumpline.runTime`` conf, then 06:00 on the run's date."""
     if run_time is not None:
         if isinstance(run_time, dt.datetime):
             return run_time
@@ -63,4 +64,4 @@ def resolve_run_time(spark=None, run_time=None) -> dt.datetime:
         conf = spark.conf.get("pumpline.runTime", None)
         if conf:
             return dt.datetime.fromisoformat(conf)
-    return SNAPSHOT_RUN_TIME
+    return dt.datetime.combine(resolve_as_of(spark, as_of), NIGHTLY_START)

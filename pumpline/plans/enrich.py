@@ -86,7 +86,7 @@ def refresh_station_info(spark: SparkSession, lake: DataFrame, info_path: str, f
         return 0
     extracted = extract_station_info(fetch(ids).withColumn("status", F.lit(200)))
     new_rows = extracted.select(F.col("s_id").alias("Id_Pdv"), "Nom_Station", "Marque",
-                                F.lit(run_time).cast("timestamp_ntz").alias("Date_Scraping"))
+                                F.lit(run_time.isoformat(" ")).cast("timestamp_ntz").alias("Date_Scraping"))
     new_rows.write.mode("append").parquet(info_path)
     return n
 

@@ -52,7 +52,7 @@ def nightly_run(spark: SparkSession, layout: LakeLayout, feeds: FeedLoader, quot
                 commune_lines: DataFrame, pages: PageFetcher, as_of=None, run_time=None) -> DataFrame:
     """Run every job and report ``(table_name, rows)`` of each stored table."""
     as_of = resolve_as_of(spark, as_of)
-    run_time = resolve_run_time(spark, run_time)
+    run_time = resolve_run_time(spark, run_time, as_of)
     refresh_daily(spark, layout.daily_prices, feeds, as_of)
     refresh_quotes(spark, quote_wide, layout.quotes, as_of)
     load_communes(spark, commune_lines, layout.communes)
