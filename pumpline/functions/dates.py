@@ -28,6 +28,12 @@ def parse_partition_path(path) -> Column:
     )
 
 
+def stored_since(start, end=None) -> Column:
+    """Rows whose partition values name ``start`` or a later day, up to ``end`` if given, so that a scan skips folders."""
+    days = partition_day() >= F.lit(start)
+    return days if end is None else days & (partition_day() <= F.lit(end))
+
+
 def partition_day() -> Column:
     """The day a row's ``year``, ``month`` and ``day`` partition values name."""
     return F.make_date(F.col("year").cast("int"), F.col("month").cast("int"), F.col("day").cast("int"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pumpline.config import PLAUSIBLE_MAX, PLAUSIBLE_MIN, resolve_as_of
-from pumpline.functions.dates import partition_path
+from pumpline.functions.dates import partition_path, stored_since
 from pumpline.functions.places import dep_code
 from pumpline.operators.dashboard import latest_rows
 from pumpline.operators.series import distinct_by_series, hour_bucket, with_previous
@@ -110,14 +110,16 @@ def dedup_price_updates(lake: DataFrame) -> DataFrame:
 def busiest_stations(lake: DataFrame, top: int = 20) -> DataFrame:
     """The ``top`` stations by stored updates, with distinct rows and share of the lake.
 
-    Rows are first grouped on all columns (distinct rows with copy counts),
-    then per station; the total is a scalar subquery over the same scan.
+    Only the rows of those ``top`` stations are grouped on all columns to
+    count distinct ones; the total is a scalar subquery.
     """
-    per_row = dedup_price_updates(lake)
-    per_station = per_row.groupBy("s_id").agg(F.sum("copies").alias("updates"),
-                                               F.count(F.lit(1)).alias("distinct_updates"))
+    per_station = lake.groupBy("s_id").agg(F.count(F.lit(1)).alias("updates"))
     total = lake.select(F.count(F.lit(1))).scalar()
-    ranked = per_station.orderBy(F.col("updates").desc(), F.col("s_id")).limit(top)
+    busiest = F.broadcast(per_station.orderBy(F.col("updates").desc(), F.col("s_id")).limit(top))
+    distinct_rows = (dedup_price_updates(lake.join(busiest.select(F.col("s_id").alias("_top")),
+                                                   F.col("s_id").eqNullSafe(F.col("_top")), "left_semi"))
+                     .groupBy(F.col("s_id").alias("_s")).agg(F.count(F.lit(1)).alias("distinct_updates")))
+    ranked = distinct_rows.join(busiest, F.col("s_id").eqNullSafe(F.col("_s")))
     w = Window.orderBy(F.col("updates").desc(), F.col("s_id"))
     return ranked.select(F.row_number().over(w).alias("rank"), "s_id", "updates", "distinct_updates",
                          (F.col("updates") / total).alias("share"))
@@ -135,7 +137,8 @@ def stale_stations(lake: DataFrame, as_of: dt.date, days: int = 7) -> DataFrame:
 
 def fuel_availability(lake: DataFrame, as_of: dt.date, days: int = 30) -> DataFrame:
     """Fuels each station sold in the last ``days`` days (sorted, exact names)."""
-    recent = lake.where(F.col("p_maj_date").between(F.lit(as_of - dt.timedelta(days=days)), F.lit(as_of)))
+    start = as_of - dt.timedelta(days=days)
+    recent = lake.where(stored_since(start, as_of) & F.col("p_maj_date").between(F.lit(start), F.lit(as_of)))
     fuels = recent.groupBy("s_id").agg(F.sort_array(F.collect_set("p_carburant")).alias("fuels"))
     return fuels.select("s_id", "fuels", F.size("fuels").alias("n_fuels"))
 
@@ -161,13 +164,13 @@ def station_price_history(lake: DataFrame) -> DataFrame:
 def write_station_price_history(history: DataFrame, path: str) -> None:
     """Store the history partitioned by month of the day."""
     (history.withColumn("year", F.year("p_maj_date")).withColumn("month", F.month("p_maj_date"))
-     .repartition("year", "month").write.mode("overwrite").partitionBy("year", "month").parquet(path))
+     .hint("rebalance", "year", "month").write.mode("overwrite").partitionBy("year", "month").parquet(path))
 
 
 def price_changes(lake: DataFrame) -> DataFrame:
     """Every change of price per station and fuel, over distinct rows ordered
     by time then price; unchanged prices and first rows give nothing."""
-    rows = lake.select(*LAKE_COLUMNS).withColumn("_bucket", hour_bucket())
+    rows = lake.select("s_id", "p_carburant", "p_maj", "p_prix").withColumn("_bucket", hour_bucket())
     distinct_rows = distinct_by_series(rows, ["s_id", "p_carburant"], "_bucket")
     series = with_previous(distinct_rows, ["s_id", "p_carburant"], ["p_maj", "p_prix"], ["p_prix"],
                            bucket="_bucket", summary_source=rows)
@@ -197,21 +200,22 @@ def station_attribute_history(lake: DataFrame) -> DataFrame:
     return groups.withColumn("versions", F.count(F.lit(1)).over(Window.partitionBy("s_id")))
 
 
-def price_volatility(lake: DataFrame, as_of: dt.date, days: int = 30, min_updates: int = 3) -> DataFrame:
+def price_volatility(lake: DataFrame, as_of: dt.date, days: int = 30) -> DataFrame:
     """How erratic each station's price is per fuel over the last ``days`` days.
 
     Plausible updates dated from ``as_of - days`` to ``as_of``; per (station,
-    fuel) with at least ``min_updates`` of them: count, mean, population
+    fuel): count, mean, population
     standard deviation, coefficient of variation (std / mean) and the
     number of distinct prices.  Moments merge map-side, so a flooding
     station costs no more than any other.
     """
-    recent = plausible(lake).where(F.col("p_maj_date").between(F.lit(as_of - dt.timedelta(days=days)), F.lit(as_of)))
+    start = as_of - dt.timedelta(days=days)
+    recent = plausible(lake.where(stored_since(start, as_of))).where(
+        F.col("p_maj_date").between(F.lit(start), F.lit(as_of)))
     agg = recent.groupBy("s_id", "p_carburant").agg(
         F.count(F.lit(1)).alias("updates"), F.avg("p_prix").alias("avg_prix"),
         F.stddev_pop("p_prix").alias("std_prix"), F.countDistinct("p_prix").alias("distinct_prices"))
-    return (agg.where(F.col("updates") >= min_updates)
-            .withColumn("cv", F.col("std_prix") / F.col("avg_prix"))
+    return (agg.withColumn("cv", F.col("std_prix") / F.col("avg_prix"))
             .select("s_id", "p_carburant", "updates", "avg_prix", "std_prix", "cv", "distinct_prices"))
 
 
@@ -461,13 +465,11 @@ FROM price_lake GROUP BY year, month, day
 """
 
 PRICE_VOLATILITY_30D_SQL = """
-SELECT * FROM (
   SELECT s_id, p_carburant, count(*) AS updates, avg(p_prix) AS avg_prix, stddev_pop(p_prix) AS std_prix,
          stddev_pop(p_prix) / avg(p_prix) AS cv, count(DISTINCT p_prix) AS distinct_prices
   FROM price_lake WHERE p_prix BETWEEN 0.3 AND 4.0
     AND p_maj_date BETWEEN DATE '2025-01-15' - INTERVAL 30 DAY AND DATE '2025-01-15'
-  GROUP BY 1, 2) t
-WHERE updates >= 3
+  GROUP BY 1, 2
 """
 
 WEEKDAY_PRICE_PATTERN_SQL = f"""

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pumpline.config import DISPLAYED_FUELS, resolve_as_of
+from pumpline.functions.dates import stored_since
 from pumpline.functions.display import format_price as format_price_column
 from pumpline.tables import read_table
 
@@ -76,7 +77,8 @@ def filter_trailing_days(averages: DataFrame, as_of: dt.date, days: int = 90) ->
 
 
 def price_trend_90d(lake: DataFrame, as_of: dt.date) -> DataFrame:
-    return filter_trailing_days(daily_avg_price(lake), as_of, 90)
+    recent = lake.where(stored_since(as_of - dt.timedelta(days=90)))
+    return filter_trailing_days(daily_avg_price(recent), as_of, 90)
 
 
 STATION_ATTRIBUTES = ["s_id", "s_latitude", "s_longitude", "s_cp", "s_pop", "s_adresse", "s_ville"]
@@ -85,18 +87,17 @@ STATION_ATTRIBUTES = ["s_id", "s_latitude", "s_longitude", "s_cp", "s_pop", "s_a
 def station_directory(lake: DataFrame, info: DataFrame) -> DataFrame:
     """Distinct station attributes over all history, with name and brand.
 
-    Duplicates are removed before the join (a partial aggregate shrinks the
-    lake to its distinct station rows per task), then once more on the
-    joined columns.  A station with two addresses, or two info rows, keeps
+    Duplicates are removed on both sides before the join, where a partial
+    aggregate shrinks the lake to its distinct station rows per task.  A station with two addresses, or two info rows, keeps
     one row per combination; unmatched stations get null name and brand.
     """
     stations = lake.select(*STATION_ATTRIBUTES).distinct()
-    names = info.select(F.col("Id_Pdv"), F.col("Nom_Station").alias("nom"), F.col("Marque").alias("marque"))
+    names = info.select(F.col("Id_Pdv"), F.col("Nom_Station").alias("nom"), F.col("Marque").alias("marque")).distinct()
     joined = stations.join(names, stations.s_id == names.Id_Pdv, "left")
     return joined.select(
         F.col("s_id").alias("id"), F.col("s_latitude").alias("lat"), F.col("s_longitude").alias("lng"),
         F.col("s_cp").alias("cp"), F.col("s_pop").alias("pop"), F.col("s_adresse").alias("adresse"),
-        F.col("s_ville").alias("ville"), "nom", "marque").distinct()
+        F.col("s_ville").alias("ville"), "nom", "marque")
 
 
 def price_detail(latest: DataFrame, stations: DataFrame) -> DataFrame:
@@ -120,10 +121,11 @@ def price_pivot(detail: DataFrame, fuels: list[str] | None = DISPLAYED_FUELS) ->
 def price_color_scale(latest: DataFrame) -> DataFrame:
     """Each price placed in its fuel's [min, max] range; null when the range is empty.
 
-    The range comes from a window over the fuel (one row per station), so
-    the latest prices are computed once rather than once per join side."""
-    w = Window.partitionBy("p_carburant")
-    j = latest.withColumn("lo", F.min("p_prix").over(w)).withColumn("hi", F.max("p_prix").over(w))
+    The ranges are one row per fuel, joined back, so that a fuel's stations
+    never have to meet in one task."""
+    ranges = latest.groupBy(F.col("p_carburant").alias("_fuel")).agg(F.min("p_prix").alias("lo"),
+                                                                     F.max("p_prix").alias("hi"))
+    j = latest.join(ranges, F.col("p_carburant").eqNullSafe(F.col("_fuel")))
     score = F.when(F.col("hi") != F.col("lo"),
                    F.try_divide(F.col("p_prix") - F.col("lo"), F.col("hi") - F.col("lo")))
     return j.select("s_id", "p_carburant", "p_prix", score.alias("score"))
@@ -176,13 +178,17 @@ def search_rows(df: DataFrame, term: str, columns: list[str] | None = None) -> D
 
 def page_rows(df: DataFrame, order: list, page: int, size: int = 25) -> DataFrame:
     """Page ``page`` (from 1) of ``size`` rows in the caller's total order,
-    numbered from the first row overall.  Only the first ``page * size``
-    rows are kept before numbering, so the single-partition window stays small."""
+    numbered from the first row overall.  Only the page's own rows are
+    numbered, so the single-partition window never holds more than ``size``."""
     start = (page - 1) * size
-    w = Window.orderBy(*order)
-    top = df.orderBy(*order).limit(start + size)
-    return (top.withColumn("row_number", F.row_number().over(w))
-            .where(F.col("row_number") > start))
+    rows = df.orderBy(*order).offset(start).limit(size)
+    return rows.withColumn("row_number", (F.row_number().over(Window.orderBy(*order)) + start).cast("int"))
+
+
+def price_search_page(detail: DataFrame, term: str = "", page: int = 1) -> DataFrame:
+    """One numbered page of 25 rows of the price table, for rows that contain ``term`` in any text column."""
+    order = [F.col(f"`{c}`") for c in ("nom", "marque", "ville", "Code Postal", "carburant", "prix", "date")]
+    return page_rows(search_rows(detail, term), order, page)
 
 
 
@@ -221,6 +227,11 @@ def run_price_detail(spark, tables: str, as_of=None) -> DataFrame:
     return price_detail(run_latest_price(spark, tables, as_of), run_station_directory(spark, tables))
 
 
+def run_price_search_page(spark, tables: str, as_of=None, term: str = "gazole", page: int = 1) -> DataFrame:
+    """The first page of the price table searched for diesel."""
+    return price_search_page(run_price_detail(spark, tables, as_of), term, page)
+
+
 def run_price_pivot(spark, tables: str, as_of=None) -> DataFrame:
     return price_pivot(run_price_detail(spark, tables, as_of))
 
@@ -274,17 +285,21 @@ SELECT c.p_maj_date, c.p_carburant,
 FROM cal c LEFT JOIN s ON s.p_carburant = c.p_carburant AND s.p_maj_date = c.p_maj_date
 """
 
+# Prices of known stations once per directory row, then the prices that no directory row matches.
 PRICE_DETAIL_SQL = f"""
-SELECT p.p_maj_date AS date, s.nom, s.marque, s.ville, s.cp AS "Code Postal", p.p_carburant AS carburant,
-       p.p_prix AS prix
-FROM ({LATEST_PRICE_SQL}) p LEFT JOIN ({STATION_DIRECTORY_SQL}) s ON p.s_id = s.id
+WITH newest AS MATERIALIZED ({LATEST_PRICE_SQL}), directory AS MATERIALIZED ({STATION_DIRECTORY_SQL})
+SELECT newest.p_maj_date AS date, nom, marque, ville, cp AS "Code Postal",
+       newest.p_carburant AS carburant, newest.p_prix AS prix
+FROM directory, newest WHERE directory.id = newest.s_id
+UNION ALL
+SELECT p_maj_date, NULL, NULL, NULL, NULL, p_carburant, p_prix
+FROM newest WHERE NOT EXISTS (FROM directory WHERE id = newest.s_id)
 """
 
+_CHEAPEST_COLUMNS = ", ".join(f"min(prix) FILTER (carburant = '{fuel}') AS \"{fuel}\"" for fuel in DISPLAYED_FUELS)
 PRICE_PIVOT_SQL = f"""
-WITH r AS (SELECT nom AS Nom, marque AS Marque, ville AS Ville, "Code Postal", carburant, prix
-           FROM ({PRICE_DETAIL_SQL}) d)
-PIVOT r ON carburant IN ('E10', 'E85', 'GPLc', 'Gazole', 'SP95', 'SP98') USING min(prix)
-GROUP BY Nom, Marque, Ville, "Code Postal"
+SELECT nom AS "Nom", marque AS "Marque", ville AS "Ville", "Code Postal", {_CHEAPEST_COLUMNS}
+FROM ({PRICE_DETAIL_SQL}) labelled GROUP BY ALL
 """
 
 FORMAT_PRICE_SQL = f"""
