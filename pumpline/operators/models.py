@@ -4,48 +4,48 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pumpline.config import resolve_as_of
+from pumpline.functions.dates import stored_since
 from pumpline.session import checkpoint_root
 from pumpline.operators.analytics import plausible
 from pumpline.tables import read_table
 
-EPOCH = dt.date(1970, 1, 1)
-
-
-def _day_no(c="p_maj_date"):
-    return F.datediff(F.col(c), F.lit(EPOCH)).cast("double")
-
-
 def daily_means(lake: DataFrame) -> DataFrame:
     return plausible(lake).groupBy("p_maj_date", "p_carburant").agg(F.avg("p_prix").alias("mean"))
 
 
-def price_forecast(lake: DataFrame, start: dt.date, end: dt.date, window_days: int = 28) -> DataFrame:
+def price_forecast(lake: DataFrame, start: dt.date, end: dt.date, half_life_days: float = 7) -> DataFrame:
     """Forecast each fuel's daily mean on ``start``..``end`` from days before ``start``.
 
-    Model: a local linear trend, the least-squares line through the fuel's
-    last ``window_days`` daily means before ``start``, extended forward.
-    Fitting is a grouped aggregate (``regr_slope``/``regr_intercept``) over
-    at most ``window_days`` rows per fuel.  One row per fuel and day in the
-    horizon on which the fuel has an actual daily mean.
+    Model: the weighted least-squares line through all earlier daily means,
+    where a day's weight halves every ``half_life_days``, extended forward.
+    Fitting is one grouped aggregate of weighted sums.  A fuel without
+    earlier days gets the line through the means of all fuels.  One row per
+    fuel and day in the horizon on which the fuel has an actual daily mean.
     """
     checkpoint_root(lake.sparkSession)
     # One row per day and fuel, used for both fitting and scoring.
     means = daily_means(lake).checkpoint()
-    train = means.where(F.col("p_maj_date") < F.lit(start))
-    recent = train.withColumn("_r", F.row_number().over(
-        Window.partitionBy("p_carburant").orderBy(F.col("p_maj_date").desc()))).where(F.col("_r") <= window_days)
-    fit = recent.groupBy("p_carburant").agg(
-        F.regr_slope("mean", _day_no()).alias("slope"), F.regr_intercept("mean", _day_no()).alias("icpt"),
-        F.avg("mean").alias("level"), F.count(F.lit(1)).alias("n"))
+    age = F.datediff(F.col("p_maj_date"), F.lit(start)).cast("double")
+    weighted = means.where(F.col("p_maj_date") < F.lit(start)).select(
+        "p_carburant", "mean", age.alias("x"), F.pow(F.lit(2.0), age / half_life_days).alias("w"))
+    w, x, y = F.col("w"), F.col("x"), F.col("mean")
+    sums = weighted.rollup("p_carburant").agg(
+        F.sum(w).alias("w"), F.sum(w * x).alias("wx"), F.sum(w * y).alias("wy"), F.sum(w * x * x).alias("wxx"),
+        F.sum(w * x * y).alias("wxy"), F.countDistinct("x").alias("days"), F.grouping_id().alias("all_fuels"))
+    slope = F.when(F.col("days") > 1, F.try_divide(
+        F.col("w") * F.col("wxy") - F.col("wx") * F.col("wy"), F.col("w") * F.col("wxx") - F.col("wx") * F.col("wx")))
+    slope = F.coalesce(slope, F.lit(0.0))
+    line = F.struct(slope.alias("slope"), ((F.col("wy") - slope * F.col("wx")) / F.col("w")).alias("level"))
+    own = sums.where("all_fuels = 0").select("p_carburant", line.alias("own"))
+    every = sums.where("all_fuels = 1").select(line.alias("every")).scalar()
     actual = means.where(F.col("p_maj_date").between(F.lit(start), F.lit(end)))
-    j = actual.join(fit, "p_carburant")
-    line = F.col("icpt") + F.col("slope") * _day_no()
-    forecast = F.when((F.col("n") >= 2) & F.col("slope").isNotNull(), line).otherwise(F.col("level"))
-    return j.select("p_maj_date", "p_carburant", forecast.alias("forecast"), F.col("mean").alias("actual"))
+    fit = F.coalesce("own", every)
+    return actual.join(own, "p_carburant", "left").select(
+        "p_maj_date", "p_carburant", (fit["level"] + fit["slope"] * age).alias("forecast"), F.col("mean").alias("actual"))
 
 
 def naive_forecast(lake: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
@@ -65,14 +65,15 @@ def mape(forecasts: DataFrame) -> DataFrame:
 
 
 def price_anomaly_model(lake: DataFrame, as_of: dt.date, score_days: int = 30,
-                        min_history: int = 5, threshold: float = 3.5) -> DataFrame:
+                        fuel_weight: float = 5, threshold: float = 3.5) -> DataFrame:
     """Score recent updates against each station's usual price for the fuel.
 
     Training: plausible updates dated before ``as_of - score_days``.  One
     ``rollup`` pass gives, per (fuel, station) and per fuel, the median
     and the quartiles by ``percentile_approx`` (mergeable, so a hot station
-    is reduced map-side); the robust spread is IQR / 1.349.  Stations with
-    fewer than ``min_history`` training rows use their fuel's baseline.
+    is reduced map-side); the robust spread is IQR / 1.349.  A station's
+    baseline is drawn towards its fuel's as if by ``fuel_weight`` more rows,
+    which matters less the more rows the station has.
     Scored: every update from ``as_of - score_days`` on, with
     z = |price - median| / spread; anomalous above ``threshold``.
     """
@@ -88,20 +89,19 @@ def price_anomaly_model(lake: DataFrame, as_of: dt.date, score_days: int = 30,
              .select("p_carburant", "s_id", "g", "n", F.col("q")[1].alias("median"),
                      ((F.col("q")[2] - F.col("q")[0]) / 1.349).alias("spread"))
              .checkpoint())
-    station = stats.where((F.col("g") == 0) & (F.col("n") >= min_history)).select(
-        "p_carburant", "s_id", "median", "spread")
+    station = stats.where(F.col("g") == 0).select("p_carburant", "s_id", "n", "median", "spread")
     fuel = stats.where(F.col("g") == 1).select("p_carburant", F.col("median").alias("f_median"),
                                                F.col("spread").alias("f_spread"))
-    scored = (lake.where(F.col("p_maj_date") >= F.lit(cut))
+    scored = (lake.where(stored_since(cut) & (F.col("p_maj_date") >= F.lit(cut)))
               .select("s_id", "p_carburant", "p_maj", "p_prix")
               .join(station, ["s_id", "p_carburant"], "left")
               .join(fuel, "p_carburant", "left"))
-    use_station = F.col("median").isNotNull()
-    base = F.when(use_station, F.col("median")).otherwise(F.col("f_median"))
-    spread = F.greatest(F.when(use_station, F.col("spread")).otherwise(F.col("f_spread")), F.lit(0.005))
+    share = F.coalesce(F.col("n") / (F.col("n") + fuel_weight), F.lit(0.0))
+    blend = lambda own, fuel: F.coalesce(share * F.col(own) + (1 - share) * F.col(fuel), F.col(fuel))
+    base, spread = blend("median", "f_median"), F.greatest(blend("spread", "f_spread"), F.lit(0.005))
     z = F.abs(F.col("p_prix") - base) / spread
     return scored.select("s_id", "p_carburant", "p_maj", "p_prix", base.alias("baseline"),
-                         F.when(use_station, F.lit("station")).otherwise(F.lit("fuel")).alias("baseline_from"),
+                         share.alias("station_share"),
                          z.alias("score"), (F.coalesce(z, F.lit(0.0)) > threshold).alias("is_anomaly"))
 
 

@@ -34,13 +34,15 @@ def sample_price_audit(lake: DataFrame, fraction: float = 0.01, seed: int = 2025
                        fractions: dict[str, float] | None = None) -> DataFrame:
     """Keep each row independently with probability ``fraction`` (or its
     fuel's rate in ``fractions``): proportional stratified sampling by fuel.
-    The same seed over the same input gives the same sample."""
+    The draw hashes a row's file name and place in the file, so the same seed
+    over the same files gives the same sample, however the scan is split."""
     rate = F.lit(fraction)
     if fractions:
         rate = F.coalesce(F.element_at(F.create_map(*[x for k, v in fractions.items()
                                                       for x in (F.lit(k), F.lit(v))]), F.col("p_carburant")),
                           F.lit(fraction))
-    return lake.where(F.rand(seed) < rate)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), 11)
+    return lake.where(draw / float(1 << 53) < rate)
 
 
 def run_approx_distinct_stations_daily(spark, tables):
