@@ -117,7 +117,7 @@ def test_sample_rate_per_fuel_and_rows_are_real(spark, data_root):
     got = {r[0]: r[1] for r in sample.groupBy("p_carburant").count().collect()}
     for fuel, n in counts.items():
         assert abs(got.get(fuel, 0) - 0.01 * n) <= 4 * math.sqrt(0.01 * n) + 2
-    assert sorted(map(tuple, sample.collect())) == sorted(map(tuple, sketches.sample_price_audit(lake).collect()))
+    assert sorted(map(repr, sample.collect())) == sorted(map(repr, sketches.sample_price_audit(lake).collect()))
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
@@ -135,7 +135,8 @@ def test_anomaly_model_flags_a_wild_price(spark):
     rows = [(1, "Gazole", base + dt.timedelta(days=i), 1.80 + 0.01 * (i % 3)) for i in range(40)]
     rows += [(1, "Gazole", dt.datetime(2025, 1, 10, 8), 2.60), (1, "Gazole", dt.datetime(2025, 1, 11, 8), 1.81)]
     df = spark.createDataFrame(rows, "s_id long, p_carburant string, p_maj timestamp_ntz, p_prix double") \
-        .withColumn("p_maj_date", F.to_date("p_maj"))
+        .withColumn("p_maj_date", F.to_date("p_maj")) \
+        .withColumns({c: getattr(F, f)("p_maj") for c, f in (("year", "year"), ("month", "month"), ("day", "day"))})
     got = {r.p_prix: r.is_anomaly for r in models.price_anomaly_model(df, dt.date(2025, 1, 15)).collect()}
     assert got == {2.60: True, 1.81: False}
 
