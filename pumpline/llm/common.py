@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+import time
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -23,7 +25,9 @@ class Staging:
 
     A staged table cuts the lineage: a lost executor re-reads files instead
     of repeating the work before them.  ``drop`` removes tables that no later
-    step reads; the ones a returned DataFrame still reads stay.
+    step reads; the ones a returned DataFrame still reads stay.  Shuffle files
+    of finished work are deleted when the driver collects garbage, which may
+    take long in a driver with little to do, so ``store`` asks for it.
     """
 
     def __init__(self, spark: SparkSession, label: str):
@@ -33,6 +37,10 @@ class Staging:
     def store(self, frame: DataFrame, name: str) -> DataFrame:
         path = f"{self.folder}/{name}"
         frame.write.option("compression", "zstd").parquet(path)
+        for _ in range(2):  # the first round lets go of what the second one finds
+            gc.collect()
+            self.spark._jvm.System.gc()
+            time.sleep(0.3)
         return self.spark.read.schema(frame.schema).parquet(path)
 
     def drop(self, name: str) -> None:
