@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pumpline.llm.common import map_batches
 from pumpline.tables import read_table
 
+QUERY_ROWS = 512
 TILE_FOUND = "query_id long, vec_id long, score double"
 
 
@@ -81,7 +82,7 @@ def _packed(rows: int):
     return run
 
 
-def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, block_rows: int = 2048) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, block_rows: int = 8192) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` nearest other vectors.
 
     ``vectors`` has ``vec_id`` and ``embedding``; rows where ``is_query``
@@ -100,10 +101,10 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, block_
     packed = "size int, ids binary, vectors binary"
     cells = max(1, -(-vectors.count() // block_rows))
     asked = usable.where("asked").groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-    queries = map_batches(sized(asked), _packed(block_rows), packed).select(
+    queries = map_batches(sized(asked), _packed(QUERY_ROWS), packed).select(
         "size", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"),
         F.explode(F.sequence(F.lit(0), F.lit(cells - 1))).alias("cell"))
-    candidates = map_batches(sized(usable), _packed(block_rows), packed).withColumn(
+    candidates = map_batches(sized(usable).repartition(cells), _packed(block_rows), packed).withColumn(
         "cell", F.pmod(F.xxhash64("ids"), F.lit(cells)).cast("int"))
     found = candidates.join(queries, ["size", "cell"]).mapInPandas(_tiles(k), TILE_FOUND)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
