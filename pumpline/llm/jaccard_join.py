@@ -6,6 +6,7 @@ cut into fragments.  It serves twice.
 * Candidates.  Sets as similar as the threshold asks differ in few shingles,
   so some fine fragment of theirs holds the same shingles.  Each document
   gives one key per fine fragment; documents with a common key are candidates.
+  Keys are used rarest first, and only as many as the threshold calls for.
   The number of fragments grows with the set such that ``CLEAN`` equal
   fragments are expected at the threshold itself, so that a link is missed
   with a chance below 1e-8, and common lines alone make no candidates.
@@ -25,7 +26,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pumpline.llm.common import Staging, map_batches
@@ -56,7 +57,9 @@ def fragment_keys(distinct: np.ndarray, percent: int) -> np.ndarray:
         fragment = ((distinct >> np.uint64(32)) * count) >> np.uint64(32)
         first = np.concatenate(([0], np.flatnonzero(np.diff(fragment)) + 1))
         content = np.add.reduceat(spread, first)
-        keys.append(mix(content + fragment[first] * np.uint64(0x9E3779B97F4A7C15) + np.uint64(size_class)))
+        key = mix(content + fragment[first] * np.uint64(0x9E3779B97F4A7C15) + np.uint64(size_class))
+        # The last bit tells the size class, of which a set has at most two.
+        keys.append((key & ~np.uint64(1)) | np.uint64(size_class & 1))
     return np.concatenate(keys)
 
 
@@ -100,35 +103,32 @@ def _coarse_fragments(size: int):
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 few = batch.slice(at, 1000)
-                signature, fragment, parts = [], [], []
-                for distinct in _distinct_sets(few.column("text"), size):
-                    own = int(_signed(mix(distinct).sum(keepdims=True))[0])
+                ids, fragment, parts = [], [], []
+                for own, distinct in zip(few.column("doc_id").to_pylist(), _distinct_sets(few.column("text"), size),
+                                         strict=True):
                     place = (distinct >> np.uint64(64 - COARSE_BITS)).astype(np.int64)
                     # The fragment fixes the first bits, so the next 32 tell its shingles apart.
                     short = (distinct >> np.uint64(32 - COARSE_BITS)).astype(np.uint32).view(np.int32)
                     for f, part in enumerate(np.split(short, np.searchsorted(place, range(1, 2**COARSE_BITS)))):
                         if len(part):
-                            signature.append(own)
+                            ids.append(own)
                             fragment.append(f)
                             parts.append(part)
                 if parts:
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(signature, pa.int64()), pa.array(fragment, pa.int32()), _lists(parts, pa.int32())],
-                        ["signature", "fragment", "part"])
+                        [pa.array(ids, pa.int64()), pa.array(fragment, pa.int32()), _lists(parts, pa.int32())],
+                        ["id", "fragment", "part"])
     return run
 
 
-def _links(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs that are similar enough: signatures ``a`` and ``b``, a document of each, set sizes."""
-    wanted = pairs.select(F.col("id_a").alias("doc_id")).union(pairs.select("id_b")).distinct()
-    sets = map_batches(texts.join(wanted, "doc_id", "left_semi").select("text"), _coarse_fragments(size),
-                       "signature long, fragment int, part array<int>").dropDuplicates(["signature", "fragment"])
-    left = sets.select(F.col("signature").alias("a"), "fragment", F.col("part").alias("part_a"))
-    right = sets.select(F.col("signature").alias("b"), "fragment", F.col("part").alias("part_b"))
-    overlap = (pairs.join(left, "a").join(right, ["b", "fragment"])
-               .groupBy(*pairs.columns)
+def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` that are similar enough, as edges between their components."""
+    left = sets.select(F.col("id").alias("a"), "fragment", F.col("part").alias("part_a"))
+    right = sets.select(F.col("id").alias("b"), "fragment", F.col("part").alias("part_b"))
+    overlap = (pairs.join(left, "a").join(right, ["b", "fragment"]).groupBy(*pairs.columns)
                .agg(F.sum(F.size(F.array_intersect("part_a", "part_b"))).alias("common")))
-    return overlap.where(100 * F.col("common") >= percent * (F.col("n_a") + F.col("n_b") - F.col("common")))
+    return overlap.where(100 * F.col("common") >= percent * (F.col("n_a") + F.col("n_b") - F.col("common"))).select(
+        F.col("in_a").alias("src"), F.col("in_b").alias("dst"))
 
 
 def near_duplicate_groups(documents: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:
@@ -144,42 +144,53 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80, size: int = 5
     """
     staging = Staging(documents.sparkSession, "jaccard")
     texts = documents.select("doc_id", "text")
-    profiles = staging.store(map_batches(texts, _profiles(size, percent),
-                                         "doc_id long, n_shingles long, signature long, check long, "
-                                         "keys array<long>"), "profiles")
-    usable = profiles.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    classes = staging.store(usable.groupBy("signature", "check").agg(
-        F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("keys").alias("keys")), "classes")
-    keyed = classes.select("signature", "id", "n", F.explode("keys").alias("key"))
-    heads = (keyed.groupBy("key").agg(F.min(F.struct("id", "signature", "n")).alias("head"), F.count("*").alias("held"))
-             .where(F.col("held") > 1).select("key", "head"))
-    shared = staging.store(keyed.join(heads, "key"), "shared")
-    similar_size = (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-    first = staging.store(shared.where(F.col("signature") != F.col("head.signature")).select(
-        F.col("head.signature").alias("a"), F.col("signature").alias("b"), F.col("head.id").alias("id_a"),
-        F.col("id").alias("id_b"), F.col("head.n").alias("n_a"), F.col("n").alias("n_b"))
-        .where(similar_size).distinct(), "first")
-    links = _links(first, texts, size, percent).select(F.col("a").alias("src"), F.col("b").alias("dst"))
-    grouped = staging.store(connected_components(classes.select(F.col("signature").alias("node")), links)
-                            .withColumnRenamed("node", "signature"), "grouped")
-
-    # What is left: pairs that share a key across groups, other than those counted already.
-    open_keys = shared.drop("head").join(grouped, "signature")
-    mixed = (open_keys.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low != high").select("key"))
-    members = staging.store(open_keys.join(mixed, "key"), "members")
-    one, other = (members.select("key", F.col("signature").alias(x), F.col("id").alias(f"id_{x}"),
-                                 F.col("n").alias(f"n_{x}"), F.col("component").alias(f"in_{x}")) for x in "ab")
-    rest = staging.store(one.join(other, "key").where("id_a < id_b and in_a != in_b").where(similar_size).drop("key")
-                         .distinct().join(first.select("a", "b"), ["a", "b"], "left_anti"), "rest")
-    bridges = _links(rest, texts, size, percent).select(F.col("in_a").alias("src"), F.col("in_b").alias("dst"))
-    merged = connected_components(grouped.select(F.col("component").alias("node")), bridges).select(
-        F.col("node").alias("component"), F.col("component").alias("group"))
-    named = classes.select("signature", "check", "id").join(grouped, "signature").join(merged, "component")
-    least = named.groupBy("group").agg(F.min("id").alias("least"))
-    named = named.join(least, "group").select("signature", "check", "least")
-    return profiles.join(named, ["signature", "check"], "left").select(
-        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("least", "doc_id")).alias("component_id"))
+    made = map_batches(texts, _profiles(size, percent),
+                       "doc_id long, n_shingles long, signature long, check long, keys array<long>")
+    profiles = staging.store(made, "profiles")
+    classes = profiles.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)).groupBy("signature", "check").agg(
+        F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("keys").alias("keys"))
+    odd = lambda key: F.abs(key % 2)
+    in_class = [F.size(F.filter("keys", lambda key, o=o: odd(key) == o)).alias(f"keys_{o}") for o in (0, 1)]
+    named = staging.store(classes.select("signature", "check", "id", "n", *in_class), "classes")
+    keyed = classes.select(F.explode("keys").alias("key"), "id")
+    shared = keyed.join(keyed.groupBy("key").count().where("count > 1"), "key").withColumn("odd", odd(F.col("key")))
+    # Every differing shingle spoils one key at most.  So of a set's keys, rarest first, one more than
+    # shingles may differ is enough to meet every partner; keys that nobody shares count as rarest.
+    rarest = Window.partitionBy("id", "odd")
+    rank = F.row_number().over(rarest.orderBy("count", "key")) - F.count("*").over(rarest)
+    postings = staging.store(
+        shared.join(named.select("id", "n", "keys_0", "keys_1"), "id").withColumn("rank", rank)
+        .where(F.col("rank") + F.when(F.col("odd") == 0, F.col("keys_0")).otherwise(F.col("keys_1"))
+               <= F.floor(F.col("n") * (100 - percent) / percent) + 1).select("key", "id", "n"), "postings")
+    wanted = staging.store(postings.select(F.col("id").alias("doc_id")).distinct(), "wanted")
+    sets = staging.store(map_batches(texts.join(wanted, "doc_id", "left_semi"), _coarse_fragments(size),
+                                     "id long, fragment int, part array<int>"), "sets")
+
+    # First each key's documents meet one of them, then all that share a key but are in no common group yet.
+    groups = named.select("id", F.col("id").alias("component"))
+    for step in ("heads", "rest"):
+        placed = staging.store(postings.join(groups, "id").select("key", F.struct("id", "n", "component").alias("own")),
+                               f"{step}-placed")
+        mixed = placed.groupBy("key").agg(F.min("own").alias("head"), F.min("own.component").alias("low"),
+                                          F.max("own.component").alias("high")).where("low != high")
+        if step == "heads":
+            met = placed.join(mixed, "key").select("own", F.col("head").alias("other"))
+        else:
+            open_keys = placed.join(mixed.select("key"), "key")
+            met = open_keys.join(open_keys.withColumnRenamed("own", "other"), "key").where("other.id < own.id")
+        pairs = (met.where("own.component != other.component")
+                 .where(100 * F.least("own.n", "other.n") >= percent * F.greatest("own.n", "other.n"))
+                 .select(*[F.col(f"{side}.{c}").alias(f"{n}{x}") for side, x in (("other", "a"), ("own", "b"))
+                           for c, n in (("id", ""), ("n", "n_"), ("component", "in_"))]).distinct())
+        links = staging.store(_links(staging.store(pairs, f"{step}-pairs"), sets, percent), f"{step}-links")
+        merged = connected_components(links.select(F.col("src").alias("node")).union(links.select("dst")), links)
+        groups = staging.store(groups.join(merged.select(F.col("node").alias("component"), F.col("component").alias("to")),
+                                           "component", "left")
+                               .select("id", F.coalesce("to", "component").alias("component")), f"{step}-groups")
+    least = named.select("signature", "check", "id").join(groups, "id").select("signature", "check", "component")
+    return profiles.drop("keys").join(least, ["signature", "check"], "left").select(
+        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
+        .alias("component_id"))
 
 
 def run_near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
