@@ -2,7 +2,7 @@
 
 A site's templates are the same element subtrees on most of its pages.  Every
 page is parsed into a tree; the hashes of its subtrees are counted per host;
-subtrees that recur on at least ``min_share`` of a host's different articles
+block subtrees that recur on at least ``min_share`` of a host's different articles
 are deleted.  What differs from page to page but is marked as menu, footer,
 sidebar, form, advert, notice or reader comment by its tag, role or class is
 deleted by that mark.  Copies of one article count once, so that a page
@@ -159,7 +159,7 @@ def text_of(roots: list[Element], templates: set[int]) -> str:
         item = stack.pop()
         if isinstance(item, str):
             parts.append(item)
-        elif item.digest not in templates:
+        elif item.tag in INLINE or item.digest not in templates:
             edge = [] if item.tag in INLINE else [" "]
             stack += [*edge, *reversed([unescape(c) if isinstance(c, str) else c for c in item.children]), *edge]
     return " ".join("".join(parts).split())
@@ -176,7 +176,8 @@ def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             roots = content_roots(parse(html or ""))
             inner = [add_digests(root) for root in roots]
             article = _signed(xxhash.xxh64_intdigest(b"".join(r.digest.to_bytes(8, "little") for r in roots)))
-            own = {_signed(e.digest) for elements in inner for e in elements[1:] if e.children}
+            own = {_signed(e.digest) for elements in inner for e in elements[1:]
+                   if e.children and e.tag not in INLINE}
             for digest in own | {0}:  # 0 counts the article itself
                 hosts.append(host)
                 articles.append(article)
