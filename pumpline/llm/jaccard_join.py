@@ -16,7 +16,8 @@ cut into fragments.  It serves twice.
 Only the groups that the links form are wanted, so documents with equal sets
 take part once, and a key first pairs its documents with one of them.  A
 second search covers what that leaves out: every pair of documents that share
-a key but are not yet in one group.
+a key but are not yet in one group.  Their sketches are compared where the key's
+documents meet, and only pairs that can be similar enough are counted exactly.
 """
 
 from __future__ import annotations
@@ -36,6 +37,12 @@ from pumpline.tables import read_table
 
 CLEAN = 20
 COARSE_BITS = 3
+SKETCH_BITS = 1024
+SKETCH_LONGS = SKETCH_BITS // 64
+#: Sets of more than 2**(WHOLE + 1) shingles have only a sample of them in their sketch.
+WHOLE = 9
+#: Documents of a key that are compared with each other in one piece.
+BLOCK = 4096
 
 
 @cache
@@ -48,11 +55,16 @@ def fine_fragments(size_class: int, percent: int) -> int:
     return n
 
 
+def size_classes(n: int, percent: int) -> set[int]:
+    """The size class of a set of ``n`` shingles and that of the largest partner it can have."""
+    return {n.bit_length() - 1, (n * 100 // percent).bit_length() - 1}
+
+
 def fragment_keys(distinct: np.ndarray, percent: int) -> np.ndarray:
     """One key per non-empty fine fragment, for each size class that a partner can belong to."""
     n, keys = len(distinct), []
     spread = mix(distinct)
-    for size_class in {n.bit_length() - 1, (n * 100 // percent).bit_length() - 1}:
+    for size_class in size_classes(n, percent):
         count = np.uint64(fine_fragments(size_class, percent))
         fragment = ((distinct >> np.uint64(32)) * count) >> np.uint64(32)
         first = np.concatenate(([0], np.flatnonzero(np.diff(fragment)) + 1))
@@ -63,6 +75,35 @@ def fragment_keys(distinct: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys)
 
 
+def sketches(distinct: np.ndarray, percent: int) -> np.ndarray:
+    """For even and for odd size classes, bits that tell whether an odd number of shingles fell on them.
+
+    Two sets differ in at least as many shingles as their sketches differ in bits.
+    """
+    result, spread = np.zeros((2, SKETCH_LONGS), np.uint64), mix(distinct)
+    for size_class in size_classes(len(distinct), percent):
+        skipped = max(0, size_class - WHOLE)
+        chosen = spread[spread >> np.uint64(64 - skipped) == 0] if skipped else spread
+        hits = np.bincount((chosen % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS)
+        result[size_class % 2] = np.packbits((hits % 2).astype(bool)).view(np.uint64)
+    return result.ravel()
+
+
+def most_bits(shingles_of_both: np.ndarray, size_class: int, percent: int) -> np.ndarray:
+    """Bits in which sketches may differ if the sets are similar enough.
+
+    Six standard deviations above what is expected at the threshold; for
+    sketches of whole sets never more than the shingles that may differ.
+    """
+    differing = shingles_of_both * ((100 - percent) / (100 + percent))
+    share = 0.5 ** max(0, size_class - WHOLE)
+    left = np.exp(-2 * differing * share / SKETCH_BITS)
+    odd = (1 - left) / 2
+    spread = SKETCH_BITS * odd * (1 - odd) + left ** 2 * differing * share * (1 - share)
+    most = SKETCH_BITS * odd + 6 * np.sqrt(spread)
+    return np.minimum(most, differing + 1e-6) if share == 1 else most
+
+
 def _distinct_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
     for first, last in slices(column):
         value, _, counts = words(*buffers(column.slice(first, last - first)))
@@ -85,16 +126,17 @@ def _profiles(size: int, percent: int):
         for batch in batches:
             if not len(batch):
                 continue
-            numbers, signature, check, keys = [], [], [], []
+            numbers, signature, check, keys, sketch = [], [], [], [], []
             for distinct in _distinct_sets(batch.column("text"), size):
                 numbers.append(len(distinct))
                 signature.append(int(_signed(mix(distinct).sum(keepdims=True))[0]))
                 check.append(int(_signed(mix(distinct ^ np.uint64(0x5DEECE66D)).sum(keepdims=True))[0]))
                 keys.append(_signed(fragment_keys(distinct, percent)) if len(distinct) else np.zeros(0, np.int64))
+                sketch.append(_signed(sketches(distinct, percent)) if len(distinct) else np.zeros(0, np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(numbers, pa.int64()), pa.array(signature, pa.int64()),
-                 pa.array(check, pa.int64()), _lists(keys, pa.int64())],
-                ["doc_id", "n_shingles", "signature", "check", "keys"])
+                 pa.array(check, pa.int64()), _lists(keys, pa.int64()), _lists(sketch, pa.int64())],
+                ["doc_id", "n_shingles", "signature", "check", "keys", "sketch"])
     return run
 
 
@@ -121,6 +163,42 @@ def _coarse_fragments(size: int):
     return run
 
 
+def _near_sketches(percent: int):
+    """Of the documents of a key (``own``) those pairs whose sketches are near enough, if in different groups."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = batch.column("own")
+            ends = np.cumsum([0, *own.value_lengths().to_pylist()])
+            *columns, sketch = own.flatten().flatten()
+            ids, n, component, block = (column.to_numpy() for column in columns)
+            sketch = sketch.flatten().to_numpy().view(np.uint64).reshape(-1, SKETCH_LONGS)
+            for key, first, last in zip(batch.column("key").to_pylist(), ends[:-1].tolist(), ends[1:].tolist(),
+                                        strict=True):
+                size_class = int(n[first]).bit_length() - 1
+                size_class += (size_class ^ key) & 1
+                rows = np.arange(first, last)
+                left, right = (rows[block[rows] == b] for b in (block[rows].min(), block[rows].max()))
+                for at in range(0, len(left), 256):
+                    a = left[at:at + 256, None]
+                    near = component[a] != component[right]
+                    near &= 100 * np.minimum(n[a], n[right]) >= percent * np.maximum(n[a], n[right])
+                    if block[left[0]] == block[right[0]]:
+                        near &= ids[a] < ids[right]
+                    if not near.any():
+                        continue
+                    bits = np.zeros(near.shape, np.uint16)
+                    for word in range(SKETCH_LONGS):
+                        bits += np.bitwise_count(sketch[a, word] ^ sketch[right, word])
+                    i, j = np.nonzero(near & (bits <= most_bits(n[a] + n[right], size_class, percent)))
+                    if len(i):
+                        i, j = left[at + i], right[j]
+                        i, j = np.where(ids[i] < ids[j], i, j), np.where(ids[i] < ids[j], j, i)
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(x[side]) for x in (ids, n, component) for side in (i, j)],
+                            ["a", "b", "n_a", "n_b", "in_a", "in_b"])
+    return run
+
+
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` that are similar enough, as edges between their components."""
     left = sets.select(F.col("id").alias("a"), "fragment", F.col("part").alias("part_a"))
@@ -131,6 +209,21 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         F.col("in_a").alias("src"), F.col("in_b").alias("dst"))
 
 
+def _open_pairs(placed: DataFrame, named: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a key's documents that can be similar enough; documents of a large key meet block by block."""
+    blocks = F.ceil(F.col("count") / BLOCK).cast("int")
+    sketch = F.slice("sketch", F.abs(F.col("key") % 2) * SKETCH_LONGS + 1, SKETCH_LONGS)
+    members = (placed.withColumn("id", F.col("own.id")).join(named.select("id", "sketch"), "id")
+               .withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
+               .select("key", "block", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
+                       F.struct(*[F.col(f"own.{c}").alias(c) for c in ("id", "n", "component")], "block",
+                                sketch.alias("sketch")).alias("own")))
+    met = members.groupBy("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).agg(
+        F.collect_list("own").alias("own"))
+    return map_batches(met.where(F.size("own") > 1).select("key", "own"), _near_sketches(percent),
+                       "a long, b long, n_a long, n_b long, in_a long, in_b long")
+
+
 def near_duplicate_groups(documents: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``documents``.
 
@@ -145,13 +238,15 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80, size: int = 5
     staging = Staging(documents.sparkSession, "jaccard")
     texts = documents.select("doc_id", "text")
     made = map_batches(texts, _profiles(size, percent),
-                       "doc_id long, n_shingles long, signature long, check long, keys array<long>")
+                       "doc_id long, n_shingles long, signature long, check long, keys array<long>, "
+                       "sketch array<long>")
     profiles = staging.store(made, "profiles")
     classes = profiles.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)).groupBy("signature", "check").agg(
-        F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("keys").alias("keys"))
+        F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("keys").alias("keys"),
+        F.first("sketch").alias("sketch"))
     odd = lambda key: F.abs(key % 2)
     in_class = [F.size(F.filter("keys", lambda key, o=o: odd(key) == o)).alias(f"keys_{o}") for o in (0, 1)]
-    named = staging.store(classes.select("signature", "check", "id", "n", *in_class), "classes")
+    named = staging.store(classes.select("signature", "check", "id", "n", "sketch", *in_class), "classes")
     keyed = classes.select(F.explode("keys").alias("key"), "id")
     shared = keyed.join(keyed.groupBy("key").count().where("count > 1"), "key").withColumn("odd", odd(F.col("key")))
     # Every differing shingle spoils one key at most.  So of a set's keys, rarest first, one more than
@@ -172,23 +267,23 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80, size: int = 5
         placed = staging.store(postings.join(groups, "id").select("key", F.struct("id", "n", "component").alias("own")),
                                f"{step}-placed")
         mixed = placed.groupBy("key").agg(F.min("own").alias("head"), F.min("own.component").alias("low"),
-                                          F.max("own.component").alias("high")).where("low != high")
+                                          F.max("own.component").alias("high"), F.count("*").alias("count"))
+        mixed = mixed.where("low != high")
         if step == "heads":
-            met = placed.join(mixed, "key").select("own", F.col("head").alias("other"))
+            pairs = (placed.join(mixed, "key").where("own.component != head.component")
+                     .where(100 * F.least("own.n", "head.n") >= percent * F.greatest("own.n", "head.n"))
+                     .select(*[F.col(f"{side}.{c}").alias(f"{n}{x}") for side, x in (("head", "a"), ("own", "b"))
+                               for c, n in (("id", ""), ("n", "n_"), ("component", "in_"))]))
         else:
-            open_keys = placed.join(mixed.select("key"), "key")
-            met = open_keys.join(open_keys.withColumnRenamed("own", "other"), "key").where("other.id < own.id")
-        pairs = (met.where("own.component != other.component")
-                 .where(100 * F.least("own.n", "other.n") >= percent * F.greatest("own.n", "other.n"))
-                 .select(*[F.col(f"{side}.{c}").alias(f"{n}{x}") for side, x in (("other", "a"), ("own", "b"))
-                           for c, n in (("id", ""), ("n", "n_"), ("component", "in_"))]).distinct())
+            pairs = _open_pairs(placed.join(mixed.select("key", "count"), "key"), named, percent)
+        pairs = pairs.distinct()
         links = staging.store(_links(staging.store(pairs, f"{step}-pairs"), sets, percent), f"{step}-links")
         merged = connected_components(links.select(F.col("src").alias("node")).union(links.select("dst")), links)
         groups = staging.store(groups.join(merged.select(F.col("node").alias("component"), F.col("component").alias("to")),
                                            "component", "left")
                                .select("id", F.coalesce("to", "component").alias("component")), f"{step}-groups")
     least = named.select("signature", "check", "id").join(groups, "id").select("signature", "check", "component")
-    return profiles.drop("keys").join(least, ["signature", "check"], "left").select(
+    return profiles.drop("keys", "sketch").join(least, ["signature", "check"], "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
         .alias("component_id"))
 
