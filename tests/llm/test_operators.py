@@ -81,6 +81,25 @@ def test_near_duplicate_groups(documents, texts, nothing):
     assert jaccard_join.near_duplicate_groups(nothing).count() == 0
 
 
+def test_groups_do_not_depend_on_block_size(documents, monkeypatch):
+    whole = {r.doc_id: r.component_id for r in jaccard_join.near_duplicate_groups(documents).collect()}
+    monkeypatch.setattr(jaccard_join, "BLOCK", 2)
+    assert {r.doc_id: r.component_id for r in jaccard_join.near_duplicate_groups(documents).collect()} == whole
+
+
+@pytest.mark.parametrize("n", [20, 400, 900, 5000, 40_000])
+def test_sketches_keep_every_similar_pair(n):
+    random_sets = np.random.RandomState(n)
+    for _ in range(50):
+        values = np.unique(random_sets.randint(0, 2**63 - 1, n + 2 * (n // 9)).astype(np.uint64))
+        # Both sets lack a ninth of the other's shingles: a similarity of just over 0.8.
+        one, two = values[n // 9:], values[:len(values) - n // 9]
+        size_class = len(one).bit_length() - 1
+        bits = [jaccard_join.sketches(x, 80).reshape(2, -1)[size_class % 2] for x in (one, two)]
+        differ = np.bitwise_count(bits[0] ^ bits[1]).sum()
+        assert differ <= jaccard_join.most_bits(np.array(len(one) + len(two)), size_class, 80)
+
+
 def test_repeated_bytes(spark, nothing):
     rows = [(1, "a" * 150), (2, "b" + "a" * 120 + "c"), (3, None), (4, ""), (5, "xyz " * 60), (6, "é" * 90),
             (7, "é" * 51 + "x"), (8, "a" * 99), (9, prose(1, 100)), (10, prose(2, 30) + prose(1, 100)[50:400])]
