@@ -5,14 +5,15 @@ name, an access key, a long run of hexadecimal digits.  Weak ones (a user
 name, a random-looking string, an endpoint) mean little alone, so they are
 reported only where a scope holds all three parts of a credential: an
 identifier, a secret and an endpoint, each within ``SCOPE`` characters of the
-secret.  The parts are sorted by position and joined as intervals, in time
-linear in the text.
+secret.  Every identifier and endpoint in the scope is reported.  The parts are
+sorted by position and joined as intervals by a sweep, in time linear in the
+text.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_right
 from collections.abc import Iterator
 from hashlib import sha256
 
@@ -54,19 +55,23 @@ def linked_spans(text: str, scope: int = SCOPE) -> list[Span]:
         return []
     if not (identifiers := [(m.start(), 3, m.end()) for m in WEAK_IDENTIFIER.finditer(text)]):
         return []
-    kept = set()
+    kept, firsts = set(), [0, 0]
     for m in WEAK_SECRET.finditer(text):
-        near = [_within(parts, m.start(), m.end(), scope) for parts in (identifiers, endpoints)]
+        near = []
+        for side, parts in enumerate((identifiers, endpoints)):
+            # Parts and secrets both come in order, so what ends before this scope is out of all later ones too.
+            while firsts[side] < len(parts) and parts[firsts[side]][2] < m.start() - scope:
+                firsts[side] += 1
+            near.append(_within(parts, firsts[side], m.start(), m.end(), scope))
         if all(near):
             kept.update([(m.start(), 4, m.end()), *near[0], *near[1]])
     return sorted(kept)
 
 
-def _within(parts: list[Span], start: int, end: int, scope: int) -> list[Span]:
-    """The nearest part on either side of a secret that lies in its scope and is not the secret itself."""
-    at = bisect_left(parts, (start,))
-    return [p for p in parts[max(0, at - 1):at + 1] if p[2] >= start - scope and p[0] <= end + scope
-            and (p[2] <= start or p[0] >= end)]
+def _within(parts: list[Span], first: int, start: int, end: int, scope: int) -> list[Span]:
+    """All parts from ``first`` on that begin in a secret's scope and don't overlap the secret."""
+    last = bisect_right(parts, (end + scope, len(KINDS)))
+    return [p for p in parts[first:last] if p[2] <= start or p[0] >= end]
 
 
 def joined(spans: list[Span]) -> str:

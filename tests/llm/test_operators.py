@@ -200,6 +200,26 @@ def test_secrets(spark, nothing):
     assert secret_scan.scan_secrets(nothing).count() == 0
 
 
+def test_every_part_in_the_scope_of_a_secret_is_linked():
+    # Made-up credentials. The account's value is the secret itself, so only the parts farther away complete it.
+    secret = "aB3dE5fG7hI9jK1lM3nO5"
+    text = f"login: maria host: db.example.org account: {secret}"
+    assert secret_scan.joined(secret_scan.linked_spans(text)) == "identifier:0:12,endpoint:13:33,secret:43:64"
+    rnd = random.Random(4)
+    pieces = ["login: maria", "user: li", "user: eva", "host: db.example.org", "https://a.example.org/x", secret,
+              f"account: {secret}", f"https://b.example.org/?{secret}", "word " * 30]
+    for _ in range(300):
+        text = " ".join(rnd.choices(pieces, k=12))
+        found = [[(m.start(), kind, m.end()) for m in pattern.finditer(text)] for kind, pattern in (
+            (3, secret_scan.WEAK_IDENTIFIER), (4, secret_scan.WEAK_SECRET), (5, secret_scan.ENDPOINT))]
+        want = set()
+        for s in found[1]:
+            near = [[p for p in parts if s[0] - 200 <= p[2] <= s[0] or s[2] <= p[0] <= s[2] + 200]
+                    for parts in (found[0], found[2])]
+            want.update([s, *near[0], *near[1]] if all(near) else [])
+        assert secret_scan.linked_spans(text) == sorted(want)
+
+
 def test_benchmark_items(spark, nothing):
     items = spark.createDataFrame([(1, prose(1, 30)), (2, prose(2, 50)), (3, None), (4, "")], "item_id long, text string")
     rows = [(1, f"{prose(9, 99)} {prose(1, 30).upper()}, {prose(8, 9)}"), (2, f"{changed(prose(2, 50), 5, 1)} {prose(7, 40)}"),
