@@ -1,12 +1,13 @@
 """Main text of web pages by removing what a site repeats.
 
 A site's templates are the same element subtrees on most of its pages.  Every
-page is parsed into a tree; the hashes of its subtrees are counted per host;
+page is parsed into a tree; the hashes of all its subtrees are counted per host;
 block subtrees that recur on at least ``min_share`` of a host's different articles
-are deleted.  What differs from page to page but is marked as menu, footer,
-sidebar, form, advert, notice or reader comment by its tag, role or class is
-deleted by that mark.  Copies of one article count once, so that a page
-published at several addresses keeps its text.
+are deleted.  Of the rest, what differs from page to page but is marked as menu,
+footer, sidebar, form, advert, notice or reader comment by its tag, role or class
+is deleted by that mark, unless it holds the article or most of the text: a page's
+frame may be named after a sidebar in it.  Copies of one article count once, so
+that a page published at several addresses keeps its text.
 """
 
 from __future__ import annotations
@@ -44,28 +45,39 @@ CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"d
           "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr"}), "th": ({"td", "th"}, {"tr"})}
 KEEPS_PARAGRAPH = INLINE | {"br", "img"}
 CONTAINERS = set("article main section div body td th li blockquote".split())
+#: An article or main element with less of the page's text than this is a teaser.
+LEAST_SHARE = 0.1
 
 
 class Element:
     """An element with its children: elements and texts."""
 
-    __slots__ = ("tag", "names", "role", "children", "parent", "digest")
+    __slots__ = ("tag", "names", "role", "children", "parent", "digest", "size")
 
     def __init__(self, tag: str, attributes: str, parent: Element | None):
         found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)} if attributes else {}
-        self.tag, self.parent, self.children, self.digest = tag, parent, [], 0
+        self.tag, self.parent, self.children, self.digest, self.size = tag, parent, [], 0, 0
         self.names = f"{found.get('class', '')} {found.get('id', '')}".lower() if found else ""
         self.role = found.get("role", "").lower()
 
     def unwanted(self) -> bool:
         if self.tag in ("html", "body", "main"):
             return False
+        if self.tag == "header" and not _inside(self, ("article", "main")):
+            return True
+        # An article called "comment" is one; "comments-open" only says something about it.
+        parts = r"\s+" if self.tag == "article" else r"[^a-z0-9]+"
         return (self.tag in UNWANTED_TAGS or self.role in UNWANTED_ROLES
-                or bool(self.names) and not UNWANTED_NAMES.isdisjoint(re.split(r"[^a-z0-9]+", self.names)))
+                or bool(self.names) and not UNWANTED_NAMES.isdisjoint(re.split(parts, self.names)))
+
+    def can_frame(self, blocks: bool) -> bool:
+        """Whether main text may stand in it in spite of its name; with ``blocks`` only if it holds other blocks."""
+        return (self.tag == "form" or self.tag not in UNWANTED_TAGS) and (
+            not blocks or any(isinstance(c, Element) and c.tag not in INLINE for c in self.children))
 
 
 def parse(html: str) -> Element:
-    """The page as a tree, without unwanted elements; unclosed and stray tags are tolerated."""
+    """The page as a tree; unclosed and stray tags are tolerated."""
     root = here = Element("#page", "", None)
     at, skip = 0, None
     while match := TOKEN.search(html, at):
@@ -110,27 +122,36 @@ def _inside(element: Element, tags: tuple[str, ...]) -> bool:
     return False
 
 
-def content_roots(page: Element) -> list[Element]:
-    """The outermost articles, else the main element, else the whole page; unwanted elements are cut off."""
-    articles, mains, stack = [], [], [page]
+def cut(elements: list[Element], templates: set[int]) -> Element | None:
+    """Cut templates, then marked elements, off a page given in page order; its article or main element, if any."""
+    for element in reversed(elements):
+        element.children = [c for c in element.children
+                            if isinstance(c, str) or c.tag in INLINE or c.digest not in templates]
+        element.size = sum(len(c.strip()) if isinstance(c, str) else c.size for c in element.children)
+    page = elements[0]
+    core, around, stack = None, set(), [page]
+    found = {"article": [], "main": []}
     while stack:
         element = stack.pop()
-        kept = []
-        for child in element.children:
-            if isinstance(child, Element):
-                if child.unwanted() or child.tag == "header" and not _inside(child, ("article", "main")):
-                    continue
-                stack.append(child)
-                if child.tag == "article" and not _inside(child, ("article",)):
-                    articles.append(child)
-                elif child.tag == "main" or child.role == "main":
-                    mains.append(child)
-            kept.append(child)
-        element.children = kept
-    if not articles:
-        return mains[:1] or [page]
-    order = {id(e): i for i, e in enumerate(_walk(page))}
-    return sorted(articles, key=lambda e: order[id(e)])
+        stack.extend(c for c in reversed(element.children) if isinstance(c, Element))
+        if element.size >= max(1, LEAST_SHARE * page.size):
+            kind = "main" if element.role == "main" else element.tag
+            found.get(kind, []).append(element)
+    if any(found.values()):
+        core = above = max(found["article"] or found["main"], key=lambda e: e.size)
+        while above is not None:
+            around.add(id(above))
+            above = above.parent
+    # What holds most of the article, or of a page without one, is no menu or advert whatever its name.
+    teasers = core is None and any(e.tag in ("article", "main") for e in elements)
+    stack = [(page, core is None)]
+    while stack:
+        element, within = stack.pop()
+        within = within or element is core
+        element.children = [c for c in element.children if isinstance(c, str) or id(c) in around
+                            or within and 2 * c.size > (core or page).size and c.can_frame(teasers) or not c.unwanted()]
+        stack.extend((c, within) for c in element.children if isinstance(c, Element))
+    return core
 
 
 def _walk(root: Element) -> Iterator[Element]:
@@ -152,14 +173,14 @@ def add_digests(root: Element) -> list[Element]:
     return elements
 
 
-def text_of(roots: list[Element], templates: set[int]) -> str:
-    """The blocks' texts joined by one space, without subtrees whose hash is in ``templates``."""
-    parts, stack = [], list(reversed(roots))
+def text_of(root: Element) -> str:
+    """The blocks' texts joined by one space."""
+    parts, stack = [], [root]
     while stack:
         item = stack.pop()
         if isinstance(item, str):
             parts.append(item)
-        elif item.tag in INLINE or item.digest not in templates:
+        else:
             edge = [] if item.tag in INLINE else [" "]
             stack += [*edge, *reversed([unescape(c) if isinstance(c, str) else c for c in item.children]), *edge]
     return " ".join("".join(parts).split())
@@ -173,11 +194,10 @@ def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         hosts, articles, digests = [], [], []
         for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
-            roots = content_roots(parse(html or ""))
-            inner = [add_digests(root) for root in roots]
-            article = _signed(xxhash.xxh64_intdigest(b"".join(r.digest.to_bytes(8, "little") for r in roots)))
-            own = {_signed(e.digest) for elements in inner for e in elements[1:]
-                   if e.children and e.tag not in INLINE}
+            elements = add_digests(parse(html or ""))
+            own = {_signed(e.digest) for e in elements[1:] if e.children and e.tag not in INLINE}
+            core = cut(elements, set())
+            article = _signed(xxhash.xxh64_intdigest(text_of(core or elements[0]).encode(errors="replace")))
             for digest in own | {0}:  # 0 counts the article itself
                 hosts.append(host)
                 articles.append(article)
@@ -190,11 +210,9 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
         for html, templates in zip(batch.column("html").to_pylist(), batch.column("templates").to_pylist(), strict=True):
-            roots = content_roots(parse(html or ""))
-            if templates:
-                for root in roots:
-                    add_digests(root)
-            texts.append(text_of(roots, {t % (1 << 64) for t in templates or ()}))
+            page = parse(html or "")
+            cut(add_digests(page) if templates else list(_walk(page)), {t % (1 << 64) for t in templates or ()})
+            texts.append(text_of(page))
         yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
                                          ["page_id", "url", "text"])
 

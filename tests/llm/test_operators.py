@@ -266,3 +266,16 @@ def test_main_text(spark):
     got = {r.page_id: r.text for r in main_text.extract_main_text(
         spark.createDataFrame(rows, "page_id long, url string, html string, host int")).collect()}
     assert got == {i: f"Title {i} One & two {i} Three {i}" for i in range(9)} | {20: "", 21: "", 22: "a b c"}
+
+
+def test_main_text_keeps_articles_in_elements_with_telling_names(spark):
+    def pages(host, form):
+        return [(f"https://{host}/{i}", form.format(i=i, text=prose(i, 40), more=prose(50 + i, 9))) for i in range(6)]
+    menu = "<div><a href='/'>Home</a> <a href='/all'>All</a></div>"
+    forms = [menu + "<div class='layout with-sidebar'><div class='sidebar'>see {i}</div><p>{text}</p><p>{more}</p></div>",
+             menu + "<article class='post comments-open'><p>{text}</p><p>{more}</p></article><div id='comments'>no {i}</div>",
+             menu + "<form><article><div class='social-on'>{text}</div></article></form><div>{more}</div><nav>{i}</nav>"]
+    rows = [(n, *page) for n, page in enumerate(p for k, form in enumerate(forms) for p in pages(f"h{k}.example.org", form))]
+    got = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {6 * k + i: f"{prose(i, 40)} {prose(50 + i, 9)}" for k in range(3)
+                                                for i in range(6)}
