@@ -1,9 +1,11 @@
 """Main text of web pages by removing what a site repeats.
 
 A site's templates are the same element subtrees on most of its pages.  Every
-page is parsed into a tree; the hashes of all its subtrees are counted per host;
-block subtrees that recur on at least ``min_share`` of a host's different articles
-are deleted.  Of the rest, what differs from page to page but is marked as menu,
+page is parsed into a tree; the hashes of all its subtrees are counted per host,
+and block subtrees that recur on many different articles are deleted.  How many
+doesn't grow with the host, as a large one has many sections.  Short pieces such as
+a table's "yes" recur by chance, so they must be on a good share of the articles of
+the host or of one layout, the pages of the same outer structure.  Of the rest, what differs from page to page but is marked as menu,
 footer, sidebar, form, advert, notice or reader comment by its tag, role or class
 is deleted by that mark, unless it holds the article or most of the text: a page's
 frame may be named after a sidebar in it.  Copies of one article count once, so
@@ -45,6 +47,10 @@ CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"d
           "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr"}), "th": ({"td", "th"}, {"tr"})}
 KEEPS_PARAGRAPH = INLINE | {"br", "img"}
 CONTAINERS = set("article main section div body td th li blockquote".split())
+#: Elements that make up a page's layout, and how deep they are looked for.
+FRAMES, DEPTH = set("article aside div footer form header main nav section table".split()), 4
+#: Words from which a block doesn't recur by chance.
+LONG = 5
 #: An article or main element with less of the page's text than this is a teaser.
 LEAST_SHARE = 0.1
 
@@ -164,11 +170,12 @@ def _walk(root: Element) -> Iterator[Element]:
 
 
 def add_digests(root: Element) -> list[Element]:
-    """Hash every subtree by its tag, names and contents; white space doesn't count."""
+    """Hash every subtree by its tag, names and contents, and count its words; white space doesn't count."""
     elements = list(_walk(root))
     for element in reversed(elements):
         parts = [c.digest.to_bytes(8, "little") if isinstance(c, Element) else " ".join(c.split()).encode()
                  for c in element.children]
+        element.size = sum(c.size if isinstance(c, Element) else len(c.split()) for c in element.children)
         element.digest = xxhash.xxh64_intdigest(b"\0".join([f"{element.tag} {element.names}".encode(), *parts]))
     return elements
 
@@ -190,20 +197,35 @@ def _signed(x: int) -> int:
     return x - (1 << 64) if x >> 63 else x
 
 
+def layout(page: Element) -> int:
+    """Hash of the page's outer structure: which elements with which names, without numbers in them."""
+    found, level = set(), [page]
+    for depth in range(DEPTH):
+        level = [c for e in level for c in e.children if isinstance(c, Element)]
+        found.update(f"{depth} {e.tag} {re.sub('[0-9]+', '', e.names)}" for e in level if e.tag in FRAMES)
+    return _signed(xxhash.xxh64_intdigest("\n".join(sorted(found)).encode(errors="replace")))
+
+
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        hosts, articles, digests = [], [], []
-        for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
+        if not len(batch):
+            continue
+        rows, counts = [], []
+        for html in batch.column("html").to_pylist():
             elements = add_digests(parse(html or ""))
-            own = {_signed(e.digest) for e in elements[1:] if e.children and e.tag not in INLINE}
+            own = {_signed(e.digest): e.size >= LONG for e in elements[1:] if e.size and e.tag not in INLINE}
+            own[0] = False  # 0 counts the article itself
+            group = layout(elements[0])
             core = cut(elements, set())
             article = _signed(xxhash.xxh64_intdigest(text_of(core or elements[0]).encode(errors="replace")))
-            for digest in own | {0}:  # 0 counts the article itself
-                hosts.append(host)
-                articles.append(article)
-                digests.append(digest)
-        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(articles, pa.int64()),
-                                          pa.array(digests, pa.int64())], ["host", "article", "digest"])
+            rows += [(article, group, digest, long) for digest, long in own.items()]
+            counts.append(len(own))
+        at = pa.array([i for i, n in enumerate(counts) for _ in range(n)], pa.int32())
+        kinds = [pa.int64()] * 3 + [pa.bool_()]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("host").take(at), batch.column("page").take(at),
+             *(pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True))],
+            ["host", "page", "article", "layout", "digest", "long"])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,11 +239,14 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["page_id", "url", "text"])
 
 
-def extract_main_text(pages: DataFrame, min_share: float = 0.5, min_articles: int = 5) -> DataFrame:
+def extract_main_text(pages: DataFrame, min_share: float = 0.5, min_articles: int = 5,
+                      many_articles: int = 20) -> DataFrame:
     """``page_id``, ``url`` and main ``text`` of every page (``page_id``, ``url``, ``html``).
 
-    A subtree is a template where it recurs in at least ``min_share`` of its
-    host's different articles and in at least ``min_articles`` of them.
+    A subtree is a template where it recurs in at least ``min_share`` of the
+    different articles of its host, or of one layout there, and in at least
+    ``min_articles`` of them.  One of five words or more is a template on any
+    host where it recurs in ``many_articles`` different articles.
     Character references are decoded, white space inside a block becomes one
     space, and blocks are joined by one space.  A null or empty page has an
     empty text; pages without an address count as one host; repeated rows get
@@ -230,15 +255,22 @@ def extract_main_text(pages: DataFrame, min_share: float = 0.5, min_articles: in
     spark = pages.sparkSession
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1),
                               F.lit(""))).alias("host")
-    seen = map_batches(pages.select(host, "html"), _subtrees, "host string, article long, digest long")
-    counts = seen.distinct().groupBy("host", "digest").count()
-    hosts = counts.where("digest = 0").select("host", F.col("count").alias("articles"))
-    # At most (subtrees of a page / min_share) hashes fit this rule, so a host's list stays short.
-    templates = (counts.where((F.col("digest") != 0) & (F.col("count") >= min_articles)).join(hosts, "host")
-                 .where(F.col("count") >= min_share * F.col("articles"))
-                 .groupBy("host").agg(F.collect_list("digest").alias("templates")))
-    known = Staging(spark, "templates").store(templates, "hosts")
-    return map_batches(pages.select("page_id", "url", "html", host).join(known, "host", "left"), _extract,
+    staging = Staging(spark, "templates")
+    pages = pages.select("page_id", "url", "html", host, F.xxhash64("html").alias("page"))
+    seen = staging.store(map_batches(pages.select("host", "page", "html"), _subtrees, "host string, page long, "
+                                     "article long, layout long, digest long, long boolean"), "subtrees")
+    # Group 0 is the whole host.
+    seen = seen.withColumn("group", F.explode(F.array(F.lit(0).cast("long"), "layout"))).drop("layout")
+    counts = seen.drop("page").distinct().groupBy("host", "group", "digest", "long").count()
+    groups = counts.where("digest = 0").select("host", "group", F.col("count").alias("articles"))
+    templates = staging.store(
+        counts.where((F.col("digest") != 0) & (F.col("count") >= min_articles)).join(groups, ["host", "group"])
+        .where((F.col("count") >= min_share * F.col("articles")) | F.col("long") & (F.col("count") >= many_articles))
+        .select("host", "group", "digest"), "found")
+    # Each page gets only its own templates, as a large host may have very many.
+    known = staging.store(seen.join(templates, ["host", "group", "digest"]).groupBy("host", "page")
+                          .agg(F.collect_set("digest").alias("templates")), "pages")
+    return map_batches(pages.join(known, ["host", "page"], "left").select("page_id", "url", "html", "templates"), _extract,
                        "page_id long, url string, text string")
 
 

@@ -279,3 +279,18 @@ def test_main_text_keeps_articles_in_elements_with_telling_names(spark):
     got = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r.page_id: r.text for r in got} == {6 * k + i: f"{prose(i, 40)} {prose(50 + i, 9)}" for k in range(3)
                                                 for i in range(6)}
+
+
+def test_templates_of_a_host_with_three_layouts(spark):
+    promotion = "<div><p>Read all our stories for one month at half the price</p></div>"
+    layouts = ["<div class='news'><p>{text}</p><p>Read on</p></div>", "<section><div class='blog'><p>{text}</p></div></section>",
+               "<table><tr><td>{text}</td><td>yes</td></tr></table>"]
+    # The promotion is on 24 of 60 articles over all layouts, "Read on" on all of one layout.
+    rows = [(i, f"https://www.example.org/{i}", layouts[i % 3].format(text=prose(i, 30)) + promotion * (i % 5 < 2))
+            for i in range(60)]
+    rows += [(100 + i, f"https://www.example.org/p{i}", f"<main><p>{prose(100 + i, 30)}</p>{'<p>Yes</p>' * (i % 3 == 0)}</main>")
+             for i in range(24)]
+    got = {r.page_id: r.text for r in main_text.extract_main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert {i: t for i, t in got.items() if i < 100} == {i: prose(i, 30) for i in range(60)}
+    assert all(got[100 + i] == prose(100 + i, 30) + " Yes" * (i % 3 == 0) for i in range(24))
