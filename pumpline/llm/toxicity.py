@@ -2,10 +2,10 @@
 
 A document is compared with labelled examples by the cosine of their TF-IDF
 vectors, and its nearest ones vote, nearer ones with more weight.  Vectors
-hold the terms that tell toxic examples apart: words, and word beginnings for
-inflected forms.  The examples lie in an inverted index whose postings are
-grouped in blocks with the largest weight of each; blocks that cannot reach
-the k-th best similarity are skipped, so the neighbours are exact.
+hold all terms: words, and word beginnings for inflected forms.  Terms that
+tell toxic examples apart weigh more.  Every example's cosine is computed, so
+the neighbours are exact: frequent terms by a matrix product, the others by
+an inverted index.
 
 The examples are a bounded sample of the labelled rows (``max_examples``);
 document frequencies and scores cover every document.
@@ -14,7 +14,7 @@ document frequencies and scores cover every document.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +27,10 @@ from pumpline.tables import read_table
 
 WORD = re.compile(r"\w+")
 STEM = 4
-BLOCK = 64
+#: Texts compared at once, and the share of examples from which a term counts as frequent.
+BLOCK, FREQUENT = 128, 0.04
+#: Weight of a telling term, as a multiple of any other's.
+TELLING = 10
 NEIGHBOURS = 25
 TOXIC_FROM = 0.7
 
@@ -42,79 +45,73 @@ def terms(text: str) -> Counter[str]:
 
 
 class ExampleIndex:
-    """Labelled examples as a block-max inverted index over TF-IDF vectors."""
+    """Labelled examples as an inverted index over TF-IDF vectors."""
 
     def __init__(self, examples: list[tuple[int, int, list[int], list[int]]], idf: np.ndarray):
         """``examples``: id, label, term numbers and counts of each."""
-        self.idf, self.memo = idf, {}
-        blank = [label for _, label, own, _ in examples if not own]
-        rate = (sum(label for _, label, _, _ in examples) + 1) / (len(examples) + 2)
-        self.prior = rate
-        self.blank_score = (sum(blank) + rate) / (len(blank) + 1)
-        # Alike examples lie next to each other, so that a block's bound is near its members' weights.
-        rows = sorted((e for e in examples if e[2]), key=lambda e: (sorted(e[2]), e[0]))
+        self.idf, self.dense = idf, None
+        blank = [label for _, label, own, _ in examples if not len(own)]
+        self.prior = (sum(label for _, label, _, _ in examples) + 1) / (len(examples) + 2)
+        self.blank_score = (sum(blank) + self.prior) / (len(blank) + 1)
+        rows = sorted((e for e in examples if len(e[2])), key=lambda e: e[0])
         self.ids = np.array([e[0] for e in rows], np.int64)
         self.labels = np.array([e[1] for e in rows], float)
-        postings = defaultdict(list)
-        for i, (_, _, own, counts) in enumerate(rows):
-            for term, weight in zip(own, self.weights(own, counts), strict=True):
-                postings[term].append((i, weight))
-        self.postings, self.bounds = {}, {}
-        for term, found in postings.items():
-            at, weight = np.array([i for i, _ in found]), np.array([w for _, w in found])
-            first = np.flatnonzero(np.diff(at // BLOCK, prepend=-1))
-            self.postings[term] = at, weight
-            self.bounds[term] = at[first] // BLOCK, np.maximum.reduceat(weight, first)
+        term = np.concatenate([np.zeros(0, np.int32), *(np.asarray(e[2], np.int32) for e in rows)])
+        order = np.argsort(term, kind="stable")
+        self.at = np.repeat(np.arange(len(rows), dtype=np.int32), [len(e[2]) for e in rows])[order]
+        self.impact = np.concatenate([np.zeros(0), *(self.weights(e[2], e[3]) for e in rows)])[order]
+        self.size = np.bincount(term, minlength=len(idf))
+        self.first = np.cumsum(self.size) - self.size
 
     def weights(self, own: list[int], counts: list[int]) -> np.ndarray:
         weight = (1 + np.log(counts)) * self.idf[own]
         return weight / np.linalg.norm(weight)
 
-    def neighbours(self, own: list[int], counts: list[int], k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and cosines of the ``k`` nearest examples and of all that tie with the last."""
-        query = [(t, w) for t, w in zip(own, self.weights(own, counts), strict=True) if t in self.postings]
-        bound = np.zeros(-(-len(self.ids) // BLOCK))
-        for term, weight in query:
-            blocks, most = self.bounds[term]
-            bound[blocks] += weight * most
-        order = np.argsort(-bound, kind="stable")
-        order = order[:np.count_nonzero(bound)]
-        first = -(-k // BLOCK)
-        cosine, done, least = np.zeros(len(self.ids)), np.zeros(len(bound), bool), 0.0
-        while len(order):
-            # The best blocks first, then every block that can still reach the k-th best cosine.
-            chosen = order[:first] if not done.any() else order[bound[order] >= least - 1e-12]
-            if not len(chosen):
-                break
-            now = np.zeros(len(bound), bool)
-            now[chosen] = True
-            for term, weight in query:
-                at, impact = self.postings[term]
-                use = now[at // BLOCK]
-                cosine[at[use]] += weight * impact[use]
-            if done.any():
-                break
-            done |= now
-            order = order[first:]
-            least = np.partition(cosine, -k)[-k] if len(cosine) > k else 0.0
+    def cosines(self, texts: list[tuple[list[int], list[int]]]) -> np.ndarray:
+        """Cosine of every text with every example."""
+        if self.dense is None:  # built where it is used, as it is larger than the index
+            frequent = np.flatnonzero(self.size > FREQUENT * len(self.ids))
+            self.column = np.full(len(self.idf), -1)
+            self.column[frequent] = np.arange(len(frequent))
+            self.dense = np.zeros((len(frequent), len(self.ids)))
+            for row, term in enumerate(frequent):
+                part = slice(self.first[term], self.first[term] + self.size[term])
+                self.dense[row, self.at[part]] = self.impact[part]
+        query, rare = np.zeros((len(texts), len(self.dense))), []
+        for row, (own, counts) in enumerate(texts):
+            own, weight = np.asarray(own), self.weights(own, counts)
+            column = self.column[own]
+            query[row, column[column >= 0]] = weight[column >= 0]
+            rare.append((own[column < 0], weight[column < 0]))
+        result = query @ self.dense
+        for row, (own, weight) in enumerate(rare):
+            size = self.size[own]
+            place = np.arange(size.sum()) + np.repeat(self.first[own] - np.cumsum(size) + size, size)
+            result[row] += np.bincount(self.at[place], np.repeat(weight, size) * self.impact[place], len(self.ids))
+        return result
+
+    def nearest(self, cosine: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         least = np.partition(cosine, -k)[-k] if len(cosine) > k else 0.0
         found = np.flatnonzero(cosine >= max(least - 1e-12, 1e-12))
         found = found[np.lexsort((self.ids[found], -np.round(cosine[found], 12)))]
         return found, cosine[found]
 
-    def score(self, own: list[int], counts: list[int], k: int = NEIGHBOURS) -> tuple[float, list[int]]:
-        """Share of toxic votes, drawn to the overall share by half a vote, and the nearest examples' ids."""
-        if not own:
-            return self.blank_score, []
-        key = (*own, -1, *counts)
-        if key not in self.memo:
-            if len(self.memo) > 100_000:
-                self.memo.clear()
-            found, cosine = self.neighbours(own, counts, k)
-            votes = cosine ** 2
-            score = (votes @ self.labels[found] + self.prior / 2) / (votes.sum() + 1 / 2)
-            self.memo[key] = float(score), self.ids[found[:3]].tolist()
-        return self.memo[key]
+    def neighbours(self, own: list[int], counts: list[int], k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Positions and cosines of the ``k`` nearest examples and of all that tie with the last."""
+        return self.nearest(self.cosines([(own, counts)])[0], k)
+
+    def scores(self, texts: list[tuple[list[int], list[int]]], k: int = NEIGHBOURS) -> list[tuple[float, list[int]]]:
+        """Share of toxic votes, drawn to the overall share by half the nearest one's vote, and the nearest ids."""
+        result = [(self.blank_score, [])] * len(texts)
+        filled = [i for i, (own, _) in enumerate(texts) if len(own)]
+        for first in range(0, len(filled), BLOCK):
+            rows = filled[first:first + BLOCK]
+            for i, every in zip(rows, self.cosines([texts[i] for i in rows]), strict=True):
+                found, cosine = self.nearest(every, k)
+                votes = (cosine / cosine[0]) ** 2 if len(found) else cosine
+                score = (votes @ self.labels[found] + self.prior / 2) / (votes.sum() + 1 / 2)
+                result[i] = float(score), self.ids[found[:3]].tolist()
+        return result
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,25 +127,31 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array([toxic[t] for t in seen], pa.int64())], ["term", "seen", "toxic"])
 
 
-def _vectors(vocabulary: dict[str, int]):
+def _vector(text: str | None, vocabulary: dict[str, int]) -> tuple[list[int], list[int]]:
+    own = [(vocabulary[t], n) for t, n in terms(text or "").items() if t in vocabulary]
+    return [t for t, _ in own], [n for _, n in own]
+
+
+def _frequencies(vocabulary: dict[str, int]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(len(vocabulary), np.int64)
         for batch in batches:
-            own = [sorted((vocabulary[t], n) for t, n in terms(text or "").items() if t in vocabulary)
-                   for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), pa.array([[t for t, _ in v] for v in own], pa.list_(pa.int32())),
-                 pa.array([[n for _, n in v] for v in own], pa.list_(pa.int32()))], ["row", "terms", "counts"])
+            for text in batch.column("text").to_pylist():
+                seen[_vector(text, vocabulary)[0]] += 1
+        found = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(seen[found])], ["term", "seen"])
     return run
 
 
-def _scores(index: ExampleIndex):
+def _scores(index: ExampleIndex, vocabulary: dict[str, int]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scored = [index.score(t, n) for t, n in zip(batch.column("terms").to_pylist(),
-                                                        batch.column("counts").to_pylist(), strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), pa.array([s for s, _ in scored], pa.float64()),
-                 pa.array([e for _, e in scored], pa.list_(pa.int64()))], ["row", "score", "evidence"])
+            for at in range(0, len(batch), 1000):
+                few = batch.slice(at, 1000)
+                scored = index.scores([_vector(text, vocabulary) for text in few.column("text").to_pylist()])
+                yield pa.RecordBatch.from_arrays(
+                    [few.column("row"), pa.array([s for s, _ in scored], pa.float64()),
+                     pa.array([e for _, e in scored], pa.list_(pa.int64()))], ["row", "score", "evidence"])
     return run
 
 
@@ -158,7 +161,7 @@ def held_out(doc_id: str = "doc_id") -> F.Column:
 
 
 def score_toxicity(documents: DataFrame, labels: DataFrame, keep: list[str] | None = None,
-                   max_examples: int = 10_000, max_terms: int = 4096) -> DataFrame:
+                   max_examples: int = 10_000) -> DataFrame:
     """``held_out``, ``score``, ``predicted`` and ``evidence`` for every document.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); of its rows outside the
@@ -166,8 +169,8 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, keep: list[str] | No
     examples.  ``score`` lies between 0 and 1, ``predicted`` is 1 from 0.7 on,
     and ``evidence`` holds the ids of the nearest examples.  ``keep`` names
     the columns of ``documents`` to carry along (``doc_id`` by default).
-    Texts without telling terms, null and empty ones too, get the share of
-    toxic examples among such texts; without any labels every score is 0.5.
+    Texts without any term of the examples, null and empty ones too, get the
+    share of toxic examples among such texts; without any labels every score is 0.5.
     Repeated rows are scored alike; of several labels of a document the
     largest counts.
     """
@@ -184,23 +187,23 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, keep: list[str] | No
     expected = F.col("seen") * (positive / max(total, 1))
     strength = (F.col("toxic") - expected) ** 2 / (expected * (1 - positive / max(total, 1)))
     telling = (F.col("toxic") > expected) & (F.col("toxic") >= 0.9 * F.col("seen"))
-    chosen = (sums.where(telling).withColumn("strength", strength).where("strength >= 30")
-              .orderBy(F.desc("strength"), "term").limit(max_terms).collect()) if 0 < positive < total else []
-    vocabulary = {row["term"]: i for i, row in enumerate(chosen)}
+    marked = telling & (strength >= 30) if 0 < positive < total else F.lit(False)
+    chosen = sums.select("term", marked.alias("telling")).toArrow()
+    chosen = chosen.sort_by("term")
+    vocabulary = {term: i for i, term in enumerate(chosen.column("term").to_pylist())}
+    found = (map_batches(documents.select("text"), _frequencies(vocabulary), "term long, seen long")
+             .groupBy("term").agg(F.sum("seen").alias("seen")).toArrow())
+    seen = np.ones(len(vocabulary))
+    seen[found.column("term").to_numpy()] = found.column("seen").to_numpy()
+    idf = np.log(1 + documents.count() / seen) * np.where(chosen.column("telling").to_numpy(), TELLING, 1)
+    index = ExampleIndex([(i, toxic, *map(np.array, _vector(text, vocabulary))) for i, toxic, text in
+                          examples.select("doc_id", "toxic", "text").toLocalIterator()], idf)
 
     row = documents.select(F.struct(*[F.col(f"`{c}`") for c in keep or ["doc_id"]]).alias("row"), "text",
                            F.col("doc_id").alias("own"))
     kind = row.schema["row"].dataType.simpleString()
-    narrow = row.select(F.struct("row", "own").alias("row"), "text")
-    vectors = staging.store(map_batches(narrow, _vectors(vocabulary), f"row struct<row:{kind},own:bigint>, "
-                                        "terms array<int>, counts array<int>"), "vectors")
-    found = dict(vectors.select(F.explode("terms").alias("term")).groupBy("term").count().collect())
-    count = vectors.count()
-    idf = np.log(1 + count / np.array([max(1, found.get(i, 0)) for i in range(len(vocabulary))], float))
-    index = ExampleIndex([tuple(r) for r in vectors.select(F.col("row.own").alias("doc_id"), "terms", "counts")
-                          .join(known, "doc_id").select("doc_id", "toxic", "terms", "counts").collect()], idf)
-    scored = map_batches(vectors, _scores(index), f"row struct<row:{kind},own:bigint>, score double, "
-                         "evidence array<long>")
+    scored = map_batches(row.select(F.struct("row", "own").alias("row"), "text"), _scores(index, vocabulary),
+                         f"row struct<row:{kind},own:bigint>, score double, evidence array<long>")
     return scored.select("row.row.*", held_out("row.own").alias("held_out"), "score",
                          (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "evidence")
 

@@ -246,6 +246,15 @@ def test_example_index_is_exact():
         assert cosine == pytest.approx(every[index.ids[found]])
 
 
+def test_toxic_texts_without_telling_terms_are_found(spark):
+    # Made-up texts: each theme has its own words, too few examples for any word to be telling by itself.
+    themes = [prose(900 + i, 12).replace(" ", f"{i} ").split() for i in range(40)]
+    rows = [(i, " ".join(random.Random(i).sample(themes[i % 40], 9)), int(i % 40 < 8)) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    got = toxicity.score_toxicity(table.drop("toxic"), table.drop("text")).where("held_out").collect()
+    assert len(got) > 50 and all(r.predicted == rows[r.doc_id][2] and r.evidence for r in got)
+
+
 def test_toxicity_on_held_out_labels(spark, data_root, nothing):
     tables = f"{data_root}/sf0.01"
     labels = {r.doc_id: r.toxic for r in spark.read.parquet(f"{tables}/labels.parquet").collect()}
