@@ -60,13 +60,15 @@ def update_date():
 
 
 def admit_by_feed_date(complete: DataFrame) -> DataFrame:
-    """Keep updates dated on or after their feed's date; late ones drop quietly.
+    """Keep updates dated on or after their feed's date; late ones, and those without a readable time, drop quietly."""
+    return complete.withColumn("p_maj_date", update_date()).where(F.col("p_maj_date") >= F.col("feed_date"))
 
-    An update whose time cannot be read is not late: it stays, with a null
-    date, for the conversion to reject.
-    """
-    return (complete.withColumn("p_maj_date", update_date())
-            .where(F.coalesce(F.col("p_maj_date") >= F.col("feed_date"), F.lit(True))))
+
+def require_update_times(complete: DataFrame) -> DataFrame:
+    """The same rows; a time that cannot be read fails the job, since admission would drop its row unseen."""
+    return complete.withColumn("p_maj", F.when(
+        bad_value("p_maj", try_update_time("p_maj")),
+        F.raise_error(F.concat(F.lit("malformed update time: '"), "p_maj", F.lit("'")))).otherwise(F.col("p_maj")))
 
 
 def cast_price_columns(admitted: DataFrame, strict: bool = True) -> DataFrame:
@@ -98,9 +100,10 @@ def cast_price_columns(admitted: DataFrame, strict: bool = True) -> DataFrame:
 
 def feed_to_lake_rows(feed: DataFrame, strict: bool = True) -> DataFrame:
     """The whole chain: flatten, complete, admitted, typed; lake columns only."""
-    typed = cast_price_columns(admit_by_feed_date(drop_incomplete_prices(flatten_prices(feed))),
-                               strict=strict)
-    return typed.select(*LAKE_COLUMNS)
+    complete = drop_incomplete_prices(flatten_prices(feed))
+    if strict:
+        complete = require_update_times(complete)
+    return cast_price_columns(admit_by_feed_date(complete), strict=strict).select(*LAKE_COLUMNS)
 
 
 def quarantine_bad_prices(complete: DataFrame) -> DataFrame:
@@ -121,18 +124,21 @@ def quarantine_bad_prices(complete: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
+def is_convertible():
+    """True for the complete elements that ``quarantine_bad_prices`` does not list."""
+    return (try_update_time("p_maj").isNotNull()
+            & ~bad_value("p_valeur", try_double("p_valeur"))
+            & try_long("_id").isNotNull()
+            & ~bad_value("p_id", try_long("p_id"))
+            & ~bad_value("_latitude", try_double("_latitude"))
+            & ~bad_value("_longitude", try_double("_longitude")))
+
+
 def split_good_and_bad(feed: DataFrame):
     """(good typed lake rows, quarantined rows): validation instead of failure."""
     complete = drop_incomplete_prices(flatten_prices(feed))
-    bad = quarantine_bad_prices(complete)
-    good = admit_by_feed_date(complete.where(
-        try_update_time("p_maj").isNotNull()
-        & ~bad_value("p_valeur", try_double("p_valeur"))
-        & try_long("_id").isNotNull()
-        & ~bad_value("p_id", try_long("p_id"))
-        & ~bad_value("_latitude", try_double("_latitude"))
-        & ~bad_value("_longitude", try_double("_longitude"))))
-    return cast_price_columns(good, strict=False).select(*LAKE_COLUMNS), bad
+    good = admit_by_feed_date(complete.where(is_convertible()))
+    return cast_price_columns(good, strict=False).select(*LAKE_COLUMNS), quarantine_bad_prices(complete)
 
 
 def feed_quality_report(feed: DataFrame) -> DataFrame:

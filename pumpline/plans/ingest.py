@@ -3,9 +3,10 @@
 Both jobs list the feeds to load, read them (through a loader, which in
 production fetches, unzips and scans archives), turn complete price
 elements dated on or after their feed's date into typed rows, and replace
-the touched days of the lake in one dynamic-overwrite write.  Loading all
-listed feeds as one union and writing once gives the same lake as loading
-them one by one: a day ends up holding exactly the new rows dated that day.
+the touched days of the lake in one write.  Loading all listed feeds as one
+union and writing once gives the same lake as loading them one by one: a day
+ends up holding exactly the new rows dated that day.  A job that was stopped
+while it wrote is finished by the next one (see ``sources.day_writer``).
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pumpline.functions.dates import partition_day
 from pumpline.operators.feed_rows import feed_to_lake_rows
 from pumpline.session import work_dir
 from pumpline.sources import archives as arch
+from pumpline.sources.day_writer import DayWriter
 from pumpline.sources.feeds import feed_rows, scan_station_xml
 from pumpline.sources.lake import latest_partition_date, read_lake, write_day_partitions
 from pumpline.tables import read_table
@@ -96,11 +98,12 @@ def refresh_daily(spark: SparkSession, lake_root: str, load: FeedLoader, as_of=N
     """Load every feed from the day before the lake's newest day up to
     ``as_of``.  Returns False, writing nothing, on an empty lake."""
     as_of = resolve_as_of(spark, as_of)
+    writer = DayWriter(spark, lake_root)
     latest = resume_date(read_lake(spark, lake_root), as_of)
     if latest is None:
         return False
     manifest = daily_manifest(spark, latest, as_of, base_url)
-    write_day_partitions(feed_to_lake_rows(load(manifest), strict=strict), lake_root)
+    writer.replace(feed_to_lake_rows(load(manifest), strict=strict))
     return True
 
 
@@ -114,7 +117,7 @@ def backfill_years(spark: SparkSession, lake_root: str, load: FeedLoader, from_y
     manifest = yearly_manifest(spark, from_year, as_of, base_url)
     if manifest.isEmpty():
         return False
-    write_day_partitions(feed_to_lake_rows(load(manifest), strict=strict), lake_root)
+    DayWriter(spark, lake_root).replace(feed_to_lake_rows(load(manifest), strict=strict))
     return True
 
 
@@ -125,7 +128,7 @@ def load_with_quarantine(spark: SparkSession, feeds: DataFrame, lake_root: str,
     from pumpline.operators.feed_rows import split_good_and_bad
     good, bad = split_good_and_bad(feeds)
     bad.write.mode("append").parquet(quarantine_path)
-    write_day_partitions(good, lake_root)
+    DayWriter(spark, lake_root).replace(good)
 
 
 def stage_lake(lake_rows: DataFrame, root: str) -> None:

@@ -15,6 +15,7 @@ import re
 import urllib.error
 import urllib.request
 import zipfile
+import zlib
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -81,6 +82,11 @@ def store_once(answers: DataFrame, path: str) -> DataFrame:
     return answers.sparkSession.read.parquet(path)
 
 
+BLOCK_BYTES = 1 << 20
+UNREADABLE = (zipfile.BadZipFile, zipfile.LargeZipFile, zlib.error, EOFError, OSError, ValueError, NotImplementedError,
+              RuntimeError)
+
+
 def _first_member(body: bytes):
     """(name, text) of the first member, or None when the archive is unreadable."""
     try:
@@ -90,8 +96,7 @@ def _first_member(body: bytes):
                 return None
             first = infos[0]
             return first.filename, zf.read(first).decode("latin-1")
-    except (zipfile.BadZipFile, zipfile.LargeZipFile, EOFError, OSError, ValueError,
-            NotImplementedError, RuntimeError):
+    except UNREADABLE:
         return None
 
 
@@ -126,66 +131,72 @@ _ELEMENT_END = "</pdv>"
 _ROOT_END = re.compile(r"</(?!pdv>)[^>]*>\s*$")
 
 
+def _is_readable(body: bytes) -> bool:
+    """Whether the first member unpacks to its end with the right checksum; nothing of it is kept."""
+    try:
+        with zipfile.ZipFile(io.BytesIO(body)) as archive:
+            members = archive.infolist()
+            if not members:
+                return False
+            with archive.open(members[0]) as member:
+                while member.read(BLOCK_BYTES):
+                    pass
+            return True
+    except UNREADABLE:
+        return False
+
+
 def _chunks(body: bytes, chunk_chars: int):
     """Station-element fragments of the first member, each a well-formed
     document of whole ``<pdv>`` elements, cut after the first ``</pdv>``
     once ``chunk_chars`` characters have accumulated.  The member is
-    decompressed as a stream, so a year-long archive is never held as one
-    string."""
+    decompressed as a stream, so no more than a chunk and a block of it is
+    held at once."""
     head, tail = "<stations>", "</stations>"
-    try:
-        with zipfile.ZipFile(io.BytesIO(body)) as zf:
-            infos = zf.infolist()
-            if not infos:
+    with zipfile.ZipFile(io.BytesIO(body)) as archive, archive.open(archive.infolist()[0]) as member:
+        buf, started = "", False
+        while True:
+            block = member.read(BLOCK_BYTES)
+            buf += block.decode("latin-1")
+            if not started:
+                first = _ELEMENT_START.search(buf)
+                if first:
+                    buf, started = buf[first.start():], True
+                elif block:
+                    buf = buf[-5:]
+                    continue
+                else:
+                    return
+            while len(buf) >= chunk_chars:
+                cut = buf.find(_ELEMENT_END, max(0, chunk_chars - len(_ELEMENT_END)))
+                if cut < 0:
+                    break
+                cut += len(_ELEMENT_END)
+                yield head + buf[:cut] + tail
+                buf = buf[cut:]
+            if not block:
+                root_end = _ROOT_END.search(buf)
+                rest = buf[:root_end.start()] if root_end else buf
+                if rest.strip():
+                    yield head + rest + tail
                 return
-            with zf.open(infos[0]) as member:
-                buf, started = "", False
-                while True:
-                    block = member.read(1 << 20)
-                    if block:
-                        buf += block.decode("latin-1")
-                    if not started:
-                        first = _ELEMENT_START.search(buf)
-                        at = first.start() if first else -1
-                        if at < 0:
-                            buf = buf[-5:]
-                            if not block:
-                                return
-                            continue
-                        buf, started = buf[at:], True
-                    while len(buf) >= chunk_chars:
-                        cut = buf.find(_ELEMENT_END, max(0, chunk_chars - len(_ELEMENT_END)))
-                        if cut < 0:
-                            break
-                        cut += len(_ELEMENT_END)
-                        yield head + buf[:cut] + tail
-                        buf = buf[cut:]
-                    if not block:
-                        root_end = _ROOT_END.search(buf)
-                        rest = buf[:root_end.start()] if root_end else buf
-                        if rest.strip():
-                            yield head + rest + tail
-                        return
-    except (zipfile.BadZipFile, zipfile.LargeZipFile, EOFError, OSError, ValueError,
-            NotImplementedError, RuntimeError):
-        return
 
 
 def unzip_in_chunks(archives: DataFrame, chunk_chars: int = 16 << 20) -> DataFrame:
     """Like ``unzip_first_member`` but yields bounded fragments of whole
-    station elements, so rows stay small however large an archive is.
-    A corrupt archive yields no rows; a truncated one is dropped whole."""
+    station elements, so rows stay small however large an archive is.  A task
+    holds one compressed archive and one fragment at a time.  An archive that
+    does not unpack to its end yields no rows: it is read once to find out,
+    then again for its fragments."""
     ship_package(archives.sparkSession)
     ok = archives.where((F.col("status") == 200) & F.col("body").isNotNull())
 
     def run(batches):
         for pdf in batches:
-            for aid, fdate, body in zip(pdf["archive_id"], pdf["feed_date"], pdf["body"]):
-                raw = bytes(body)
-                if _first_member(raw) is None:
-                    continue
-                rows = [(aid, fdate, i, x) for i, x in enumerate(_chunks(raw, chunk_chars))]
-                if rows:
-                    yield pd.DataFrame(rows, columns=["archive_id", "feed_date", "chunk", "xml"])
+            for archive_id, feed_date, body in zip(pdf["archive_id"], pdf["feed_date"], pdf["body"]):
+                if _is_readable(body):
+                    for number, xml in enumerate(_chunks(body, chunk_chars)):
+                        yield pd.DataFrame({"archive_id": [archive_id], "feed_date": [feed_date], "chunk": [number],
+                                            "xml": [xml]})
 
     return ok.select("archive_id", "feed_date", "body").mapInPandas(run, CHUNK_SCHEMA)

@@ -4,8 +4,9 @@ tier ``year=/month=`` kept under separate roots.
 Folder values are zero-padded before every write, so a day is stored under
 one spelling only, and read back as bigint through the explicit schema.
 Writes use dynamic partition overwrite: the job replaces exactly the
-partitions present in its output, atomically per partition at commit, so
-a stopped job leaves every day with either its old or its new rows.
+partitions present in its output.  A job stopped before it commits changes
+nothing; one stopped during the commit can leave days old, new or missing, so
+jobs write days through ``sources.day_writer``, which finishes such a write.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import types as T
 from pumpline.functions.dates import partition_day
 from pumpline.schemas import LAKE_COLUMNS, LAKE_SCHEMA
 
+
 def is_missing_path(err: AnalysisException) -> bool:
     """True when a read failed only because the path does not exist."""
     cond = getattr(err, "getCondition", None) or getattr(err, "getErrorClass", lambda: None)
@@ -63,6 +65,23 @@ def read_month_tier(spark: SparkSession, root: str) -> DataFrame:
     return read_lake(spark, root)
 
 
+def read_day_folders(spark: SparkSession, root: str) -> DataFrame:
+    """Only the day folders of a lake that also holds month files under the same root."""
+    return _read_beside(spark, root, "year=*/month=*/day=*")
+
+
+def read_month_files(spark: SparkSession, root: str) -> DataFrame:
+    """Only the month files that lie beside the day folders of a lake; they hold the day themselves."""
+    return _read_beside(spark, root, "year=*/month=*/*.parquet")
+
+
+def _read_beside(spark: SparkSession, root: str, files: str) -> DataFrame:
+    # Naming the files of one tier keeps Spark from meeting both depths, which it rejects.
+    root = root.rstrip("/")
+    reader = spark.read.schema(LAKE_SCHEMA).option("basePath", root)
+    return read_or_empty(spark, f"{root}/{files}", LAKE_SCHEMA, reader).select(*LAKE_COLUMNS)
+
+
 def padded_partition_values(df: DataFrame, parts: list[str]) -> DataFrame:
     """Partition columns as folder text: the year as is, month and day on two digits."""
     cols = []
@@ -82,16 +101,8 @@ def write_day_partitions(rows: DataFrame, root: str, new_table: bool = False) ->
     With ``new_table`` the root must not exist yet: the rows are written in
     one plain job, which skips the per-partition commit of a dynamic
     overwrite and fails rather than touch an existing lake.
-
-    The ``rebalance`` hint shuffles rows by day into as many tasks as the
-    session's shuffle partitions, so days are written in parallel, and AQE
-    splits a day that holds a large share of the batch across several
-    tasks and files.  Rows are sorted by update date within each file.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    out = (padded_partition_values(rows.select(*LAKE_COLUMNS), ["year", "month", "day"])
-           .hint("rebalance", tasks, "year", "month", "day")
-           .sortWithinPartitions("year", "month", "day", "p_maj_date"))
+    out = _dealt_by_day(rows)
     if new_table:
         out.write.mode("errorifexists").partitionBy("year", "month", "day").parquet(root)
         return
@@ -99,6 +110,25 @@ def write_day_partitions(rows: DataFrame, root: str, new_table: bool = False) ->
      .partitionBy("year", "month", "day").parquet(root))
 
 
+def append_to_days(rows: DataFrame, root: str) -> None:
+    """Add ``rows`` to the days they are dated; the files already there stay."""
+    _dealt_by_day(rows).write.mode("append").partitionBy("year", "month", "day").parquet(root)
+
+
+def _dealt_by_day(rows: DataFrame) -> DataFrame:
+    """Rows ready to be written by day, sorted by update date within each file.
+
+    The ``rebalance`` hint shuffles rows by day into as many tasks as the
+    session's shuffle partitions, so days are written in parallel, and AQE
+    splits a day that holds a large share of the batch across several
+    tasks and files.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (padded_partition_values(rows.select(*LAKE_COLUMNS), ["year", "month", "day"])
+            .hint("rebalance", tasks, "year", "month", "day")
+            .sortWithinPartitions("year", "month", "day", "p_maj_date"))
+
+
 def write_month_partitions(rows: DataFrame, root: str) -> None:
     """Replace the months present in ``rows`` with one ZSTD-compressed copy each.
 
