@@ -165,6 +165,17 @@ def fill_series_gaps(series: DataFrame, date_col: str = "p_maj_date", key: str =
                         F.coalesce(~F.col("_present"), F.lit(True)).alias("is_filled"))
 
 
+def series_for_chart(dense: DataFrame, axis_start: float = 0.5) -> DataFrame:
+    """The dense chart series with each price as text, and the value to draw on a logarithmic axis.
+
+    Such an axis cannot reach zero: it starts at ``axis_start``, where lower
+    prices are drawn.  The text always shows the price itself.
+    """
+    return dense.select("p_maj_date", "p_carburant", "prix", "is_filled",
+                        F.greatest("prix", F.lit(axis_start)).alias("plot_prix"),
+                        format_price_column(F.round("prix", 6)).alias("prix_text"))
+
+
 def search_rows(df: DataFrame, term: str, columns: list[str] | None = None) -> DataFrame:
     """Rows where any of ``columns`` (default: every string column) contains
     ``term``, ignoring case."""
@@ -223,6 +234,10 @@ def run_fill_series_gaps(spark, tables: str, as_of=None) -> DataFrame:
     return fill_series_gaps(run_price_trend_90d(spark, tables, as_of))
 
 
+def run_daily_series_for_chart(spark, tables: str, as_of=None) -> DataFrame:
+    return series_for_chart(run_fill_series_gaps(spark, tables, as_of))
+
+
 def run_price_detail(spark, tables: str, as_of=None) -> DataFrame:
     return price_detail(run_latest_price(spark, tables, as_of), run_station_directory(spark, tables))
 
@@ -285,21 +300,10 @@ SELECT c.p_maj_date, c.p_carburant,
 FROM cal c LEFT JOIN s ON s.p_carburant = c.p_carburant AND s.p_maj_date = c.p_maj_date
 """
 
-# Prices of known stations once per directory row, then the prices that no directory row matches.
-PRICE_DETAIL_SQL = f"""
-WITH newest AS MATERIALIZED ({LATEST_PRICE_SQL}), directory AS MATERIALIZED ({STATION_DIRECTORY_SQL})
-SELECT newest.p_maj_date AS date, nom, marque, ville, cp AS "Code Postal",
-       newest.p_carburant AS carburant, newest.p_prix AS prix
-FROM directory, newest WHERE directory.id = newest.s_id
-UNION ALL
-SELECT p_maj_date, NULL, NULL, NULL, NULL, p_carburant, p_prix
-FROM newest WHERE NOT EXISTS (FROM directory WHERE id = newest.s_id)
-"""
-
-_CHEAPEST_COLUMNS = ", ".join(f"min(prix) FILTER (carburant = '{fuel}') AS \"{fuel}\"" for fuel in DISPLAYED_FUELS)
-PRICE_PIVOT_SQL = f"""
-SELECT nom AS "Nom", marque AS "Marque", ville AS "Ville", "Code Postal", {_CHEAPEST_COLUMNS}
-FROM ({PRICE_DETAIL_SQL}) labelled GROUP BY ALL
+DAILY_SERIES_FOR_CHART_SQL = f"""
+SELECT p_maj_date, p_carburant, prix, is_filled, greatest(prix, 0.5) AS plot_prix,
+       format('{{:,.2f}}', round(CAST(CAST(round(prix, 6) AS VARCHAR) AS DECIMAL(38, 10)), 2)) || '€' AS prix_text
+FROM ({FILL_SERIES_GAPS_SQL}) s
 """
 
 FORMAT_PRICE_SQL = f"""

@@ -20,11 +20,15 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pumpline.config import resolve_as_of
+from pumpline.config import PLAUSIBLE_MAX, PLAUSIBLE_MIN, resolve_as_of
 from pumpline.functions.places import fine_cell, fine_cell_neighbours, grid_cell, grid_neighbours, haversine_km
-from pumpline.operators.analytics import current_prices
+from pumpline.operators.analytics import PRICE_CHANGES_SQL, current_prices, price_changes
 from pumpline.operators.components import connected_components
-from pumpline.session import checkpoint_root
+from pumpline.operators.dashboard import LATEST_PRICE_SQL
+from pumpline.operators.stations import COMMUNES_SQL
+from pumpline.session import checkpoint_root, work_dir
+from pumpline.sources.archives import store_once
+from pumpline.sources.communes import parse_csv_lines
 from pumpline.tables import read_table
 
 
@@ -103,6 +107,74 @@ def nearest_cheaper_station(lake: DataFrame, as_of: dt.date, fuel: str = "Gazole
                       F.col("b.r_p_prix").alias("cheaper_prix"), F.col("b.distance_km").alias("distance_km"))
 
 
+def price_leaders(changes: DataFrame, positions: DataFrame, radius_km: float = 5.0, hours: int = 24) -> DataFrame:
+    """How often rivals follow a station's price cuts, per fuel.
+
+    ``changes`` are rows of ``price_changes``; a cut lowers one plausible
+    price to another.  A rival is another station within ``radius_km``, and
+    it follows a cut by cutting the same fuel later, at most ``hours`` later
+    (a day or less).  Cuts of stations without a position are left out.
+
+    No two cuts are ever paired.  A rival's cuts of one day reduce to the
+    first and the last: a cut is followed if a rival's last cut of that day
+    is later, or its first cut of the next day is near enough.  So the join
+    of rivals grows with days, however many prices a station sends.
+    """
+    base = work_dir(changes.sparkSession, "price_leaders")
+    real = [F.col(c).between(PLAUSIBLE_MIN, PLAUSIBLE_MAX) for c in ("p_prix", "prev_prix")]
+    cuts = store_once(changes.where(real[0] & real[1] & (F.col("delta") < 0))
+                      .join(positions.select("s_id"), "s_id", "left_semi")
+                      .select("s_id", "p_carburant", "p_maj", F.to_date("p_maj").alias("day")), f"{base}/cuts")
+    stations = _materialize(positions.join(cuts.select("s_id").distinct(), "s_id", "left_semi"))
+    rivals = (pairs_within(stations, stations, radius_km).where("s_id <> r_s_id")
+              .select("s_id", F.col("r_s_id").alias("rival")))
+    days = cuts.groupBy("s_id", "p_carburant", "day").agg(F.min("p_maj").alias("first"), F.max("p_maj").alias("last"))
+    theirs = days.select(F.col("s_id").alias("rival"), "p_carburant", F.col("day").alias("rival_day"),
+                         F.col("first").alias("rival_first"), F.col("last").alias("rival_last"))
+    reach = F.expr(f"INTERVAL '{hours}' HOUR")
+    same_day = F.col("rival_day") == F.col("day")
+    met = store_once(
+        days.join(rivals, "s_id").withColumn("rival_day", F.explode(F.array("day", F.date_add("day", 1))))
+        .join(theirs, ["rival", "p_carburant", "rival_day"])
+        .where(F.when(same_day, F.col("rival_last") > F.col("first"))
+               .otherwise(F.col("rival_first") <= F.col("last") + reach))
+        .select("s_id", "p_carburant", "day", "rival", F.when(same_day, F.col("rival_last")).alias("later_today"),
+                F.when(~same_day, F.col("rival_first")).alias("tomorrow")), f"{base}/met")
+    nearest = met.groupBy("s_id", "p_carburant", "day").agg(F.max("later_today").alias("later_today"),
+                                                            F.min("tomorrow").alias("tomorrow"))
+    followed = F.coalesce(F.col("later_today") > F.col("p_maj"), F.lit(False)) | F.coalesce(
+        F.col("tomorrow") <= F.col("p_maj") + reach, F.lit(False))
+    counted = cuts.join(nearest, ["s_id", "p_carburant", "day"], "left").groupBy("s_id", "p_carburant").agg(
+        F.count(F.lit(1)).alias("cuts"), F.count_if(followed).alias("followed"))
+    followers = met.groupBy("s_id", "p_carburant").agg(F.countDistinct("rival").alias("followers"))
+    return counted.join(followers, ["s_id", "p_carburant"], "left").select(
+        "s_id", "p_carburant", "cuts", "followed", F.coalesce("followers", F.lit(0)).alias("followers"),
+        (F.col("followed") / F.col("cuts")).alias("share"))
+
+
+def cheapest_near_commune(prices: DataFrame, positions: DataFrame, communes: DataFrame,
+                          radius_km: float = 10.0) -> DataFrame:
+    """For every commune and fuel, the cheapest price within ``radius_km`` of the town hall.
+
+    ``prices`` holds one current price per station and fuel.  ``stations``
+    counts those in reach; a commune without any has 0 and nulls.  Ties go to
+    the nearer station, then the smaller id.
+    """
+    halls = (communes.where("code_insee IS NOT NULL AND latitude_mairie IS NOT NULL AND longitude_mairie IS NOT NULL")
+             .groupBy("code_insee").agg(F.min(F.struct(F.col("latitude_mairie").alias("lat"),
+                                                       F.col("longitude_mairie").alias("lon"))).alias("at"))
+             .select("code_insee", "at.*"))
+    prices = _materialize(prices.join(positions, "s_id").select("s_id", "p_carburant", "p_prix", "lat", "lon"))
+    near = pairs_within(halls, prices, radius_km).groupBy("code_insee", F.col("r_p_carburant").alias("p_carburant")).agg(
+        F.count(F.lit(1)).alias("stations"), F.min(F.struct("r_p_prix", "distance_km", "r_s_id")).alias("best"))
+    # A handful of fuels, so each commune can list them all.
+    fuels = sorted(r["p_carburant"] for r in prices.select("p_carburant").distinct().collect())
+    listed = halls.select("code_insee", F.explode(F.array(*map(F.lit, fuels)).cast("array<string>")).alias("p_carburant"))
+    return listed.join(near, ["code_insee", "p_carburant"], "left").select(
+        "code_insee", "p_carburant", F.coalesce("stations", F.lit(0)).alias("stations"), F.col("best.r_s_id").alias("s_id"),
+        F.col("best.r_p_prix").alias("p_prix"), "best.distance_km")
+
+
 def station_zones_kmeans(positions: DataFrame, k: int = 100, seed: int = 7, max_iter: int = 40) -> DataFrame:
     """Partition stations into ``k`` zones by k-means on their positions.
 
@@ -141,6 +213,17 @@ def run_nearest_cheaper_station(spark, tables, as_of=None):
     return nearest_cheaper_station(read_table(spark, tables, "price_lake"), resolve_as_of(spark, as_of))
 
 
+def run_price_leaders(spark, tables):
+    lake = read_table(spark, tables, "price_lake")
+    return price_leaders(price_changes(lake), station_positions(lake))
+
+
+def run_cheapest_near_commune(spark, tables, as_of=None):
+    lake = read_table(spark, tables, "price_lake")
+    return cheapest_near_commune(current_prices(lake, resolve_as_of(spark, as_of), []), station_positions(lake),
+                                 parse_csv_lines(read_table(spark, tables, "commune_csv")))
+
+
 def run_station_zones_kmeans(spark, tables):
     return station_zones_kmeans(station_positions(read_table(spark, tables, "price_lake")))
 
@@ -166,3 +249,42 @@ best AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY s_id ORDER BY
 SELECT c.s_id, c.p_prix, best.cid AS cheaper_id, best.cp AS cheaper_prix, best.d AS distance_km
 FROM c LEFT JOIN best ON best.s_id = c.s_id
 """
+
+POSITIONS_SQL = """
+SELECT s_id, s_latitude AS lat, s_longitude AS lon FROM price_lake
+WHERE s_latitude IS NOT NULL AND s_longitude IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY s_id ORDER BY p_maj DESC, s_latitude, s_longitude) = 1
+"""
+
+_KM_SQL = """2 * 6371.0 * asin(least(1.0, sqrt(pow(sin(radians(b.lat - a.lat) / 2), 2)
+    + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2))))"""
+
+PRICE_LEADERS_SQL = f"""
+WITH placed AS MATERIALIZED ({POSITIONS_SQL}),
+near AS MATERIALIZED (SELECT a.s_id, b.s_id AS rival FROM placed a JOIN placed b ON a.s_id <> b.s_id AND {_KM_SQL} <= 5.0),
+cuts AS MATERIALIZED (
+  SELECT row_number() OVER () AS cut, s_id, p_carburant, p_maj FROM ({PRICE_CHANGES_SQL}) c SEMI JOIN placed USING (s_id)
+  WHERE p_prix < prev_prix AND p_prix BETWEEN 0.3 AND 4.0 AND prev_prix BETWEEN 0.3 AND 4.0),
+met AS (SELECT c.cut, c.s_id, c.p_carburant, r.s_id AS rival FROM cuts c JOIN near USING (s_id)
+        JOIN cuts r ON r.s_id = near.rival AND r.p_carburant = c.p_carburant
+          AND r.p_maj > c.p_maj AND r.p_maj <= c.p_maj + INTERVAL 24 HOUR)
+SELECT c.s_id, c.p_carburant, count(DISTINCT c.cut) AS cuts, count(DISTINCT m.cut) AS followed,
+       count(DISTINCT m.rival) AS followers, count(DISTINCT m.cut) / count(DISTINCT c.cut) AS share
+FROM cuts c LEFT JOIN met m ON m.cut = c.cut GROUP BY ALL
+"""
+
+CHEAPEST_NEAR_COMMUNE_SQL = f"""
+WITH b AS MATERIALIZED (SELECT p.*, q.lat, q.lon FROM ({LATEST_PRICE_SQL}) p JOIN ({POSITIONS_SQL}) q USING (s_id)
+                        WHERE p_prix BETWEEN 0.3 AND 4.0),
+a AS MATERIALIZED (
+  SELECT code_insee, latitude_mairie AS lat, longitude_mairie AS lon FROM ({COMMUNES_SQL}) m
+  WHERE code_insee IS NOT NULL AND latitude_mairie IS NOT NULL AND longitude_mairie IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY code_insee ORDER BY latitude_mairie, longitude_mairie) = 1),
+near AS (SELECT a.code_insee, b.*, {_KM_SQL} AS km FROM a JOIN b ON abs(a.lat - b.lat) < 0.1 WHERE km <= 10.0)
+SELECT a.code_insee, f.p_carburant, count(n.s_id) AS stations,
+       arg_min(n.s_id, (n.p_prix, n.km, n.s_id)) AS s_id, min(n.p_prix) AS p_prix,
+       arg_min(n.km, (n.p_prix, n.km, n.s_id)) AS distance_km
+FROM a CROSS JOIN (SELECT DISTINCT p_carburant FROM b) f
+LEFT JOIN near n ON n.code_insee = a.code_insee AND n.p_carburant = f.p_carburant
+GROUP BY ALL
+"""

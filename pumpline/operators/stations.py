@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pumpline.config import resolve_as_of
@@ -65,6 +65,28 @@ def extract_station_info(pages: DataFrame) -> DataFrame:
         "s_id", "fetched_at", F.col("f.name").alias("Nom_Station"), F.col("f.brand").alias("Marque"))
 
 
+def station_info_history(scrapes: DataFrame) -> DataFrame:
+    """Every scrape of a station's name and brand, and since when both have held.
+
+    ``scrapes`` are station-info rows of any number of runs, in any order;
+    equal ones count once.  A scrape has ``changed`` when name or brand differ
+    from the station's scrape before it, also when an old value returns.
+    ``valid_since`` is carried forward from the newest change, or else from
+    the first scrape.  A station has one row per scrape, so its history is
+    short enough for one window.
+    """
+    columns = ["Id_Pdv", "Date_Scraping", "Nom_Station", "Marque"]
+    history = Window.partitionBy("Id_Pdv").orderBy(*columns[1:])
+    before = F.lag(F.struct("Nom_Station", "Marque")).over(history)
+    changed = before.isNotNull() & ~before.eqNullSafe(F.struct("Nom_Station", "Marque"))
+    marked = scrapes.select(*columns).distinct().select(
+        *columns, changed.alias("changed"), before.isNull().alias("is_first"),
+        F.lead(F.lit(True)).over(history).isNull().alias("is_latest"))
+    opened = F.when(F.col("changed") | F.col("is_first"), F.col("Date_Scraping"))
+    return marked.select(*columns, "changed", F.last(opened, ignorenulls=True).over(history).alias("valid_since"),
+                         "is_latest")
+
+
 def stations_by_department(lake: DataFrame) -> DataFrame:
     return (lake.where(F.col("s_cp").isNotNull())
             .select("s_id", dep_code("s_cp").alias("dep_code")).distinct())
@@ -172,6 +194,13 @@ def run_extract_station_info(spark, tables):
     return extract_station_info(read_table(spark, tables, "station_pages"))
 
 
+def run_station_info_history(spark, tables):
+    """Stored station info together with what the pages of the newest and of earlier scrape runs say."""
+    pages = read_table(spark, tables, "station_pages").unionByName(read_table(spark, tables, "past_station_pages"))
+    scraped = extract_station_info(pages).withColumnsRenamed({"s_id": "Id_Pdv", "fetched_at": "Date_Scraping"})
+    return station_info_history(read_table(spark, tables, "station_info").unionByName(scraped))
+
+
 def run_info_coverage(spark, tables):
     return info_coverage(_lake(spark, tables), read_table(spark, tables, "station_info"))
 

@@ -47,6 +47,13 @@ STATION_ELEMENT_SCHEMA = T.StructType([
     T.StructField("prix", T.ArrayType(PRICE_ELEMENT)),
 ])
 
+# The parts of a station element that report fuels it has run out of.
+SHORTAGE_ELEMENT_SCHEMA = T.StructType([
+    T.StructField("_id", T.StringType()),
+    T.StructField("rupture", T.ArrayType(T.StructType([
+        T.StructField(name, T.StringType()) for name in ("_nom", "_debut", "_fin", "_type")]))),
+])
+
 # Downloaded feed rows: the station element plus the feed it came from.
 FEED_SCHEMA = T.StructType(
     [T.StructField("feed_date", T.DateType()), T.StructField("feed_url", T.StringType())]

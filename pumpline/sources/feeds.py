@@ -16,10 +16,7 @@ from pyspark.sql import types as T
 
 from pumpline.schemas import STATION_ELEMENT_SCHEMA
 
-SCAN_SCHEMA = T.StructType(STATION_ELEMENT_SCHEMA.fields + [
-    T.StructField("archive_id", T.LongType()),
-    T.StructField("feed_date", T.DateType()),
-])
+FOLDER_FIELDS = [T.StructField("archive_id", T.LongType()), T.StructField("feed_date", T.DateType())]
 
 
 def stage_xml(unzipped: DataFrame, path: str) -> None:
@@ -33,16 +30,16 @@ def stage_xml(unzipped: DataFrame, path: str) -> None:
      .write.mode("overwrite").partitionBy(*parts).text(path))
 
 
-def read_station_elements(spark: SparkSession, path: str) -> DataFrame:
+def read_station_elements(spark: SparkSession, path: str, element: T.StructType = STATION_ELEMENT_SCHEMA) -> DataFrame:
     raw = (spark.read.format("xml").option("rowTag", "pdv").option("ignoreSurroundingSpaces", "false")
-           .option("attributePrefix", "_").schema(SCAN_SCHEMA).load(path))
-    return raw.select("archive_id", "feed_date", *[f.name for f in STATION_ELEMENT_SCHEMA.fields])
+           .option("attributePrefix", "_").schema(T.StructType(element.fields + FOLDER_FIELDS)).load(path))
+    return raw.select("archive_id", "feed_date", *element.fieldNames())
 
 
-def scan_station_xml(unzipped: DataFrame, staging_path: str) -> DataFrame:
-    """One nested row per ``<pdv>`` element of each document, any root name."""
+def scan_station_xml(unzipped: DataFrame, staging_path: str, element: T.StructType = STATION_ELEMENT_SCHEMA) -> DataFrame:
+    """One nested row per ``<pdv>`` element of each document, any root name, with the parts that ``element`` names."""
     stage_xml(unzipped, staging_path)
-    return read_station_elements(unzipped.sparkSession, staging_path)
+    return read_station_elements(unzipped.sparkSession, staging_path, element)
 
 
 def feed_rows(elements: DataFrame, archives: DataFrame) -> DataFrame:

@@ -73,3 +73,21 @@ def test_pivot_discovers_fuels_when_not_given(spark):
     assert pivot.columns == ["Nom", "Marque", "Ville", "Code Postal", "Gazole", "SP98"]
     hits = dashboard.search_rows(pivot, "VILLE-a", ["Ville", "Code Postal"])
     assert hits.count() == 1
+
+
+def test_detail_and_pivot_rows(spark):
+    d = dt.datetime(2024, 1, 20, 8)
+    lake = spark.createDataFrame(
+        [row(1, "Gazole", d, 1.7), row(1, "E10", d, 1.6), row(2, "Gazole", d, 1.5, ville="Ville-B", cp=None)], LAKE_SCHEMA)
+    latest = dashboard.latest_price(lake, AS_OF).union(
+        spark.createDataFrame([(3, d.date(), "E10", 1.4)], "s_id long, d date, f string, p double"))
+    directory = dashboard.station_directory(lake, info(spark, [(1, "Relais", "Alpha", d), (1, "Relais", "Beta", d)]))
+    detail = dashboard.price_detail(latest, directory)
+    day = d.date()
+    assert sorted(map(tuple, detail.collect()), key=str) == sorted([
+        (day, "Relais", "Alpha", "Ville-A", "01000", "Gazole", 1.7), (day, "Relais", "Beta", "Ville-A", "01000", "Gazole", 1.7),
+        (day, "Relais", "Alpha", "Ville-A", "01000", "E10", 1.6), (day, "Relais", "Beta", "Ville-A", "01000", "E10", 1.6),
+        (day, None, None, "Ville-B", None, "Gazole", 1.5), (day, None, None, None, None, "E10", 1.4)], key=str)
+    assert sorted(map(tuple, dashboard.price_pivot(detail, ["E10", "Gazole"]).collect()), key=str) == sorted([
+        ("Relais", "Alpha", "Ville-A", "01000", 1.6, 1.7), ("Relais", "Beta", "Ville-A", "01000", 1.6, 1.7),
+        (None, None, "Ville-B", None, None, 1.5), (None, None, None, None, 1.4, None)], key=str)
