@@ -115,4 +115,8 @@ def cluster_settings(input_bytes: int, total_cores: int, partition_mb: int = 256
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.autoBroadcastJoinThreshold": str(broadcast_mb * 1024 * 1024),
         "spark.sql.autoBroadcastJoinThreshold": str(broadcast_mb * 1024 * 1024),
+        # Streaming state on disk, written as changes, instead of whole in executor memory.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }

@@ -5,11 +5,14 @@
 * ``stream_latest_price``: a keyed max aggregate in the state store.
 * ``stream_hourly_update_counts``: tumbling one-hour windows; no watermark,
   so no row is dropped as late (state is one row per hour and fuel).
-* ``stream_station_sessions``: sessions split by 30 minutes of silence;
-  each batch recomputes only the chains of days its rows touch.
+* ``stream_station_sessions``: sessions split by 30 minutes of silence.
 * ``stream_price_alerts``: price moves above 5%, judged in update-time
-  order whatever the arrival order; each batch recomputes only the
-  (station, fuel, day) groups its rows can change.
+  order whatever the arrival order.
+
+State, its versions and recovery are Spark's: every query is an aggregation
+whose checkpoint holds the state.  On a cluster keep large states in RocksDB
+(see ``session.cluster_settings``).  Batches write the groups they changed, and
+a view takes each group from its newest batch.
 
 The ``run_*`` helpers drive a query to the end of its input
 (``availableNow``), optionally a few files per batch, and read the result.
@@ -17,16 +20,12 @@ The ``run_*`` helpers drive a query to the end of its input
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pumpline.operators.feed_rows import feed_to_lake_rows
-from pumpline.operators.series import distinct_by_series, hour_bucket, with_previous
-from pumpline.schemas import FEED_SCHEMA, LAKE_COLUMNS, LAKE_SCHEMA
-from pumpline.sources.lake import is_missing_path, padded_partition_values, read_lake
+from pumpline.schemas import FEED_SCHEMA, LAKE_SCHEMA
+from pumpline.sources.lake import padded_partition_values, read_lake
 from pumpline.session import work_dir
 
 
@@ -114,212 +113,94 @@ def hourly_counts_view(spark: SparkSession, out: str) -> DataFrame:
                        F.col("b.updates").alias("updates"), (F.col("b.total") / F.col("b.updates")).alias("avg_prix"))
 
 
-def _gap_starts(later, earlier, gap_minutes: int):
-    """True when ``later`` opens a new session after ``earlier`` (null: no predecessor)."""
-    return earlier.isNull() | (later >= earlier + F.expr(f"INTERVAL {gap_minutes} MINUTES"))
-
-
-def sessions_of(rows: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Sessions of each station over complete days of rows.
-
-    A session starts at a distinct update time whose previous distinct time
-    is at least ``gap_minutes`` earlier (or absent); tied rows share their
-    session.  Predecessors cross days through the per-day summary of
-    ``with_previous``, and a session's start reaches later days through a
-    small per-(station, day) carry, so no window spans a whole station."""
-    times = rows.select("s_id", "p_maj", "p_maj_date").distinct()
-    prev = with_previous(times, ["s_id"], ["p_maj"], ["p_maj"], bucket="p_maj_date")
-    marked = prev.withColumn("_start", F.when(_gap_starts(F.col("p_maj"), F.col("prev_p_maj"), gap_minutes),
-                                              F.col("p_maj")))
-    in_day = Window.partitionBy("s_id", "p_maj_date").orderBy("p_maj").rowsBetween(Window.unboundedPreceding, 0)
-    marked = marked.withColumn("_open", F.last("_start", ignorenulls=True).over(in_day))
-    per_day = marked.groupBy("s_id", "p_maj_date").agg(F.max("_start").alias("_day_last_start"))
-    days = Window.partitionBy("s_id").orderBy("p_maj_date").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_day.select("s_id", "p_maj_date",
-                           F.last("_day_last_start", ignorenulls=True).over(days).alias("_carry"))
-    starts = (marked.join(carry, ["s_id", "p_maj_date"], "left")
-              .select("s_id", "p_maj", F.coalesce("_open", "_carry").alias("session_start")))
-    tagged = rows.join(starts, ["s_id", "p_maj"])
-    return tagged.groupBy("s_id", "session_start").agg(
-        (F.max("p_maj") + F.expr(f"INTERVAL {gap_minutes} MINUTES")).alias("session_end"),
-        F.count(F.lit(1)).alias("updates"), F.countDistinct("p_carburant").alias("fuels"))
-
-
-def stream_station_sessions(spark: SparkSession, lake_source: str, base: str, checkpoint: str,
-                            files_per_batch: int | None = None, gap_minutes: int = 30) -> None:
-    """Activity sessions per station, right whatever the arrival order.
-
-    Each batch stores its rows by month and a per-(station, day) index of
-    the day's first and last update.  Consecutive stored days of a station
-    chain when the later one starts less than ``gap_minutes`` after the
-    earlier one ends; sessions never cross a chain boundary, and new rows
-    only merge chains.  A batch recomputes the chains it touched from their
-    stored rows and stores their sessions with the days they cover under
-    the batch id; the final view keeps, per (station, day), the sessions
-    of the newest batch covering it.
-    """
-    def process(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*LAKE_COLUMNS)
-        (rows.withColumn("ym", F.date_format("p_maj_date", "yyyy-MM"))
-         .write.mode("overwrite").partitionBy("ym").parquet(f"{base}/history/batch={batch_id}"))
-        (rows.groupBy("s_id", "p_maj_date").agg(F.min("p_maj").alias("first"), F.max("p_maj").alias("last"))
-         .write.mode("overwrite").parquet(f"{base}/day_index/batch={batch_id}"))
-        index = read_index(spark, base, batch_id, lambda idx: idx.groupBy("s_id", "p_maj_date").agg(
-            F.min("first").alias("first"), F.max("last").alias("last")))
-        w = Window.partitionBy("s_id").orderBy("p_maj_date")
-        # Read twice below (touched chains and their days): kept for this batch only.
-        chained = (index.withColumn("_new", _gap_starts(F.col("first"), F.lag("last").over(w), gap_minutes))
-                   .withColumn("chain", F.last(F.when(F.col("_new"), F.col("p_maj_date")), ignorenulls=True)
-                               .over(w.rowsBetween(Window.unboundedPreceding, 0)))
-                   .persist(StorageLevel.MEMORY_AND_DISK))
-        touched = chained.join(rows.select("s_id", "p_maj_date").distinct(), ["s_id", "p_maj_date"], "left_semi")
-        redo = (chained.join(touched.select("s_id", "chain").distinct(), ["s_id", "chain"], "left_semi")
-                .select("s_id", "p_maj_date"))
-        redo_path = f"{base}/covered/batch={batch_id}"
-        redo.write.mode("overwrite").parquet(redo_path)
-        chained.unpersist()
-        redo = spark.read.parquet(redo_path)
-        days = [r[0] for r in redo.select("p_maj_date").distinct().collect()]
-        months = sorted({d.strftime("%Y-%m") for d in days})
-        history = (spark.read.schema(HISTORY_SCHEMA).parquet(f"{base}/history")
-                   .where((F.col("batch") <= batch_id) & F.col("ym").isin(months) & F.col("p_maj_date").isin(days))
-                   .join(redo, ["s_id", "p_maj_date"], "left_semi").select(*LAKE_COLUMNS))
-        (sessions_of(history, gap_minutes).withColumn("start_day", F.to_date("session_start"))
-         .write.mode("overwrite").parquet(f"{base}/sessions/batch={batch_id}"))
-
-    lake = read_stream(spark, lake_source, LAKE_SCHEMA, files_per_batch)
-    _run(lake.writeStream.foreachBatch(process), checkpoint)
-
-
-def sessions_view(spark: SparkSession, base: str) -> DataFrame:
-    """Per (station, day), the sessions starting that day from the newest batch covering it."""
-    covered = spark.read.parquet(f"{base}/covered")
-    newest = covered.groupBy("s_id", F.col("p_maj_date").alias("start_day")).agg(F.max("batch").alias("batch"))
-    sessions = spark.read.parquet(f"{base}/sessions")
-    return sessions.join(newest, ["s_id", "start_day", "batch"]).select(
-        "s_id", "session_start", "session_end", "updates", "fuels")
+def _newest(spark: SparkSession, out: str, keys: list[str], value: str) -> DataFrame:
+    """``value`` of each key as the last batch that changed it left it."""
+    return spark.read.parquet(out).groupBy(*keys).agg(F.max_by(value, "batch").alias(value))
 
 
-INDEX_COMPACT_EVERY = 20
+def _sessions(rows: DataFrame, keys: list[str], gap_minutes: int) -> DataFrame:
+    """Runs of rows (``first``, ``last``, ``updates``, ``fuels``) that follow each other by less than the gap."""
+    series = Window.partitionBy(*keys).orderBy("first")
+    before = F.lag("last").over(series)
+    opens = before.isNull() | (F.col("first") >= before + F.expr(f"INTERVAL {gap_minutes} MINUTES"))
+    # Rows of one moment are peers of the running sum, so they share their session.
+    numbered = rows.withColumn("opens", opens.cast("int")).withColumn("session", F.sum("opens").over(series))
+    return numbered.groupBy(*keys, "session").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("updates").alias("updates"),
+        F.array_distinct(F.flatten(F.collect_set("fuels"))).alias("fuels"))
 
 
-def read_index(spark: SparkSession, base: str, upto: int, merge) -> DataFrame:
-    """The per-(key, day) index as of batch ``upto``.
-
-    Each batch writes its own index rows; every ``INDEX_COMPACT_EVERY``
-    batches a batch also writes a merged snapshot of the index up to itself
-    (``merge`` folds rows of one key and day), so reads touch the newest
-    snapshot plus at most that many batch folders.  A replayed batch writes
-    the same snapshot again."""
-    parts = spark.read.parquet(f"{base}/day_index").where(F.col("batch") <= upto)
-    snap_at = (upto // INDEX_COMPACT_EVERY) * INDEX_COMPACT_EVERY - 1
-    if snap_at >= 0:
-        try:
-            snap = spark.read.parquet(f"{base}/day_index_snapshot/upto={snap_at}")
-            parts = snap.withColumn("batch", F.lit(snap_at).cast("long")).unionByName(
-                parts.where(F.col("batch") > snap_at))
-        except AnalysisException as err:
-            if not is_missing_path(err):
-                raise
-    merged = merge(parts)
-    if (upto + 1) % INDEX_COMPACT_EVERY == 0:
-        merged.write.mode("overwrite").parquet(f"{base}/day_index_snapshot/upto={upto}")
-        merged = spark.read.parquet(f"{base}/day_index_snapshot/upto={upto}")
-    return merged
+def stream_station_sessions(spark: SparkSession, lake_source: str, out: str, checkpoint: str,
+                            files_per_batch: int | None = None, gap_minutes: int = 30) -> None:
+    """Activity sessions per station, right whatever the arrival order.
 
+    The state store keeps the updates of each station and day, so an update
+    of any age finds the others of its day.  A batch writes the sessions of the
+    days it changed; ``sessions_view`` joins those that meet at midnight.
+    """
+    def write(days: DataFrame, batch_id: int) -> None:
+        rows = days.select("s_id", "p_maj_date", F.inline("rows")).select(
+            "s_id", "p_maj_date", F.col("p_maj").alias("first"), F.col("p_maj").alias("last"),
+            F.lit(1).alias("updates"), F.array("p_carburant").alias("fuels"))
+        found = _sessions(rows, ["s_id", "p_maj_date"], gap_minutes)
+        (found.groupBy("s_id", "p_maj_date").agg(F.collect_list(F.struct("first", "last", "updates", "fuels")).alias("sessions"))
+         .write.mode("overwrite").parquet(f"{out}/batch={batch_id}"))
 
-HISTORY_SCHEMA = T.StructType(LAKE_SCHEMA.fields + [T.StructField("batch", T.LongType()),
-                                                    T.StructField("ym", T.StringType())])
+    lake = read_stream(spark, lake_source, LAKE_SCHEMA, files_per_batch)
+    days = lake.groupBy("s_id", "p_maj_date").agg(F.collect_list(F.struct("p_maj", "p_carburant")).alias("rows"))
+    _run(days.writeStream.outputMode("update").foreachBatch(write), checkpoint)
 
 
-def alerts_from_history(history: DataFrame, threshold: float = 0.05,
-                        summary: DataFrame | None = None) -> DataFrame:
-    """Price moves above ``threshold`` over distinct rows in update-time order.
+def sessions_view(spark: SparkSession, out: str, gap_minutes: int = 30) -> DataFrame:
+    """All sessions so far; ``gap_minutes`` as given to the stream.
 
-    ``summary`` may add, per series, the last update of days not in
-    ``history`` (``s_id, p_carburant, p_maj_date, p_maj, p_prix``), which
-    then serve as predecessors of the first row of the next day present."""
-    rows = history.select(*LAKE_COLUMNS).withColumn("_bucket", hour_bucket())
-    distinct_rows = distinct_by_series(rows, ["s_id", "p_carburant"], "_bucket")
-    source = rows if summary is None else summary.withColumn("_bucket", hour_bucket())
-    series = with_previous(distinct_rows, ["s_id", "p_carburant"], ["p_maj", "p_prix"], ["p_prix"],
-                           bucket="_bucket", summary_source=source)
-    prev = F.col("prev_p_prix")
-    moved = series.where(prev.isNotNull() & (prev != 0) & (F.col("p_prix") != prev)
-                         & (F.try_divide(F.abs(F.col("p_prix") - prev), prev) > threshold))
-    return moved.select("s_id", "p_carburant", "p_maj", prev.alias("prev_prix"), "p_prix",
-                        (F.try_divide(F.col("p_prix") - prev, prev) * 100).alias("pct"))
+    A station has few sessions a day, however many updates it sends, so its
+    sessions fit one window."""
+    days = _newest(spark, out, ["s_id", "p_maj_date"], "sessions").select("s_id", F.inline("sessions"))
+    return _sessions(days, ["s_id"], gap_minutes).select(
+        "s_id", F.col("first").alias("session_start"),
+        (F.col("last") + F.expr(f"INTERVAL {gap_minutes} MINUTES")).alias("session_end"),
+        "updates", F.size("fuels").cast("long").alias("fuels"))
 
 
-KEYS = ["s_id", "p_carburant"]
+SERIES = ["s_id", "p_carburant"]
 
 
-def _day_index(spark: SparkSession, base: str, upto: int) -> DataFrame:
-    """Per (station, fuel, day) the last (p_maj, p_prix) over batches <= ``upto``."""
-    return read_index(spark, base, upto,
-                      lambda idx: idx.groupBy(*KEYS, "p_maj_date").agg(F.max("last").alias("last")))
+def _is_alert(before, after, threshold: float):
+    return (before != 0) & (F.try_divide(F.abs(after - before), before) > threshold)
 
 
-def stream_price_alerts(spark: SparkSession, lake_source: str, base: str, checkpoint: str,
+def stream_price_alerts(spark: SparkSession, lake_source: str, out: str, checkpoint: str,
                         files_per_batch: int | None = None, threshold: float = 0.05) -> None:
-    """Alerts for price moves, right whatever the arrival order.
-
-    Each batch stores its rows by month and a small per-(station, fuel, day)
-    index of each day's last update.  A new row can change alerts only on
-    its own day and on the first row of the next day that series has, so a
-    batch recomputes exactly those (station, fuel, day) groups: it reads
-    their stored rows (months pruned by folder, days by a pushed-down
-    filter), takes the previous existing
-    day's last update from the index as predecessor, and stores the alerts
-    with the groups they cover under the batch id.  The final view keeps,
-    per group, the alerts of the newest batch that covered it.  A replayed
-    batch rewrites the same folders, so each alert is delivered once.
+    """Alerts for price moves above ``threshold``, right whatever the arrival order.
+
+    The state store keeps the distinct updates of each station, fuel and day.
+    A batch writes, for the days it changed, the moves within the day and its
+    first and last update; ``alerts_view`` adds the moves from one day to the
+    next.  A late update that comes between two others replaces their move.
     """
-    def process(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*LAKE_COLUMNS)
-        (rows.withColumn("ym", F.date_format("p_maj_date", "yyyy-MM"))
-         .write.mode("overwrite").partitionBy("ym").parquet(f"{base}/history/batch={batch_id}"))
-        (rows.groupBy(*KEYS, "p_maj_date").agg(F.max(F.struct("p_maj", "p_prix")).alias("last"))
-         .write.mode("overwrite").parquet(f"{base}/day_index/batch={batch_id}"))
-        # Read twice below (next days and predecessors): kept for this batch only.
-        index = _day_index(spark, base, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
-        touched = rows.select(*KEYS, "p_maj_date").distinct()
-        # The next existing day of each touched group, and the previous one of every recomputed day.
-        after = (touched.alias("t").join(index.alias("i"), KEYS)
-                 .where(F.col("i.p_maj_date") > F.col("t.p_maj_date"))
-                 .groupBy(*KEYS, F.col("t.p_maj_date").alias("d")).agg(F.min("i.p_maj_date").alias("p_maj_date"))
-                 .select(*KEYS, "p_maj_date"))
-        redo = touched.unionByName(after).distinct()
-        redo_path = f"{base}/covered/batch={batch_id}"
-        redo.write.mode("overwrite").parquet(redo_path)
-        redo = spark.read.parquet(redo_path)
-        days = [r[0] for r in redo.select("p_maj_date").distinct().collect()]
-        months = sorted({d.strftime("%Y-%m") for d in days})
-        history = (spark.read.schema(HISTORY_SCHEMA).parquet(f"{base}/history")
-                   .where((F.col("batch") <= batch_id) & F.col("ym").isin(months) & F.col("p_maj_date").isin(days))
-                   .join(redo, [*KEYS, "p_maj_date"], "left_semi").select(*LAKE_COLUMNS))
-        before = (redo.alias("r").join(index.alias("i"), KEYS)
-                  .where(F.col("i.p_maj_date") < F.col("r.p_maj_date"))
-                  .groupBy(*KEYS, F.col("r.p_maj_date").alias("d")).agg(F.max("i.p_maj_date").alias("p_maj_date"))
-                  .join(index, [*KEYS, "p_maj_date"])
-                  .select(*KEYS, "p_maj_date", F.col("last.p_maj").alias("p_maj"), F.col("last.p_prix").alias("p_prix"))
-                  .distinct())
-        summary = history.select(*KEYS, "p_maj_date", "p_maj", "p_prix").unionByName(before)
-        alerts_from_history(history, threshold, summary).write.mode("overwrite").parquet(
-            f"{base}/alerts/batch={batch_id}")
-        index.unpersist()
+    def write(days: DataFrame, batch_id: int) -> None:
+        moves = F.transform(F.slice("rows", 2, F.size("rows")), lambda row, i: F.struct(
+            row["p_maj"].alias("p_maj"), F.get("rows", i)["p_prix"].alias("prev_prix"), row["p_prix"].alias("p_prix")))
+        day = F.struct(F.get("rows", F.lit(0)).alias("first"), F.element_at("rows", -1).alias("last"),
+                       F.filter(moves, lambda m: _is_alert(m["prev_prix"], m["p_prix"], threshold)).alias("moves"))
+        (days.withColumn("rows", F.array_sort("rows")).select(*SERIES, "p_maj_date", day.alias("day"))
+         .write.mode("overwrite").parquet(f"{out}/batch={batch_id}"))
 
     lake = read_stream(spark, lake_source, LAKE_SCHEMA, files_per_batch)
-    _run(lake.writeStream.foreachBatch(process), checkpoint)
-
-
-def alerts_view(spark: SparkSession, base: str) -> DataFrame:
-    """Per (station, fuel, day), the alerts of the newest batch covering it."""
-    covered = spark.read.parquet(f"{base}/covered")
-    newest = covered.groupBy(*KEYS, "p_maj_date").agg(F.max("batch").alias("batch"))
-    alerts = spark.read.parquet(f"{base}/alerts").withColumn("p_maj_date", F.to_date("p_maj"))
-    return alerts.join(newest, [*KEYS, "p_maj_date", "batch"]).select(
-        "s_id", "p_carburant", "p_maj", "prev_prix", "p_prix", "pct")
+    days = lake.groupBy(*SERIES, "p_maj_date").agg(F.collect_set(F.struct("p_maj", "p_prix")).alias("rows"))
+    _run(days.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+
+
+def alerts_view(spark: SparkSession, out: str, threshold: float = 0.05) -> DataFrame:
+    """All alerts so far, each once; ``threshold`` as given to the stream."""
+    days = _newest(spark, out, [*SERIES, "p_maj_date"], "day").select(*SERIES, "p_maj_date", "day.*")
+    before = F.lag("last.p_prix").over(Window.partitionBy(*SERIES).orderBy("p_maj_date"))
+    overnight = F.when(_is_alert(before, F.col("first.p_prix"), threshold), F.array(F.struct(
+        F.col("first.p_maj").alias("p_maj"), before.alias("prev_prix"), F.col("first.p_prix").alias("p_prix"))))
+    alerts = days.select(*SERIES, "moves", overnight.alias("overnight")).select(
+        *SERIES, F.inline(F.concat("moves", F.coalesce("overnight", F.slice("moves", 1, 0)))))
+    return alerts.withColumn("pct", (F.col("p_prix") - F.col("prev_prix")) / F.col("prev_prix") * 100)
 
 
 # Runnable over a tables folder -------------------------------------------------

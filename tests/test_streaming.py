@@ -1,13 +1,16 @@
 """Streaming queries resume from their checkpoints without losing or doubling rows."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 from pumpline.operators.feed_rows import feed_to_lake_rows
-from pumpline.schemas import LAKE_COLUMNS
+from pumpline.schemas import LAKE_COLUMNS, LAKE_SCHEMA
 from pumpline.sources.lake import read_lake
 from pumpline.streaming import queries as sq
+from tests.compare import assert_same
+from tests.test_lake_jobs import lake_row
 
 
 def ms(rows):
@@ -59,23 +62,25 @@ def test_latest_price_and_alerts_any_arrival_order(spark, data_root, scratch):
     sq.stream_latest_price(spark, landing, f"{scratch}/lp", f"{scratch}/c1", files_per_batch=1)
     sq.stream_price_alerts(spark, landing, f"{scratch}/al", f"{scratch}/c2", files_per_batch=1)
     sq.stream_station_sessions(spark, landing, f"{scratch}/ss", f"{scratch}/c3", files_per_batch=1)
-    lake = spark.read.parquet(lake_path)
-    want = (lake.groupBy("s_id", "p_carburant").agg(F.max(F.struct("p_maj", "p_prix")).alias("b"))
-            .select("s_id", "p_carburant", "b.p_maj", "b.p_prix"))
-    assert ms(sq.latest_price_view(spark, f"{scratch}/lp").collect()) == ms(want.collect())
-    assert ms(sq.alerts_view(spark, f"{scratch}/al").collect()) == ms(sq.alerts_from_history(lake).collect())
-    assert ms(sq.sessions_view(spark, f"{scratch}/ss").collect()) == ms(sq.sessions_of(lake).collect())
+    tables = os.path.join(data_root, "sf0.001")
+    assert_same(sq.latest_price_view(spark, f"{scratch}/lp"), sq.STREAM_LATEST_PRICE_SQL, tables)
+    assert_same(sq.alerts_view(spark, f"{scratch}/al"), sq.STREAM_PRICE_ALERTS_SQL, tables)
+    assert_same(sq.sessions_view(spark, f"{scratch}/ss"), sq.STREAM_STATION_SESSIONS_SQL, tables)
 
 
-def test_index_snapshots_keep_results_exact(spark, data_root, scratch, monkeypatch):
-    monkeypatch.setattr(sq, "INDEX_COMPACT_EVERY", 2)
-    lake_path = os.path.join(data_root, "sf0.001", "price_lake.parquet")
-    parts = _split(spark, lake_path, scratch, 5)
-    landing = f"{scratch}/landing"
-    _land(parts, landing)
-    sq.stream_price_alerts(spark, landing, f"{scratch}/al", f"{scratch}/c1", files_per_batch=1)
-    sq.stream_station_sessions(spark, landing, f"{scratch}/ss", f"{scratch}/c2", files_per_batch=1)
-    lake = spark.read.parquet(lake_path)
-    assert sorted(os.listdir(f"{scratch}/al/day_index_snapshot")) == ["upto=1", "upto=3"]
-    assert ms(sq.alerts_view(spark, f"{scratch}/al").collect()) == ms(sq.alerts_from_history(lake).collect())
-    assert ms(sq.sessions_view(spark, f"{scratch}/ss").collect()) == ms(sq.sessions_of(lake).collect())
+def test_late_updates_join_sessions_and_replace_moves(spark, scratch):
+    # Made-up updates around midnight; each batch brings what lies between earlier ones.
+    def land(name, *updates):
+        rows = [lake_row(1, dt.datetime(2025, 1, day, hour, minute), price) for day, hour, minute, price in updates]
+        spark.createDataFrame(rows, LAKE_SCHEMA).coalesce(1).write.parquet(f"{scratch}/made/{name}")
+        _land([f"{scratch}/made/{name}"], f"{scratch}/landing/{name}")
+        for stream, out in ((sq.stream_station_sessions, "ss"), (sq.stream_price_alerts, "al")):
+            stream(spark, f"{scratch}/landing/*", f"{scratch}/{out}", f"{scratch}/{out}-checkpoint")
+        sessions = sq.sessions_view(spark, f"{scratch}/ss").orderBy("session_start").collect()
+        alerts = sq.alerts_view(spark, f"{scratch}/al").orderBy("p_maj").collect()
+        return [r.updates for r in sessions], [(r.prev_prix, r.p_prix) for r in alerts]
+
+    assert land("a", (5, 23, 20, 1.0), (6, 0, 10, 1.2)) == ([1, 1], [(1.0, 1.2)])
+    assert land("b", (5, 23, 45, 1.1), (5, 23, 45, 1.1)) == ([4], [(1.0, 1.1), (1.1, 1.2)])
+    assert land("c", (5, 23, 50, 1.16), (6, 0, 40, 0.0), (7, 0, 0, 1.0)) == (
+        [5, 1, 1], [(1.0, 1.1), (1.1, 1.16), (1.2, 0.0)])
