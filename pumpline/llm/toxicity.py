@@ -3,155 +3,240 @@
 A document is compared with labelled examples by the cosine of their TF-IDF
 vectors, and its nearest ones vote, nearer ones with more weight.  Vectors
 hold all terms: words, and word beginnings for inflected forms.  Terms that
-tell toxic examples apart weigh more.  Every example's cosine is computed, so
-the neighbours are exact: frequent terms by a matrix product, the others by
-an inverted index.
-
-The examples are a bounded sample of the labelled rows (``max_examples``);
-document frequencies and scores cover every document.
+tell toxic examples apart weigh more; how much more is decided on a part of the
+examples that those terms were not chosen from.
+
+The examples form an inverted index in blocks of similar examples.  The largest
+impact of each term within a block bounds the cosine with all its examples, and
+a text skips the blocks that cannot reach its k-th best; so the neighbours are
+exact.  The examples are a bounded sample of the labelled rows
+(``max_examples``); document frequencies and scores cover every document.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pumpline.llm.common import Staging, map_batches
+from pumpline.llm.textbytes import BYTE_VALUES, buffers, mix, slices, words
 from pumpline.tables import read_table
 
-WORD = re.compile(r"\w+")
 STEM = 4
-#: Texts compared at once, and the share of examples from which a term counts as frequent.
-BLOCK, FREQUENT = 128, 0.04
-#: Weight of a telling term, as a multiple of any other's.
-TELLING = 10
+#: Bytes between words: ASCII other than letters, digits and the underscore.
+BETWEEN = np.array([i < 128 and not (chr(i).isalnum() or i == 95) for i in range(256)])
+#: Texts compared at once, examples in a block, and the share of examples from which a term counts as frequent.
+TEXTS, BLOCK, FREQUENT = 128, 64, 0.04
+#: Weights tried for telling terms, as multiples of any other's, on this many examples.
+TELLING, TRIED = (1, 3, 10, 30), 2000
 NEIGHBOURS = 25
 TOXIC_FROM = 0.7
 
 
-def terms(text: str) -> Counter[str]:
-    """Words of a text and, marked by ``*``, beginnings of longer words, with their counts."""
-    counts = Counter(WORD.findall(text.lower()))
-    for word, n in list(counts.items()):
-        if len(word) > STEM:
-            counts[word[:STEM] + "*"] += n
-    return counts
+@dataclass
+class Terms:
+    """The terms of some texts, text after text: where each text begins, the terms and how often each occurs."""
+
+    first: np.ndarray
+    term: np.ndarray
+    count: np.ndarray
+
+    @property
+    def row(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
+
+    def take(self, rows: np.ndarray) -> Terms:
+        size = np.diff(self.first)[rows]
+        first = np.concatenate(([0], np.cumsum(size)))
+        place = np.arange(first[-1]) + np.repeat(self.first[rows] - first[:-1], size)
+        return Terms(first, self.term[place], self.count[place])
+
+    def numbered(self, vocabulary: np.ndarray) -> Terms:
+        """The terms as places in the sorted ``vocabulary``, without those it lacks."""
+        place = np.searchsorted(vocabulary, self.term)
+        known = place < len(vocabulary)
+        known[known] = vocabulary[place[known]] == self.term[known]
+        return Terms(np.concatenate(([0], np.cumsum(known)))[self.first], place[known], self.count[known])
+
+
+def text_terms(texts: pa.Array) -> Terms:
+    """Hashes of the words of each text and of the beginnings of longer words, case folded."""
+    data, offsets = buffers(pc.utf8_lower(texts.cast(pa.string())))
+    value, start, counts = words(data, offsets, BETWEEN)
+    row = np.repeat(np.arange(len(counts)), counts)
+    # A word goes on to the next byte between words, or to the end of its text.
+    gaps = np.append(np.flatnonzero(BETWEEN[data]), len(data))
+    end = np.minimum(gaps[np.searchsorted(gaps, start)], offsets[1:][row])
+    letters = np.append(np.flatnonzero((data & 0xC0) != 0x80), [len(data)] * STEM)
+    cut = letters[np.searchsorted(letters, start) + STEM]
+    longer = cut < end
+    start, size = start[longer], (cut - start)[longer]
+    stem = np.full(len(start), 1, np.uint64)
+    for i in range(size.max(initial=0)):
+        within = size > i
+        stem[within] = mix(stem[within] ^ BYTE_VALUES[data[start[within] + i]])
+    row, term = np.concatenate((row, row[longer])), np.concatenate((value, stem))
+    order = np.lexsort((term, row))
+    row, term = row[order], term[order]
+    new = np.append(True, (np.diff(row) != 0) | (term[1:] != term[:-1]))[:len(row)]
+    at = np.flatnonzero(new)
+    return Terms(np.searchsorted(row[at], np.arange(len(counts) + 1)), term[at], np.diff(np.append(at, len(row))))
+
+
+def telling_terms(terms: Terms, toxic: np.ndarray, size: int) -> np.ndarray:
+    """Which terms stand almost only in toxic examples, far more often than by chance."""
+    seen = np.bincount(terms.term, minlength=size)
+    marked = np.bincount(terms.term[toxic[terms.row] > 0], minlength=size)
+    share = toxic.mean() if len(toxic) else 0.0
+    expected = np.maximum(seen * share, 1e-9)
+    # Chi-squared of term and label; 30 is far beyond chance for any size of vocabulary.
+    strength = (marked - expected) ** 2 / (expected * max(1 - share, 1e-9))
+    return (0 < share < 1) & (marked > expected) & (marked >= 0.9 * seen) & (strength >= 30)
 
 
 class ExampleIndex:
-    """Labelled examples as an inverted index over TF-IDF vectors."""
-
-    def __init__(self, examples: list[tuple[int, int, list[int], list[int]]], idf: np.ndarray):
-        """``examples``: id, label, term numbers and counts of each."""
-        self.idf, self.dense = idf, None
-        blank = [label for _, label, own, _ in examples if not len(own)]
-        self.prior = (sum(label for _, label, _, _ in examples) + 1) / (len(examples) + 2)
-        self.blank_score = (sum(blank) + self.prior) / (len(blank) + 1)
-        rows = sorted((e for e in examples if len(e[2])), key=lambda e: e[0])
-        self.ids = np.array([e[0] for e in rows], np.int64)
-        self.labels = np.array([e[1] for e in rows], float)
-        term = np.concatenate([np.zeros(0, np.int32), *(np.asarray(e[2], np.int32) for e in rows)])
-        order = np.argsort(term, kind="stable")
-        self.at = np.repeat(np.arange(len(rows), dtype=np.int32), [len(e[2]) for e in rows])[order]
-        self.impact = np.concatenate([np.zeros(0), *(self.weights(e[2], e[3]) for e in rows)])[order]
-        self.size = np.bincount(term, minlength=len(idf))
-        self.first = np.cumsum(self.size) - self.size
-
-    def weights(self, own: list[int], counts: list[int]) -> np.ndarray:
-        weight = (1 + np.log(counts)) * self.idf[own]
-        return weight / np.linalg.norm(weight)
-
-    def cosines(self, texts: list[tuple[list[int], list[int]]]) -> np.ndarray:
-        """Cosine of every text with every example."""
-        if self.dense is None:  # built where it is used, as it is larger than the index
-            frequent = np.flatnonzero(self.size > FREQUENT * len(self.ids))
-            self.column = np.full(len(self.idf), -1)
-            self.column[frequent] = np.arange(len(frequent))
-            self.dense = np.zeros((len(frequent), len(self.ids)))
-            for row, term in enumerate(frequent):
-                part = slice(self.first[term], self.first[term] + self.size[term])
-                self.dense[row, self.at[part]] = self.impact[part]
-        query, rare = np.zeros((len(texts), len(self.dense))), []
-        for row, (own, counts) in enumerate(texts):
-            own, weight = np.asarray(own), self.weights(own, counts)
-            column = self.column[own]
-            query[row, column[column >= 0]] = weight[column >= 0]
-            rare.append((own[column < 0], weight[column < 0]))
-        result = query @ self.dense
-        for row, (own, weight) in enumerate(rare):
-            size = self.size[own]
-            place = np.arange(size.sum()) + np.repeat(self.first[own] - np.cumsum(size) + size, size)
-            result[row] += np.bincount(self.at[place], np.repeat(weight, size) * self.impact[place], len(self.ids))
-        return result
+    """Labelled examples as an inverted index in blocks, with the largest impact of each term in each block."""
+
+    def __init__(self, ids: np.ndarray, labels: np.ndarray, terms: Terms, idf: np.ndarray):
+        self.idf, filled = idf, np.diff(terms.first) > 0
+        self.prior = (labels.sum() + 1) / (len(labels) + 2)
+        self.blank_score = (labels[~filled].sum() + self.prior) / ((~filled).sum() + 1)
+        size = np.bincount(terms.term, minlength=len(idf))
+        self.column = np.full(len(idf), -1)
+        frequent = np.flatnonzero(size > FREQUENT * filled.sum())
+        self.column[frequent] = np.arange(len(frequent))
+        # Examples with the same strongest frequent term, mostly of one language, share blocks.
+        impact, column, row = self.weights(terms), self.column[terms.term], terms.row
+        strongest = np.full(len(ids), -1)
+        common = np.flatnonzero(column >= 0)
+        common = common[np.argsort(impact[common], kind="stable")]
+        strongest[row[common]] = column[common]
+        order = np.lexsort((ids, strongest))
+        order = order[filled[order]]
+        self.ids, self.labels = ids[order], labels[order].astype(float)
+        place = np.full(len(ids), -1)
+        place[order] = np.arange(len(order))
+        self.blocks = -(-len(order) // BLOCK)
+        at = place[row].astype(np.int32)
+        self.common = column[common].astype(np.int32), at[common], impact[common]
+        rare = np.flatnonzero(column < 0)
+        rare = rare[np.argsort(terms.term[rare], kind="stable")]
+        self.at, self.impact = at[rare], impact[rare]
+        self.size = np.where(self.column < 0, size, 0)
+        self.start = np.cumsum(self.size) - self.size
+        self.dense = None
+
+    def weights(self, terms: Terms) -> np.ndarray:
+        """TF-IDF weights, of length one for each text."""
+        weight = (1 + np.log(terms.count)) * self.idf[terms.term]
+        return weight / np.sqrt(np.bincount(terms.row, weight**2, len(terms.first) - 1))[terms.row]
+
+    def cosines(self, texts: Terms, k: int) -> np.ndarray:
+        """Cosine of every text with every example that can be among its ``k`` nearest; 0 for others."""
+        if self.dense is None:  # built where it is used, as it is larger than the rest
+            self.dense = np.zeros((self.blocks, int(self.column.max(initial=-1)) + 1, BLOCK))
+            column, at, impact = self.common
+            self.dense[at // BLOCK, column, at % BLOCK] = impact
+            self.peak = self.dense.max(axis=2).T
+        count, weight, column = len(texts.first) - 1, self.weights(texts), self.column[texts.term]
+        query = np.zeros((count, self.dense.shape[1]))
+        query[texts.row[column >= 0], column[column >= 0]] = weight[column >= 0]
+        # Rare terms have few postings: all of them are added up at once.
+        size = self.size[texts.term]
+        place = np.arange(size.sum()) + np.repeat(self.start[texts.term] - np.cumsum(size) + size, size)
+        cell = np.repeat(texts.row, size) * (self.blocks * BLOCK) + self.at[place]
+        rare = np.bincount(cell, np.repeat(weight, size) * self.impact[place], count * self.blocks * BLOCK)
+        rare = rare.reshape(count, self.blocks, BLOCK)
+        bound = query @ self.peak + rare.max(axis=2) + 1e-12
+        result = np.zeros_like(rare)
+        ahead = min(self.blocks, 1 + -(-k // BLOCK))
+        opened = bound >= np.partition(bound, -ahead, axis=1)[:, -ahead, None]
+        self._open(opened, query, rare, result)
+        found = result.reshape(count, -1)
+        least = np.partition(found, -k, axis=1)[:, -k] if found.shape[1] > k else np.zeros(count)
+        self._open(~opened & (bound >= least[:, None]), query, rare, result)
+        return found[:, :len(self.ids)]
+
+    def _open(self, opened: np.ndarray, query: np.ndarray, rare: np.ndarray, result: np.ndarray) -> None:
+        for block in np.flatnonzero(opened.any(axis=0)):
+            texts = np.flatnonzero(opened[:, block])
+            result[texts, block] = query[texts] @ self.dense[block] + rare[texts, block]
 
     def nearest(self, cosine: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Places and cosines of the ``k`` nearest examples and of all that tie with the last."""
         least = np.partition(cosine, -k)[-k] if len(cosine) > k else 0.0
         found = np.flatnonzero(cosine >= max(least - 1e-12, 1e-12))
         found = found[np.lexsort((self.ids[found], -np.round(cosine[found], 12)))]
         return found, cosine[found]
 
-    def neighbours(self, own: list[int], counts: list[int], k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and cosines of the ``k`` nearest examples and of all that tie with the last."""
-        return self.nearest(self.cosines([(own, counts)])[0], k)
-
-    def scores(self, texts: list[tuple[list[int], list[int]]], k: int = NEIGHBOURS) -> list[tuple[float, list[int]]]:
+    def scores(self, texts: Terms, k: int = NEIGHBOURS) -> tuple[np.ndarray, list[list[int]]]:
         """Share of toxic votes, drawn to the overall share by half the nearest one's vote, and the nearest ids."""
-        result = [(self.blank_score, [])] * len(texts)
-        filled = [i for i, (own, _) in enumerate(texts) if len(own)]
-        for first in range(0, len(filled), BLOCK):
-            rows = filled[first:first + BLOCK]
-            for i, every in zip(rows, self.cosines([texts[i] for i in rows]), strict=True):
+        score, evidence = np.full(len(texts.first) - 1, self.blank_score), [[]] * (len(texts.first) - 1)
+        filled = np.flatnonzero(np.diff(texts.first)) if self.blocks else []
+        for first in range(0, len(filled), TEXTS):
+            rows = filled[first:first + TEXTS]
+            for i, every in zip(rows, self.cosines(texts.take(rows), k), strict=True):
                 found, cosine = self.nearest(every, k)
                 votes = (cosine / cosine[0]) ** 2 if len(found) else cosine
-                score = (votes @ self.labels[found] + self.prior / 2) / (votes.sum() + 1 / 2)
-                result[i] = float(score), self.ids[found[:3]].tolist()
-        return result
+                score[i] = (votes @ self.labels[found] + self.prior / 2) / (votes.sum() + 1 / 2)
+                evidence[i] = self.ids[found[:3]].tolist()
+        return score, evidence
 
 
-def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        seen, toxic = Counter(), Counter()
-        for text, label in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist(), strict=True):
-            own = terms(text or "").keys()
-            seen.update(own)
-            if label:
-                toxic.update(own)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64()),
-             pa.array([toxic[t] for t in seen], pa.int64())], ["term", "seen", "toxic"])
+def telling_weight(ids: np.ndarray, toxic: np.ndarray, terms: Terms, idf: np.ndarray) -> int:
+    """The weight under which examples kept apart are told best, toxic and other ones counting alike."""
+    apart = np.arange(len(ids)) % 3 == 0  # examples come in the order of a hash
+    rest, tried = np.flatnonzero(~apart), np.flatnonzero(apart)[:TRIED]
+    if not 0 < toxic[tried].sum() < len(tried):
+        return TELLING[0]
+    known, telling = terms.take(rest), telling_terms(terms.take(rest), toxic[rest], len(idf))
 
+    def hits(weight: int) -> float:
+        index = ExampleIndex(ids[rest], toxic[rest], known, idf * np.where(telling, weight, 1))
+        right = (index.scores(terms.take(tried))[0] >= TOXIC_FROM) == (toxic[tried] > 0)
+        return right[toxic[tried] > 0].mean() + right[toxic[tried] == 0].mean()
 
-def _vector(text: str | None, vocabulary: dict[str, int]) -> tuple[list[int], list[int]]:
-    own = [(vocabulary[t], n) for t, n in terms(text or "").items() if t in vocabulary]
-    return [t for t, _ in own], [n for _, n in own]
+    return max(TELLING, key=hits)
 
 
-def _frequencies(vocabulary: dict[str, int]):
+def _example_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for low, high in slices(batch.column("text")):
+            part = batch.slice(low, high - low)
+            terms = text_terms(part.column("text"))
+            first = pa.array(terms.first, pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), part.column("toxic"), pa.ListArray.from_arrays(first, terms.term.view(np.int64)),
+                 pa.ListArray.from_arrays(first, pa.array(terms.count, pa.int32()))], ["doc_id", "toxic", "terms", "counts"])
+
+
+def _frequencies(vocabulary: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(len(vocabulary), np.int64)
         for batch in batches:
-            for text in batch.column("text").to_pylist():
-                seen[_vector(text, vocabulary)[0]] += 1
+            for low, high in slices(batch.column("text")):
+                terms = text_terms(batch.column("text").slice(low, high - low)).numbered(vocabulary)
+                seen += np.bincount(terms.term, minlength=len(vocabulary))
         found = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(seen[found])], ["term", "seen"])
     return run
 
 
-def _scores(index: ExampleIndex, vocabulary: dict[str, int]):
+def _scores(index: ExampleIndex, vocabulary: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                few = batch.slice(at, 1000)
-                scored = index.scores([_vector(text, vocabulary) for text in few.column("text").to_pylist()])
+            for low, high in slices(batch.column("text")):
+                part = batch.slice(low, high - low)
+                score, evidence = index.scores(text_terms(part.column("text")).numbered(vocabulary))
                 yield pa.RecordBatch.from_arrays(
-                    [few.column("row"), pa.array([s for s, _ in scored], pa.float64()),
-                     pa.array([e for _, e in scored], pa.list_(pa.int64()))], ["row", "score", "evidence"])
+                    [part.column("row"), pa.array(score), pa.array(evidence, pa.list_(pa.int64()))],
+                    ["row", "score", "evidence"])
     return run
 
 
@@ -180,24 +265,22 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, keep: list[str] | No
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
     known = F.broadcast(staging.store(known, "known"))  # max_examples rows of two numbers
     examples = staging.store(documents.select("doc_id", "text").join(known, "doc_id"), "examples")
-    total, positive = examples.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    seen = map_batches(examples.select("text", "toxic"), _term_counts, "term string, seen long, toxic long")
-    sums = seen.groupBy("term").agg(F.sum("seen").alias("seen"), F.sum("toxic").alias("toxic"))
-    # Chi-squared of term and label; 30 is far beyond chance for any size of vocabulary.
-    expected = F.col("seen") * (positive / max(total, 1))
-    strength = (F.col("toxic") - expected) ** 2 / (expected * (1 - positive / max(total, 1)))
-    telling = (F.col("toxic") > expected) & (F.col("toxic") >= 0.9 * F.col("seen"))
-    marked = telling & (strength >= 30) if 0 < positive < total else F.lit(False)
-    chosen = sums.select("term", marked.alias("telling")).toArrow()
-    chosen = chosen.sort_by("term")
-    vocabulary = {term: i for i, term in enumerate(chosen.column("term").to_pylist())}
+    held = (map_batches(examples.select("doc_id", "toxic", "text"), _example_terms,
+                        "doc_id long, toxic int, terms array<long>, counts array<int>")
+            .orderBy(F.xxhash64("doc_id"), "doc_id").toArrow().combine_chunks())
+    ids, toxic = (held.column(c).to_numpy().astype(np.int64) for c in ("doc_id", "toxic"))
+    size = pc.list_value_length(held.column("terms")).to_numpy()
+    hashed = Terms(np.concatenate(([0], np.cumsum(size))), pc.list_flatten(held.column("terms")).to_numpy().view(np.uint64),
+                   pc.list_flatten(held.column("counts")).to_numpy())
+    vocabulary = np.unique(hashed.term)
+    terms = hashed.numbered(vocabulary)
     found = (map_batches(documents.select("text"), _frequencies(vocabulary), "term long, seen long")
              .groupBy("term").agg(F.sum("seen").alias("seen")).toArrow())
     seen = np.ones(len(vocabulary))
     seen[found.column("term").to_numpy()] = found.column("seen").to_numpy()
-    idf = np.log(1 + documents.count() / seen) * np.where(chosen.column("telling").to_numpy(), TELLING, 1)
-    index = ExampleIndex([(i, toxic, *map(np.array, _vector(text, vocabulary))) for i, toxic, text in
-                          examples.select("doc_id", "toxic", "text").toLocalIterator()], idf)
+    idf = np.log(1 + documents.count() / seen)
+    weight = telling_weight(ids, toxic, terms, idf)
+    index = ExampleIndex(ids, toxic, terms, idf * np.where(telling_terms(terms, toxic, len(idf)), weight, 1))
 
     row = documents.select(F.struct(*[F.col(f"`{c}`") for c in keep or ["doc_id"]]).alias("row"), "text",
                            F.col("doc_id").alias("own"))

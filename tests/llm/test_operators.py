@@ -229,21 +229,35 @@ def test_benchmark_items(spark, nothing):
     assert decontaminate.find_benchmark_items(nothing, items).count() == 0
 
 
-def test_example_index_is_exact():
-    rnd = random.Random(2)
-    examples = []
-    for i in range(500):
-        own = sorted(rnd.sample(range(40), rnd.randrange(1, 6)))
-        examples.append((i, i % 2, own, [rnd.randrange(1, 4) for _ in own]))
-    index = toxicity.ExampleIndex(examples, np.linspace(1, 3, 40))
-    dense = np.zeros((500, 40))
-    for i, _, own, counts in examples:
-        dense[i, own] = index.weights(own, counts)
-    for i in range(0, 500, 25):
-        found, cosine = index.neighbours(*examples[i][2:], 10)
-        every = dense @ dense[i]
+def test_example_index_is_exact(monkeypatch):
+    monkeypatch.setattr(toxicity, "BLOCK", 8)
+    random_terms = np.random.default_rng(2)
+    # Three groups with terms of their own, as languages have, and some terms of all.
+    own = [np.unique(np.append(random_terms.integers(0, 30, 4) + 30 * (i % 3), random_terms.integers(90, 120, 2)))
+           for i in range(500)] + [np.zeros(0, np.int64)]
+    terms = toxicity.Terms(np.concatenate(([0], np.cumsum([len(x) for x in own]))), np.concatenate(own),
+                           random_terms.integers(1, 4, sum(map(len, own))))
+    index = toxicity.ExampleIndex(np.arange(501), np.arange(501) % 2, terms, np.linspace(1, 3, 120))
+    dense = np.zeros((501, 120))
+    dense[terms.row, terms.term] = index.weights(terms)
+    opened = []
+    monkeypatch.setattr(index, "_open", lambda *x, f=index._open: (opened.append(x[0].mean()), f(*x)))
+    for i, cosine in enumerate(index.cosines(terms.take(np.arange(0, 500, 5)), 10)):
+        found, cosine = index.nearest(cosine, 10)
+        every = dense @ dense[5 * i]
         assert set(index.ids[found]) == set(np.flatnonzero(every >= np.sort(every)[-10] - 1e-9))
         assert cosine == pytest.approx(every[index.ids[found]])
+    assert sum(opened) < 0.8  # the other blocks were skipped
+
+
+def test_terms_are_words_and_beginnings_of_longer_words():
+    import pyarrow as pa
+    texts = ["Word words, WORD! \u00c9t\u00e9s \u00e9t\u00e9s_1", None, "", "wordy", "word words word \u00e9t\u00e9s \u00e9t\u00e9s_1"]
+    terms = toxicity.text_terms(pa.array(texts))
+    each = [terms.take(np.array([i])) for i in range(5)]
+    # word, words, word*, and the two others with one beginning.
+    assert [len(t.term) for t in each] == [6, 0, 0, 2, 6] and each[0].count.sum() == 7
+    assert each[0].term.tolist() == each[4].term.tolist() and len(set(each[3].term) & set(each[0].term)) == 1
 
 
 def test_toxic_texts_without_telling_terms_are_found(spark):
