@@ -41,7 +41,7 @@ def encoder(path: str) -> tiktoken.Encoding:
     """
     with open(path, encoding="utf-8") as file:
         saved = json.load(file)
-    special = {t["content"] for t in saved.get("added_tokens", [])}
+    special = {t["content"]: t["id"] for t in saved.get("added_tokens", [])}
     plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
     byte_of = {chr(b): b for b in plain}
     byte_of |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
@@ -51,16 +51,18 @@ def encoder(path: str) -> tiktoken.Encoding:
     if merged != sorted(merged):
         raise ValueError(f"{path}: merges are not ranked by id")
     ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items() if token not in special}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
+                             special_tokens=special)
 
 
 def _tokenised(path: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, total = encoder(path).encode_ordinary, TaskContext.get().partitionId(), 0
+        # Like the tokenizer itself, read its special tokens where a text spells them out.
+        encode, part, total = encoder(path).encode, TaskContext.get().partitionId(), 0
         for batch in batches:
             for at in range(0, len(batch), 500):
                 few = batch.slice(at, 500)
-                ids = [[*encode(text or ""), end_id] for text in few.column("text").to_pylist()]
+                ids = [[*encode(text or "", allowed_special="all"), end_id] for text in few.column("text").to_pylist()]
                 sizes = np.fromiter(map(len, ids), np.int64, len(ids))
                 ends = total + np.cumsum(sizes)
                 flat = np.fromiter((i for row in ids for i in row), np.int32, int(sizes.sum()))

@@ -190,17 +190,16 @@ class ExampleIndex:
 
 
 def telling_weight(ids: np.ndarray, toxic: np.ndarray, terms: Terms, idf: np.ndarray) -> int:
-    """The weight under which examples kept apart are told best, toxic and other ones counting alike."""
+    """The weight under which the fewest examples kept apart are mistaken; of equals the least."""
     apart = np.arange(len(ids)) % 3 == 0  # examples come in the order of a hash
     rest, tried = np.flatnonzero(~apart), np.flatnonzero(apart)[:TRIED]
     if not 0 < toxic[tried].sum() < len(tried):
         return TELLING[0]
     known, telling = terms.take(rest), telling_terms(terms.take(rest), toxic[rest], len(idf))
 
-    def hits(weight: int) -> float:
+    def hits(weight: int) -> int:
         index = ExampleIndex(ids[rest], toxic[rest], known, idf * np.where(telling, weight, 1))
-        right = (index.scores(terms.take(tried))[0] >= TOXIC_FROM) == (toxic[tried] > 0)
-        return right[toxic[tried] > 0].mean() + right[toxic[tried] == 0].mean()
+        return ((index.scores(terms.take(tried))[0] >= TOXIC_FROM) == (toxic[tried] > 0)).sum()
 
     return max(TELLING, key=hits)
 

@@ -104,8 +104,10 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, block_
     queries = map_batches(sized(asked), _packed(QUERY_ROWS), packed).select(
         "size", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"),
         F.explode(F.sequence(F.lit(0), F.lit(cells - 1))).alias("cell"))
-    candidates = map_batches(sized(usable).repartition(cells), _packed(block_rows), packed).withColumn(
-        "cell", F.pmod(F.xxhash64("ids"), F.lit(cells)).cast("int"))
+    # The cell follows from the id, so a task that runs again packs the same vectors.
+    cell = F.pmod(F.xxhash64("vec_id"), F.lit(cells)).cast("int")
+    candidates = map_batches(sized(usable).repartitionById(cells, cell), _packed(block_rows), packed).withColumn(
+        "cell", F.spark_partition_id())
     found = candidates.join(queries, ["size", "cell"]).mapInPandas(_tiles(k), TILE_FOUND)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

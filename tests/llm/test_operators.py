@@ -170,10 +170,13 @@ def test_communication_matrix_has_exact_sums():
     assert matrix.sum(axis=1).tolist() == rows and np.ptp(matrix.sum(axis=0)) <= 1 and matrix.min() >= 0
 
 
-def test_packing_is_an_exact_round_trip(documents, texts, nothing):
+def test_packing_is_an_exact_round_trip(spark, documents, texts, nothing):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
+    marked = [(96, "one<|endoftext|>two <|endoftext|>"), (97, "<|endoftext|"), (98, "<|endoftext|><|endoftext|>\n")]
+    texts = texts + marked
+    documents = documents.select("doc_id", "text").union(spark.createDataFrame(marked, "doc_id long, text string"))
     want = collections.Counter(tuple([*tokenizer.encode(t or "", add_special_tokens=False).ids, 1]) for _, t in texts)
     pieces = sorted(packing.pack_documents(documents, path, 256).collect(), key=lambda r: (r.sequence_id, r.offset))
     place, found, open_ids = 0, collections.Counter(), []
