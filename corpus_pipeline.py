@@ -26,8 +26,9 @@ from pumpline.tables import read_table
 
 
 def _marked(docs: DataFrame) -> DataFrame:
-    """Documents with a key that is never null and tells texts of one ``doc_id`` apart."""
-    return docs.withColumn("_mark", F.xxhash64("doc_id", "text"))
+    """``doc_id``, ``text`` and the whole ``document`` with a key that is never null and tells texts of one ``doc_id`` apart."""
+    return docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"),
+                       F.xxhash64("doc_id", "text").alias("_mark"))
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame
     """Drop documents that are predicted to be toxic; null and empty texts stay."""
     docs = _marked(docs)
     scores = score_toxicity(docs, read_table(spark, tables, "labels"), keep=["_mark"])
-    return _without(docs, scores.where("predicted = 1")).drop("_mark")
+    return _without(docs, scores.where("predicted = 1")).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -54,7 +55,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> D
     repeated = Staging(spark, "repeated").store(
         docs.groupBy("_mark").count().where("count > 1").select("_mark"), "marks")
     return (kept.join(repeated, "_mark", "left_anti")
-            .unionByName(kept.join(repeated, "_mark", "left_semi").dropDuplicates(["_mark"])).drop("_mark"))
+            .unionByName(kept.join(repeated, "_mark", "left_semi").dropDuplicates(["_mark"])).select("document.*"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -62,14 +63,18 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> D
     docs = _marked(docs)
     leaks = find_benchmark_items(docs.select(F.col("_mark").alias("doc_id"), "text"),
                                  read_table(spark, tables, "benchmark"))
-    return _without(docs, leaks.select(F.col("doc_id").alias("_mark"))).drop("_mark")
+    return _without(docs, leaks.select(F.col("doc_id").alias("_mark"))).select("document.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Replace secrets in the texts; every document stays, and ``n_chars`` follows its text."""
-    scanned = scan_secrets(docs, keep=[c for c in docs.columns if c != "text"]).withColumnRenamed("clean_text", "text")
-    length = F.when(F.col("spans") == "", F.col("n_chars")).otherwise(F.char_length("text").cast("long"))
-    return scanned.withColumn("n_chars", length).select(docs.columns)
+    """Replace secrets in the texts; every document stays, and ``n_chars``, if there, follows its text."""
+    packed = docs.select("text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
+    scanned = scan_secrets(packed, keep=["document"])
+    replaced = scanned.withColumn("document", F.col("document").withField("text", F.col("clean_text")))
+    if "n_chars" in docs.columns:
+        length = F.when(F.col("spans") == "", F.col("document.n_chars")).otherwise(F.char_length("clean_text").cast("long"))
+        replaced = replaced.withColumn("document", F.col("document").withField("n_chars", length))
+    return replaced.select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
