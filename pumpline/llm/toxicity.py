@@ -154,7 +154,7 @@ class ExampleIndex:
         rare = np.bincount(cell, np.repeat(weight, size) * self.impact[place], count * self.blocks * BLOCK)
         rare = rare.reshape(count, self.blocks, BLOCK)
         bound = query @ self.peak + rare.max(axis=2) + 1e-12
-        result = np.zeros_like(rare)
+        result = np.zeros(rare.shape)
         ahead = min(self.blocks, 1 + -(-k // BLOCK))
         opened = bound >= np.partition(bound, -ahead, axis=1)[:, -ahead, None]
         self._open(opened, query, rare, result)
