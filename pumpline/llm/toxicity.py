@@ -49,7 +49,7 @@ class Terms:
 
     @property
     def row(self) -> np.ndarray:
-        return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
+        return np.repeat(np.arange(len(self.first) - 1, dtype=np.int32), np.diff(self.first))
 
     def take(self, rows: np.ndarray) -> Terms:
         size = np.diff(self.first)[rows]
@@ -62,7 +62,7 @@ class Terms:
         place = np.searchsorted(vocabulary, self.term)
         known = place < len(vocabulary)
         known[known] = vocabulary[place[known]] == self.term[known]
-        return Terms(np.concatenate(([0], np.cumsum(known)))[self.first], place[known], self.count[known])
+        return Terms(np.concatenate(([0], np.cumsum(known)))[self.first], place[known].astype(np.int32), self.count[known])
 
 
 def text_terms(texts: pa.Array) -> Terms:
@@ -108,7 +108,7 @@ class ExampleIndex:
         self.prior = (labels.sum() + 1) / (len(labels) + 2)
         self.blank_score = (labels[~filled].sum() + self.prior) / ((~filled).sum() + 1)
         size = np.bincount(terms.term, minlength=len(idf))
-        self.column = np.full(len(idf), -1)
+        self.column = np.full(len(idf), -1, np.int32)
         frequent = np.flatnonzero(size > FREQUENT * filled.sum())
         self.column[frequent] = np.arange(len(frequent))
         # Examples with the same strongest frequent term, mostly of one language, share blocks.
@@ -192,7 +192,7 @@ class ExampleIndex:
 def telling_weight(ids: np.ndarray, toxic: np.ndarray, terms: Terms, idf: np.ndarray) -> int:
     """The weight under which the fewest examples kept apart are mistaken; of equals the least."""
     apart = np.arange(len(ids)) % 3 == 0  # examples come in the order of a hash
-    rest, tried = np.flatnonzero(~apart), np.flatnonzero(apart)[:TRIED]
+    rest, tried = np.flatnonzero(~apart)[:2 * TRIED], np.flatnonzero(apart)[:TRIED]
     if not 0 < toxic[tried].sum() < len(tried):
         return TELLING[0]
     known, telling = terms.take(rest), telling_terms(terms.take(rest), toxic[rest], len(idf))
@@ -266,13 +266,14 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, keep: list[str] | No
     examples = staging.store(documents.select("doc_id", "text").join(known, "doc_id"), "examples")
     held = (map_batches(examples.select("doc_id", "toxic", "text"), _example_terms,
                         "doc_id long, toxic int, terms array<long>, counts array<int>")
-            .orderBy(F.xxhash64("doc_id"), "doc_id").toArrow().combine_chunks())
+            .orderBy(F.xxhash64("doc_id"), "doc_id").toArrow())
     ids, toxic = (held.column(c).to_numpy().astype(np.int64) for c in ("doc_id", "toxic"))
     size = pc.list_value_length(held.column("terms")).to_numpy()
     hashed = Terms(np.concatenate(([0], np.cumsum(size))), pc.list_flatten(held.column("terms")).to_numpy().view(np.uint64),
                    pc.list_flatten(held.column("counts")).to_numpy())
     vocabulary = np.unique(hashed.term)
     terms = hashed.numbered(vocabulary)
+    del held, hashed, size  # the largest things here, and not needed while jobs run
     found = (map_batches(documents.select("text"), _frequencies(vocabulary), "term long, seen long")
              .groupBy("term").agg(F.sum("seen").alias("seen")).toArrow())
     seen = np.ones(len(vocabulary))

@@ -29,7 +29,7 @@ def tables(spark, scratch):
     texts = [(i, f"{prose(i, 40)} {' '.join(random.Random(i).choices(INSULTS, k=12)) if i % 5 == 0 else ''}") for i in range(300)]
     spark.createDataFrame([(i, 1, int(i % 5 == 0)) for i in range(0, 250)], "doc_id long, quality int, toxic int").write.parquet(
         f"{scratch}/labels.parquet")
-    spark.createDataFrame([(1, prose(77, 30))], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    spark.createDataFrame([(1, prose(777, 30))], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     return scratch, texts
 
 
@@ -48,7 +48,7 @@ def test_one_of_each_group_of_near_duplicates_stays(spark, tables):
 
 
 def test_documents_with_benchmark_items_go(spark, tables):
-    rows = [(1, prose(3, 99)), (2, f"{prose(4, 50)} {prose(77, 30)} {prose(5, 9)}"), (3, None)]
+    rows = [(1, prose(3, 99)), (2, f"{prose(4, 50)} {prose(777, 30)} {prose(5, 9)}"), (3, None)]
     assert left(pipeline.drop_benchmark_leaks(spark, documents(spark, rows), tables[0])) == [(1, prose(3, 99)), None]
 
 
@@ -61,7 +61,7 @@ def test_secrets_are_replaced(spark, tables):
 
 def test_the_whole_pipeline_packs_what_is_left(spark, tables):
     root, texts = tables
-    documents(spark, texts + [(500, texts[1][1]), (501, prose(77, 30))]).write.parquet(f"{root}/documents.parquet")
+    documents(spark, texts + [(500, texts[1][1]), (501, prose(777, 30))]).write.parquet(f"{root}/documents.parquet")
     packed = pipeline.run(spark, root)
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == {i for i, _ in texts if i % 5}
     assert os.environ["TOKENIZER_DIR"] and len(pipeline.STAGES) == 5
