@@ -320,3 +320,23 @@ def test_templates_of_a_host_with_three_layouts(spark):
         spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert {i: t for i, t in got.items() if i < 100} == {i: prose(i, 30) for i in range(60)}
     assert all(got[100 + i] == prose(100 + i, 30) + " Yes" * (i % 3 == 0) for i in range(24))
+
+
+def test_article_text_that_recurs_or_has_telling_names_stays(spark):
+    step, promotion = "<li>Preheat the oven to 350 degrees</li>", "<ul><li>Read all our stories at half the price</li></ul>"
+    named = ("<p class='ad-hoc'>made {i}</p><div class='share-price'>cost {i}</div>"
+             "<pre><span class='hljs-comment'># one {i}</span> <span class='token comment'># two {i}</span></pre>"
+             "<div class='comment-list'>nice {i}</div>")
+    rows, want = [], {}
+    for i in range(200):
+        # A quarter of the pages share a step, and a third, beside the article, a promotion.
+        tag, shares = ("article", "div")[i % 2], i // 2 % 4 == 0
+        rows.append((i, f"https://cook.example.org/{i}", f"<body><{tag}><p>{prose(i, 40)}</p><ol>{step * shares}<li>{prose(i, 9)}"
+                     f"</li></ol>{named.format(i=i)}</{tag}>{promotion * (i % 3 == 0)}</body>"))
+        want[i] = (f"{prose(i, 40)} {'Preheat the oven to 350 degrees ' * shares}{prose(i, 9)} made {i} cost {i} "
+                   f"# one {i} # two {i}")
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in main_text.extract_main_text(pages).collect()} == want
+    # The same where templates are joined to their pages.
+    assert {r.page_id: r.text for r in main_text.extract_main_text(pages, most_shared=0).collect()} == want
+    assert main_text.extract_main_text(pages.limit(0)).count() == 0
