@@ -128,6 +128,19 @@ def test_near_passages(spark, nothing):
     assert near_passages.find_near_passages(nothing).count() == 0
 
 
+def test_every_similar_part_of_a_run_is_reported():
+    shared = np.arange(400)
+    own, other = shared.copy(), shared.copy()
+    # Between the copied parts only one shingle in five is left.
+    for low, high in ((100, 150), (220, 300)):
+        edited = np.arange(low, high)
+        own[edited[edited % 5 != 0]] += 1000
+    found = near_passages.align(own, other, 46, 0.8)
+    parts = ((0, 100), (150, 220), (300, 400))
+    assert all(a <= low and b >= high for (a, b, *_), (low, high) in zip(found, parts, strict=True))
+    assert all(a == c and b == d and s >= 0.8 for a, b, c, d, s in found)
+
+
 def test_compact_windows_are_the_wide_nodes_of_the_tree():
     hashes = np.array(random.Random(3).sample(range(10**6), 200), np.uint64)
     want = []
