@@ -18,7 +18,7 @@ from pumpline.sources.communes import parse_csv_lines
 from pumpline.tables import read_table
 
 
-def _descending(ts) -> Column:
+def newest_first(ts) -> Column:
     """A number that sorts a zone-free timestamp in reverse, whatever the
     session time zone."""
     return -F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{ts}`)")
@@ -45,7 +45,7 @@ def unseen_station_ids(lake: DataFrame, info: DataFrame, since: dt.date | None)
 def newest_page(answers: DataFrame) -> DataFrame:
     """Per station, the newest successful page (ties: the smallest html)."""
     ok = answers.where((F.col("status") == 200) & F.col("html").isNotNull())
-    best = ok.groupBy("s_id").agg(F.min(F.struct(_descending("fetched_at").alias("k"), "html",
+    best = ok.groupBy("s_id").agg(F.min(F.struct(newest_first("fetched_at").alias("k"), "html",
                                                  "fetched_at")).alias("b"))
     return best.select("s_id", F.col("b.html").alias("html"), F.col("b.fetched_at").alias("fetched_at"))
 
@@ -106,7 +106,7 @@ def info_coverage(lake: DataFrame, info: DataFrame) -> DataFrame:
 
 def station_brand(info: DataFrame) -> DataFrame:
     """Each station's brand from its newest info row (ties: smallest brand)."""
-    best = info.groupBy("Id_Pdv").agg(F.min(F.struct(_descending("Date_Scraping").alias("k"),
+    best = info.groupBy("Id_Pdv").agg(F.min(F.struct(newest_first("Date_Scraping").alias("k"),
                                                      "Marque")).alias("b"))
     return best.select(F.col("Id_Pdv").alias("s_id"), F.col("b.Marque").alias("marque"))
 
@@ -147,6 +147,13 @@ def station_density(lake: DataFrame, communes: DataFrame) -> DataFrame:
                     F.when(pop != 0, F.try_divide(st * 10000, pop)).alias("per_10k"))
 
 
+def commune_codes(communes: DataFrame) -> DataFrame:
+    """The commune code of each postal code (``s_cp``) and folded town name (``_k``)."""
+    return (communes.where(F.col("code_postal").isNotNull() & F.col("nom_standard").isNotNull())
+            .select(F.col("code_postal").alias("s_cp"), match_key("nom_standard").alias("_k"), "code_insee")
+            .groupBy("s_cp", "_k").agg(F.min("code_insee").alias("code_insee")))
+
+
 def match_station_towns(lake: DataFrame, communes: DataFrame) -> DataFrame:
     """Each station's (postal code, town) checked against the commune table,
     ignoring case, surrounding spaces and Unicode form; unmatched rows stay
@@ -155,10 +162,7 @@ def match_station_towns(lake: DataFrame, communes: DataFrame) -> DataFrame:
     towns = (lake.where(F.col("s_cp").isNotNull() & F.col("s_ville").isNotNull())
              .select("s_id", "s_cp", "s_ville").distinct())
     keyed = towns.withColumn("_k", match_key("s_ville"))
-    ref = (communes.where(F.col("code_postal").isNotNull() & F.col("nom_standard").isNotNull())
-           .select(F.col("code_postal").alias("s_cp"), match_key("nom_standard").alias("_k"), "code_insee")
-           .groupBy("s_cp", "_k").agg(F.min("code_insee").alias("code_insee")))
-    j = keyed.join(ref, ["s_cp", "_k"], "left")
+    j = keyed.join(commune_codes(communes), ["s_cp", "_k"], "left")
     return j.select("s_id", "s_cp", "s_ville", "code_insee", F.col("code_insee").isNotNull().alias("matched"))
 
 

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pumpline.functions.dates import stored_since
+from pumpline.config import resolve_as_of
+from pumpline.functions.dates import partition_day, stored_since
 from pumpline.operators.feed_rows import (
     cast_price_columns,
     drop_incomplete_prices,
@@ -23,7 +24,9 @@ from pumpline.operators.feed_rows import (
 from pumpline.plans.ingest import REFRESH_DAILY_SQL, feeds_from_table, refresh_daily, stage_lake
 from pumpline.schemas import LAKE_COLUMNS
 from pumpline.session import work_dir
-from pumpline.sources.archives import store_once
+from pumpline.sources.archives import readable_archives, store_once, unzip_in_chunks
+from pumpline.sources.day_writer import DayWriter
+from pumpline.sources.feeds import scan_station_xml
 from pumpline.sources.lake import append_to_days, read_lake
 from pumpline.tables import read_table
 
@@ -58,6 +61,36 @@ def recover_late_updates(spark: SparkSession, feeds: DataFrame, lake_root: str,
     return missing.select(*UPDATE, F.col("first.feed_date").alias("first_feed"), "copies")
 
 
+def repair_missing_days(spark: SparkSession, archives: DataFrame, lake_root: str, rejects_path: str, as_of=None) -> DataFrame:
+    """Load the days before ``as_of`` on which the lake has no row, from ``archives`` fetched for them.
+
+    Of a day's archives exactly the updates dated on that day are added,
+    repeats included; days that have rows stay as they are.  Elements of the
+    day whose values don't convert, or whose time can't be read, replace the
+    table at ``rejects_path``, each with its reason.  Returns every missing day
+    with its readable archives, the updates added and their stations; a day
+    without any stays missing and is tried again by the next run.
+    """
+    base, as_of = work_dir(spark, "missing_days"), resolve_as_of(spark, as_of)
+    writer = DayWriter(spark, lake_root)  # first finishes days that a stopped job left out
+    present = read_lake(spark, lake_root).select(partition_day().alias("day")).where(F.col("day") < F.lit(as_of)).distinct()
+    every = present.agg(F.min("day").alias("first")).select(
+        F.explode(F.sequence("first", F.date_sub(F.lit(as_of), 1))).alias("day"))
+    missing = store_once(every.join(present, "day", "left_anti"), f"{base}/days")
+    fetched = archives.join(missing, F.col("feed_date") == F.col("day"), "left_semi")
+    elements = drop_incomplete_prices(flatten_prices(scan_station_xml(unzip_in_chunks(fetched), f"{base}/xml")))
+    own_day = F.coalesce(update_date() == F.col("feed_date"), F.lit(False))
+    quarantine_bad_prices(elements.where(own_day | update_date().isNull())).write.mode("overwrite").parquet(rejects_path)
+    found = store_once(cast_price_columns(elements.where(own_day & is_convertible()), strict=False).select(*LAKE_COLUMNS),
+                       f"{base}/found")
+    if not found.isEmpty():
+        writer.replace(found)
+    read = readable_archives(fetched).groupBy(F.col("feed_date").alias("day")).agg(F.count(F.lit(1)).alias("archives"))
+    added = found.groupBy(F.col("p_maj_date").alias("day")).agg(F.count(F.lit(1)).alias("updates"),
+                                                                F.countDistinct("s_id").alias("stations"))
+    return missing.join(read, "day", "left").join(added, "day", "left").na.fill(0)
+
+
 # Runnable over a tables folder -------------------------------------------------
 
 def run_recover_late_updates(spark, tables, as_of=None):

@@ -182,6 +182,18 @@ def _chunks(body: bytes, chunk_chars: int):
                 return
 
 
+def readable_archives(archives: DataFrame) -> DataFrame:
+    """``archive_id`` and ``feed_date`` of the successful archives that unpack to their end, also of empty ones."""
+    ship_package(archives.sparkSession)
+    ok = archives.where((F.col("status") == 200) & F.col("body").isNotNull())
+
+    def run(batches):
+        for pdf in batches:
+            yield pdf.loc[[_is_readable(body) for body in pdf["body"]], ["archive_id", "feed_date"]]
+
+    return ok.select("archive_id", "feed_date", "body").mapInPandas(run, "archive_id long, feed_date date")
+
+
 def unzip_in_chunks(archives: DataFrame, chunk_chars: int = 16 << 20) -> DataFrame:
     """Like ``unzip_first_member`` but yields bounded fragments of whole
     station elements, so rows stay small however large an archive is.  A task
