@@ -198,11 +198,15 @@ def run_extract_station_info(spark, tables):
     return extract_station_info(read_table(spark, tables, "station_pages"))
 
 
-def run_station_info_history(spark, tables):
+def read_scrapes(spark, tables):
     """Stored station info together with what the pages of the newest and of earlier scrape runs say."""
     pages = read_table(spark, tables, "station_pages").unionByName(read_table(spark, tables, "past_station_pages"))
     scraped = extract_station_info(pages).withColumnsRenamed({"s_id": "Id_Pdv", "fetched_at": "Date_Scraping"})
-    return station_info_history(read_table(spark, tables, "station_info").unionByName(scraped))
+    return read_table(spark, tables, "station_info").unionByName(scraped)
+
+
+def run_station_info_history(spark, tables):
+    return station_info_history(read_scrapes(spark, tables))
 
 
 def run_info_coverage(spark, tables):
