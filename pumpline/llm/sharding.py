@@ -10,6 +10,8 @@ task sees more than one partition or one slice of a shard.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,22 +31,46 @@ def communication_matrix(partition_rows: list[int], shards: int, seed: int) -> n
         open_rows = int(left.sum())
         for s in range(shards):
             open_rows -= int(left[s])
-            matrix[i, s] = _hypergeometric(generator, int(left[s]), open_rows, rows)
+            matrix[i, s] = hypergeometric(generator, int(left[s]), open_rows, rows)
             rows -= int(matrix[i, s])
         left -= matrix[i]
     return matrix
 
 
-def _hypergeometric(generator: np.random.Generator, good: int, bad: int, draws: int) -> int:
-    if draws == 0 or good == 0:
+def _rest(n: int) -> float:
+    """What Stirling's ``n * log(n) - n`` leaves of the logarithm of ``n!``."""
+    if n < 16:
+        return math.lgamma(n + 1) - n * math.log(max(n, 1)) + n
+    return math.log(2 * math.pi * n) / 2 + 1 / (12 * n) - 1 / (360 * n**3)
+
+
+def _thinning(n: int, k: int) -> float:
+    """Logarithm of ``n * (n - 1) * ... * (n - k + 1) / n**k``, precise for large ``n`` too."""
+    return (-(n - k) * math.log1p(-k / n) if k < n else 0.0) - k + _rest(n) - _rest(n - k)
+
+
+def hypergeometric(generator: np.random.Generator, good: int, bad: int, draws: int) -> int:
+    """How many of ``draws`` rows taken without replacement are good, for any number of rows.
+
+    Draws with replacement are proposed and accepted as often as they are
+    likelier without; the largest such ratio lies at ``peak``.
+    """
+    total = good + bad
+    if good == 0 or draws == 0:
         return 0
-    if bad == 0:
-        return draws
-    if good + bad >= 10**9:
-        # Beyond the generator's range a partition is so small a part of the rows left that
-        # drawing with replacement gives the same distribution but for one part in thousands.
-        return min(good, max(draws - bad, int(generator.binomial(draws, good / (good + bad)))))
-    return int(generator.hypergeometric(good, bad, draws))
+    # Swapping roles gives few draws from at least as many good and bad rows.
+    if 2 * draws > total:
+        return good - hypergeometric(generator, good, bad, total - draws)
+    if 2 * good > total:
+        return draws - hypergeometric(generator, bad, good, draws)
+    if draws > good:
+        good, bad, draws = draws, total - draws, good
+    peak = min(draws, good * (draws - 1) // total + 1)
+    most = _thinning(good, peak) + _thinning(bad, draws - peak)
+    while True:
+        found = int(generator.binomial(draws, good / total))
+        if math.log(1 - generator.random()) <= _thinning(good, found) + _thinning(bad, draws - found) - most:
+            return found
 
 
 def shuffle_into_shards(table: DataFrame, shards: int, seed: int = 0) -> DataFrame:

@@ -6,6 +6,7 @@ All texts, credentials, votes and pages are made up for the tests.
 import collections
 import hashlib
 import itertools
+import math
 import os
 import random
 import re
@@ -183,6 +184,30 @@ def test_communication_matrix_has_exact_sums():
     assert matrix.sum(axis=1).tolist() == rows and np.ptp(matrix.sum(axis=0)) <= 1 and matrix.min() >= 0
 
 
+def test_counts_are_drawn_without_replacement():
+    generator, n = np.random.default_rng(5), 20_000
+    for good, bad, draws in ((5, 7, 4), (3, 30, 20), (40, 9, 30), (1, 1, 1), (6, 6, 12)):
+        counts = collections.Counter(sharding.hypergeometric(generator, good, bad, draws) for _ in range(n))
+        chance = {k: math.comb(good, k) * math.comb(bad, draws - k) / math.comb(good + bad, draws)
+                  for k in range(max(0, draws - bad), min(good, draws) + 1)}
+        assert counts.keys() <= chance.keys()
+        assert all(abs(counts[k] - n * p) <= 5 * math.sqrt(n * p) + 3 for k, p in chance.items())
+    good, bad, draws = 3 * 10**11, 5 * 10**11, 3 * 10**11  # so many draws that the rows left matter
+    found = np.array([sharding.hypergeometric(generator, good, bad, draws) for _ in range(n)], float)
+    share = good / (good + bad)
+    spread = math.sqrt(draws * share * (1 - share) * bad / (good + bad))
+    assert abs(found.mean() - draws * share) < 5 * spread / math.sqrt(n) and found.std() == pytest.approx(spread, rel=0.03)
+
+
+def test_shuffle_is_uniform(spark):
+    rows = spark.range(0, 40_000, 1, 7)
+    shard, slot = (np.array(x) for x in zip(*[(r.shard, r.slot) for r in sharding.shuffle_into_shards(
+        rows, 4, seed=3).orderBy("id").select("shard", "slot").collect()], strict=True))
+    # Every tenth of the table is spread evenly over the tenths of all shards.
+    cells = np.bincount(np.arange(40_000) // 4_000 * 40 + shard * 10 + slot // 1_000, minlength=400)
+    assert 250 < ((cells - 100) ** 2 / 100).sum() < 460
+
+
 def test_packing_is_an_exact_round_trip(spark, documents, texts, nothing):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
