@@ -11,7 +11,7 @@ similar.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +28,8 @@ RADIUS = 20
 PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 BITS = np.arange(64, dtype=np.uint64)
 PASS_BYTES = 16 << 20
+#: Shingles of a text that are searched at once.
+PIECE = 5000
 FOUND = "doc_id long, item_id long, start_word long, n_words long, similarity double"
 
 
@@ -36,35 +38,42 @@ class ItemIndex:
 
     def __init__(self, items: list[tuple[int, str]]):
         value, _, counts = words(*buffers(pa.array([text for _, text in items], pa.string())), PUNCTUATION)
-        hashes, numbers = shingles(value, counts)
+        hashes, self.sizes = shingles(value, counts)
+        parts = np.split(hashes, np.cumsum(self.sizes)[:-1])
         self.ids = [i for i, _ in items]
         self.n_words = counts
-        self.sets = [Counter(part.tolist()) for part in np.split(hashes, np.cumsum(numbers)[:-1])]
-        self.sizes = numbers
-        self.items_of = defaultdict(list)
-        for i, own in enumerate(self.sets):
-            for shingle in own:
-                self.items_of[shingle].append(i)
+        self.sets = [Counter(part.tolist()) for part in parts]
+        # Each shingle's items lie together, with the weight that the shingle has in them.
+        item = np.repeat(np.arange(len(items)), self.sizes)
+        order = np.lexsort((item, hashes))
+        shingle, item = hashes[order], item[order]
+        opens = np.flatnonzero(np.diff(shingle, prepend=~shingle[:1]).astype(bool) | np.diff(item, prepend=-1).astype(bool))
+        self.item = item[opens]
+        self.known, self.first, self.n_items = np.unique(shingle[opens], return_index=True, return_counts=True)
         # Shingles that many items share say less about any of them.
         self.full = 1 + np.log(max(1, len(items)))
-        self.weight = {s: self.full - np.log(len(i)) for s, i in self.items_of.items()}
-        self.known = np.array(sorted(self.items_of), np.uint64)
+        self.known_weight = self.full - np.log(self.n_items)
+        self.weight = dict(zip(self.known.tolist(), self.known_weight.tolist(), strict=True))
+        self.amount = np.diff(opens, append=len(item)) * np.repeat(self.known_weight, self.n_items)
+        self.total = np.bincount(self.item, self.amount, len(items))
         self.present = np.zeros(1 << 20, bool)
         self.present[self.known & np.uint64((1 << 20) - 1)] = True
-        self.prints = np.array([self.fingerprints(part, [0], len(part))[0] if len(part) else 0
-                                for part in np.split(hashes, np.cumsum(numbers)[:-1])], np.uint64)
+        self.prints = np.array([self.fingerprints(part, np.zeros(1, np.int64), len(part))[0] if len(part) else 0
+                                for part in parts], np.uint64)
         distance = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None] ^ np.arange(256, dtype=np.uint8))
-        own_blocks = self.prints.view(np.uint8).reshape(-1, 8)
-        self.near = np.stack([distance[:, own_blocks[:, b]] <= RADIUS // 8 for b in range(8)])
+        self.near = distance <= RADIUS // 8
 
-    def weights(self, part: np.ndarray) -> np.ndarray:
-        return np.array([self.weight.get(s, self.full) for s in part.tolist()])
+    def places(self, part: np.ndarray) -> np.ndarray:
+        """Each shingle's place among the known ones, or -1."""
+        place = np.minimum(np.searchsorted(self.known, part), len(self.known) - 1)
+        return np.where(self.known[place] == part, place, -1)
 
-    def fingerprints(self, part: np.ndarray, starts: list[int] | np.ndarray, size: int) -> np.ndarray:
+    def fingerprints(self, part: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
         """SimHash of each window of ``size`` shingles; the last ones may be shorter."""
-        signs = np.where((part[:, None] >> BITS) & np.uint64(1), 1.0, -1.0) * self.weights(part)[:, None]
+        place = self.places(part)
+        weight = np.where(place < 0, self.full, self.known_weight[place])
+        signs = np.where((part[:, None] >> BITS) & np.uint64(1), 1.0, -1.0) * weight[:, None]
         sums = np.concatenate((np.zeros((1, 64)), np.cumsum(signs, axis=0)))
-        starts = np.asarray(starts)
         total = sums[np.minimum(starts + size, len(part))] - sums[starts]
         return ((total > 0).astype(np.uint64) << BITS).sum(axis=1, dtype=np.uint64)
 
@@ -76,34 +85,47 @@ class ItemIndex:
         return common / (every + sum(n * self.weight[s] for s, n in item.items()) - common)
 
     def search(self, hashes: np.ndarray, threshold: float) -> Iterator[tuple[int, int, int, float]]:
-        """Item, first word, words and similarity of the best window of each item found in one text."""
-        maybe = np.flatnonzero(self.present[hashes & np.uint64((1 << 20) - 1)])
-        hits = defaultdict(list)
-        for at in maybe.tolist():
-            for i in self.items_of.get(int(hashes[at]), ()):
-                hits[i].append(at)
-        by_size = defaultdict(list)
-        for i, at in hits.items():
-            by_size[int(self.sizes[i])].append((i, at))
-        for size, found in by_size.items():
-            starts = np.unique(np.concatenate([np.asarray(at)[:, None] - np.arange(size) for _, at in found]))
-            starts = starts[starts >= 0]
-            low, own = int(starts[0]), [i for i, _ in found]
-            # Gaps without hits are left out piece by piece, so a long text costs no more than its hits.
-            for run in np.split(starts, np.flatnonzero(np.diff(starts) > 1) + 1):
-                low = int(run[0])
-                prints = self.fingerprints(hashes[low:int(run[-1]) + size], run - low, size)
-                blocks = prints.view(np.uint8).reshape(-1, 8)
-                near = np.zeros((len(run), len(own)), bool)
-                for b in range(8):
-                    near |= self.near[b][blocks[:, b]][:, own]
-                near &= np.bitwise_count(prints[:, None] ^ self.prints[own]) <= RADIUS
-                for column in np.flatnonzero(near.any(axis=0)):
-                    i = own[column]
-                    windows = run[near[:, column]].tolist()
-                    best = max(((self.similarity(Counter(hashes[w:w + size].tolist()), i), -w) for w in windows))
-                    if best[0] >= threshold:
-                        yield i, -best[1], int(self.n_words[i]), best[0]
+        """Item, first word, words and similarity of the best window of each item found in each piece of a text.
+
+        Pieces overlap by the longest item, so every window lies whole in one
+        of them, and memory grows neither with the text nor with what it holds.
+        """
+        longest = int(self.sizes.max())
+        step = max(PIECE, longest)
+        for low in range(0, len(hashes), step):
+            for i, start, n, similarity in self._search(hashes[low:low + step + longest - 1], step, threshold):
+                yield i, low + start, n, similarity
+
+    def _search(self, hashes: np.ndarray, step: int, threshold: float) -> Iterator[tuple[int, int, int, float]]:
+        here = np.flatnonzero(self.present[hashes & np.uint64((1 << 20) - 1)])
+        place = self.places(hashes[here])
+        here, place = here[place >= 0], place[place >= 0]
+        # Only items with enough of their weight in the piece can have a similar window there.
+        found = np.unique(place)
+        length = self.n_items[found]
+        posting = np.repeat(self.first[found] - np.cumsum(length) + length, length) + np.arange(length.sum())
+        shared = np.bincount(self.item[posting], self.amount[posting], len(self.ids))
+        items = np.flatnonzero((shared > 0) & (shared >= (threshold - 1e-9) * self.total))
+        for size in np.unique(self.sizes[items]).tolist():
+            windows = {}
+            for i in items[self.sizes[items] == size].tolist():
+                own = np.fromiter(self.sets[i], np.uint64, len(self.sets[i]))
+                at = here[np.isin(place, self.places(own))]
+                starts = np.unique(at[:, None] - np.arange(size))
+                windows[i] = starts[(starts >= 0) & (starts < step)]
+            starts = np.unique(np.concatenate(list(windows.values())))
+            # Gaps without hits are left out, so a long text costs no more than its hits.
+            prints = np.concatenate([np.zeros(0, np.uint64)] + [
+                self.fingerprints(hashes[run[0]:run[-1] + size], run - run[0], size)
+                for run in np.split(starts, np.flatnonzero(np.diff(starts) > 1) + 1) if len(run)])
+            for i, own in windows.items():
+                value = prints[np.searchsorted(starts, own)]
+                blocks = self.near[value.view(np.uint8).reshape(-1, 8), self.prints[i:i + 1].view(np.uint8)]
+                near = own[blocks.any(axis=1) & (np.bitwise_count(value ^ self.prints[i]) <= RADIUS)]
+                best = max(((self.similarity(Counter(hashes[w:w + size].tolist()), i), -w) for w in near.tolist()),
+                           default=(-1.0, 0))
+                if best[0] >= threshold:
+                    yield i, -best[1], int(self.n_words[i]), best[0]
 
 
 def _search(index: ItemIndex, threshold: float):

@@ -13,7 +13,8 @@ alone after a digit needs no further one.  The digits are strings, not bytes:
 2. Runs that differ but share their anchor are split in windows that reach far
    to its left and windows that reach far to its right, and grouped by those
    66 or 67 bytes.
-3. Inside such a group, windows are compared at full depth.
+3. Inside such a group, windows are compared at full depth.  A very large group
+   is compared in parts, which then meet under that last digit.
 """
 
 from __future__ import annotations
@@ -130,9 +131,14 @@ def hash_bytes(data: np.ndarray) -> int:
     return int.from_bytes(sha256(data.tobytes()).digest()[:8], "little", signed=True)
 
 
-def _repeated_windows(depth: int):
-    """Windows that also start earlier, from rows in order of their digit."""
-    def compare(rows: pa.Table) -> pa.RecordBatch:
+def _repeated_windows(depth: int, group_rows: int):
+    """Windows that also start earlier, from rows in order of their digit.
+
+    A group of more than ``group_rows`` rows is never gathered.  It is compared
+    part by part, and the first window of each text in a part leaves with
+    a ``digit`` of its own at full depth, under which the parts meet.
+    """
+    def compare(rows: pa.Table, whole: bool) -> pa.RecordBatch:
         data, offsets = buffers(rows.column("part"))
         counts = np.diff(offsets) - depth + 1
         row = np.repeat(np.arange(len(counts)), counts)
@@ -147,23 +153,41 @@ def _repeated_windows(depth: int):
         first = again & ~(np.concatenate(([False], again[:-1])) & (step > 0))
         number = np.cumsum(first)[again] - 1
         size = np.bincount(number, minlength=int(first.sum())) if again.any() else np.zeros(0, np.int64)
+        open_ = np.flatnonzero(~again) if not whole else np.zeros(0, np.int64)
+        out = np.concatenate((np.flatnonzero(first), open_))
+        digit = np.concatenate((np.zeros(len(size), np.int64), value[open_].view(np.int64)))
         return pa.RecordBatch.from_arrays(
-            [pa.array(doc[row[first]]), pa.array(copy[row[first]]), pa.array(start[first].astype(np.int32)),
-             pa.array(size.astype(np.int32))], ["doc", "copy", "start", "windows"])
+            [pa.array(digit, mask=np.arange(len(out)) < len(size)), pa.array(doc[row[out]]), pa.array(copy[row[out]]),
+             pa.array(start[out].astype(np.int32)),
+             pa.array(np.concatenate((size, np.ones(len(open_), np.int64))).astype(np.int32))],
+            ["digit", "doc", "copy", "start", "windows"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = None
+        kept, split = None, None  # rows of the last group, and the digit of a group that is compared in parts
         for batch in batches:
-            for at in range(0, len(batch), 10_000):
-                few = pa.Table.from_batches([batch.slice(at, 10_000)])
+            for at in range(0, len(batch), group_rows):
+                few = pa.Table.from_batches([batch.slice(at, group_rows)])
                 rows = pa.concat_tables([kept, few]) if kept is not None else few
                 digits = rows.column("digit").to_numpy()
+                if split is not None:
+                    end = int(np.searchsorted(digits, split, "right"))
+                    if end:
+                        yield compare(rows.slice(0, end), whole=False)
+                    rows, digits = rows.slice(end), digits[end:]
+                    if not len(digits):
+                        kept = None
+                        continue
+                    split = None
                 cut = int(np.searchsorted(digits, digits[-1]))  # the last group may go on
                 if cut:
-                    yield compare(rows.slice(0, cut))
+                    yield compare(rows.slice(0, cut), whole=True)
                 kept = rows.slice(cut)
+                if len(kept) > group_rows:
+                    split = digits[-1]
+                    yield compare(kept, whole=False)
+                    kept = None
         if kept is not None:
-            yield compare(kept)
+            yield compare(kept, whole=True)
     return run
 
 
@@ -194,7 +218,7 @@ def _remove(depth: int):
     return run
 
 
-def remove_repeated_bytes(documents: DataFrame, depth: int = 100) -> DataFrame:
+def remove_repeated_bytes(documents: DataFrame, depth: int = 100, group_rows: int = 50_000) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``kept`` and removed ``spans`` of every text (``doc_id``, ``text``).
 
     A byte is removed where a string of ``depth`` bytes that covers it also
@@ -217,16 +241,22 @@ def remove_repeated_bytes(documents: DataFrame, depth: int = 100) -> DataFrame:
     marked = (runs.withColumn("settled", (F.col("windows") < 0) | (earliest != place))
               .withColumn("open", ~F.col("settled") & (F.min("context").over(group) != F.max("context").over(group)))
               .where("settled or open").select("doc", "copy", "start", F.abs("windows").alias("windows"), "lead", "open"))
-    marked = Staging(documents.sparkSession, "repeated").store(marked, "runs")
+    staging = Staging(documents.sparkSession, "repeated")
+    marked = staging.store(marked, "runs")
 
     found = marked.where("open").groupBy("doc", "copy").agg(
         F.collect_list(F.struct("start", "windows", "lead")).alias("runs"))
     halves = map_batches(texts.join(found, ["doc", "copy"]), _halves(depth),
                          "digit long, doc long, copy int, start int, part binary")
-    split = map_batches(halves.repartition("digit").sortWithinPartitions("digit"), _repeated_windows(depth),
-                        "doc long, copy int, start int, windows int")
-    repeated = (marked.where("not open").select("doc", "copy", "start", "windows").union(split)
-                .groupBy("doc", "copy").agg(F.collect_set(F.struct("start", "windows")).alias("repeated")))
+    split = staging.store(map_batches(
+        halves.repartition("digit").sortWithinPartitions("digit"), _repeated_windows(depth, group_rows),
+        "digit long, doc long, copy int, start int, windows int"), "split")
+    same = Window.partitionBy("digit").orderBy("doc", "copy", "start")
+    parted = (split.where("digit is not null").withColumn("earliest", F.first(place).over(same))
+              .where(F.col("earliest") != place))
+    columns = ["doc", "copy", "start", "windows"]
+    repeated = (marked.where("not open").select(columns).union(split.where("digit is null").select(columns))
+                .union(parted.select(columns)).groupBy("doc", "copy").agg(F.collect_set(F.struct("start", "windows")).alias("repeated")))
     return map_batches(texts.join(repeated, ["doc", "copy"], "left").select("doc", "text", "repeated"), _remove(depth),
                        "doc long, n_bytes long, kept binary, spans array<struct<start:bigint,end:bigint>>").select(
         F.nullif("doc", F.lit(NO_ID)).alias("doc_id"), "n_bytes", "kept", "spans")

@@ -104,6 +104,8 @@ def test_sketches_keep_every_similar_pair(n):
 def test_repeated_bytes(spark, nothing):
     rows = [(1, "a" * 150), (2, "b" + "a" * 120 + "c"), (3, None), (4, ""), (5, "xyz " * 60), (6, "é" * 90),
             (7, "é" * 51 + "x"), (8, "a" * 99), (9, prose(1, 100)), (10, prose(2, 30) + prose(1, 100)[50:400])]
+    # One string of 80 bytes in many surroundings, some of them the same.
+    rows += [(20 + i, f"{prose(30 + i % 7, 9)} {prose(29, 40)[:80]} {prose(40 + i % 5, 9)}") for i in range(40)]
     seen, want = set(), {}
     for i, text in rows:
         data, gone = (text or "").encode(), set()
@@ -113,7 +115,9 @@ def test_repeated_bytes(spark, nothing):
             seen.add(data[at:at + 100])
         want[i] = bytes(b for at, b in enumerate(data) if at not in gone)
     table = spark.createDataFrame(rows, "doc_id long, text string")
-    assert {r.doc_id: bytes(r.kept) for r in repeated_bytes.remove_repeated_bytes(table).collect()} == want
+    for group_rows in (50_000, 3):
+        got = repeated_bytes.remove_repeated_bytes(table, group_rows=group_rows).collect()
+        assert {r.doc_id: bytes(r.kept) for r in got} == want
     twice = spark.createDataFrame([(1, prose(3, 90))] * 2, "doc_id long, text string")
     assert all(not r.spans for r in repeated_bytes.remove_repeated_bytes(twice).collect())
     assert repeated_bytes.remove_repeated_bytes(nothing).count() == 0
@@ -270,6 +274,26 @@ def test_benchmark_items(spark, nothing):
     assert decontaminate.find_benchmark_items(nothing, items).count() == 0
 
 
+def test_best_windows_equal_a_search_of_all_windows(monkeypatch):
+    import pyarrow as pa
+    monkeypatch.setattr(decontaminate, "PIECE", 64)
+    common = prose(70, 12)  # wording that many items share
+    items = [(i, f"{prose(i, 12 + i)} {common if i % 3 else ''}") for i in range(30)] + [(30, "two words"), (31, prose(5, 17))]
+    index = decontaminate.ItemIndex(items)
+    text = " ".join(f"{changed(t, i, i % 3)} {prose(500 + i, i % 7)}" for i, t in items * 2)
+    value, _, counts = decontaminate.words(*decontaminate.buffers(pa.array([text])), decontaminate.PUNCTUATION)
+    hashes, _ = decontaminate.shingles(value, counts)
+    got = {}
+    for i, start, _, similarity in index.search(hashes, 0.8):
+        got[i] = max(got.get(i, (0, 0)), (similarity, -start))
+    want = {}
+    for i, size in enumerate(index.sizes.tolist()):
+        best = max((index.similarity(collections.Counter(hashes[at:at + size].tolist()), i), -at) for at in range(len(hashes)))
+        if best[0] >= 0.8:
+            want[i] = best
+    assert got == want and set(range(0, 30, 3)) <= got.keys()  # every third item stands there unchanged
+
+
 def test_example_index_is_exact(monkeypatch):
     monkeypatch.setattr(toxicity, "BLOCK", 8)
     random_terms = np.random.default_rng(2)
