@@ -131,4 +131,6 @@ def fine_cell_neighbours(lat, lon, side_km: float, reach_km: float) -> Column:
         return F.transform(cols, lambda c: F.struct(r.alias("row"), c.alias("col")))
 
     cells = F.array_distinct(F.concat(*[band(o) for o in range(-k, k + 1)]))
-    return F.filter(cells, lambda c: ~((c["row"] == own["row"]) & (c["col"] == own["col"])))
+    # The outer bands are often out of reach; a little slack keeps points right at the border.
+    rows = [grid_row(lat + F.lit(sign * reach_km * (1 + 1e-9) / KM_PER_DEGREE), side_km) for sign in (-1, 1)]
+    return F.filter(cells, lambda c: c["row"].between(*rows) & ~((c["row"] == own["row"]) & (c["col"] == own["col"])))

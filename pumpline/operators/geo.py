@@ -17,20 +17,32 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pumpline.config import PLAUSIBLE_MAX, PLAUSIBLE_MIN, resolve_as_of
-from pumpline.functions.places import fine_cell, fine_cell_neighbours, grid_cell, grid_neighbours, haversine_km
+from pumpline.functions.places import (
+    EARTH_RADIUS_KM,
+    fine_cell,
+    fine_cell_neighbours,
+    grid_cell,
+    grid_neighbours,
+    haversine_km,
+)
 from pumpline.operators.analytics import PRICE_CHANGES_SQL, current_prices, price_changes
 from pumpline.operators.components import connected_components
 from pumpline.operators.dashboard import LATEST_PRICE_SQL
 from pumpline.operators.stations import COMMUNES_SQL
-from pumpline.session import checkpoint_root, work_dir
+from pumpline.session import checkpoint_root, ship_package, work_dir
 from pumpline.sources.archives import store_once
 from pumpline.sources.communes import parse_csv_lines
 from pumpline.tables import read_table
 
+#: Pairs of one station's slots and its rivals that are compared at once.
+PAIRS_AT_ONCE = 1 << 20
+
 
 def station_positions(lake: DataFrame) -> DataFrame:
     """Each station's position from its newest row with coordinates (ties:
@@ -107,49 +119,94 @@ def nearest_cheaper_station(lake: DataFrame, as_of: dt.date, fuel: str = "Gazole
                       F.col("b.r_p_prix").alias("cheaper_prix"), F.col("b.distance_km").alias("distance_km"))
 
 
+def _followers_in_area(radius_km: float, span: int):
+    """For the stations that an area owns, what their rivals did in the same and the next slot of ``span`` microseconds.
+
+    ``area`` has one row per station, fuel and slot.  Rivals are looked up in
+    one sorted array, a bounded number of pairs at a time.
+    """
+    lowest, highest = np.iinfo(np.int64).min, np.iinfo(np.int64).max
+
+    def run(area: pa.Table) -> pa.Table:
+        station, at, number = np.unique(area["s_id"].to_numpy(), return_index=True, return_inverse=True)
+        lat, lon = (np.radians(area[c].to_numpy()[at]) for c in ("lat", "lon"))
+        fuels = area["p_carburant"].combine_chunks().dictionary_encode()
+        fuel = fuels.indices.to_numpy()
+        first, last = (area[c].cast(pa.int64()).to_numpy() for c in ("first", "last"))
+        slot = first // span
+        width = slot.max() - slot.min() + 2
+        stride = len(fuels.dictionary) * width
+        key = number * stride + fuel * width + slot - slot.min()
+        order = np.argsort(key)
+        fuel, slot = fuel[order], slot[order]
+        key, first, last = (np.append(x[order], [highest] * 2) for x in (key, first, last))
+        begin, found = np.searchsorted(key, np.arange(len(station) + 1) * stride), []
+        for one in np.flatnonzero(area["own"].to_numpy()[at]):
+            a = (np.sin((lat - lat[one]) / 2) ** 2
+                 + np.cos(lat[one]) * np.cos(lat) * np.sin((lon - lon[one]) / 2) ** 2)
+            near = np.flatnonzero(2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(1.0, np.sqrt(a))) <= radius_km)
+            near, rows = near[near != one], slice(begin[one], begin[one + 1])
+            own, starts = key[rows, None], np.flatnonzero(np.diff(fuel[rows], prepend=-1))
+            later, soon = np.full(len(own), lowest), np.full(len(own), highest)
+            followers, step = np.zeros(len(starts), np.int64), max(1, PAIRS_AT_ONCE // len(own))
+            for rivals in (near[i:i + step] for i in range(0, len(near), step)):
+                wanted = own + (rivals - one) * stride
+                place = np.searchsorted(key, wanted)
+                there = key[place] == wanted
+                same = there & (last[place] > first[rows, None])
+                place_after = place + there
+                after = (key[place_after] == wanted + 1) & (first[place_after] <= last[rows, None] + span)
+                later = np.maximum(later, np.where(same, last[place], lowest).max(axis=1))
+                soon = np.minimum(soon, np.where(after, first[place_after], highest).min(axis=1))
+                followers += np.logical_or.reduceat(same | after, starts, axis=0).sum(axis=1)
+            met = np.flatnonzero((later > lowest) | (soon < highest))
+            found.append((np.full(len(met), station[one]), fuel[rows][met], slot[rows][met], later[met], soon[met],
+                          np.repeat(followers, np.diff(np.append(starts, len(own))))[met]))
+        s_id, fuel, slot, later, soon, followers = (
+            np.concatenate(x) for x in zip(*found, strict=True)) if found else [np.zeros(0, np.int64)] * 6
+        time = pa.timestamp("us")
+        return pa.table({"s_id": s_id, "p_carburant": fuels.dictionary.take(pa.array(fuel)), "slot": slot,
+                         "later": pa.array(later, mask=later == lowest).cast(time),
+                         "soon": pa.array(soon, mask=soon == highest).cast(time), "followers": followers})
+    return run
+
+
 def price_leaders(changes: DataFrame, positions: DataFrame, radius_km: float = 5.0, hours: int = 24) -> DataFrame:
     """How often rivals follow a station's price cuts, per fuel.
 
     ``changes`` are rows of ``price_changes``; a cut lowers one plausible
     price to another.  A rival is another station within ``radius_km``, and
-    it follows a cut by cutting the same fuel later, at most ``hours`` later
-    (a day or less).  Cuts of stations without a position are left out.
-
-    No two cuts are ever paired.  A rival's cuts of one day reduce to the
-    first and the last: a cut is followed if a rival's last cut of that day
-    is later, or its first cut of the next day is near enough.  So the join
-    of rivals grows with days, however many prices a station sends.
+    it follows a cut by cutting the same fuel later, at most ``hours`` later.
+    Cuts of stations without a position are left out.
+
+    No two cuts are ever paired.  Time is cut into slots of ``hours``, and a
+    station's cuts of one slot reduce to the first and the last: a cut is
+    followed if a rival's last cut of that slot is later, or its first cut of
+    the next slot is near enough.  Stations meet their rivals within areas
+    that also hold what lies around them, so a slot is sent to the few areas
+    in reach of its station, however many rivals there are.
     """
-    base = work_dir(changes.sparkSession, "price_leaders")
+    ship_package(changes.sparkSession)
     real = [F.col(c).between(PLAUSIBLE_MIN, PLAUSIBLE_MAX) for c in ("p_prix", "prev_prix")]
+    slot = F.floor((F.unix_date(F.to_date("p_maj")) * 24 + F.hour("p_maj")) / hours).alias("slot")
     cuts = store_once(changes.where(real[0] & real[1] & (F.col("delta") < 0))
                       .join(positions.select("s_id"), "s_id", "left_semi")
-                      .select("s_id", "p_carburant", "p_maj", F.to_date("p_maj").alias("day")), f"{base}/cuts")
-    stations = _materialize(positions.join(cuts.select("s_id").distinct(), "s_id", "left_semi"))
-    rivals = (pairs_within(stations, stations, radius_km).where("s_id <> r_s_id")
-              .select("s_id", F.col("r_s_id").alias("rival")))
-    days = cuts.groupBy("s_id", "p_carburant", "day").agg(F.min("p_maj").alias("first"), F.max("p_maj").alias("last"))
-    theirs = days.select(F.col("s_id").alias("rival"), "p_carburant", F.col("day").alias("rival_day"),
-                         F.col("first").alias("rival_first"), F.col("last").alias("rival_last"))
-    reach = F.expr(f"INTERVAL '{hours}' HOUR")
-    same_day = F.col("rival_day") == F.col("day")
-    met = store_once(
-        days.join(rivals, "s_id").withColumn("rival_day", F.explode(F.array("day", F.date_add("day", 1))))
-        .join(theirs, ["rival", "p_carburant", "rival_day"])
-        .where(F.when(same_day, F.col("rival_last") > F.col("first"))
-               .otherwise(F.col("rival_first") <= F.col("last") + reach))
-        .select("s_id", "p_carburant", "day", "rival", F.when(same_day, F.col("rival_last")).alias("later_today"),
-                F.when(~same_day, F.col("rival_first")).alias("tomorrow")), f"{base}/met")
-    nearest = met.groupBy("s_id", "p_carburant", "day").agg(F.max("later_today").alias("later_today"),
-                                                            F.min("tomorrow").alias("tomorrow"))
-    followed = F.coalesce(F.col("later_today") > F.col("p_maj"), F.lit(False)) | F.coalesce(
-        F.col("tomorrow") <= F.col("p_maj") + reach, F.lit(False))
-    counted = cuts.join(nearest, ["s_id", "p_carburant", "day"], "left").groupBy("s_id", "p_carburant").agg(
-        F.count(F.lit(1)).alias("cuts"), F.count_if(followed).alias("followed"))
-    followers = met.groupBy("s_id", "p_carburant").agg(F.countDistinct("rival").alias("followers"))
-    return counted.join(followers, ["s_id", "p_carburant"], "left").select(
-        "s_id", "p_carburant", "cuts", "followed", F.coalesce("followers", F.lit(0)).alias("followers"),
-        (F.col("followed") / F.col("cuts")).alias("share"))
+                      .select("s_id", "p_carburant", "p_maj", slot), f"{work_dir(changes.sparkSession, 'price_leaders')}/cuts")
+    slots = (cuts.groupBy("s_id", "p_carburant", "slot").agg(F.min("p_maj").alias("first"), F.max("p_maj").alias("last"))
+             .drop("slot").dropna())
+    side = 4 * radius_km
+    around = F.transform(fine_cell_neighbours("lat", "lon", side, radius_km),
+                         lambda c: F.struct(c.alias("area"), F.lit(False).alias("own")))
+    home = F.array(F.struct(fine_cell("lat", "lon", side).alias("area"), F.lit(True).alias("own")))
+    areas = positions.select("s_id", "lat", "lon", F.inline(F.concat(home, around)))
+    nearest = slots.join(areas, "s_id").groupBy("area").applyInArrow(
+        _followers_in_area(radius_km, hours * 3_600_000_000),
+        "s_id long, p_carburant string, slot long, later timestamp_ntz, soon timestamp_ntz, followers long")
+    followed = F.coalesce(F.col("later") > F.col("p_maj"), F.lit(False)) | F.coalesce(
+        F.col("soon") <= F.col("p_maj") + F.expr(f"INTERVAL '{hours}' HOUR"), F.lit(False))
+    return cuts.join(nearest, ["s_id", "p_carburant", "slot"], "left").groupBy("s_id", "p_carburant").agg(
+        F.count(F.lit(1)).alias("cuts"), F.count_if(followed).alias("followed"),
+        F.coalesce(F.max("followers"), F.lit(0)).alias("followers")).withColumn("share", F.col("followed") / F.col("cuts"))
 
 
 def cheapest_near_commune(prices: DataFrame, positions: DataFrame, communes: DataFrame,

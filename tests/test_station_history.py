@@ -1,15 +1,18 @@
 """Shortages, scrape histories, prices in force and price leaders on rows made up for the tests."""
 
 import datetime as dt
+import glob
 import os
 import random
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from pumpline.operators import geo, shortages, stations
 from pumpline.operators.in_force import daily_price_in_force
 from pumpline.schemas import LAKE_SCHEMA, SHORTAGE_ELEMENT_SCHEMA
+from pumpline.session import checkpoint_root
 from pumpline.sources.archives import unzip_in_chunks
 from pumpline.sources.feeds import scan_station_xml
 from tests.test_lake_jobs import _zip, lake_row
@@ -94,6 +97,31 @@ def test_followed_cuts_equal_brute_force(spark, row_of_stations):
     assert got == want
 
 
+def test_a_crowd_of_rivals_stores_no_row_for_each_pair(spark):
+    stations = spark.range(60).select(F.col("id").alias("s_id"), F.lit(45.0).alias("lat"), F.lit(5.0).alias("lon"))
+    table = (spark.range(60).select(F.col("id").alias("s_id"), F.explode(F.sequence(F.lit(0), F.lit(9))).alias("day"))
+             .selectExpr("s_id", "'E10' as p_carburant", "timestamp_ntz'2025-01-01' + make_dt_interval(day, 0, s_id) as p_maj",
+                         "1.5D as prev_prix", "1.4D as p_prix", "-0.1D as delta"))
+    folders = f"{checkpoint_root(spark).removeprefix('file:')}/pumpline-work/price_leaders-*/*"
+    before = set(glob.glob(folders))
+    leaders = geo.price_leaders(table, stations)
+    assert {tuple(r)[2:5] for r in leaders.where("s_id < 59").collect()} == {(10, 10, 59)}
+    assert leaders.where("s_id = 59").first()[2:5] == (10, 9, 59)
+    assert sum(spark.read.parquet(f).count() for f in set(glob.glob(folders)) - before) == 600
+
+
+@pytest.mark.parametrize("hours", [6, 36])
+def test_cuts_are_followed_within_any_number_of_hours(spark, row_of_stations, hours):
+    gaps = [dt.timedelta(hours=hours), dt.timedelta(hours=hours, microseconds=1), dt.timedelta(microseconds=1), dt.timedelta(0)]
+    for gap in gaps:
+        cuts = [(1, at(3, 5, 30)), (2, at(3, 5, 30) + gap)]
+        table = spark.createDataFrame([(s, "E10", t, 1.5, 1.4, -0.1) for s, t in cuts],
+                                      "s_id long, p_carburant string, p_maj timestamp_ntz, prev_prix double, p_prix double, "
+                                      "delta double")
+        got = {r.s_id: r.followed for r in geo.price_leaders(table, row_of_stations, hours=hours).collect()}
+        assert got == {1: int(dt.timedelta(0) < gap <= dt.timedelta(hours=hours)), 2: 0}
+
+
 def test_communes_without_a_station_in_reach_are_listed(spark, row_of_stations):
     prices = spark.createDataFrame([(1, "E10", 1.5), (2, "E10", 1.4), (3, "E10", 1.4), (4, "SP98", 1.9), (5, "E85", 0.9)],
                                    "s_id long, p_carburant string, p_prix double")
