@@ -4,7 +4,9 @@ Min-label propagation with pointer jumping: each round every node takes
 the least label among itself and its neighbours, then jumps to its
 label's label.  Rounds are equi-joins and grouped minimums, and lineage is
 cut every round with a reliable checkpoint in the cluster's checkpoint
-folder, so a lost executor recomputes at most one round.
+folder, so a lost executor recomputes at most one round.  Joins are merge
+joins: a side small enough to be broadcast would pass through the driver anew
+in every round.
 """
 
 from __future__ import annotations
@@ -27,12 +29,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     labels = (both.groupBy(F.col("src").alias("node"))
               .agg(F.least(F.col("node"), F.min("dst")).alias("label")).checkpoint())
     for _ in range(max_rounds):
-        offers = (both.join(labels.withColumnRenamed("node", "src"), "src")
+        offers = (both.join(labels.withColumnRenamed("node", "src").hint("merge"), "src")
                   .select(F.col("dst").alias("node"), "label", F.lit(None).cast("long").alias("old")))
         best = (labels.select("node", "label", F.col("label").alias("old")).unionByName(offers)
                 .groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old")))
         parents = best.select(F.col("node").alias("label"), F.col("label").alias("ll"))
-        jumped = best.join(parents, "label", "left").select(
+        jumped = best.join(parents.hint("merge"), "label", "left").select(
             "node", F.least("label", F.coalesce("ll", "label")).alias("label"), "old")
         # The old label rides along, so convergence is a scan of the checkpoint.
         flagged = jumped.select("node", "label", (F.col("label") != F.col("old")).alias("changed")).checkpoint()
@@ -42,5 +44,5 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     linked = labels.select("node", F.col("label").alias("component"))
-    return (nodes.select("node").distinct().join(linked, "node", "left")
+    return (nodes.select("node").distinct().join(linked.hint("merge"), "node", "left")
             .select("node", F.coalesce("component", "node").alias("component")))

@@ -90,17 +90,18 @@ def station_clusters(positions: DataFrame, radius_km: float = 1.0) -> DataFrame:
     probe = points.select("lat", "lon", "cell",
                           F.explode(fine_cell_neighbours("lat", "lon", side, radius_km)).alias("_to"))
     build = points.select(F.col("lat").alias("r_lat"), F.col("lon").alias("r_lon"), F.col("cell").alias("_to"))
-    near = (probe.join(build, "_to")
+    # Merge joins, as broadcasts would send every table here through the driver.
+    near = (probe.join(build.hint("merge"), "_to")
             .where(haversine_km("lat", "lon", "r_lat", "r_lon") <= radius_km)
             .select(F.col("cell").alias("a"), F.col("_to").alias("b")).distinct())
-    edges = (near.join(cells.select(F.col("cell").alias("a"), F.col("node").alias("src")), "a")
-             .join(cells.select(F.col("cell").alias("b"), F.col("node").alias("dst")), "b")
+    edges = (near.join(cells.select(F.col("cell").alias("a"), F.col("node").alias("src")).hint("merge"), "a")
+             .join(cells.select(F.col("cell").alias("b"), F.col("node").alias("dst")).hint("merge"), "b")
              .select("src", "dst"))
     comp = connected_components(cells.select("node"), edges)
-    at_cell = (positions.join(points.select("lat", "lon", "cell"), ["lat", "lon"])
-               .join(cells, "cell").join(comp, "node"))
+    at_cell = (positions.join(points.select("lat", "lon", "cell").hint("merge"), ["lat", "lon"])
+               .join(cells.hint("merge"), "cell").join(comp.hint("merge"), "node"))
     sizes = at_cell.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return at_cell.join(sizes, "component").select("s_id", F.col("component").alias("cluster_id"), "cluster_size")
+    return at_cell.join(sizes.hint("merge"), "component").select("s_id", F.col("component").alias("cluster_id"), "cluster_size")
 
 
 def nearest_cheaper_station(lake: DataFrame, as_of: dt.date, fuel: str = "Gazole",

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pumpline.functions.places import EARTH_RADIUS_KM
 from pumpline.operators import geo, models, sketches
+from pumpline.operators.components import connected_components
 from pumpline.operators.series import with_previous
 
 
@@ -154,3 +155,14 @@ def test_with_previous_matches_a_plain_window(spark):
     from pyspark.sql import Window
     ref = df.withColumn("prev_v", F.lag("v").over(Window.partitionBy("k").orderBy("t", "v")))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, ref.collect()))
+
+
+def test_clustering_sends_no_table_through_the_driver(spark):
+    positions = spark.createDataFrame([(i, 45.0 + i / 200, 5.0) for i in range(50)], "s_id long, lat double, lon double")
+    clusters = geo.station_clusters(positions)
+    assert {tuple(r)[1:] for r in clusters.collect()} == {(0, 50)}
+    links = positions.selectExpr("s_id as src", "s_id + 1 as dst")
+    components = connected_components(positions.selectExpr("s_id as node"), links)
+    components.collect()
+    for result in (clusters, components):
+        assert "Broadcast" not in result._jdf.queryExecution().executedPlan().toString()
