@@ -8,6 +8,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from pumpline.operators.analytics import run_dedup_price_updates
 from pumpline.plans import repair
 from pumpline.plans.ingest import feeds_from_table, refresh_daily
 from pumpline.plans.lake_import import import_existing_lake, tier_contents
@@ -108,6 +109,15 @@ def test_a_lake_without_month_files_is_taken_over(spark, scratch, old_lake):
     assert tier_contents(spark, f"{scratch}/days", f"{scratch}/months").where("tier = 'month'").count() == 0
 
 
+def test_repeated_rows_are_counted_in_more_tasks_for_more_input(spark, scratch):
+    rows = [lake_row(s, dt.datetime(2025, 1, d, 6)) for s in range(5) for d in (1, 2, 2)]
+    spark.createDataFrame(rows, LAKE_SCHEMA).write.parquet(f"{scratch}/price_lake.parquet")
+    counted = run_dedup_price_updates(spark, scratch)
+    assert sorted((r.s_id, r.day, r.copies) for r in counted.collect()) == [(s, d, d) for s in range(5) for d in (1, 2)]
+    read = spark.read.parquet(f"{scratch}/price_lake.parquet").rdd.getNumPartitions()
+    assert counted.rdd.getNumPartitions() == 8 * read
+
+
 def test_late_updates_are_added_once(spark, scratch, old_lake):
     before = multiset(read_lake(spark, old_lake))
     days = [dt.date(2025, 1, d) for d in (10, 11, 12)]
