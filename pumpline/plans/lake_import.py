@@ -26,14 +26,15 @@ def import_existing_lake(spark: SparkSession, source: str, day_root: str, month_
     """Store the day folders of ``source`` at ``day_root`` and its month files at ``month_root``.
 
     Every row is copied once and unchanged, repeated rows included, and the
-    source's files are only read.  ``day_root`` must not exist yet.  A tier
+    source's files are only read.  Its files already hold one day or month
+    each, so no row is sent to another task.  ``day_root`` must not exist yet.  A tier
     that the source lacks is not written.
     """
     days, months = read_day_folders(spark, source), read_month_files(spark, source)
     if not days.isEmpty():
-        write_day_partitions(days, day_root, new_table=True)
+        write_day_partitions(days, day_root, new_table=True, together=True)
     if not months.isEmpty():
-        write_month_partitions(months, month_root)
+        write_month_partitions(months, month_root, together=True)
 
 
 def tier_contents(spark: SparkSession, day_root: str, month_root: str) -> DataFrame:

@@ -95,14 +95,15 @@ def padded_partition_values(df: DataFrame, parts: list[str]) -> DataFrame:
     return df.select(*cols)
 
 
-def write_day_partitions(rows: DataFrame, root: str, new_table: bool = False) -> None:
+def write_day_partitions(rows: DataFrame, root: str, new_table: bool = False, together: bool = False) -> None:
     """Replace exactly the days present in ``rows``; every other day stays.
 
     With ``new_table`` the root must not exist yet: the rows are written in
     one plain job, which skips the per-partition commit of a dynamic
-    overwrite and fails rather than touch an existing lake.
+    overwrite and fails rather than touch an existing lake.  With ``together``
+    the rows come from files of one day each and are written without a shuffle.
     """
-    out = _dealt_by_day(rows)
+    out = padded_partition_values(rows.select(*LAKE_COLUMNS), ["year", "month", "day"]) if together else _dealt_by_day(rows)
     if new_table:
         out.write.mode("errorifexists").partitionBy("year", "month", "day").parquet(root)
         return
@@ -129,14 +130,17 @@ def _dealt_by_day(rows: DataFrame) -> DataFrame:
             .sortWithinPartitions("year", "month", "day", "p_maj_date"))
 
 
-def write_month_partitions(rows: DataFrame, root: str) -> None:
+def write_month_partitions(rows: DataFrame, root: str, together: bool = False) -> None:
     """Replace the months present in ``rows`` with one ZSTD-compressed copy each.
 
     Range partitioning on (year, month, day, s_id) gives balanced files that
-    never mix months, sorted so later scans skip row groups by station.
+    never mix months, sorted so later scans skip row groups by station.  With
+    ``together`` the rows come from files of one month each and are only sorted.
     """
-    out = padded_partition_values(rows.select(*LAKE_COLUMNS), ["year", "month"]).repartitionByRange(
-        "year", "month", "day", "s_id").sortWithinPartitions("year", "month", "day", "s_id", "p_maj")
+    out = padded_partition_values(rows.select(*LAKE_COLUMNS), ["year", "month"])
+    if not together:
+        out = out.repartitionByRange("year", "month", "day", "s_id")
+    out = out.sortWithinPartitions("year", "month", "day", "s_id", "p_maj")
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("compression", "zstd").partitionBy("year", "month").parquet(root))
 

@@ -109,6 +109,19 @@ def test_a_lake_without_month_files_is_taken_over(spark, scratch, old_lake):
     assert tier_contents(spark, f"{scratch}/days", f"{scratch}/months").where("tier = 'month'").count() == 0
 
 
+def test_a_lake_is_taken_over_without_a_shuffle(spark, scratch, old_lake):
+    context = spark.sparkContext
+    context.setJobGroup(scratch, "take over")
+    try:
+        import_existing_lake(spark, old_lake, f"{scratch}/days", f"{scratch}/months")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [list(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(scratch)]
+    # A shuffle would add a job or a stage to the one that writes.
+    assert [len(s) for s in stages if tracker.getStageInfo(s[-1]).name.startswith("parquet")] == [1]
+
+
 def test_repeated_rows_are_counted_in_more_tasks_for_more_input(spark, scratch):
     rows = [lake_row(s, dt.datetime(2025, 1, d, 6)) for s in range(5) for d in (1, 2, 2)]
     spark.createDataFrame(rows, LAKE_SCHEMA).write.parquet(f"{scratch}/price_lake.parquet")
