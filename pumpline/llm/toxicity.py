@@ -8,8 +8,9 @@ examples that those terms were not chosen from.
 
 The examples form an inverted index in blocks of similar examples.  The largest
 impact of each term within a block bounds the cosine with all its examples, and
-a text skips the blocks that cannot reach its k-th best; so the neighbours are
-exact.  The examples are a bounded sample of the labelled rows
+a text skips the blocks that cannot reach its k-th best.  Cosines are first
+taken in single precision, and those that its error leaves in question are
+computed again in double precision; so the neighbours are exact.  The examples are a bounded sample of the labelled rows
 (``max_examples``); document frequencies and scores cover every document.
 """
 
@@ -33,6 +34,8 @@ STEM = 4
 BETWEEN = np.array([i < 128 and not (chr(i).isalnum() or i == 95) for i in range(256)])
 #: Texts compared at once, examples in a block, and the share of examples from which a term counts as frequent.
 TEXTS, BLOCK, FREQUENT = 128, 64, 0.04
+#: Bytes of text taken apart at once; the arrays for it take many times as much.
+TEXT_BYTES = 1 << 19
 #: Weights tried for telling terms, as multiples of any other's, on this many examples.
 TELLING, TRIED = (1, 3, 10, 30), 2000
 NEIGHBOURS = 25
@@ -100,6 +103,11 @@ def telling_terms(terms: Terms, toxic: np.ndarray, size: int) -> np.ndarray:
     return (0 < share < 1) & (marked > expected) & (marked >= 0.9 * seen) & (strength >= 30)
 
 
+def _places(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The places of several stretches, one stretch after another."""
+    return np.arange(size.sum()) + np.repeat(start - np.cumsum(size) + size, size)
+
+
 class ExampleIndex:
     """Labelled examples as an inverted index in blocks, with the largest impact of each term in each block."""
 
@@ -124,7 +132,10 @@ class ExampleIndex:
         place[order] = np.arange(len(order))
         self.blocks = -(-len(order) // BLOCK)
         at = place[row].astype(np.int32)
-        self.common = column[common].astype(np.int32), at[common], impact[common]
+        common = np.flatnonzero(column >= 0)
+        common = common[np.argsort(at[common], kind="stable")]
+        self.common = column[common].astype(np.int32), impact[common]
+        self.first = np.searchsorted(at[common], np.arange(self.blocks * BLOCK + 1))
         rare = np.flatnonzero(column < 0)
         rare = rare[np.argsort(terms.term[rare], kind="stable")]
         self.at, self.impact = at[rare], impact[rare]
@@ -140,38 +151,73 @@ class ExampleIndex:
     def cosines(self, texts: Terms, k: int) -> np.ndarray:
         """Cosine of every text with every example that can be among its ``k`` nearest; 0 for others."""
         if self.dense is None:  # built where it is used, as it is larger than the rest
-            self.dense = np.zeros((self.blocks, int(self.column.max(initial=-1)) + 1, BLOCK))
-            column, at, impact = self.common
-            self.dense[at // BLOCK, column, at % BLOCK] = impact
-            self.peak = self.dense.max(axis=2).T
+            self._build()
         count, weight, column = len(texts.first) - 1, self.weights(texts), self.column[texts.term]
         query = np.zeros((count, self.dense.shape[1]))
         query[texts.row[column >= 0], column[column >= 0]] = weight[column >= 0]
-        # Rare terms have few postings: all of them are added up at once.
-        size = self.size[texts.term]
-        place = np.arange(size.sum()) + np.repeat(self.start[texts.term] - np.cumsum(size) + size, size)
-        cell = np.repeat(texts.row, size) * (self.blocks * BLOCK) + self.at[place]
-        rare = np.bincount(cell, np.repeat(weight, size) * self.impact[place], count * self.blocks * BLOCK)
-        rare = rare.reshape(count, self.blocks, BLOCK)
-        bound = query @ self.peak + rare.max(axis=2) + 1e-12
-        result = np.zeros(rare.shape)
+        single = query.astype(np.float32)
+        # Rare terms have few postings: all of a text's are added up at once.
+        rare = np.empty((count, self.blocks, BLOCK))
+        for i, (first, last) in enumerate(zip(texts.first[:-1], texts.first[1:], strict=True)):
+            rare[i] = self._rare_part(texts.term[first:last], weight[first:last]).reshape(rare.shape[1:])
+        # All addends are positive, so each rounding changes a sum by a share of it.
+        error = (self.dense.shape[1] + 8) * float(np.finfo(np.float32).eps)
+        bound = (single @ self.peak + rare.max(axis=2)) * (1 + error)
+        result = np.zeros(rare.shape, np.float32)
         ahead = min(self.blocks, 1 + -(-k // BLOCK))
-        opened = bound >= np.partition(bound, -ahead, axis=1)[:, -ahead, None]
-        self._open(opened, query, rare, result)
-        found = result.reshape(count, -1)
-        least = np.partition(found, -k, axis=1)[:, -k] if found.shape[1] > k else np.zeros(count)
-        self._open(~opened & (bound >= least[:, None]), query, rare, result)
-        return found[:, :len(self.ids)]
+        best = np.argpartition(bound, -ahead, axis=1)[:, -ahead:]
+        opened = np.zeros(bound.shape, bool)
+        np.put_along_axis(opened, best, True, axis=1)
+        self._open(opened, single, rare, result)
+        least = self._least(result[np.arange(count)[:, None], best].reshape(count, -1), k)
+        self._open(~opened & (bound >= least[:, None] * (1 - error)), single, rare, result)
+        rare, result = rare.reshape(count, -1), result.reshape(count, -1)
+        likely = (result > 0) & (result >= self._least(result, k)[:, None] * (1 - 2 * error))
+        exact = np.zeros((count, len(self.ids)))
+        for i, every in enumerate(likely):
+            found = np.flatnonzero(every)
+            exact[i, found] = self._common_part(query[i], found) + rare[i, found]
+        return exact
+
+    def _build(self) -> None:
+        """Frequent terms as a table for each block, in single precision."""
+        column, impact = self.common
+        self.dense = np.zeros((self.blocks, int(self.column.max(initial=-1)) + 1, BLOCK), np.float32)
+        for block, table in enumerate(self.dense):
+            first = self.first[block * BLOCK:(block + 1) * BLOCK + 1]
+            part = slice(first[0], first[-1])
+            table[column[part], np.repeat(np.arange(BLOCK), np.diff(first))] = impact[part]
+        self.peak = self.dense.max(axis=2).T
+
+    @staticmethod
+    def _least(cosine: np.ndarray, k: int) -> np.ndarray:
+        """The ``k``-th largest of each row, 0 for shorter rows."""
+        return np.partition(cosine, -k, axis=1)[:, -k].astype(float) if cosine.shape[1] > k else np.zeros(len(cosine))
+
+    def _rare_part(self, term: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        """What rare terms add to the cosines of one text with all examples."""
+        size = self.size[term]
+        place = _places(self.start[term], size)
+        return np.bincount(self.at[place], np.repeat(weight, size) * self.impact[place], self.blocks * BLOCK)
+
+    def _common_part(self, query: np.ndarray, found: np.ndarray) -> np.ndarray:
+        """What frequent terms add to the cosines of one text with the examples ``found``."""
+        (column, impact), size = self.common, self.first[found + 1] - self.first[found]
+        place = _places(self.first[found], size)
+        return np.bincount(np.repeat(np.arange(len(found)), size), query[column[place]] * impact[place], len(found))
 
     def _open(self, opened: np.ndarray, query: np.ndarray, rare: np.ndarray, result: np.ndarray) -> None:
         for block in np.flatnonzero(opened.any(axis=0)):
-            texts = np.flatnonzero(opened[:, block])
+            texts = opened[:, block]
+            if texts.mean() > 0.7:  # all of them cost less than picking these
+                texts = slice(None)
             result[texts, block] = query[texts] @ self.dense[block] + rare[texts, block]
 
     def nearest(self, cosine: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Places and cosines of the ``k`` nearest examples and of all that tie with the last."""
-        least = np.partition(cosine, -k)[-k] if len(cosine) > k else 0.0
-        found = np.flatnonzero(cosine >= max(least - 1e-12, 1e-12))
+        found = np.flatnonzero(cosine >= 1e-12)
+        least = np.partition(cosine[found], -k)[-k] if len(found) > k else 0.0
+        found = found[cosine[found] >= least - 1e-12]
         found = found[np.lexsort((self.ids[found], -np.round(cosine[found], 12)))]
         return found, cosine[found]
 
@@ -206,7 +252,7 @@ def telling_weight(ids: np.ndarray, toxic: np.ndarray, terms: Terms, idf: np.nda
 
 def _example_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for low, high in slices(batch.column("text")):
+        for low, high in slices(batch.column("text"), TEXT_BYTES):
             part = batch.slice(low, high - low)
             terms = text_terms(part.column("text"))
             first = pa.array(terms.first, pa.int32())
@@ -219,7 +265,7 @@ def _frequencies(vocabulary: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(len(vocabulary), np.int64)
         for batch in batches:
-            for low, high in slices(batch.column("text")):
+            for low, high in slices(batch.column("text"), TEXT_BYTES):
                 terms = text_terms(batch.column("text").slice(low, high - low)).numbered(vocabulary)
                 seen += np.bincount(terms.term, minlength=len(vocabulary))
         found = np.flatnonzero(seen)
@@ -230,7 +276,7 @@ def _frequencies(vocabulary: np.ndarray):
 def _scores(index: ExampleIndex, vocabulary: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low, high in slices(batch.column("text")):
+            for low, high in slices(batch.column("text"), TEXT_BYTES):
                 part = batch.slice(low, high - low)
                 score, evidence = index.scores(text_terms(part.column("text")).numbered(vocabulary))
                 yield pa.RecordBatch.from_arrays(

@@ -10,6 +10,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -315,6 +316,21 @@ def test_example_index_is_exact(monkeypatch):
     assert sum(opened) < 0.8  # the other blocks were skipped
 
 
+def test_example_index_takes_little_memory():
+    made_up = np.random.default_rng(4)
+    own = [np.unique(np.concatenate((made_up.integers(0, 400, 100), made_up.integers(400, 8000, 200)))) for _ in range(3000)]
+    terms = toxicity.Terms(np.concatenate(([0], np.cumsum([len(x) for x in own]))), np.concatenate(own),
+                           np.ones(sum(map(len, own)), np.int64))
+    index = toxicity.ExampleIndex(np.arange(3000), np.arange(3000) % 2, terms, np.linspace(1, 3, 8000))
+    tracemalloc.start()
+    try:
+        index.scores(terms.take(np.arange(256)))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 25e6, peak
+
+
 def test_terms_are_words_and_beginnings_of_longer_words():
     import pyarrow as pa
     texts = ["Word words, WORD! \u00c9t\u00e9s \u00e9t\u00e9s_1", None, "", "wordy", "word words word \u00e9t\u00e9s \u00e9t\u00e9s_1"]
