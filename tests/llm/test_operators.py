@@ -134,6 +134,19 @@ def test_near_passages(spark, nothing):
     assert near_passages.find_near_passages(nothing).count() == 0
 
 
+def test_passages_shuffle_texts_once_and_windows_as_numbers(spark):
+    rows = [(i, f"{prose(100 + i, 80)} {prose(50, 60)}") for i in range(4)]
+    found = near_passages.find_near_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id for r in found.collect()} == {1, 2, 3}
+    assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
+    low, at, high = np.array([0, 5, 10]), np.array([0, 70_000, 3_000_000]), np.array([46, 70_000, 3_000_050])
+    place = near_passages.pack(low, at, high)
+    assert (np.diff(place) > 0).all()
+    reach = near_passages.REACH
+    assert [x.tolist() for x in near_passages.unpack(place)] == [[0, 70_000 - reach, 3_000_000 - reach], at.tolist(),
+                                                                 high.tolist()]
+
+
 def test_every_similar_part_of_a_run_is_reported():
     shared = np.arange(400)
     own, other = shared.copy(), shared.copy()
