@@ -22,6 +22,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,17 +122,18 @@ class ExampleIndex:
         self.column[frequent] = np.arange(len(frequent))
         # Examples with the same strongest frequent term, mostly of one language, share blocks.
         impact, column, row = self.weights(terms), self.column[terms.term], terms.row
-        strongest = np.full(len(ids), -1)
+        strongest = np.full(len(ids), -1, np.int32)
         common = np.flatnonzero(column >= 0)
         common = common[np.argsort(impact[common], kind="stable")]
         strongest[row[common]] = column[common]
         order = np.lexsort((ids, strongest))
         order = order[filled[order]]
         self.ids, self.labels = ids[order], labels[order].astype(float)
-        place = np.full(len(ids), -1)
+        place = np.full(len(ids), -1, np.int32)
         place[order] = np.arange(len(order))
         self.blocks = -(-len(order) // BLOCK)
-        at = place[row].astype(np.int32)
+        at = place[row]
+        del row
         common = np.flatnonzero(column >= 0)
         common = common[np.argsort(at[common], kind="stable")]
         self.common = column[common].astype(np.int32), impact[common]
@@ -145,8 +147,12 @@ class ExampleIndex:
 
     def weights(self, terms: Terms) -> np.ndarray:
         """TF-IDF weights, of length one for each text."""
-        weight = (1 + np.log(terms.count)) * self.idf[terms.term]
-        return weight / np.sqrt(np.bincount(terms.row, weight**2, len(terms.first) - 1))[terms.row]
+        weight, row = np.log(terms.count), terms.row
+        # In place, as the terms of all examples make arrays of many MB.
+        weight += 1
+        weight *= self.idf[terms.term]
+        weight /= np.sqrt(np.bincount(row, weight**2, len(terms.first) - 1))[row]
+        return weight
 
     def cosines(self, texts: Terms, k: int) -> np.ndarray:
         """Cosine of every text with every example that can be among its ``k`` nearest; 0 for others."""
@@ -273,8 +279,9 @@ def _frequencies(vocabulary: np.ndarray):
     return run
 
 
-def _scores(index: ExampleIndex, vocabulary: np.ndarray):
+def _scores(shared: Broadcast):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index, vocabulary = shared.value
         for batch in batches:
             for low, high in slices(batch.column("text"), TEXT_BYTES):
                 part = batch.slice(low, high - low)
@@ -317,9 +324,10 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, keep: list[str] | No
     size = pc.list_value_length(held.column("terms")).to_numpy()
     hashed = Terms(np.concatenate(([0], np.cumsum(size))), pc.list_flatten(held.column("terms")).to_numpy().view(np.uint64),
                    pc.list_flatten(held.column("counts")).to_numpy())
+    del held, size  # the largest things here, and not needed while jobs run
     vocabulary = np.unique(hashed.term)
     terms = hashed.numbered(vocabulary)
-    del held, hashed, size  # the largest things here, and not needed while jobs run
+    del hashed
     found = (map_batches(documents.select("text"), _frequencies(vocabulary), "term long, seen long")
              .groupBy("term").agg(F.sum("seen").alias("seen")).toArrow())
     seen = np.ones(len(vocabulary))
@@ -327,11 +335,14 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, keep: list[str] | No
     idf = np.log(1 + documents.count() / seen)
     weight = telling_weight(ids, toxic, terms, idf)
     index = ExampleIndex(ids, toxic, terms, idf * np.where(telling_terms(terms, toxic, len(idf)), weight, 1))
+    del terms
+    # Within the function it would be held twice, as an object and as bytes, and be built anew for each task.
+    shared = documents.sparkSession.sparkContext.broadcast((index, vocabulary))
 
     row = documents.select(F.struct(*[F.col(f"`{c}`") for c in keep or ["doc_id"]]).alias("row"), "text",
                            F.col("doc_id").alias("own"))
     kind = row.schema["row"].dataType.simpleString()
-    scored = map_batches(row.select(F.struct("row", "own").alias("row"), "text"), _scores(index, vocabulary),
+    scored = map_batches(row.select(F.struct("row", "own").alias("row"), "text"), _scores(shared),
                          f"row struct<row:{kind},own:bigint>, score double, evidence array<long>")
     return scored.select("row.row.*", held_out("row.own").alias("held_out"), "score",
                          (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "evidence")

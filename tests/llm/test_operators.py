@@ -18,6 +18,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pumpline.llm import (
+    common,
     decontaminate,
     jaccard_join,
     main_text,
@@ -26,6 +27,7 @@ from pumpline.llm import (
     repeated_bytes,
     secret_scan,
     sharding,
+    textbytes,
     toxicity,
     vector_search,
 )
@@ -344,6 +346,32 @@ def test_example_index_takes_little_memory():
     assert peak < 25e6, peak
 
 
+def test_scoring_tasks_share_one_example_index(spark, monkeypatch):
+    from pyspark import cloudpickle
+    sizes = []
+
+    def sized(frame, function, schema):
+        sizes.append(len(cloudpickle.dumps(function)))
+        return common.map_batches(frame, function, schema)
+
+    monkeypatch.setattr(toxicity, "map_batches", sized)
+    rows = [(i, " ".join(f"w{i}x{j}" for j in range(40)), i % 2) for i in range(300)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    assert toxicity.score_toxicity(table.drop("toxic"), table.drop("text")).count() == 300
+    assert sizes[-1] < 20_000, sizes
+
+
+def test_hashing_words_takes_little_memory():
+    data = np.frombuffer(prose(60, 1_000_000).encode(), np.uint8)
+    tracemalloc.start()
+    try:
+        counts = textbytes.words(data, np.array([0, len(data)]))[2]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert counts.tolist() == [1_000_000] and peak < 45e6, peak
+
+
 def test_terms_are_words_and_beginnings_of_longer_words():
     import pyarrow as pa
     texts = ["Word words, WORD! \u00c9t\u00e9s \u00e9t\u00e9s_1", None, "", "wordy", "word words word \u00e9t\u00e9s \u00e9t\u00e9s_1"]
